@@ -52,6 +52,7 @@ def interconnect_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hub_slot = ["hub_code", "post_date", "cycle_no"]
     difference = F.abs(F.col("difference").cast("decimal(20,0)"))
+    larger = F.greatest(F.abs("delivered"), F.abs("received"))
     return (
         current_readings(_one_way_history(spark, data_dir), "hub_code", "scheduled_qty")
         .where("hub_code IS NOT NULL AND scheduled_qty IS NOT NULL")
@@ -64,5 +65,5 @@ def interconnect_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("delivered IS NOT NULL AND received IS NOT NULL")
         .withColumn("difference", F.col("delivered") - F.col("received"))
-        .withColumn("mismatch", difference * 100 > F.greatest(F.abs("delivered"), F.abs("received")))
+        .withColumn("mismatch", difference * 100 > larger)
     )

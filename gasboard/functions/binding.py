@@ -1,10 +1,11 @@
-"""Ways to compute a costly expression once although it is used several times."""
+"""Ways to build or compute a costly expression once although it is used several times."""
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,3 +24,18 @@ def expand(rows: DataFrame, record: Column) -> DataFrame:
     pushed down with their own copy of the expression.
     """
     return rows.select("*", F.inline(F.array(record)))
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression that ``build`` returns for equal, hashable arguments.
+
+    A document reader takes thousands of calls into the JVM to build, which jobs that work
+    in batches would otherwise repeat for every batch. No data is kept.
+    """
+    remembered = functools.lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @functools.wraps(build)
+    def recall(*arguments) -> Column:
+        return remembered(SparkSession.active().sparkContext, *arguments)
+
+    return recall

@@ -76,13 +76,14 @@ def decode_body(body: Column, content_type: Column) -> Column:
     ``text/*`` means ISO-8859-1 and other types mean UTF-8. A null body is empty text.
     """
     byte_text = F.decode(body, "ISO-8859-1")
+    ascii_text = F.regexp_replace(byte_text, r"\P{ASCII}", REPLACEMENT)
 
     def decode(charset: Column) -> Column:
         return (
             F.when(body.isNull(), "")
             .when(_is_named(charset, *_LATIN_1), byte_text)
             .when(_is_named(charset, *_WINDOWS_1252), _windows_1252(byte_text))
-            .when(_is_named(charset, *_ASCII), F.regexp_replace(byte_text, r"\P{ASCII}", REPLACEMENT))
+            .when(_is_named(charset, *_ASCII), ascii_text)
             .when(_is_named(charset, *_UTF_16), _utf_16(byte_text, charset))
             .otherwise(decode_utf8(body))
         )

@@ -14,20 +14,25 @@ from gasboard.functions.binding import let
 from gasboard.functions.cells import label_or_unnamed, report, unique_labels
 
 # In these patterns, <SEP> stands for the delimiter.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^<SEP>\r\n]*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?>[^<SEP>]*)'
 _NONBLANK_LINE_START = r"(?<![^\r\n])(?! *+(?:[\r\n]|\z))"
-_RECORD = rf"{_NONBLANK_LINE_START}(?:[^\"\r\n]++(?!\")|{_FIELD}(?:<SEP>{_FIELD})*+)"
+_RECORD = rf'{_NONBLANK_LINE_START}(?:[^"\r\n]+|(?<![^<SEP>\r\n])"{_INSIDE_QUOTES}"?|")++'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}<SEP>)*+"{_INSIDE_QUOTES}\z'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
-_NEEDS_QUOTES = r'[",\r\n]|\A(?: *+\z|\x{FEFF})'
+_NEEDS_QUOTES = r'[",\r\n]|\A(?:[ \t]*+\z|\x{FEFF})'
 
 
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    bare = F.replace(field, F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.octet_length(field) - F.octet_length(bare) == 2, bare)
+        .otherwise(F.concat(inside, after))
+    )
 
 
 def _pattern(template: str, separator: Column) -> Column:

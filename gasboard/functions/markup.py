@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NAME_END = r"(?=[\s/>])"
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
+_TAG_REST = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+(?:>|\z)"""
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _RAW_TEXT = "|".join(
     rf"<{name}{_NAME_END}{_TAG_REST}.*?(?:</{name}{_NAME_END}{_TAG_REST}|\z)"
@@ -29,7 +29,7 @@ _ENTITY = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]+[;=]?))", re.ASCII)
 
 def _up_to(stop: str) -> str:
     """Return a pattern for all text and markup before the next real tag that matches ``stop``."""
-    return rf"(?:[^<]++|(?!{stop})(?:{_MARKUP}|<))*+"
+    return rf"(?:[^<]+|(?!{stop})(?:{_MARKUP}|<))*+"
 
 
 def _elements(page: Column, tag: str, content: str = "") -> Column:

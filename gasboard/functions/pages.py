@@ -90,7 +90,7 @@ def read_form_state(page: Column) -> Column:
     ids = F.lit(list(STATE_INPUTS))
 
     def read(found: Column) -> Column:
-        values = F.transform(ids, lambda name: F.get(found["value"], position_of(found["id"], name)))
+        values = F.transform(ids, lambda it: F.get(found["value"], position_of(found["id"], it)))
         complete = F.size(F.array_except(ids, found["id"])) == 0
         return F.struct(
             F.when(complete, F.map_from_arrays(ids, values)).alias("state"),

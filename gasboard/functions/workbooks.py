@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 # Quoted text, bracketed colours or locales, and escaped characters in a format code.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]*")
-_LAST_ROW_NO = 1_048_576
+_LAST_ROW_NO, _LAST_COLUMN_NO = 1_048_576, 16_384
 
 
 def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -64,9 +63,17 @@ def _date_text(serial: float, from_1904: bool) -> str:
     return moment.isoformat(" ", "seconds")
 
 
+def _column_no(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
 def _read_grid(package: zipfile.ZipFile) -> list[list[str | None]]:
     book_path = _related_parts(package, "")["officeDocument"]
-    book, paths = ElementTree.fromstring(package.read(book_path)), _related_parts(package, book_path)
+    book = ElementTree.fromstring(package.read(book_path))
+    paths = _related_parts(package, book_path)
     ns = book.tag.removesuffix("workbook")
 
     def part(key: str) -> ElementTree.Element:
@@ -99,24 +106,17 @@ def _read_grid(package: zipfile.ZipFile) -> list[list[str | None]]:
     row_no = 0
     for row in ElementTree.fromstring(package.read(sheet_path)).iter(f"{ns}row"):
         row_no, column_no, values = int(row.get("r", row_no + 1)), 0, {}
-        if not 1 <= row_no <= _LAST_ROW_NO:
-            raise ValueError(f"row {row_no} is outside the sheet")
         for cell in row.findall(f"{ns}c"):
-            column_no = _column_no(cell.get("r")) if cell.get("r") else column_no + 1
+            column_no = _column_no(cell.get("r", "")) or column_no + 1
             if value := text(cell):
                 values[column_no] = value
+        if row_no > _LAST_ROW_NO or max(values, default=0) > _LAST_COLUMN_NO:
+            raise ValueError(f"row {row_no} reaches outside the sheet")
         if values:
             rows[row_no] = [values.get(no + 1) for no in range(max(values))]
     return [rows.get(no + 1, []) for no in range(max(rows, default=0))]
 
 
-def _column_no(address: str) -> int:
-    number = 0
-    for letter in _ADDRESS.fullmatch(address)[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
 def _grid_or_none(body: bytes | None) -> list[list[str | None]] | None:
     if not body:
         return None

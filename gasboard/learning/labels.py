@@ -1,10 +1,10 @@
 """Suggest the common field that a report label means, from the labels that have an alias.
 
-A label is described from several angles: its spelling, the shapes of its values, and how
-its numbers rank within their rows. Each angle is a TF-IDF vector of unit length, and the
-suggestion is the field whose known labels are most alike on average. That average is a
-sum, so a known label's own share can be taken out of it exactly: its suggestion then
-shows how well the method does on a label that it has never seen.
+A label is described from several angles: its spelling, its texts, the shapes of its
+values, and how its numbers rank within their rows. Each angle is a TF-IDF vector of unit
+length, and the suggestion is the field whose known labels are most alike on average. That
+average is a sum, so a known label's own share can be taken out of it exactly: its
+suggestion then shows how well the method does on a label that it has never seen.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from gasboard.sources.tables import read_table
 from gasboard.workspace import materialize
 
 # Below this likeness, from 0 to 1, no field fits.
-MIN_LIKENESS = 0.2
+MIN_LIKENESS = 0.32
 
 _FEATURE = ["angle", "feature"]
+# Values are hashed to this many features, so that a label's vector stops growing.
+_N_HASHED_FEATURES = 1024
 # Weights are whole multiples of 1 / _UNIT, so that sums do not depend on the order of rows.
 _UNIT = 100_000
 
@@ -33,6 +35,10 @@ def _feature(angle: str, feature: Column) -> Column:
     return F.struct(F.lit(angle).alias("angle"), feature.cast("string").alias("feature"))
 
 
+def _hashed(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), _N_HASHED_FEATURES)
+
+
 def _spelling_features(labels: DataFrame) -> DataFrame:
     words = F.regexp_replace(F.concat(F.lit(" "), "label_key", F.lit(" ")), r"[^\p{L}]+", " ")
     trigrams = F.regexp_extract_all(words, F.lit("(?=(...))"), 1)
@@ -56,8 +62,8 @@ def _value_features(reports: DataFrame) -> DataFrame:
     cells = row_cells(rows.withColumn("descending", descending)).where(is_value(F.col("cell")))
     number = F.get("numbers", F.col("col_pos"))
     features = F.array(
-        _feature("values", F.xxhash64(_shape(F.col("cell")))),
-        _feature("values", F.when(number.isNull() & (F.length("cell") <= 2), F.col("cell"))),
+        _feature("shapes", _hashed(_shape(F.col("cell")))),
+        _feature("texts", F.when(number.isNull(), _hashed(F.col("cell")))),
         _feature("numbers", F.array_position("descending", number)),
         _feature("numbers", F.when((number != 0) & (number % 1000 == 0), "thousands")),
     )
@@ -68,7 +74,8 @@ def _unit_vectors(features: DataFrame, n_labels: int) -> DataFrame:
     """Turn occurrences ``(label_key, angle, feature)`` into weights of unit length per angle."""
     counts = materialize(features.groupBy("label_key", *_FEATURE).count())
     rarity = counts.groupBy(*_FEATURE).agg(F.log(1 + n_labels / F.count("*")).alias("rarity"))
-    raw = join_summary(counts, rarity, _FEATURE).withColumn("raw", F.sqrt("count") * F.col("rarity"))
+    tf_idf = F.sqrt("count") * F.col("rarity")
+    raw = join_summary(counts, rarity, _FEATURE).withColumn("raw", tf_idf)
     angle = ["label_key", "angle"]
     lengths = raw.groupBy(*angle).agg(F.sqrt(F.sum(F.col("raw") ** 2)).alias("length"))
     weight = F.round(F.col("raw") / F.col("length") * _UNIT).cast("long")
@@ -99,7 +106,7 @@ def _likenesses(vectors: DataFrame, labels: DataFrame) -> DataFrame:
 def suggest_fields(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Return each label in use with its known field, a suggested one and a ``confidence``.
 
-    The confidence is the best field's lead over the second best, as a share of its likeness.
+    The confidence is the lead in likeness that the best field has over the second best.
     """
     usage = label_usage(reports, aliases).withColumnRenamed("field_name", "known_field")
     labels = materialize(usage)
@@ -112,7 +119,7 @@ def suggest_fields(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     best, second = F.get("ranked", 0), F.get("ranked", 1)
     fits = best["likeness"] >= MIN_LIKENESS
-    lead = 1 - F.zeroifnull(second["likeness"]) / best["likeness"]
+    lead = best["likeness"] - F.zeroifnull(second["likeness"])
     return labels.join(rankings, "label_key", "left").select(
         "label_key",
         "n_reports",

@@ -32,10 +32,11 @@ def weekly_profiles(history: DataFrame) -> DataFrame:
 
 
 def _learn_centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
-    """Run k-means from a few seeds; return the best centres, from the least used to the most."""
+    """Run k-means from a few seeds, and return the best centres."""
+    few = profiles.select(*_WEEKDAYS).distinct().take(n_clusters + 1)
+    if len(few) <= n_clusters:
+        return [list(profile) for profile in few] or [[0.0] * len(_WEEKDAYS)]
     n_tasks = math.ceil(profiles.count() / _PROFILES_PER_TASK)
-    if not n_tasks:
-        return [[0.0] * len(_WEEKDAYS)]
     # Seeding draws by position, so the layout must follow from the data alone.
     vectors = (
         profiles.repartition(n_tasks, *POINT)
@@ -46,7 +47,7 @@ def _learn_centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
         profiles.sparkSession, lambda seed: KMeans(k=n_clusters, seed=seed).fit(vectors), _SEEDS
     )
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
-    return sorted((centre.round(9).tolist() for centre in best.clusterCenters()), key=sum)
+    return [centre.round(9).tolist() for centre in best.clusterCenters()]
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -55,13 +56,13 @@ def _nearest(centres: list[list[float]]) -> Column:
 
     options = (
         F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster_no"))
-        for number, centre in enumerate(centres)
+        for number, centre in enumerate(sorted(centres))
     )
     return F.array_min(F.array(*options))["cluster_no"]
 
 
 def cluster_points(history: DataFrame, destination: Store, n_clusters: int = 6) -> DataFrame:
-    """Assign each point with a profile to a cluster; write their centres and sizes as ``clusters``."""
+    """Cluster the points that have a profile; write the centres and sizes as ``clusters``."""
     profiles = materialize(weekly_profiles(history))
     assigned = profiles.withColumn("cluster_no", _nearest(_learn_centres(profiles, n_clusters)))
     clusters = assigned.groupBy("cluster_no").agg(

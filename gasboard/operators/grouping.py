@@ -21,7 +21,7 @@ def latest(
     Further ``aggregates`` are computed over all the rows of the key.
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    newest = F.max_by(F.struct(*order, *columns), F.struct(*order)).alias("_newest")
+    newest = F.max(F.struct(*order, *columns)).alias("_newest")
     return rows.groupBy(*keys).agg(newest, *named).select(*keys, "_newest.*", *aggregates)
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gasboard.functions.binding import expand
 from gasboard.functions.cells import count_rows
-from gasboard.functions.replies import ATTEMPT_ORDER, reply_error
+from gasboard.functions.replies import ATTEMPT_ORDER, is_usable, reply_error
 from gasboard.operators.grouping import latest
 from gasboard.operators.planning import REQUEST, plan_requests
+from gasboard.operators.replies import with_bodies
 from gasboard.operators.reports import clean_reports
 from gasboard.sources.catalog import Catalog
 from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols, page_result
@@ -27,51 +28,49 @@ REQUEST_DETAILS = [
 ]
 
 
-def _fail(requests: DataFrame, step: Column, error: Column) -> DataFrame:
-    """Record an error, unless the request has failed already."""
-    first_error = F.col("error_code").isNull() & error.isNotNull()
-    return requests.withColumns(
-        {
-            "error_code": F.coalesce("error_code", error),
-            "failed_step": F.when(first_error, step).otherwise(F.col("failed_step")),
-        }
-    )
+def _failure(step: Column | int | None, error: Column) -> Column:
+    """Return ``struct<error_code, failed_step>``, or null if there is no error."""
+    failed_step = F.lit(step).cast("int").alias("failed_step")
+    return F.when(error.isNotNull(), F.struct(error.alias("error_code"), failed_step))
 
 
 def _after_opening_steps(
     requests: DataFrame, replies: DataFrame, protocols: Protocols
 ) -> DataFrame:
-    """Check each step before the last, and read the opening page where there is one."""
+    """Add what the opening page says, and the first ``failure`` before the last step."""
+    failures = [_failure(None, F.col("error_code"))]
     steps = range(protocols.most_steps - 1)
     if not steps:
-        return expand(requests, page_result())
+        return expand(requests, page_result()).withColumn("failure", failures[0])
 
     def last_attempt(step: int) -> Column:
-        order = F.when(F.col("step") == step, F.struct(*ATTEMPT_ORDER))
-        return F.max_by(F.struct("call_error", "content_type", "body"), order)
+        page = F.when(F.col("has_page") & F.lit(step == 0), F.col("body")).alias("body")
+        attempt = F.struct(*ATTEMPT_ORDER, "call_error", "content_type", page)
+        return F.max(F.when(F.col("step") == step, attempt))
 
-    is_page = F.col("has_page") & (F.col("step") == 0)
     decided = (
         replies.where((F.col("step") < len(steps)) & (F.col("step") < F.col("last_step")))
-        .withColumn("body", F.when(is_page, F.col("body")))
         .groupBy(*REQUEST)
         .agg(*(last_attempt(step).alias(f"reply_{step}") for step in steps))
     )
-    requests = expand(
-        requests.join(decided, REQUEST, "left").select("*", "reply_0.content_type", "reply_0.body"),
-        protocols.read_page(F.col("body")),
-    )
     for step in steps:
         reply = F.col(f"reply_{step}")
         error = F.when(reply.isNull(), "no_response").otherwise(reply["call_error"])
         if step == 0:
             error = F.coalesce(error, "page_error")
-        requests = _fail(requests, F.lit(step), F.when(F.col("last_step") > step, error))
-    return requests.drop("content_type", "body")
+        failures.append(F.when(F.col("last_step") > step, _failure(step, error)))
+    pages = with_bodies(requests, decided, REQUEST).select(
+        "*", "reply_0.content_type", "reply_0.body"
+    )
+    return (
+        expand(pages, protocols.read_page())
+        .withColumn("failure", F.coalesce(*failures))
+        .drop("content_type", "body")
+    )
 
 
 def _after_download(requests: DataFrame, replies: DataFrame, protocols: Protocols) -> DataFrame:
-    """Check the last step and read its report. Where a link is followed, only it counts."""
+    """Add the ``report`` of the last step, or its failure. Only the link followed counts."""
 
     def link(url: str) -> Column:
         return F.when(F.col("follows_link"), F.col(url)).otherwise("")
@@ -82,17 +81,19 @@ def _after_download(requests: DataFrame, replies: DataFrame, protocols: Protocol
         ATTEMPT_ORDER,
         ["call_error", "content_type", "body"],
     )
-    requests = _fail(
-        requests.withColumn("link", link("page_link")).join(downloads, [*REQUEST, "link"], "left"),
-        F.col("last_step"),
-        F.when(F.col("reply_id").isNull(), "no_response").otherwise(F.col("call_error")),
+    paired = with_bodies(
+        requests.withColumn("link", link("page_link")), downloads, [*REQUEST, "link"]
     )
-    report = protocols.read_report(F.col("body"))
-    requests = expand(
-        requests, F.struct(F.when(F.col("error_code").isNull(), report).alias("report"))
+    error = F.when(F.col("reply_id").isNull(), "no_response").otherwise(F.col("call_error"))
+    report = F.when(F.col("failure").isNull() & error.isNull(), protocols.read_report())
+    failure = _failure(F.col("last_step"), F.coalesce(error, "report.error_code"))
+    return expand(paired, F.struct(report.alias("report"))).withColumns(
+        {
+            "failure": F.coalesce("failure", failure),
+            "col_names": F.col("report.col_names"),
+            "data_rows": F.col("report.data_rows"),
+        }
     )
-    requests = _fail(requests, F.col("last_step"), F.col("report.error_code"))
-    return requests.select("*", "report.col_names", "report.data_rows")
 
 
 def read_outcomes(
@@ -111,24 +112,17 @@ def read_outcomes(
         "last_step": protocols.choose(lambda protocol: len(protocol.steps) - 1),
         "has_page": protocols.choose(lambda protocol: protocol.read_page is not None),
         "follows_link": protocols.choose(lambda protocol: protocol.steps[-1].follows_link),
+        "drops_unnamed": protocols.choose(lambda protocol: protocol.drops_unnamed),
     }
-    endpoints = protocols.select(catalog.site_endpoints()).withColumns(traits)
-    replies = (
-        checked(replies, "replies")
-        .withColumn("call_error", reply_error())
-        .withColumn("body", F.when(F.col("call_error").isNull(), F.col("body")))
-        .join(endpoints.select("endpoint_id", *traits), "endpoint_id")
-    )
-    requests = plan_requests(runs, catalog, protocols).withColumns(
-        {**traits, "failed_step": F.lit(None).cast("int")}
+    replies = protocols.select(catalog.with_site(checked(replies, "replies"))).withColumns(
+        {**traits, "call_error": reply_error(), "body": F.when(is_usable(), F.col("body"))}
     )
+    requests = plan_requests(runs, catalog, protocols).withColumns(traits)
     requests = _after_opening_steps(requests, replies, protocols)
     requests = _after_download(requests, replies, protocols)
-    reports = clean_reports(requests, protocols.choose(lambda protocol: protocol.drops_unnamed))
-    return reports.select(
+    return clean_reports(requests, F.col("drops_unnamed")).select(
         *REQUEST_DETAILS,
-        "error_code",
-        "failed_step",
+        "failure.*",
         count_rows("report.data_rows").alias("n_rows"),
         count_rows(F.array_compact(F.flatten("data_rows"))).alias("n_values"),
         "col_names",

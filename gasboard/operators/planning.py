@@ -73,7 +73,6 @@ def plan_requests(
     an ``endpoint_id`` column, such as those of a retry queue, ask only for that endpoint.
     """
     checked(runs, "scrape_runs")
-    offered = protocols.select(catalog.site_endpoints()).join(catalog.cycles(), "protocol", "left")
     keys = ["site_id", "endpoint_id"] if "endpoint_id" in runs.columns else ["site_id"]
     wanted = with_gas_day(runs).select(
         *keys, "run_id", "job_id", "post_date", "cycle_no", "started_at"
@@ -87,7 +86,13 @@ def plan_requests(
         "cycle_label": cycle["cycle_label"],
         "error_code": F.when(takes_cycle & cycle.isNull(), "bad_cycle"),
     }
-    return wanted.join(offered, keys).withColumns(planned).drop("cycles")
+    return (
+        wanted.join(protocols.select(catalog.sites), "site_id")
+        .join(catalog.cycles(), "protocol", "left")
+        .withColumns(planned)
+        .drop("cycles")
+        .join(catalog.endpoints, keys)
+    )
 
 
 def valid_requests(

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasboard.functions.binding import expand
+from gasboard.functions.binding import built_once, expand
 from gasboard.functions.charsets import REPLACEMENT, decode_body
 from gasboard.functions.delimited import read_delimited
 from gasboard.functions.replies import ATTEMPT_ORDER, is_usable, reply_error
@@ -35,10 +35,17 @@ def usable_bodies(replies: DataFrame, wanted: Column, *columns: str) -> DataFram
     return kept.select("reply_id", "content_type", "body", *columns).distinct()
 
 
+def with_bodies(requests: DataFrame, replies: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each request's one reply, if it has any. The requests move to the bodies."""
+    return requests.join(replies.hint("merge"), keys, "left")
+
+
+@built_once
 def reply_text() -> Column:
     return decode_body(F.col("body"), F.col("content_type"))
 
 
+@built_once
 def read_text_reply() -> Column:
     """Parse a reply as tab-separated text if that was expected, else as comma-separated."""
     return read_delimited(reply_text(), F.when(F.col("body_kind") == "tsv", "\t").otherwise(","))

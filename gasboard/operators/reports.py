@@ -121,12 +121,11 @@ def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnamed_column_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the columns that index sites lose as unnamed, and the values that go with them."""
-    endpoints = ALL_PROTOCOLS.select(Catalog.read(spark, data_dir).site_endpoints())
-    dropping = endpoints.where(ALL_PROTOCOLS.choose(lambda protocol: protocol.drops_unnamed))
-    reports = (
-        read_table(spark, data_dir, "parsed_reports")
-        .where(F.exists("col_names", lambda label: label.startswith(UNNAMED)))
-        .join(dropping, "endpoint_id", "semi")
+    affected = read_table(spark, data_dir, "parsed_reports").where(
+        F.exists("col_names", lambda label: label.startswith(UNNAMED))
+    )
+    reports = ALL_PROTOCOLS.select(Catalog.read(spark, data_dir).with_site(affected)).where(
+        ALL_PROTOCOLS.choose(lambda protocol: protocol.drops_unnamed)
     )
     return (
         column_values(reports, "report_id", "endpoint_id")

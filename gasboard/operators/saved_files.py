@@ -21,8 +21,9 @@ def parse_saved_files(files: DataFrame) -> DataFrame:
     ``data_rows`` from the text, and ``error_code``: ``bad_name`` or the parse error.
     """
     named = expand(files, parse_file_name(F.col("file_name")))
-    parsed = expand(named, read_delimited(F.col("csv_text"), F.lit(",")))
-    error = F.when(F.col("post_date").isNull(), "bad_name").otherwise(F.col("error_code"))
+    well_named = F.col("post_date").isNotNull()
+    parsed = expand(named, F.when(well_named, read_delimited(F.col("csv_text"), F.lit(","))))
+    error = F.when(well_named, F.col("error_code")).otherwise("bad_name")
     return parsed.withColumn("error_code", error)
 
 

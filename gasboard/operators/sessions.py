@@ -19,7 +19,7 @@ from gasboard.operators.grouping import latest
 from gasboard.operators.planning import REQUEST, read_requests
 from gasboard.sinks.store import Append, Store
 from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols
-from gasboard.sources.tables import read_table, schema_of
+from gasboard.sources.tables import SCHEMAS, read_table
 from gasboard.sources.transports import ReplayTransport, Transport
 from gasboard.workspace import materialize
 
@@ -49,7 +49,7 @@ def _continued(
         .withColumn("cookies", _updated_cookies(F.col("cookies"), F.col("set_cookies")))
     )
     if step == 0:
-        sessions = expand(sessions, protocols.read_page(F.col("body"))).where("page_error IS NULL")
+        sessions = expand(sessions, protocols.read_page()).where("page_error IS NULL")
     return materialize(sessions.drop(*ATTEMPT_ORDER, *reply))
 
 
@@ -72,7 +72,7 @@ def run_sessions(
             .withColumn("step", F.lit(step))
         )
         attempts = transport(calls).withColumn("archived_at", F.current_timestamp())
-        archive.commit(Append(CALLS, attempts.select(*schema_of("replies").names, "cookies")))
+        archive.commit(Append(CALLS, attempts.select(*SCHEMAS["replies"], "cookies")))
         made.append(archive.read_added(CALLS))
     return reduce(DataFrame.unionByName, made)
 

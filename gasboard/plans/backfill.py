@@ -22,11 +22,11 @@ from gasboard.operators.planning import (
     plan_requests,
 )
 from gasboard.operators.readings import read_history
-from gasboard.plans.loading import narrowed, obtain_outcomes, read_archive, stored_rows
+from gasboard.plans.loading import narrowed, obtain_outcomes, read_archive
 from gasboard.sinks.store import Append, Replace, Store, partitions_of
 from gasboard.sources.catalog import Catalog
 from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols
-from gasboard.sources.tables import checked, read_table, schema_of
+from gasboard.sources.tables import SCHEMAS, checked, read_table
 from gasboard.sources.transports import Transport
 from gasboard.workspace import materialize
 
@@ -66,7 +66,7 @@ def backfill(
     """Store one default-cycle report per endpoint for ``last_day`` and the days before it.
 
     ``runs`` are the candidates: those of the archive, or ``daily_runs`` for a transport.
-    The destination gets ``report_rows`` by gas day and site, ``errors`` for the days
+    The destination gets ``reports`` by gas day and site, ``errors`` for the days
     without a report and ``days`` with every outcome, which is also returned. Days are
     committed oldest first in groups, and a restart goes on with the unfinished ones.
     """
@@ -76,7 +76,7 @@ def backfill(
     candidates = materialize(
         plan_requests(runs, catalog, protocols)
         .where(F.col("post_date").between(span[0], last_day) & _is_default_cycle())
-        .select(*schema_of("scrape_runs").names, "endpoint_id")
+        .select(*SCHEMAS["scrape_runs"], "endpoint_id")
     )
     for days in itertools.batched((day for day in span if day not in done), days_per_commit):
         due = candidates.where(F.col("post_date").isin(*days))
@@ -84,9 +84,9 @@ def backfill(
             obtain_outcomes(due, catalog, narrowed(source, due), destination, protocols)
         )
         decided = _day_outcomes(outcomes, endpoints, days)
-        rows = stored_rows(outcomes.join(decided.select(*REQUEST), REQUEST, "semi"))
+        chosen = outcomes.where("error_code IS NULL").join(decided, REQUEST, "semi")
         destination.commit(
-            Append("report_rows", rows, "post_date", ["site_name", "endpoint_id", "row_idx"]),
+            Append("reports", chosen, "post_date", ["site_name", "endpoint_id"]),
             Append("errors", decided.where("error_code IS NOT NULL").drop("n_rows")),
             Append("days", decided),
         )

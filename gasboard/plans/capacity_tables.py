@@ -36,7 +36,7 @@ _MERGED = ["fetched_at", *FIGURES]
 
 def publish_harmonized(reports: DataFrame, aliases: DataFrame, destination: Store) -> None:
     """Write parsed reports as ``typed_rows``, with a ``quarantine`` and ``unknown_labels``."""
-    rows = materialize(harmonize(reports, aliases, *_REPORT_DETAILS))
+    rows = harmonize(reports, aliases, *_REPORT_DETAILS)
     unknown = label_usage(reports, aliases).where("field_name IS NULL").drop("field_name")
     destination.commit(
         Replace("typed_rows", accepted(rows)),
@@ -56,12 +56,15 @@ def harmonize_reports(
     return rows.select("report_id", "row_idx", *FIELDS, "problem")
 
 
+def _as_new(rows: DataFrame, destination: Store) -> DataFrame:
+    version = F.lit(destination.version + 1)
+    return rows.withColumns({"inserted_in": version, "changed_in": version})
+
+
 def seed_capacity(history: DataFrame, destination: Store) -> None:
     """Start the ``capacity`` table that ``merge_reports`` maintains from a history."""
     rows = current_readings(history, *FIGURES).select(*POINT_SLOT, *_MERGED)
-    version = F.lit(destination.version + 1)
-    rows = rows.withColumns({"inserted_in": version, "changed_in": version})
-    destination.commit(Replace(CAPACITY, rows, "post_date"))
+    destination.commit(Replace(CAPACITY, _as_new(rows, destination), "post_date"))
 
 
 def merge_reports(reports: DataFrame, aliases: DataFrame, destination: Store) -> None:
@@ -73,8 +76,7 @@ def merge_reports(reports: DataFrame, aliases: DataFrame, destination: Store) ->
     """
     rows = materialize(harmonize(reports, aliases, *_REPORT_DETAILS))
     days = partitions_of(accepted(rows), "post_date")
-    version = F.lit(destination.version + 1)
-    incoming = with_cycle(accepted(rows)).withColumns({"inserted_in": version, "changed_in": version})
+    incoming = _as_new(with_cycle(accepted(rows)), destination)
     if destination.has(CAPACITY):
         incoming = incoming.unionByName(destination.read(CAPACITY, days), allowMissingColumns=True)
     merged = latest(

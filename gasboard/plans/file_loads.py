@@ -19,32 +19,32 @@ from gasboard.sources.tables import read_table
 from gasboard.workspace import materialize
 
 
-def _file_rows(parsed: DataFrame) -> DataFrame:
-    return report_rows(clean_reports(parsed), *SITE_DAY, *SAVE_ORDER, "col_names")
+def _store_with_quarantine(parsed: DataFrame, destination: Store) -> None:
+    draft = destination.stage(Replace("reports", clean_reports(parsed).drop("col_positions")))
+    failed = split_failures(draft.read("reports")).failed
+    quarantine = failed.select("relative_path", "file_name", "error_code")
+    destination.publish(draft.stage(Replace("quarantine", quarantine)))
 
 
 def load_csv_folder(folder: str, destination: Store) -> None:
-    """Read a folder of saved files into ``report_rows``, each file under its own header.
+    """Read a folder of saved files into ``reports``, each file under its own header.
 
     Stray and unreadable files are listed in ``quarantine`` with the reason.
     """
     files = read_files(destination.spark, folder)
     texts = files.withColumn("csv_text", decode_utf8(F.col("content"))).drop("content")
-    readable, unreadable = split_failures(materialize(parse_saved_files(texts).drop("csv_text")))
-    destination.commit(
-        Replace("report_rows", _file_rows(readable)),
-        Replace("quarantine", unreadable.select("relative_path", "file_name", "error_code")),
-    )
+    _store_with_quarantine(parse_saved_files(texts).drop("csv_text"), destination)
 
 
 def saved_values(store: Store) -> DataFrame:
     """List the values of loaded or compacted files, each with its file, row and label."""
-    cells = row_cells(store.read("report_rows")).where("cell IS NOT NULL")
+    rows = report_rows(store.read("reports"), *SITE_DAY, *SAVE_ORDER, "col_names")
+    cells = row_cells(rows).where("cell IS NOT NULL")
     return cells.select("file_name", "row_idx", "col_name", *SITE_DAY, "saved_at", "cell")
 
 
 def compact_files(files: DataFrame, destination: Store) -> None:
-    """Rewrite ``(file_name, csv_text)`` as ``report_rows`` by gas day and site.
+    """Rewrite ``(file_name, csv_text)`` as ``reports`` by gas day and site.
 
     ``verdicts`` says for each file whether it was ``kept``, is the ``duplicate`` of an
     earlier file of its site and day, or why it is unreadable. Reruns that differ are all
@@ -62,9 +62,11 @@ def compact_files(files: DataFrame, destination: Store) -> None:
     decided = join_summary(parsed, originals, same_text, "left").withColumn(
         "verdict", F.coalesce("error_code", fate)
     )
-    rows = _file_rows(decided.where("verdict = 'kept'"))
+    kept = clean_reports(decided.where("verdict = 'kept'")).select(
+        *SITE_DAY, *SAVE_ORDER, "col_names", "data_rows"
+    )
     destination.commit(
-        Replace("report_rows", rows, "post_date", ["site_name", "file_name", "row_idx"]),
+        Replace("reports", kept, "post_date", ["site_name", *SAVE_ORDER]),
         Replace("verdicts", decided.select("file_name", *SITE_DAY, "verdict", "original")),
     )
 
@@ -75,7 +77,7 @@ def compact_saved_files(
     """Compact the saved files, and show each one's verdict and the rows stored for it."""
     store = Store(spark, destination)
     compact_files(read_table(spark, data_dir, "saved_files"), store)
-    counts = store.read("report_rows").groupBy("file_name").count()
+    counts = store.read("reports").select("file_name", count_rows("data_rows").alias("count"))
     return (
         store.read("verdicts")
         .join(counts, "file_name", "left")
@@ -84,9 +86,9 @@ def compact_saved_files(
 
 
 def load_workbooks(folder: str, destination: Store, layout: SheetLayout = USUAL_LAYOUT) -> None:
-    """Flatten a folder of workbooks into ``report_rows``.
+    """Flatten a folder of workbooks into ``reports``.
 
-    ``manifest`` accounts for every file, and ``quarantine`` lists the empty and bad ones.
+    Every file gets a row there with its counts, and ``quarantine`` lists the empty and bad ones.
     """
     files = read_files(destination.spark, folder)
     parsed = expand(files, read_workbook(F.col("content"), layout)).withColumns(
@@ -96,10 +98,4 @@ def load_workbooks(folder: str, destination: Store, layout: SheetLayout = USUAL_
             "n_values": count_values("data_rows"),
         }
     )
-    parsed = materialize(parsed.drop("content"))
-    manifest = parsed.drop("col_names", "data_rows")
-    destination.commit(
-        Replace("report_rows", report_rows(parsed, "relative_path", "col_names")),
-        Replace("quarantine", split_failures(manifest).failed.drop("n_rows", "n_values")),
-        Replace("manifest", manifest),
-    )
+    _store_with_quarantine(parsed.drop("content"), destination)

@@ -2,7 +2,8 @@
 
 A load adds to these tables of its destination, all in one commit:
 
-- ``report_rows``: each report row with its run, endpoint, gas day, cycle and labels.
+- ``reports``: the labels and rows of each report, with its run, endpoint, gas day and cycle.
+  A failed request has none.
 - ``errors``: each failed request with its error code and step.
 - ``manifest``: every request with its outcome and counts, and the ``load_no`` it came in.
 - ``column_counts`` and ``files``, if files are saved: the filled cells in each column of
@@ -11,10 +12,13 @@ A load adds to these tables of its destination, all in one commit:
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasboard.functions.binding import expand
+from gasboard.functions.cells import count_rows
 from gasboard.functions.charsets import decode_utf8
 from gasboard.functions.delimited import read_delimited
 from gasboard.operators.outcomes import REQUEST_DETAILS, read_outcomes
@@ -22,8 +26,9 @@ from gasboard.operators.planning import REQUEST, valid_requests
 from gasboard.operators.replies import split_failures
 from gasboard.operators.reports import count_filled, report_rows, row_cells
 from gasboard.operators.sessions import as_replies, run_sessions
+from gasboard.sinks.named_tables import append_reports
 from gasboard.sinks.run_files import write_run_files
-from gasboard.sinks.store import Append, Staged, Store
+from gasboard.sinks.store import Append, Store
 from gasboard.sources.catalog import Catalog
 from gasboard.sources.folders import read_files
 from gasboard.sources.protocols import (
@@ -38,7 +43,7 @@ from gasboard.sources.protocols import (
 )
 from gasboard.sources.tables import checked, read_checked
 from gasboard.sources.transports import Transport
-from gasboard.workspace import materialize
+from gasboard.workspace import materialize, side_by_side
 
 CSV_FOLDER = "csv"
 ARCHIVE_FOLDER = "archive"
@@ -66,12 +71,6 @@ def narrowed(source: DataFrame | Transport, runs: DataFrame) -> DataFrame | Tran
     return source
 
 
-def stored_rows(outcomes: DataFrame) -> DataFrame:
-    """Return the rows of the ``report_rows`` table."""
-    columns = [*REQUEST, "site_name", "post_date", "cycle_no", "col_names", "col_positions"]
-    return report_rows(split_failures(outcomes).succeeded, *columns)
-
-
 def stored_errors(outcomes: DataFrame) -> DataFrame:
     """Return the rows of the ``errors`` table."""
     return split_failures(outcomes).failed.select(*REQUEST_DETAILS, "error_code", "failed_step")
@@ -85,8 +84,8 @@ def stage_runs(
     *,
     protocols: Protocols = ALL_PROTOCOLS,
     save_files: bool = False,
-) -> Staged:
-    """Do all the work of ``load_runs`` except showing it to readers."""
+) -> Store:
+    """Do all the work of ``load_runs``, and return it as a draft that readers do not see yet."""
     checked(runs, "scrape_runs")
     if destination.has("manifest"):
         runs = materialize(runs.join(destination.read("manifest"), "run_id", "anti"))
@@ -94,10 +93,11 @@ def stage_runs(
             return destination.stage()
         source = narrowed(source, runs)
 
-    outcomes = materialize(obtain_outcomes(runs, catalog, source, destination, protocols))
+    outcomes = obtain_outcomes(runs, catalog, source, destination, protocols)
+    draft = destination.stage(Append("reports", outcomes))
+    outcomes = draft.read_added("reports")
     manifest = outcomes.drop("col_names", "col_positions", "data_rows")
     changes = [
-        Append("report_rows", stored_rows(outcomes)),
         Append("errors", stored_errors(outcomes)),
         Append("manifest", manifest.withColumn("load_no", F.lit(destination.version + 1))),
     ]
@@ -106,7 +106,7 @@ def stage_runs(
             Append("column_counts", count_filled(outcomes, ["run_id"])),
             Append("files", write_run_files(outcomes, f"{destination.root}/{CSV_FOLDER}")),
         ]
-    return destination.stage(*changes)
+    return draft.stage(*changes)
 
 
 def load_runs(
@@ -129,20 +129,29 @@ def load_runs(
     )
 
 
+def export_reports(store: Store, table: str) -> None:
+    """Append to a named table the report rows of the committed runs that it lacks."""
+    columns = [*REQUEST, "site_name", "post_date", "cycle_no", "col_names", "data_rows"]
+    reports = store.read("reports").select(*columns)
+    if store.spark.catalog.tableExists(table):
+        exported = store.spark.table(table).select("run_id").distinct()
+        reports = reports.join(exported, "run_id", "anti")
+    append_reports(reports, table)
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog, DataFrame]:
     """Return the runs, catalog and replies of a data folder, with their schemas checked."""
-    return (
-        read_checked(spark, data_dir, "scrape_runs"),
-        Catalog.read(spark, data_dir, read_checked),
-        read_checked(spark, data_dir, "replies"),
-    )
+    tables = ["scrape_runs", "sites", "endpoints", "cycle_codes", "replies"]
+    runs, *catalog, replies = side_by_side(spark, partial(read_checked, spark, data_dir), tables)
+    return runs, Catalog(*catalog), replies
 
 
 def stored_cells(store: Store) -> DataFrame:
     """List a destination's cells, with ``col_pos`` as in the site's own document."""
-    cells = row_cells(store.read("report_rows"))
+    report = [*REQUEST, "post_date", "cycle_no"]
+    cells = row_cells(report_rows(store.read("reports"), *report, "col_names", "col_positions"))
     col_pos = F.get("col_positions", F.col("col_pos")).alias("col_pos")
-    return cells.select(*REQUEST, "post_date", "cycle_no", "row_idx", col_pos, "col_name", "cell")
+    return cells.select(*report, "row_idx", col_pos, "col_name", "cell")
 
 
 def stored_manifest(store: Store) -> DataFrame:
@@ -152,10 +161,10 @@ def stored_manifest(store: Store) -> DataFrame:
 def stored_runs(store: Store) -> DataFrame:
     """Count what each table holds for every committed run, to show that the three agree."""
     runs = store.read("manifest").groupBy("run_id", "load_no").agg(F.count("*").alias("n_requests"))
-    for table, name in (("errors", "n_failed"), ("report_rows", "n_rows")):
-        counts = store.read(table).groupBy("run_id").agg(F.count("*").alias(name))
-        runs = runs.join(counts, "run_id", "left")
-    return runs.fillna(0)
+    failed = store.read("errors").groupBy("run_id").agg(F.count("*").alias("n_failed"))
+    n_rows = F.sum(count_rows("data_rows")).alias("n_rows")
+    stored = store.read("reports").groupBy("run_id").agg(n_rows)
+    return runs.join(failed, "run_id", "left").join(stored, "run_id").fillna(0)
 
 
 def _collect(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gasboard.functions.replies import ATTEMPT_ORDER
 from gasboard.operators.grouping import join_summary
 from gasboard.sinks.store import Replace, Store
-from gasboard.sources.tables import checked, read_table, schema_of
+from gasboard.sources.tables import SCHEMAS, checked, read_table
 
 
 def compact_replies(replies: DataFrame, destination: Store) -> None:
@@ -28,7 +28,7 @@ def compact_replies(replies: DataFrame, destination: Store) -> None:
 
 def restore_replies(store: Store) -> DataFrame:
     """Read a compacted archive in the schema of ``replies``, so that any job can load from it."""
-    no_cookies = F.lit(None).cast(schema_of("replies")["set_cookies"].dataType)
+    no_cookies = F.lit(None).cast(SCHEMAS["replies"]["set_cookies"])
     restored = store.read("replies").join(store.read("bodies"), "body_sha256", "left")
     return checked(restored.withColumn("set_cookies", no_cookies), "replies")
 

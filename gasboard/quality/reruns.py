@@ -20,7 +20,7 @@ def _digested_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each file keeps, adds and removes against the last of its site and day."""
+    """Count the rows that a file keeps, adds and removes against the last of its site and day."""
     files = materialize(_digested_files(spark, data_dir))
     pair = ["file_name", "previous_file"]
     pairs = with_previous(
@@ -56,9 +56,7 @@ def near_duplicate_files(spark: SparkSession, data_dir: str, threshold: float =
         .withColumn("set_id", F.sha2(F.array_join("items", ""), 256))
     ).where(F.size("items") > 0)
     sets = files.drop("file_name").dropDuplicates(["set_id"])
-    equal = files.select(
-        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("similarity")
-    ).distinct()
+    equal = files.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity").distinct()
     names = files.select("set_id", "file_name")
     return (
         similar_sets(sets, threshold)

@@ -25,13 +25,13 @@ def write_files(pieces: DataFrame, folder: str) -> DataFrame:
     Each file is drafted beside the folder and moved in complete: a lost task leaves no
     partial file, and its retry writes the same bytes again.
     """
-    spark = pieces.sparkSession
-    uri = Folder(spark, folder).uri
+    target_folder = Folder(pieces.sparkSession, folder)
+    target_folder.create()
+    uri = target_folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         system, root = open_folder(uri)
         drafts = f"{root}.drafts"
-        system.create_dir(root)
         system.create_dir(drafts)
         rows = (row for batch in batches for row in batch.to_pylist())
         for name, group in itertools.groupby(rows, lambda row: row["relative_path"]):

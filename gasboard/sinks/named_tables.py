@@ -15,17 +15,11 @@ def append_reports(reports: DataFrame, table: str, path: str | None = None) -> N
     label to text: ``SELECT cells['Loc'] FROM ...``. So a load may bring any labels, even
     ones that differ only in case, and earlier rows are never rewritten.
     """
-    columns = [name for name in reports.columns if name not in ("col_positions", "data_rows")]
-    append_rows(report_rows(clean_reports(reports), *columns), table, path)
-
-
-def append_rows(rows: DataFrame, table: str, path: str | None = None) -> None:
-    """Like ``append_reports``, for rows whose ``cells`` are padded to their ``col_names``."""
-    labelled = rows.withColumn("cells", F.map_from_arrays("col_names", "cells"))
-    writer = labelled.drop("col_names", "col_positions").write.format("parquet").mode("append")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+    columns = [name for name in reports.columns if name != "data_rows"]
+    rows = report_rows(clean_reports(reports), *columns)
+    labelled = rows.withColumn("cells", F.map_from_arrays("col_names", "cells")).drop("col_names")
+    location = {"path": path} if path else {}
+    labelled.write.saveAsTable(table, format="parquet", mode="append", **location)
 
 
 def table_values(spark: SparkSession, table: str) -> DataFrame:

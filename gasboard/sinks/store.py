@@ -8,6 +8,7 @@ overwritten or deleted. A destination takes one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Collection, Sequence
@@ -50,14 +51,6 @@ class Replace(Append):
         return not _holds_any(folder, self.partitions)
 
 
-@dataclass(frozen=True)
-class Staged:
-    """Output that is written but that no reader sees yet."""
-
-    version: int
-    tables: dict
-
-
 def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -121,20 +114,23 @@ class Store:
         """Return an unused path in the destination, for output that is not a table."""
         return f"{self.root}/{subfolder}/{uuid.uuid4().hex}"
 
-    def stage(self, *changes: Append) -> Staged:
-        """Write changes to different tables side by side, without showing them to readers."""
+    def stage(self, *changes: Append) -> Store:
+        """Write changes to different tables side by side, and return a draft that has them.
+
+        The draft can be read and changed further. Nobody else sees it until it is published.
+        """
         entries = side_by_side(self.spark, self._write, changes)
         written = {change.table: entry for change, entry in zip(changes, entries, strict=True)}
-        return Staged(self.version + 1, self._record["tables"] | written)
-
-    def publish(self, staged: Staged, batch_id: int | None = None) -> None:
-        """Show staged output to readers. Fails if another commit was made since staging."""
-        record = {
-            "version": staged.version,
-            "batch_id": self.batch_id if batch_id is None else batch_id,
-            "tables": staged.tables,
-        }
-        self._folder.create_text(f"{_COMMITS}/{staged.version:010d}.json", json.dumps(record))
+        draft = copy.copy(self)
+        draft._record = self._record | {"tables": self._record["tables"] | written}
+        return draft
+
+    def publish(self, draft: Store, batch_id: int | None = None) -> None:
+        """Show a draft to readers. Fails if another commit was made since it was begun."""
+        record = draft._record | {"version": draft.version + 1}
+        if batch_id is not None:
+            record["batch_id"] = batch_id
+        self._folder.create_text(f"{_COMMITS}/{record['version']:010d}.json", json.dumps(record))
         self._record = record
 
     def commit(self, *changes: Append, batch_id: int | None = None) -> None:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasboard.sources.tables import checked, read_table
 
-TableReader = Callable[[SparkSession, str, str], DataFrame]
-
 
 class Catalog:
     """The ``sites``, ``endpoints`` and ``cycle_codes`` tables, with their schemas checked."""
@@ -21,13 +17,22 @@ class Catalog:
         self.cycle_codes = checked(cycle_codes, "cycle_codes")
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, read: TableReader = read_table) -> Catalog:
-        return cls(*(read(spark, data_dir, name) for name in ("sites", "endpoints", "cycle_codes")))
+    def read(cls, spark: SparkSession, data_dir: str) -> Catalog:
+        tables = ("sites", "endpoints", "cycle_codes")
+        return cls(*(read_table(spark, data_dir, table) for table in tables))
 
     def site_endpoints(self) -> DataFrame:
         """Return each endpoint of a known site, with the columns of that site."""
         return self.endpoints.join(self.sites, "site_id")
 
+    def with_site(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of endpoint and site to the rows whose ``endpoint_id`` is known.
+
+        Spark knows the size of each table but not of their join. Joined one by one, they
+        are broadcast while they are small, and the rows stay where they are.
+        """
+        return rows.join(self.endpoints, "endpoint_id").join(self.sites, "site_id")
+
     def cycles(self) -> DataFrame:
         """Return ``(protocol, cycles)``, a map from cycle number to its code and label.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasboard.functions.binding import let
+from gasboard.functions.binding import built_once, let
 from gasboard.functions.charsets import decode_body
 from gasboard.functions.dates import us_date_text
 from gasboard.functions.delimited import read_delimited, skip_lines
@@ -188,29 +188,23 @@ class Protocols:
         self.most_steps = max(len(protocol.steps) for protocol in protocols)
 
     def select(self, sites: DataFrame) -> DataFrame:
-        """Keep the rows of sites that these protocols handle, and name each one's ``handler``."""
-        described = {*self._protocols, *(protocol.name for protocol in BUILT_IN)}
-        own = F.when(F.col("protocol").isin(*sorted(described)), F.col("protocol"))
+        """Keep the rows of sites that these protocols handle, with their text settings."""
         delimiter = self.choose(lambda protocol: protocol.delimiter)
-        return (
-            sites.withColumn("handler", own.otherwise(CUSTOM.name))
-            .where(F.col("handler").isin(*self._protocols))
-            .withColumns(
-                {
-                    "field_sep": F.coalesce(delimiter, "field_sep"),
-                    "skip_lines": F.when(delimiter.isNull(), F.col("skip_lines")),
-                }
-            )
-        )
+        settings = {
+            "field_sep": F.coalesce(delimiter, "field_sep"),
+            "skip_lines": F.when(delimiter.isNull(), F.col("skip_lines")),
+        }
+        return sites.where(self._handled_by(*self._protocols)).withColumns(settings)
 
     def choose(self, value_of: Callable[[Protocol], object]) -> Column:
         """Return, for each selected row, the literal or expression that its protocol gives."""
         choice = F.when(F.lit(False), None)
         for name, protocol in self._protocols.items():
             if (value := value_of(protocol)) is not None:
-                choice = choice.when(F.col("handler") == name, value)
+                choice = choice.when(self._handled_by(name), value)
         return choice
 
+    @built_once
     def call(self, step_no: int) -> Column:
         """Return ``struct<step, body_kind, http_method, url, headers, form>``, or null."""
 
@@ -231,22 +225,33 @@ class Protocols:
 
         return self.choose(describe)
 
-    def read_page(self, body: Column) -> Column:
-        return self._read(lambda protocol: protocol.read_page, body).otherwise(page_result())
+    @built_once
+    def read_page(self) -> Column:
+        """Read the column ``body`` as an opening page."""
+        return self._read(lambda protocol: protocol.read_page).otherwise(page_result())
 
-    def read_report(self, body: Column) -> Column:
-        return self._read(lambda protocol: protocol.read_report, body)
+    @built_once
+    def read_report(self) -> Column:
+        """Read the column ``body`` as a report."""
+        return self._read(lambda protocol: protocol.read_report)
+
+    @built_once
+    def _handled_by(self, *names: str) -> Column:
+        if CUSTOM.name not in names:
+            return F.col("protocol").isin(*names)
+        described = {*self._protocols, *(protocol.name for protocol in BUILT_IN)}
+        return ~F.col("protocol").isin(sorted(described - set(names)))
 
-    def _read(self, reader_of: Callable[[Protocol], BodyReader | None], body: Column) -> Column:
+    def _read(self, reader_of: Callable[[Protocol], BodyReader | None]) -> Column:
         users: dict[BodyReader, list[str]] = {}
         for name, protocol in self._protocols.items():
             if reader := reader_of(protocol):
                 users.setdefault(reader, []).append(name)
         result = F.when(F.lit(False), None)
         for reader, names in users.items():
-            uses_reader = F.col("handler").isin(*names)
+            uses_reader = self._handled_by(*names)
             # A Python reader runs on every row, so the bodies of other protocols are withheld.
-            result = result.when(uses_reader, reader(F.when(uses_reader, body)))
+            result = result.when(uses_reader, reader(F.when(uses_reader, F.col("body"))))
         return result
 
 

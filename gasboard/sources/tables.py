@@ -3,38 +3,111 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 SCHEMAS = {
-    "sites": """
-        site_id bigint, site_name string, protocol string, web_url string,
-        url_templates array<string>, date_state string, cycle_state string,
-        field_sep string, skip_lines int""",
-    "endpoints": """
-        endpoint_id bigint, site_id bigint, endpoint_code string, host string,
-        direction string""",
-    "cycle_codes": "protocol string, cycle_no int, cycle_code string, cycle_label string",
-    "label_aliases": "label_key string, field_name string",
-    "scrape_runs": """
-        run_id bigint, job_id string, site_id bigint, post_date date, cycle_no int,
-        started_at timestamp""",
-    "replies": """
-        reply_id bigint, run_id bigint, endpoint_id bigint, step int, body_kind string,
-        url string, status int, content_type string, body binary,
-        set_cookies array<struct<cookie_name: string, cookie_value: string>>,
-        transport_error string, elapsed_ms int, fetched_at timestamp, archived_at timestamp""",
-    "sheet_rows": """
-        sheet_id bigint, row_idx int, endpoint_id bigint, post_date date, cycle_no int,
-        cells array<string>""",
-    "parsed_reports": """
-        report_id bigint, batch_id bigint, endpoint_id bigint, post_date date, cycle_no int,
-        fetched_at timestamp, col_names array<string>, data_rows array<array<string>>""",
-    "saved_files": "file_name string, modified_at timestamp, csv_text string",
-    "capacity_history": """
-        reading_id bigint, endpoint_id bigint, post_date date, cycle_no int, loc string,
-        loc_name string, loc_zone string, flow_ind string, hub_code string, design_cap bigint,
-        operating_cap bigint, scheduled_qty bigint, available_cap bigint, qty_reason string,
-        fetched_at timestamp, loaded_at timestamp""",
+    # One row per website.
+    "sites": {
+        "site_id": "bigint",
+        "site_name": "string",
+        "protocol": "string",
+        "web_url": "string",
+        "url_templates": "array<string>",
+        "date_state": "string",
+        "cycle_state": "string",
+        "field_sep": "string",
+        "skip_lines": "int",
+    },
+    # One row per report that a site offers.
+    "endpoints": {
+        "endpoint_id": "bigint",
+        "site_id": "bigint",
+        "endpoint_code": "string",
+        "host": "string",
+        "direction": "string",
+    },
+    # What each protocol calls each nomination cycle.
+    "cycle_codes": {
+        "protocol": "string",
+        "cycle_no": "int",
+        "cycle_code": "string",
+        "cycle_label": "string",
+    },
+    # A map from trimmed, lower-case report labels to common fields.
+    "label_aliases": {
+        "label_key": "string",
+        "field_name": "string",
+    },
+    # One row per order to collect a site's reports for a gas day and cycle.
+    "scrape_runs": {
+        "run_id": "bigint",
+        "job_id": "string",
+        "site_id": "bigint",
+        "post_date": "date",
+        "cycle_no": "int",
+        "started_at": "timestamp",
+    },
+    # The raw archive: one row per attempt at an HTTP call, possibly in several copies.
+    "replies": {
+        "reply_id": "bigint",
+        "run_id": "bigint",
+        "endpoint_id": "bigint",
+        "step": "int",
+        "body_kind": "string",
+        "url": "string",
+        "status": "int",
+        "content_type": "string",
+        "body": "binary",
+        "set_cookies": "array<struct<cookie_name:string,cookie_value:string>>",
+        "transport_error": "string",
+        "elapsed_ms": "int",
+        "fetched_at": "timestamp",
+        "archived_at": "timestamp",
+    },
+    # Cell grids of workbooks, one row per sheet row.
+    "sheet_rows": {
+        "sheet_id": "bigint",
+        "row_idx": "int",
+        "endpoint_id": "bigint",
+        "post_date": "date",
+        "cycle_no": "int",
+        "cells": "array<string>",
+    },
+    # Text reports that are split into cells, one row per report.
+    "parsed_reports": {
+        "report_id": "bigint",
+        "batch_id": "bigint",
+        "endpoint_id": "bigint",
+        "post_date": "date",
+        "cycle_no": "int",
+        "fetched_at": "timestamp",
+        "col_names": "array<string>",
+        "data_rows": "array<array<string>>",
+    },
+    # CSV files that earlier runs saved.
+    "saved_files": {
+        "file_name": "string",
+        "modified_at": "timestamp",
+        "csv_text": "string",
+    },
+    # Typed report rows that earlier loads appended, possibly in several copies.
+    "capacity_history": {
+        "reading_id": "bigint",
+        "endpoint_id": "bigint",
+        "post_date": "date",
+        "cycle_no": "int",
+        "loc": "string",
+        "loc_name": "string",
+        "loc_zone": "string",
+        "flow_ind": "string",
+        "hub_code": "string",
+        "design_cap": "bigint",
+        "operating_cap": "bigint",
+        "scheduled_qty": "bigint",
+        "available_cap": "bigint",
+        "qty_reason": "string",
+        "fetched_at": "timestamp",
+        "loaded_at": "timestamp",
+    },
 }
 
 
@@ -42,13 +115,13 @@ class SchemaError(ValueError):
     """An input lacks a column of its table, or holds it with another type."""
 
 
-def schema_of(table: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[table])
+def ddl_of(table: str) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` under its declared schema, without running a job."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(ddl_of(table)).parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -58,8 +131,7 @@ def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def checked(rows: DataFrame, table: str) -> DataFrame:
     """Return the columns of ``table`` from ``rows``, or raise a SchemaError naming each misfit."""
-    found = dict(rows.dtypes)
-    wanted = {field.name: field.dataType.simpleString() for field in schema_of(table)}
+    found, wanted = dict(rows.dtypes), SCHEMAS[table]
     misfits = [
         f"{name} should be {data_type} but is {found.get(name, 'missing')}"
         for name, data_type in wanted.items()
@@ -67,4 +139,4 @@ def checked(rows: DataFrame, table: str) -> DataFrame:
     ]
     if misfits:
         raise SchemaError(f"{table}: {'; '.join(misfits)}")
-    return rows.select(*wanted)
+    return rows if list(found) == list(wanted) else rows.select(*wanted)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from gasboard.functions.replies import ATTEMPT_ORDER
 from gasboard.operators.grouping import latest
-from gasboard.sources.tables import checked, schema_of
+from gasboard.sources.tables import checked, ddl_of
 
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -101,7 +101,8 @@ class LiveTransport:
     attempts: int = 3
 
     def __call__(self, calls: DataFrame) -> DataFrame:
-        answer = [schema_of("replies")[name] for name in ["fetched_at", *_CONTENT]]
+        reply = StructType.fromDDL(ddl_of("replies"))
+        answer = [reply[name] for name in ["fetched_at", *_CONTENT]]
         schema = StructType([*calls.schema.toNullable(), *answer])
         arrow_schema = to_arrow_schema(schema)
 

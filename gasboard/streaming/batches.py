@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gasboard.functions.dates import utc_date
-from gasboard.sinks.store import Append, Store, partitions_of
-from gasboard.sources.tables import SCHEMAS
+from gasboard.sinks.store import Store, partitions_of
+from gasboard.sources.tables import ddl_of
 
-BatchJob = Callable[[DataFrame, Store], Sequence[Append]]
+BatchJob = Callable[[DataFrame, Store], Store]
 
 BUCKET = "bucket"
 FETCH_DATE = "fetch_date"
@@ -23,15 +23,15 @@ N_BUCKETS = 8
 def read_stream(
     spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 << 30
 ) -> DataFrame:
-    """Follow the Parquet files that arrive in ``folder``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    """Follow the Parquet files that arrive in ``folder``, under the schema of ``table``."""
+    reader = spark.readStream.schema(ddl_of(table)).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)
 
 
 def start(
     stream: DataFrame, destination: str, job: BatchJob, interval: str | None = None
 ) -> StreamingQuery:
-    """Commit the changes that ``job`` derives from each batch and the destination's tables.
+    """Publish the draft that ``job`` stages from each batch and the destination's tables.
 
     The batch's id is part of the commit, so a batch that Spark delivers again after a
     restart is skipped. With an ``interval`` such as ``"1 minute"`` the query keeps running;
@@ -44,7 +44,7 @@ def start(
         if store.batch_id is not None and batch_id < store.batch_id:
             raise RuntimeError(f"the saved progress of {root} is behind its tables")
         if batch_id != store.batch_id:
-            store.commit(*job(batch, store), batch_id=batch_id)
+            store.publish(job(batch, store), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)

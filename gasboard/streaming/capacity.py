@@ -12,7 +12,7 @@ from gasboard.functions.dates import utc_date
 from gasboard.operators.grouping import latest
 from gasboard.operators.ordering import with_earlier_max
 from gasboard.operators.readings import FETCH_ORDER, FIGURES, POINT, point_readings
-from gasboard.sinks.store import Append, Replace, Store, partitions_of
+from gasboard.sinks.store import Replace, Store, partitions_of
 from gasboard.streaming.batches import BUCKET, bucket_of, start
 from gasboard.workspace import materialize
 
@@ -22,19 +22,20 @@ _READING = [*_RECENCY, "available_cap"]
 _WEEK = "fetch_week"
 
 
-def _upsert_latest(batch: DataFrame, store: Store) -> list[Append]:
+def _upsert_latest(batch: DataFrame, store: Store) -> Store:
     buckets = partitions_of(batch, BUCKET)
     rows = store.with_stored(batch, "latest_capacity", buckets)
     newest = latest(rows, [BUCKET, *POINT], _RECENCY, FIGURES)
-    return [Replace("latest_capacity", newest, BUCKET, partitions=buckets)]
+    return store.stage(Replace("latest_capacity", newest, BUCKET, partitions=buckets))
 
 
 def track_latest(
     readings: DataFrame, destination: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``latest_capacity``: each point's figures for its newest day and cycle."""
-    points = point_readings(readings).select(*POINT, *_RECENCY, *FIGURES)
-    return start(points.withColumn(BUCKET, bucket_of(*POINT)), destination, _upsert_latest, interval)
+    bucket = bucket_of(*POINT).alias(BUCKET)
+    points = point_readings(readings).select(bucket, *POINT, *_RECENCY, *FIGURES)
+    return start(points, destination, _upsert_latest, interval)
 
 
 def latest_capacity(store: Store) -> DataFrame:
@@ -64,11 +65,11 @@ def _to_replay(batch: DataFrame, store: Store, weeks: list[date]) -> DataFrame:
     )
 
 
-def _update_alerts(batch: DataFrame, store: Store) -> list[Append]:
+def _update_alerts(batch: DataFrame, store: Store) -> Store:
     weeks = partitions_of(batch.withColumn(_WEEK, _week("fetched_at")), _WEEK)
     if store.has("timeline"):
         if not weeks:
-            return []
+            return store
         stored = map(date.fromisoformat, store.partitions("timeline"))
         weeks = sorted({*weeks, *(week for week in stored if week > min(weeks))})
 
@@ -85,11 +86,11 @@ def _update_alerts(batch: DataFrame, store: Store) -> list[Append]:
     alerts = timeline.where(is_full != was_full).withColumn(
         "alert", F.when(is_full, "full").otherwise("reopened")
     )
-    return [
+    return store.stage(
         Replace("timeline", timeline, _WEEK, partitions=weeks),
         Replace("alerts", alerts.drop("previous"), _WEEK, partitions=weeks),
         Replace("newest_readings", latest(replayed, POINT, _RECENCY, ["available_cap"])),
-    ]
+    )
 
 
 def watch_capacity(

@@ -2,64 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gasboard.functions.binding import expand
+from gasboard.functions.binding import built_once, expand
+from gasboard.functions.cells import count_rows, count_values
 from gasboard.functions.grids import read_workbook
 from gasboard.functions.replies import reply_error
 from gasboard.operators.replies import read_text_reply, split_failures
-from gasboard.operators.reports import clean_reports, report_rows
+from gasboard.operators.reports import clean_reports
 from gasboard.sinks.store import Append, Store
 from gasboard.streaming.batches import FETCH_DATE, start, unseen_replies
-from gasboard.workspace import materialize
 
 _REPLY = ["reply_id", "run_id", "endpoint_id"]
 
 
-def _ingest(batch: DataFrame, store: Store) -> list[Append]:
+@built_once
+def _read_download() -> Column:
     is_workbook = F.col("body_kind") == "xlsx"
-    report = F.when(is_workbook, read_workbook(F.when(is_workbook, F.col("body")))).otherwise(
-        read_text_reply()
-    )
-    parsed = expand(
-        unseen_replies(batch, store, "ingested"), F.when(F.col("call_error").isNull(), report)
-    )
+    workbook = read_workbook(F.when(is_workbook, F.col("body")))
+    report = F.when(is_workbook, workbook).otherwise(read_text_reply())
+    return F.when(F.col("call_error").isNull(), report)
+
+
+def _ingest(batch: DataFrame, store: Store) -> Store:
+    parsed = clean_reports(expand(unseen_replies(batch, store, "ingested"), _read_download()))
     error = F.coalesce("call_error", "error_code").alias("error_code")
-    parsed = materialize(parsed.select(*_REPLY, FETCH_DATE, error, "col_names", "data_rows"))
-    succeeded, failed = split_failures(parsed)
-    return [
-        Append("report_rows", report_rows(clean_reports(succeeded), *_REPLY, "col_names")),
-        Append("errors", failed.select(*_REPLY, "error_code")),
-        Append("ingested", parsed.select(*_REPLY, FETCH_DATE), FETCH_DATE),
-    ]
+    reports = parsed.select(*_REPLY, FETCH_DATE, error, "col_names", "data_rows")
+    draft = store.stage(Append("reports", reports))
+    added = draft.read_added("reports")
+    return draft.stage(
+        Append("errors", split_failures(added).failed.select(*_REPLY, "error_code")),
+        Append("ingested", added.select("reply_id", FETCH_DATE), FETCH_DATE),
+    )
 
 
 def ingest_reports(
     replies: DataFrame, destination: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each CSV, TSV or XLSX reply once: its rows to ``report_rows``, or it to ``errors``."""
+    """Append each CSV, TSV or XLSX reply once: its rows to ``reports``, or it to ``errors``."""
+    error = reply_error().alias("call_error")
     downloads = replies.where(F.col("body_kind").isin("csv", "tsv", "xlsx")).select(
-        *_REPLY, "fetched_at", "body_kind", "content_type", "body", reply_error().alias("call_error")
+        *_REPLY, "fetched_at", "body_kind", "content_type", "body", error
     )
     return start(downloads, destination, _ingest, interval)
 
 
 def ingested_reports(store: Store) -> DataFrame:
-    """Account for each ingested reply by what the tables hold for it."""
-    stored = (
-        store.read("report_rows")
-        .groupBy("reply_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(F.size(F.array_compact("cells"))).alias("n_values"),
-        )
-    )
-    return (
-        store.read("ingested")
-        .join(store.read("errors").select("reply_id", "error_code"), "reply_id", "left")
-        .join(stored, "reply_id", "left")
-        .fillna(0, ["n_rows", "n_values"])
-        .drop(FETCH_DATE)
+    """Account for each ingested reply by the rows and values that are stored for it."""
+    return store.read("reports").select(
+        *_REPLY,
+        "error_code",
+        count_rows("data_rows").alias("n_rows"),
+        count_values("data_rows").alias("n_values"),
     )

@@ -22,7 +22,7 @@ ANSWER_TIME = timedelta(minutes=10)
 _RUN = ["run_id", "site_id", "job_id", "started_at", "deadline"]
 
 
-def _update_sessions(batch: DataFrame, store: Store) -> list[Append]:
+def _update_sessions(batch: DataFrame, store: Store) -> Store:
     buckets = partitions_of(batch, BUCKET)
     steps = latest(
         store.with_stored(batch, "steps", buckets),
@@ -45,10 +45,10 @@ def _update_sessions(batch: DataFrame, store: Store) -> list[Append]:
         )
         .withColumn("outcome", outcome)
     )
-    return [
+    return store.stage(
         Replace("steps", steps, BUCKET, partitions=buckets),
         Replace("sessions", sessions, BUCKET, partitions=buckets),
-    ]
+    )
 
 
 def track_sessions(
@@ -58,10 +58,10 @@ def track_sessions(
 
     The last attempt at each step decides, so a late retry may change an outcome either way.
     """
-    lengths = catalog.site_endpoints().select("endpoint_id", F.size("url_templates").alias("n_steps"))
     attempts = (
-        replies.select(*REQUEST, "step", *ATTEMPT_ORDER, is_usable().alias("usable"))
-        .join(lengths, "endpoint_id")
+        catalog.with_site(replies)
+        .withColumns({"usable": is_usable(), "n_steps": F.size("url_templates")})
+        .select(*REQUEST, "step", *ATTEMPT_ORDER, "usable", "n_steps")
         .where("step >= 0 AND step < n_steps")
         .withColumn(BUCKET, bucket_of(*REQUEST))
     )
@@ -73,7 +73,7 @@ def session_outcomes(store: Store) -> DataFrame:
     return store.read("sessions").select(*REQUEST, *columns)
 
 
-def _update_unanswered(batch: DataFrame, store: Store) -> list[Append]:
+def _update_unanswered(batch: DataFrame, store: Store) -> Store:
     new_runs = batch.where("started_at IS NOT NULL").select(*_RUN).distinct()
     if store.has("known_runs"):
         new_runs = new_runs.join(store.read("known_runs"), "run_id", "anti")
@@ -84,11 +84,11 @@ def _update_unanswered(batch: DataFrame, store: Store) -> list[Append]:
 
     in_time = F.col("fetched_at").between(F.col("started_at"), F.col("deadline"))
     answered = answers.join(waiting, "run_id").where(in_time).select("run_id").distinct()
-    return [
+    return store.stage(
         Append("known_runs", new_runs.select("run_id")),
         Replace("unanswered_runs", waiting.join(answered, "run_id", "anti")),
         Replace("early_replies", answers.join(known, "run_id", "anti")),
-    ]
+    )
 
 
 def watch_runs(
@@ -118,7 +118,7 @@ def run_alerts(store: Store, now: datetime | None = None) -> DataFrame:
     return unanswered if now is None else unanswered.where(F.col("deadline") < now)
 
 
-def _update_host_hours(batch: DataFrame, store: Store) -> list[Append]:
+def _update_host_hours(batch: DataFrame, store: Store) -> Store:
     replies = materialize(unseen_replies(batch, store, "counted_replies"))
     dates = partitions_of(replies, FETCH_DATE)
     sums = {
@@ -143,10 +143,10 @@ def _update_host_hours(batch: DataFrame, store: Store) -> list[Append]:
             F.max("max_elapsed_ms").alias("max_elapsed_ms"),
         )
     )
-    return [
+    return store.stage(
         Append("counted_replies", replies.select("reply_id", FETCH_DATE), FETCH_DATE),
         Replace("host_hours", hours, FETCH_DATE, partitions=dates),
-    ]
+    )
 
 
 def track_hosts(

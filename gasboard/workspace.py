@@ -26,6 +26,9 @@ class Folder:
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._root)
+
     def names(self, subfolder: str) -> list[str]:
         """List a subfolder; one that does not exist is empty."""
         path = self._child(subfolder)

@@ -24,7 +24,8 @@ def _oldest_first(requests):
 def decode_replies(data_dir):
     for reply in usable_replies(data_dir):
         if reply["body_kind"] != "xlsx":
-            yield reply["reply_id"], text_of(reply), text_of(reply).count("\N{REPLACEMENT CHARACTER}")
+            text = text_of(reply)
+            yield reply["reply_id"], text, text.count("\N{REPLACEMENT CHARACTER}")
 
 
 def parse_delimited(data_dir):
@@ -155,8 +156,9 @@ def _session(request):
                 return
         elif step == 0 and request["protocol"] == "csv_index":
             matches = Page(text_of(reply)).matches(request)
-            if seq_no := matches and plain.first_digits(matches[0][1]):
-                urls.append(plain.address(request, 1).replace("{seq}", seq_no))
+            seq_no = matches and plain.first_digits(matches[0][1])
+            if seq_no and plain.address(request, 1):
+                urls.append(plain.address(request, 1, seq_no))
 
 
 def fetch_sessions(data_dir):
@@ -214,7 +216,8 @@ def backfill_reports(data_dir):
     chosen = {}
     for request in sorted(_oldest_first(outcomes(data_dir)), key=lambda it: not it["error_code"]):
         if request["cycle_no"] in (1, None):
-            chosen[pick(request, "endpoint_id post_date")] = pick(request, "run_id error_code n_rows")
+            day = pick(request, "endpoint_id post_date")
+            chosen[day] = pick(request, "run_id error_code n_rows")
     sites = {site["site_id"] for site in plain.table(data_dir, "sites")}
     for endpoint in plain.table(data_dir, "endpoints"):
         for back in range(91) if endpoint["site_id"] in sites else ():
@@ -245,7 +248,8 @@ def refresh_capacity_table(data_dir):
         for _, cells in itertools.groupby(request["cells"], lambda cell: cell[0]):
             row = {}
             for _, _, label, cell in cells:
-                row.setdefault(aliases.get(label.strip(" ").lower()), (cell or "").strip(" ") or None)
+                field = aliases.get(label.strip(" ").lower())
+                row.setdefault(field, (cell or "").strip(" ") or None)
             texts = [row.get(field) for field in QUANTITIES]
             has_key = row.get("loc") and row.get("flow_ind")
             if has_key and all(_quantity(text) is not None for text in texts if text):

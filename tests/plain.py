@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from email.message import Message
 from functools import cache
 from html.parser import HTMLParser
+from unittest.mock import ANY
 from xml.dom import minidom
 
 import pyarrow.parquet as pq
@@ -202,15 +203,16 @@ def count_values(rows):
     return sum(value(cell) is not None for row in rows for cell in row)
 
 
-def address(request, step):
-    template = cell_at(request["url_templates"], step)
-    return template and template.replace("{host}", request["host"]).replace(
-        "{code}", request["endpoint_code"]
-    )
+def address(request, step, seq_no="{seq}"):
+    url = cell_at(request["url_templates"], step)
+    slots = {"{host}": request["host"], "{code}": request["endpoint_code"], "{seq}": seq_no}
+    for slot, text in slots.items():
+        url = url and url.replace(slot, text)
+    return url
 
 
-def last_reply(request, step, url=None):
-    attempts = (it for it in request["replies"] if it["step"] == step and url in (None, it["url"]))
+def last_reply(request, step, url=ANY):
+    attempts = (it for it in request["replies"] if it["step"] == step and url == it["url"])
     return max(attempts, key=lambda it: (it["fetched_at"], it["reply_id"]), default=None)
 
 
@@ -238,7 +240,7 @@ def _requests(data_dir):
 def _obtain(request):
     """Return a request's labels and rows, noting in the request how far it got."""
 
-    def good_reply(step, url=None):
+    def good_reply(step, url=ANY):
         request["failed_step"] = step
         reply = last_reply(request, step, url)
         if error := call_error(reply):
@@ -263,7 +265,7 @@ def _obtain(request):
             request["seq_no"] = first_digits(href)
             if not request["seq_no"]:
                 raise Failure("bad_href")
-            request["download_url"] = address(request, 1).replace("{seq}", request["seq_no"])
+            request["download_url"] = address(request, 1, request["seq_no"])
             return parse(text_of(good_reply(1, request["download_url"])))
     lines = list(io.StringIO(text, newline=""))[max(request["skip_lines"] or 0, 0) :]
     return parse("".join(lines), (request["field_sep"] or ",")[0])
@@ -311,3 +313,13 @@ def saved_files(data_dir):
         except Failure as failure:
             file["error_code"] = str(failure)
     return sorted(files, key=lambda file: (file["saved_at"] or EPOCH, file["file_name"]))
+
+
+@cache
+def daily_readings(data_dir):
+    def order(row):
+        return row["post_date"], row["cycle_no"] or 0, row["fetched_at"], row["reading_id"]
+
+    rows = sorted(table(data_dir, "capacity_history"), key=order)
+    days = {pick(row, "endpoint_id loc flow_ind post_date"): row for row in rows}
+    return [row for day, row in days.items() if None not in day]
