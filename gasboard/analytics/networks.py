@@ -23,33 +23,44 @@ SMALL_HUB = 32
 _LINE_NODE, _HUB_NODE = "line ", "hub "
 
 
+def _reached_at_large_hubs(lines: DataFrame) -> DataFrame:
+    """Count the lines at any of a line's ``large_hubs``, itself left out, without pairing lines.
+
+    Going from a line's largest hub to its smallest, each hub adds the lines that are at
+    none of the hubs before. That depends only on which larger hubs the lines have, so
+    they are counted in classes. The largest hub has one class, the next at most two.
+    """
+    visits = lines.select("*", F.posexplode("large_hubs").alias("place", "hub_code")).select(
+        "line_id", "hub_code", F.slice("large_hubs", 1, F.col("place")).alias("larger")
+    )
+    classes = visits.groupBy("hub_code", "larger").count()
+    gains = (
+        classes.drop("count")
+        .join(classes.withColumnRenamed("larger", "their_larger"), "hub_code")
+        .where(~F.arrays_overlap("larger", "their_larger"))
+        .groupBy("hub_code", "larger")
+        .agg(F.sum("count").alias("gain"))
+    )
+    gained = join_summary(visits, gains, ["hub_code", "larger"])
+    return gained.groupBy("line_id").agg((F.sum("gain") - 1).alias("n_large"))
+
+
 def count_neighbours(memberships: DataFrame, small_hub: int = SMALL_HUB) -> DataFrame:
     """Count exactly the other lines that share a hub with each line in ``(line_id, hub_code)``.
 
-    The lines of a large hub are never paired. Lines that meet at the same large hubs form
-    a class, and the sizes of the classes that overlap are added up. Small hubs then add
-    the neighbours that share no large hub.
+    Only the lines of small hubs are paired, to add the neighbours that share no large hub.
     """
     sized = join_summary(memberships, memberships.groupBy("hub_code").count(), ["hub_code"])
     is_large = F.col("count") > small_hub
-    large_hubs = F.sort_array(F.collect_list(F.when(is_large, F.col("hub_code"))))
-    lines = sized.groupBy("line_id").agg(large_hubs.alias("large_hubs"))
-
-    classes = lines.groupBy("large_hubs").count().withColumn("hub_code", F.explode("large_hubs"))
-    through_large = (
-        classes.select("hub_code", "large_hubs")
-        .join(classes.withColumnRenamed("large_hubs", "other_hubs"), "hub_code")
-        .drop("hub_code")
-        .distinct()
-        .groupBy("large_hubs")
-        .agg((F.sum("count") - 1).alias("n_large"))
+    large_hubs = F.collect_list(F.when(is_large, F.struct("count", "hub_code")))
+    lines = sized.groupBy("line_id").agg(
+        F.sort_array(large_hubs, asc=False)["hub_code"].alias("large_hubs")
     )
-
     at_small = sized.where(~is_large & (F.col("count") > 1)).join(lines, "line_id")
     others = at_small.select(
         "hub_code", F.col("line_id").alias("other"), F.col("large_hubs").alias("other_hubs")
     )
-    through_small = (
+    reached_at_small = (
         at_small.join(others, "hub_code")
         .where((F.col("line_id") != F.col("other")) & ~F.arrays_overlap("large_hubs", "other_hubs"))
         .groupBy("line_id")
@@ -57,8 +68,8 @@ def count_neighbours(memberships: DataFrame, small_hub: int = SMALL_HUB) -> Data
     )
     n_neighbours = F.zeroifnull("n_large") + F.zeroifnull("n_small")
     return (
-        join_summary(lines, through_large, ["large_hubs"], "left")
-        .join(through_small, "line_id", "left")
+        lines.join(_reached_at_large_hubs(lines), "line_id", "left")
+        .join(reached_at_small, "line_id", "left")
         .select("line_id", n_neighbours.alias("n_neighbours"))
     )
 

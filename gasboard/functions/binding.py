@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,8 +14,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand the result to ``body``.
 
     Reusing a Column object repeats its work, once per element if it sits inside a lambda.
+    Folding an empty array binds the value without copying it or the result.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def expand(rows: DataFrame, record: Column) -> DataFrame:
@@ -36,6 +38,6 @@ def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
 
     @functools.wraps(build)
     def recall(*arguments) -> Column:
-        return remembered(SparkSession.active().sparkContext, *arguments)
+        return remembered(SparkContext.getOrCreate(), *arguments)
 
     return recall

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +74,8 @@ def predict_last_days(history: DataFrame, destination: Store) -> DataFrame:
         .where("gap = 1")
     )
     training = training_set(examples.where("NOT is_test"), len(inputs), (0.0, 1.0))
-    model = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-4).fit(training)
+    # With few inputs, reweighted least squares needs far fewer passes than gradient descent.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=0.01).fit(training)
     chance = 1 / (1 + F.exp(-linear_score(model)))
     predictions = examples.where("is_test").select(
         *POINT, "post_date", "is_full", "was_full", F.round(chance, 6).alias("p_full")

@@ -22,7 +22,7 @@ from gasboard.sources.tables import read_table
 from gasboard.workspace import materialize
 
 # Below this likeness, from 0 to 1, no field fits.
-MIN_LIKENESS = 0.32
+MIN_LIKENESS = 0.2
 
 _FEATURE = ["angle", "feature"]
 # Values are hashed to this many features, so that a label's vector stops growing.

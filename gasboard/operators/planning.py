@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasboard.functions.binding import expand
@@ -26,6 +26,13 @@ BACKFILL_END = date(2022, 8, 26)
 BACKFILL_DAYS = 90
 
 
+def day_span(last_day: date, days_back: int) -> Column:
+    """Return an array of the ``days_back`` days before ``last_day``, and that day itself."""
+    if days_back < 0:
+        raise ValueError("days_back must not be negative")
+    return F.sequence(F.lit(last_day - timedelta(days_back)), F.lit(last_day))
+
+
 def daily_runs(
     sites: DataFrame,
     last_day: date,
@@ -36,12 +43,8 @@ def daily_runs(
     cycle_no: int | None = None,
 ) -> DataFrame:
     """Order a run of every site for ``last_day`` and each of the ``days_back`` days before."""
-    if days_back < 0:
-        raise ValueError("days_back must not be negative")
-    days = F.sequence(F.lit(last_day - timedelta(days_back)), F.lit(last_day))
-    orders = sites.select(
-        "site_id", F.explode(days).alias("post_date"), F.lit(cycle_no).alias("cycle_no")
-    )
+    days = F.explode(day_span(last_day, days_back))
+    orders = sites.select("site_id", days.alias("post_date"), F.lit(cycle_no).alias("cycle_no"))
     return as_runs(orders, job_id=job_id, started_at=started_at)
 
 

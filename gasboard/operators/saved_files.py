@@ -36,7 +36,8 @@ def row_digests() -> Column:
 
     def digest(cells: Column) -> Column:
         def pair(label: Column, cell: Column) -> Column:
-            plain = F.regexp_replace(value_of(cell), r"\A(-?[0-9]+)\.0\z", "$1")
+            whole = F.regexp_replace(cell, r"\A(-?[0-9]+)\.0\z", "$1")
+            plain = F.when(cell.endswith(".0"), whole).otherwise(value_of(cell))
             return F.struct(label.alias("label"), plain.alias("cell"))
 
         pairs = F.filter(F.zip_with("col_names", cells, pair), lambda it: it["cell"].isNotNull())

@@ -21,7 +21,7 @@ from gasboard.sinks.store import Append, Store
 from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols
 from gasboard.sources.tables import SCHEMAS, read_table
 from gasboard.sources.transports import ReplayTransport, Transport
-from gasboard.workspace import materialize
+from gasboard.workspace import materialize, temporary_stages
 
 CALLS = "calls"
 
@@ -53,6 +53,7 @@ def _continued(
     return materialize(sessions.drop(*ATTEMPT_ORDER, *reply))
 
 
+@temporary_stages()
 def run_sessions(
     requests: DataFrame, transport: Transport, archive: Store, protocols: Protocols = ALL_PROTOCOLS
 ) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import uuid
-from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +18,7 @@ from gasboard.operators.planning import (
     REQUEST,
     as_runs,
     daily_runs,
+    day_span,
     plan_requests,
 )
 from gasboard.operators.readings import read_history
@@ -28,7 +28,7 @@ from gasboard.sources.catalog import Catalog
 from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols
 from gasboard.sources.tables import SCHEMAS, checked, read_table
 from gasboard.sources.transports import Transport
-from gasboard.workspace import materialize
+from gasboard.workspace import materialize, temporary_stages
 
 _DAY = ["endpoint_id", "post_date"]
 
@@ -37,21 +37,21 @@ def _is_default_cycle() -> Column:
     return F.col("cycle_no").isNull() | (F.col("cycle_no") == DEFAULT_CYCLE)
 
 
-def _day_outcomes(outcomes: DataFrame, endpoints: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Choose for every endpoint and day the newest success, or else the newest failure."""
+def _day_outcomes(outcomes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Choose for each wanted endpoint and day the newest success, or else the newest failure."""
     chosen = latest(
         outcomes.withColumn("succeeded", F.col("error_code").isNull()),
         _DAY,
         ["succeeded", "started_at", "run_id"],
         ["error_code", "n_rows"],
     )
-    wanted = endpoints.select("endpoint_id", F.explode(F.lit(list(days))).alias("post_date"))
     error = F.when(F.col("run_id").isNull(), "no_response").otherwise(F.col("error_code"))
     return wanted.join(chosen, _DAY, "left").select(
         *_DAY, "run_id", error.alias("error_code"), F.zeroifnull("n_rows").alias("n_rows")
     )
 
 
+@temporary_stages()
 def backfill(
     runs: DataFrame,
     catalog: Catalog,
@@ -70,27 +70,34 @@ def backfill(
     without a report and ``days`` with every outcome, which is also returned. Days are
     committed oldest first in groups, and a restart goes on with the unfinished ones.
     """
-    span = [last_day - timedelta(back) for back in range(days_back, -1, -1)]
-    done = partitions_of(destination.read("days"), "post_date") if destination.has("days") else []
-    endpoints = protocols.select(catalog.site_endpoints())
+    span = day_span(last_day, days_back)
+    unfinished = protocols.select(catalog.site_endpoints()).select(
+        "endpoint_id", F.explode(span).alias("post_date")
+    )
+    if destination.has("days"):
+        unfinished = unfinished.join(destination.read("days"), _DAY, "anti")
+    unfinished = materialize(unfinished)
     candidates = materialize(
         plan_requests(runs, catalog, protocols)
-        .where(F.col("post_date").between(span[0], last_day) & _is_default_cycle())
+        .where(_is_default_cycle())
+        .join(unfinished, _DAY, "semi")
         .select(*SCHEMAS["scrape_runs"], "endpoint_id")
     )
-    for days in itertools.batched((day for day in span if day not in done), days_per_commit):
-        due = candidates.where(F.col("post_date").isin(*days))
+    for days in itertools.batched(sorted(partitions_of(unfinished, "post_date")), days_per_commit):
+        is_due = F.col("post_date").between(days[0], days[-1])
+        due = candidates.where(is_due)
         outcomes = materialize(
             obtain_outcomes(due, catalog, narrowed(source, due), destination, protocols)
         )
-        decided = _day_outcomes(outcomes, endpoints, days)
+        decided = _day_outcomes(outcomes, unfinished.where(is_due))
         chosen = outcomes.where("error_code IS NULL").join(decided, REQUEST, "semi")
         destination.commit(
             Append("reports", chosen, "post_date", ["site_name", "endpoint_id"]),
             Append("errors", decided.where("error_code IS NOT NULL").drop("n_rows")),
             Append("days", decided),
+            concurrently=True,
         )
-    return destination.read("days").where(F.col("post_date").between(span[0], last_day))
+    return destination.read("days").where(F.array_contains(span, F.col("post_date")))
 
 
 def backfill_reports(

@@ -27,7 +27,7 @@ from gasboard.plans.loading import read_archive, stored_errors
 from gasboard.sinks.store import Append, Replace, Store, partitions_of
 from gasboard.sources.catalog import Catalog
 from gasboard.sources.tables import checked, read_table
-from gasboard.workspace import materialize
+from gasboard.workspace import materialize, temporary_stages
 
 CAPACITY = "capacity"
 _REPORT_DETAILS = ["report_id", *SLOT, "fetched_at"]
@@ -67,6 +67,7 @@ def seed_capacity(history: DataFrame, destination: Store) -> None:
     destination.commit(Replace(CAPACITY, _as_new(rows, destination), "post_date"))
 
 
+@temporary_stages()
 def merge_reports(reports: DataFrame, aliases: DataFrame, destination: Store) -> None:
     """Upsert parsed reports into ``capacity``, and add rows with a problem to ``quarantine``.
 
@@ -92,7 +93,9 @@ def merge_reports(reports: DataFrame, aliases: DataFrame, destination: Store) ->
     if destination.has("quarantine"):
         refused = refused.join(destination.read("quarantine"), ["report_id", "row_idx"], "anti")
     destination.commit(
-        Replace(CAPACITY, merged, "post_date", partitions=days), Append("quarantine", refused)
+        Replace(CAPACITY, merged, "post_date", partitions=days),
+        Append("quarantine", refused),
+        concurrently=True,
     )
 
 
@@ -132,6 +135,7 @@ def replace_reports(batch: DataFrame, destination: Store) -> None:
     destination.commit(Replace("readings", surviving, "post_date", partitions=days))
 
 
+@temporary_stages()
 def rebuild_capacity(
     runs: DataFrame, catalog: Catalog, replies: DataFrame, aliases: DataFrame, destination: Store
 ) -> None:
@@ -150,6 +154,7 @@ def rebuild_capacity(
         Replace(CAPACITY, newest.select(*POINT_SLOT, "run_id", *figures), "post_date"),
         Replace("errors", stored_errors(outcomes)),
         Replace("quarantine", quarantined(rows)),
+        concurrently=True,
     )
 
 

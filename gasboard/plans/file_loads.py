@@ -16,7 +16,7 @@ from gasboard.operators.saved_files import SAVE_ORDER, SITE_DAY, parse_saved_fil
 from gasboard.sinks.store import Replace, Store
 from gasboard.sources.folders import read_files
 from gasboard.sources.tables import read_table
-from gasboard.workspace import materialize
+from gasboard.workspace import materialize, temporary_stages
 
 
 def _store_with_quarantine(parsed: DataFrame, destination: Store) -> None:
@@ -43,6 +43,7 @@ def saved_values(store: Store) -> DataFrame:
     return cells.select("file_name", "row_idx", "col_name", *SITE_DAY, "saved_at", "cell")
 
 
+@temporary_stages()
 def compact_files(files: DataFrame, destination: Store) -> None:
     """Rewrite ``(file_name, csv_text)`` as ``reports`` by gas day and site.
 
@@ -68,6 +69,7 @@ def compact_files(files: DataFrame, destination: Store) -> None:
     destination.commit(
         Replace("reports", kept, "post_date", ["site_name", *SAVE_ORDER]),
         Replace("verdicts", decided.select("file_name", *SITE_DAY, "verdict", "original")),
+        concurrently=True,
     )
 
 

@@ -29,8 +29,8 @@ from gasboard.operators.sessions import as_replies, run_sessions
 from gasboard.sinks.named_tables import append_reports
 from gasboard.sinks.run_files import write_run_files
 from gasboard.sinks.store import Append, Store
-from gasboard.sources.catalog import Catalog
-from gasboard.sources.folders import read_files
+from gasboard.sources.catalog import CATALOG_TABLES, Catalog
+from gasboard.sources.folders import with_content
 from gasboard.sources.protocols import (
     ALL_PROTOCOLS,
     CSV_INDEX,
@@ -43,7 +43,7 @@ from gasboard.sources.protocols import (
 )
 from gasboard.sources.tables import checked, read_checked
 from gasboard.sources.transports import Transport
-from gasboard.workspace import materialize, side_by_side
+from gasboard.workspace import materialize, side_by_side, temporary_stages
 
 CSV_FOLDER = "csv"
 ARCHIVE_FOLDER = "archive"
@@ -76,6 +76,7 @@ def stored_errors(outcomes: DataFrame) -> DataFrame:
     return split_failures(outcomes).failed.select(*REQUEST_DETAILS, "error_code", "failed_step")
 
 
+@temporary_stages()
 def stage_runs(
     runs: DataFrame,
     catalog: Catalog,
@@ -106,7 +107,7 @@ def stage_runs(
             Append("column_counts", count_filled(outcomes, ["run_id"])),
             Append("files", write_run_files(outcomes, f"{destination.root}/{CSV_FOLDER}")),
         ]
-    return draft.stage(*changes)
+    return draft.stage(*changes, concurrently=True)
 
 
 def load_runs(
@@ -141,7 +142,7 @@ def export_reports(store: Store, table: str) -> None:
 
 def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog, DataFrame]:
     """Return the runs, catalog and replies of a data folder, with their schemas checked."""
-    tables = ["scrape_runs", "sites", "endpoints", "cycle_codes", "replies"]
+    tables = ["scrape_runs", *CATALOG_TABLES, "replies"]
     runs, *catalog, replies = side_by_side(spark, partial(read_checked, spark, data_dir), tables)
     return runs, Catalog(*catalog), replies
 
@@ -223,8 +224,7 @@ def save_run_files(spark: SparkSession, data_dir: str, destination: str | None =
     """Save every run as one CSV file, and list the filled fields that read back from the files."""
     store = Store(spark, destination)
     load_runs(*read_archive(spark, data_dir), store, save_files=True)
-    contents = read_files(spark, f"{store.root}/{CSV_FOLDER}").drop("file_name")
-    files = contents.join(store.read("files"), "relative_path")
+    files = with_content(store.read("files"), f"{store.root}/{CSV_FOLDER}")
     parsed = expand(files, read_delimited(decode_utf8(F.col("content")), F.lit(",")))
     cells = row_cells(report_rows(parsed, "run_id", "file_name", "col_names")).where("cell != ''")
     line_no = F.col("row_idx").cast("long").alias("line_no")

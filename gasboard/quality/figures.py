@@ -83,17 +83,15 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int =
     The draw goes by a hash of the reading's id, so it is repeatable. ``weight`` is the
     number of readings that a drawn one stands for.
     """
-    history = read_history(spark, data_dir)
     columns = ["reading_id", "endpoint_id", "post_date", "loc", "available_cap"]
+    readings = read_history(spark, data_dir).select(*columns).distinct()
     # Spark keeps each task's own first rows before it shuffles a ranking that is cut like this.
     shuffled = Window.partitionBy("endpoint_id").orderBy("lot", "reading_id")
     drawn = (
-        history.select(*columns)
-        .distinct()
-        .withColumn("lot", F.xxhash64("reading_id", F.lit(seed)))
+        readings.withColumn("lot", F.xxhash64("reading_id", F.lit(seed)))
         .withColumn("draw_no", F.row_number().over(shuffled))
         .where(F.col("draw_no") <= size)
     )
-    weight = F.greatest(F.count_distinct("reading_id") / size, F.lit(1.0))
-    weights = history.groupBy("endpoint_id").agg(weight.alias("weight"))
+    weight = F.greatest(F.count("*") / size, F.lit(1.0))
+    weights = readings.groupBy("endpoint_id").agg(weight.alias("weight"))
     return drawn.join(weights, "endpoint_id").select(*columns, "weight")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +14,17 @@ from gasboard.sinks.files import write_files
 
 
 def write_run_files(reports: DataFrame, folder: str) -> DataFrame:
-    """Stack each run's reports by label into ``<folder>/<gas day>/<run_id>/<file name>``.
+    """Stack each run's reports by label into ``<gas day>/<run_id>/<file name>``.
 
-    Files are UTF-8, with a header and the rows in endpoint order. A run without columns
-    gets none. They are written when the returned ``(run_id, file_name, relative_path,
-    path, n_bytes)`` is computed.
+    Each call writes below a new subfolder of ``folder``, so earlier files stay. Files are
+    UTF-8, with a header and the rows in endpoint order; a run without columns gets none.
+    They are written when the returned ``(run_id, file_name, relative_path, path, n_bytes)``
+    is computed.
     """
     name = escape_name(file_name("site_name", "post_date", "started_at"))
+    path = F.concat_ws("/", F.lit(uuid.uuid4().hex), "post_date", "run_id", name)
     reports = reports.where("col_names IS NOT NULL").select(
-        F.concat_ws("/", "post_date", "run_id", name).alias("relative_path"),
-        "endpoint_id",
-        "col_names",
-        "data_rows",
+        path.alias("relative_path"), "endpoint_id", "col_names", "data_rows"
     )
     headers = stack_headers(reports, ["relative_path"], ["endpoint_id"])
     lines = align_reports(reports, headers, ["relative_path"]).select(
@@ -37,7 +38,7 @@ def write_run_files(reports: DataFrame, folder: str) -> DataFrame:
     )
     written = write_files(lines.unionByName(header_lines, allowMissingColumns=True), folder)
     return written.select(
-        F.split("relative_path", "/")[1].cast("long").alias("run_id"),
+        F.split("relative_path", "/")[2].cast("long").alias("run_id"),
         name_in_path(F.col("relative_path")).alias("file_name"),
         "*",
     )

@@ -110,16 +110,29 @@ class Store:
             return rows
         return rows.unionByName(self.read(table, partitions).select(*rows.columns))
 
+    def unused_folders(self, table: str) -> list[str]:
+        """List the writes that a table no longer uses, or that were never committed.
+
+        They may be deleted by hand once no job is writing and no reader has an older version.
+        """
+        used = {folder.partition("/")[0] for folder in self._entry(table)["folders"]}
+        unused = (name for name in self._folder.names(table) if name not in used)
+        return [f"{self.root}/{table}/{name}" for name in unused]
+
     def new_path(self, subfolder: str) -> str:
         """Return an unused path in the destination, for output that is not a table."""
         return f"{self.root}/{subfolder}/{uuid.uuid4().hex}"
 
-    def stage(self, *changes: Append) -> Store:
-        """Write changes to different tables side by side, and return a draft that has them.
+    def stage(self, *changes: Append, concurrently: bool = False) -> Store:
+        """Write changes to different tables, and return a draft that has them.
 
         The draft can be read and changed further. Nobody else sees it until it is published.
+        Write ``concurrently`` only rows that come from files; ``side_by_side`` says why.
         """
-        entries = side_by_side(self.spark, self._write, changes)
+        if concurrently:
+            entries = side_by_side(self.spark, self._write, changes)
+        else:
+            entries = [self._write(change) for change in changes]
         written = {change.table: entry for change, entry in zip(changes, entries, strict=True)}
         draft = copy.copy(self)
         draft._record = self._record | {"tables": self._record["tables"] | written}
@@ -133,9 +146,9 @@ class Store:
         self._folder.create_text(f"{_COMMITS}/{record['version']:010d}.json", json.dumps(record))
         self._record = record
 
-    def commit(self, *changes: Append, batch_id: int | None = None) -> None:
+    def commit(self, *changes: Append, concurrently: bool = False) -> None:
         """Write changes and show them all at once."""
-        self.publish(self.stage(*changes), batch_id)
+        self.publish(self.stage(*changes, concurrently=concurrently))
 
     def _entry(self, table: str) -> dict:
         if not self.has(table):

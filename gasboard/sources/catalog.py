@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasboard.sources.tables import checked, read_table
+from gasboard.sources.tables import checked, ddl_of, read_table
+
+CATALOG_TABLES = ("sites", "endpoints", "cycle_codes")
 
 
 class Catalog:
@@ -17,9 +19,13 @@ class Catalog:
         self.cycle_codes = checked(cycle_codes, "cycle_codes")
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Catalog:
-        tables = ("sites", "endpoints", "cycle_codes")
-        return cls(*(read_table(spark, data_dir, table) for table in tables))
+    def read(cls, spark: SparkSession, path: str) -> Catalog:
+        """Read the tables from a data folder, or from a JSON file with a list for each."""
+        if not str(path).endswith(".json"):
+            return cls(*(read_table(spark, path, table) for table in CATALOG_TABLES))
+        schema = ", ".join(f"{table} array<struct<{ddl_of(table)}>>" for table in CATALOG_TABLES)
+        lists = spark.read.json(str(path), schema, multiLine=True, mode="FAILFAST")
+        return cls(*(lists.select(F.inline(table)) for table in CATALOG_TABLES))
 
     def site_endpoints(self) -> DataFrame:
         """Return each endpoint of a known site, with the columns of that site."""

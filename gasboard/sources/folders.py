@@ -7,18 +7,21 @@ subfolders and read the files themselves, through Arrow's file systems.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from gasboard.functions.file_names import name_in_path
 from gasboard.workspace import Folder
 
-_ENTRIES = "path string, is_file boolean"
+Batches = Iterator[pa.RecordBatch]
+
+_ENTRIES = "relative_path string, is_file boolean"
 _BYTES_PER_BATCH = 32 << 20
 
 
@@ -30,51 +33,58 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``(relative_path, file_name, content)`` for every file below ``folder``."""
-    uri = Folder(spark, folder).uri
+def _spread(entries: DataFrame) -> DataFrame:
+    """Deal paths to all cores. They are few bytes, which Spark would put into one task."""
+    n_tasks = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(n_tasks, "relative_path")
 
-    def entries(found: list[fs.FileInfo]) -> pa.RecordBatch:
-        paths = pa.array([entry.path for entry in found], pa.string())
-        is_file = pa.array([entry.is_file for entry in found], pa.bool_())
-        return pa.record_batch({"path": paths, "is_file": is_file})
 
-    def list_top(seeds: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``(relative_path, file_name)`` for every file below ``folder``."""
+    uri = Folder(spark, folder).uri
+
+    def listings(subfolders: Iterable[str], recursive: bool) -> Batches:
         system, root = open_folder(uri)
-        for _ in seeds:
-            yield entries(system.get_file_info(fs.FileSelector(root)))
+        for subfolder in subfolders:
+            found = system.get_file_info(fs.FileSelector(root + subfolder, recursive=recursive))
+            paths = pa.array([entry.path.removeprefix(f"{root}/") for entry in found], pa.string())
+            is_file = pa.array([entry.is_file for entry in found], pa.bool_())
+            yield pa.record_batch({"relative_path": paths, "is_file": is_file})
 
-    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = open_folder(uri)
+    def with_all_below(batches: Batches) -> Batches:
         for batch in batches:
             yield batch
-            for entry in batch.to_pylist():
-                if not entry["is_file"]:
-                    below = fs.FileSelector(entry["path"], recursive=True)
-                    yield entries(system.get_file_info(below))
+            below = (f"/{it['relative_path']}" for it in batch.to_pylist() if not it["is_file"])
+            yield from listings(below, recursive=True)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(uri)
-        files, n_bytes = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with system.open_input_file(path) as file:
-                content = file.read()
-            files.append({"relative_path": path.removeprefix(f"{root}/"), "content": content})
-            n_bytes += len(path) + len(content)
-            if n_bytes >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(files)
-                files, n_bytes = [], 0
-        if files:
-            yield pa.RecordBatch.from_pylist(files)
-
-    n_tasks = spark.sparkContext.defaultParallelism
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_top, _ENTRIES)
-        .repartition(n_tasks, "path")
-        .mapInArrow(list_below, _ENTRIES)
-        .where("is_file")
-        .repartition(n_tasks, "path")
-        .mapInArrow(read, "relative_path string, content binary")
-        .withColumn("file_name", name_in_path(F.col("relative_path")))
+    top = spark.range(1, numPartitions=1).mapInArrow(
+        lambda seeds: listings(("" for _ in seeds), recursive=False), _ENTRIES
     )
+    files = _spread(top).mapInArrow(with_all_below, _ENTRIES).where("is_file")
+    return files.select("relative_path", name_in_path(F.col("relative_path")).alias("file_name"))
+
+
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the file at each ``relative_path`` below ``folder``."""
+    uri = Folder(files.sparkSession, folder).uri
+
+    def read(batches: Batches) -> Batches:
+        system, root = open_folder(uri)
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for n_read, path in enumerate(batch["relative_path"].to_pylist(), start=1):
+                with system.open_input_file(f"{root}/{path}") as file:
+                    contents.append(file.read())
+                n_bytes += len(contents[-1])
+                if n_bytes >= _BYTES_PER_BATCH or n_read == len(batch):
+                    rows = batch.slice(n_read - len(contents), len(contents))
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    return _spread(files).mapInArrow(read, schema)
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``(relative_path, file_name, content)`` for every file below ``folder``."""
+    return with_content(list_files(spark, folder), folder)

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gasboard.functions.dates import utc_date
 from gasboard.sinks.store import Store, partitions_of
 from gasboard.sources.tables import ddl_of
+from gasboard.workspace import temporary_stages
 
 BatchJob = Callable[[DataFrame, Store], Store]
 
-BUCKET = "bucket"
 FETCH_DATE = "fetch_date"
-# Tables keyed by run or point are spread over this many partitions. Fixed once a table exists.
-N_BUCKETS = 8
 
 
 def read_stream(
@@ -39,6 +36,7 @@ def start(
     """
     root = Store(stream.sparkSession, destination).root
 
+    @temporary_stages()
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, root)
         if store.batch_id is not None and batch_id < store.batch_id:
@@ -51,8 +49,18 @@ def start(
     return writer.option("checkpointLocation", f"{root}/_progress").start()
 
 
-def bucket_of(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), N_BUCKETS).cast("int")
+def touched_partitions(
+    batch: DataFrame, store: Store, table: str, keys: list[str], partition_by: str
+) -> list:
+    """Return the partitions that an upsert changes: the batch's own, and those with its keys.
+
+    Finding them reads only the key columns of the table.
+    """
+    touched = batch.select(partition_by)
+    if store.has(table):
+        matched = store.read(table).join(batch.select(*keys).distinct(), keys, "semi")
+        touched = touched.unionByName(matched.select(partition_by))
+    return partitions_of(touched, partition_by)
 
 
 def unseen_replies(batch: DataFrame, store: Store, ledger: str) -> DataFrame:

@@ -13,28 +13,32 @@ from gasboard.operators.grouping import latest
 from gasboard.operators.ordering import with_earlier_max
 from gasboard.operators.readings import FETCH_ORDER, FIGURES, POINT, point_readings
 from gasboard.sinks.store import Replace, Store, partitions_of
-from gasboard.streaming.batches import BUCKET, bucket_of, start
-from gasboard.workspace import materialize
+from gasboard.streaming.batches import start
 
 # A point's most recent reading is its greatest in this order.
 _RECENCY = ["post_date", "cycle_no", *FETCH_ORDER]
 _READING = [*_RECENCY, "available_cap"]
 _WEEK = "fetch_week"
+_BUCKET = "bucket"
 
 
 def _upsert_latest(batch: DataFrame, store: Store) -> Store:
-    buckets = partitions_of(batch, BUCKET)
+    buckets = partitions_of(batch, _BUCKET)
     rows = store.with_stored(batch, "latest_capacity", buckets)
-    newest = latest(rows, [BUCKET, *POINT], _RECENCY, FIGURES)
-    return store.stage(Replace("latest_capacity", newest, BUCKET, partitions=buckets))
+    newest = latest(rows, [*POINT, _BUCKET], _RECENCY, FIGURES)
+    return store.stage(Replace("latest_capacity", newest, _BUCKET, partitions=buckets))
 
 
 def track_latest(
-    readings: DataFrame, destination: str, interval: str | None = None
+    readings: DataFrame, destination: str, interval: str | None = None, n_buckets: int = 16
 ) -> StreamingQuery:
-    """Keep the table ``latest_capacity``: each point's figures for its newest day and cycle."""
-    bucket = bucket_of(*POINT).alias(BUCKET)
-    points = point_readings(readings).select(bucket, *POINT, *_RECENCY, *FIGURES)
+    """Keep the table ``latest_capacity``: each point's figures for its newest day and cycle.
+
+    Endpoints are dealt to ``n_buckets`` partitions, and a batch rewrites only those of its
+    own endpoints. The number cannot change once the table exists.
+    """
+    bucket = F.pmod(F.xxhash64("endpoint_id"), n_buckets).alias(_BUCKET)
+    points = point_readings(readings).select(*POINT, *_RECENCY, *FIGURES, bucket)
     return start(points, destination, _upsert_latest, interval)
 
 
@@ -74,22 +78,25 @@ def _update_alerts(batch: DataFrame, store: Store) -> Store:
         weeks = sorted({*weeks, *(week for week in stored if week > min(weeks))})
 
     reading = F.struct(*_READING)
-    replayed = materialize(
+    timeline = (
         with_earlier_max(_to_replay(batch, store, weeks), POINT, FETCH_ORDER, "previous", reading)
         # A reading for an older day or cycle than one before it can never count again.
         .where(F.col("previous").isNull() | (reading > F.col("previous")))
         .withColumn(_WEEK, _week("fetched_at"))
+        .where(F.col(_WEEK).isin(weeks))
     )
-    timeline = replayed.where(F.col(_WEEK).isin(weeks))
+    draft = store.stage(Replace("timeline", timeline, _WEEK, partitions=weeks))
+    timeline = draft.read_added("timeline")
+    contenders = store.with_stored(timeline.select(*batch.columns), "newest_readings")
     is_full = F.col("available_cap") <= 0
     was_full = F.coalesce(F.col("previous.available_cap") <= 0, F.lit(False))
     alerts = timeline.where(is_full != was_full).withColumn(
         "alert", F.when(is_full, "full").otherwise("reopened")
     )
-    return store.stage(
-        Replace("timeline", timeline, _WEEK, partitions=weeks),
+    return draft.stage(
         Replace("alerts", alerts.drop("previous"), _WEEK, partitions=weeks),
-        Replace("newest_readings", latest(replayed, POINT, _RECENCY, ["available_cap"])),
+        Replace("newest_readings", latest(contenders, POINT, _RECENCY, ["available_cap"])),
+        concurrently=True,
     )
 
 

@@ -35,6 +35,7 @@ def _ingest(batch: DataFrame, store: Store) -> Store:
     return draft.stage(
         Append("errors", split_failures(added).failed.select(*_REPLY, "error_code")),
         Append("ingested", added.select("reply_id", FETCH_DATE), FETCH_DATE),
+        concurrently=True,
     )
 
 

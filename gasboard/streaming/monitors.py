@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gasboard.functions.dates import utc_hour
+from gasboard.functions.dates import utc_date, utc_hour
 from gasboard.functions.replies import ATTEMPT_ORDER, is_usable, reply_error
 from gasboard.operators.grouping import latest
 from gasboard.operators.planning import REQUEST
 from gasboard.sinks.store import Append, Replace, Store, partitions_of
 from gasboard.sources.catalog import Catalog
-from gasboard.streaming.batches import BUCKET, FETCH_DATE, bucket_of, start, unseen_replies
+from gasboard.streaming.batches import FETCH_DATE, start, touched_partitions, unseen_replies
 from gasboard.workspace import materialize
 
 ANSWER_TIME = timedelta(minutes=10)
@@ -23,32 +23,29 @@ _RUN = ["run_id", "site_id", "job_id", "started_at", "deadline"]
 
 
 def _update_sessions(batch: DataFrame, store: Store) -> Store:
-    buckets = partitions_of(batch, BUCKET)
-    steps = latest(
-        store.with_stored(batch, "steps", buckets),
-        [BUCKET, *REQUEST, "step"],
-        ATTEMPT_ORDER,
-        ["n_steps", "usable"],
-    )
+    dates = touched_partitions(batch, store, "sessions", REQUEST, FETCH_DATE)
+    attempts = batch.drop(FETCH_DATE)
+    if store.has("sessions"):
+        stored = store.read("sessions", dates).select(*REQUEST, "n_steps", F.inline("steps"))
+        attempts = attempts.unionByName(stored)
     outcome = (
         F.when(F.col("failed_step").isNotNull(), "failed")
         .when(F.col("n_seen") == F.col("n_steps"), "complete")
         .otherwise("open")
     )
     sessions = (
-        steps.groupBy(BUCKET, *REQUEST)
+        latest(attempts, [*REQUEST, "step"], ATTEMPT_ORDER, ["n_steps", "usable"])
+        .groupBy(*REQUEST)
         .agg(
+            F.collect_list(F.struct("step", *ATTEMPT_ORDER, "usable")).alias("steps"),
             F.max("n_steps").alias("n_steps"),
             F.count("*").cast("int").alias("n_seen"),
             F.min(F.when(~F.col("usable"), F.col("step"))).alias("failed_step"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
-        .withColumn("outcome", outcome)
-    )
-    return store.stage(
-        Replace("steps", steps, BUCKET, partitions=buckets),
-        Replace("sessions", sessions, BUCKET, partitions=buckets),
+        .withColumns({"outcome": outcome, FETCH_DATE: utc_date("last_fetched_at")})
     )
+    return store.stage(Replace("sessions", sessions, FETCH_DATE, partitions=dates))
 
 
 def track_sessions(
@@ -63,7 +60,7 @@ def track_sessions(
         .withColumns({"usable": is_usable(), "n_steps": F.size("url_templates")})
         .select(*REQUEST, "step", *ATTEMPT_ORDER, "usable", "n_steps")
         .where("step >= 0 AND step < n_steps")
-        .withColumn(BUCKET, bucket_of(*REQUEST))
+        .withColumn(FETCH_DATE, utc_date("fetched_at"))
     )
     return start(attempts, destination, _update_sessions, interval)
 
@@ -88,6 +85,7 @@ def _update_unanswered(batch: DataFrame, store: Store) -> Store:
         Append("known_runs", new_runs.select("run_id")),
         Replace("unanswered_runs", waiting.join(answered, "run_id", "anti")),
         Replace("early_replies", answers.join(known, "run_id", "anti")),
+        concurrently=True,
     )
 
 
@@ -146,6 +144,7 @@ def _update_host_hours(batch: DataFrame, store: Store) -> Store:
     return store.stage(
         Append("counted_replies", replies.select("reply_id", FETCH_DATE), FETCH_DATE),
         Replace("host_hours", hours, FETCH_DATE, partitions=dates),
+        concurrently=True,
     )
 
 

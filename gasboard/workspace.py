@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stage_cleanup: ContextVar[ExitStack | None] = ContextVar("stage_cleanup", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach, for listings and small text files."""
@@ -77,20 +81,49 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+class _Stage(Folder):
+    """A folder under a fresh name. It is the only kind that this package ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "stage"))
+
+    def remove_when_done(self) -> None:
+        if cleanup := _stage_cleanup.get():
+            cleanup.callback(self._fs.delete, self._root, True)
+        else:
+            self._fs.deleteOnExit(self._root)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the stages that a block or function materializes, as soon as it ends.
+
+    This is for jobs whose results are all committed by then. Other stages last as long as
+    the application, because a DataFrame that was returned may still read them.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_stage_cleanup.reset, _stage_cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the written table.
 
     Unlike a cache, the table survives lost executors. Unlike an RDD checkpoint, later
     steps can prune its columns and choose a join strategy by its real size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = _Stage(rows.sparkSession)
+    rows.write.parquet(stage.uri)
+    stage.remove_when_done()
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage.uri)
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:
-    """Run an action for each of a few items as concurrent Spark jobs, and return the results."""
+    """Run an action for each of a few items as concurrent Spark jobs, and return the results.
+
+    The actions must not share a plan over rows from ``createDataFrame``. Spark computes those
+    while it plans, and threads that evaluate the same lambda mix up each other's values.
+    """
     with ThreadPoolExecutor(max(1, len(items))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in running]

@@ -1,5 +1,7 @@
 """The command line. Where it would call sites, a made-up one answers without a network."""
 
+from pathlib import Path
+
 import pytest
 
 from gasboard import cli
@@ -34,13 +36,27 @@ def test_load_then_retry_fills_the_gap_and_the_named_table(spark, data, store, t
     assert len(list(tmp_path.rglob("north_data_2022-08-05_*.csv"))) == 2
 
 
-@pytest.mark.parametrize("command", [["collect"], ["backfill", "--live", "--days-back", "0"]])
-def test_live_commands_ask_the_chosen_site_for_the_chosen_day(spark, data, store, command):
-    cli.main([*command, data, store.root, "--site", "south", "--day", str(DAY)])
+def test_a_live_backfill_asks_the_chosen_site_for_the_chosen_day(spark, data, store):
+    span = ["--day", str(DAY), "--days-back", "0"]
+    cli.main(["backfill", data, store.root, "--live", "--site", "south", *span])
     (report,) = Store(spark, store.root).read("reports").collect()
     assert (report.endpoint_id, report.post_date, report.data_rows) == (3, DAY, [["008"]])
 
 
+def test_the_example_catalog_file_reaches_every_protocol(spark, store):
+    catalog = Path(__file__).parent.parent / "examples" / "catalog.json"
+    cli.main(["collect", str(catalog), store.root, "--cycle", "5", "--pause", "0"])
+    manifest = Store(spark, store.root).read("manifest")
+    assert {(row.site_name, row.cycle_no, row.error_code) for row in manifest.collect()} == {
+        ("storage.boards", None, None),
+        ("coastline", 5, None),
+        ("valley", 5, "no_posting"),
+        ("highland", 5, "missing_form_field"),
+        # This site skips two lines, which is all that the made-up answer has.
+        ("delta", None, "empty_body"),
+    }
+
+
 def test_a_query_is_found_by_its_module_and_name(spark, data, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["query", "operators.planning.request_plan", data, "--output", output])

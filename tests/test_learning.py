@@ -6,8 +6,7 @@ from statistics import mean
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import functions as F
 
 from gasboard.learning.anomalies import unusual_readings
@@ -85,7 +84,7 @@ def test_the_chance_of_filling_up_beats_expecting_no_change(spark, sample_dir, s
 
     (evaluation,) = Store(spark, store.root).read("evaluation").collect()
     assert evaluation[:3] == pytest.approx((len(rows), error, naive_error))
-    assert LogisticRegressionModel.load(evaluation.model_path).numClasses == 2
+    assert GeneralizedLinearRegressionModel.load(evaluation.model_path).coefficients.norm(1) > 0
 
 
 def test_the_chance_of_filling_up_never_sees_its_own_day(spark, odd_dir, store):

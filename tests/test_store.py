@@ -3,12 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gasboard.sinks.store import Append, Replace, Store
-from gasboard.workspace import materialize, shared_root
+from gasboard.workspace import materialize, shared_root, temporary_stages
 from tests.builders import assert_same_rows
 
 
@@ -47,6 +48,13 @@ def test_only_the_named_partitions_are_replaced_and_no_file_is_removed(spark, st
     assert files < set(tmp_path.rglob("*"))
 
 
+def test_tables_from_one_plan_over_rows_in_memory_are_both_right(spark, store):
+    arrays = pa.table({"given": [list(range(start, start + 50)) for start in range(2000)]})
+    copied = spark.createDataFrame(arrays).withColumn("copy", F.transform("given", lambda n: n + 0))
+    store.commit(Append("a", copied), Append("b", copied))
+    assert [store.read(table).where("given != copy").count() for table in "ab"] == [0, 0]
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = Store(spark, store.root)
     store.commit(Append("a", rows(spark, (1, "first"))))
@@ -61,9 +69,26 @@ def test_rows_of_another_schema_are_refused(spark, store):
         store.commit(Append("a", spark.range(1)))
 
 
-def test_stages_are_written_to_the_sessions_shared_folder(spark):
-    (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
+def test_replaced_and_abandoned_writes_are_listed_as_unused(spark, store):
+    store.commit(Replace("a", rows(spark, (1, "replaced"))))
+    store.stage(Append("a", rows(spark, (1, "abandoned"))))
+    store.commit(Replace("a", rows(spark, (1, "current")), "part"))
+    unused = spark.read.parquet(*store.unused_folders("a"))
+    assert_same_rows(unused, [(1, "replaced"), (1, "abandoned")])
+
+
+def test_stages_lie_in_the_shared_folder_and_a_job_removes_only_its_own(spark):
+    def new_stage():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = new_stage()
+    with temporary_stages():
+        inside = new_stage()
+        assert inside.exists()
+    after = new_stage()
+    assert before.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert [file.exists() for file in (before, inside, after)] == [True, False, True]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
