@@ -108,6 +108,7 @@ def _spare_edges(history: DataFrame, lines: DataFrame, n_days: int) -> DataFrame
         .where("available_cap > 0 AND hub_code IS NOT NULL")
         .join(lines, "endpoint_id")
         .groupBy(
+            "hub_code",
             F.when(delivers, line).otherwise(hub).alias("node"),
             F.when(delivers, hub).otherwise(line).alias("target"),
         )
@@ -133,7 +134,8 @@ def spare_capacity_routes(spark: SparkSession, data_dir: str, n_days: int = 7) -
         .first()
     )
     origin_id = largest.line_id if largest else None
-    routes = best_routes(_spare_edges(history, lines, n_days), f"{_LINE_NODE}{origin_id}")
+    edges = _spare_edges(history, lines, n_days)
+    routes = best_routes(edges, f"{_LINE_NODE}{origin_id}", near=["hub_code"])
     return routes.where(F.col("node").startswith(_LINE_NODE) & (F.col("hops") > 0)).select(
         F.replace("node", F.lit(_LINE_NODE)).try_cast("long").alias("line_id"),
         F.lit(origin_id).cast("long").alias("origin_id"),

@@ -38,10 +38,12 @@ def _is_named(charset: Column, *names: str) -> Column:
 
 
 def _windows_1252(byte_text: Column) -> Column:
-    mapped = F.translate(
-        byte_text, _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252", "replace")
+    """Replace the few differing bytes that occur, which is quicker than translating the text."""
+    mapping = _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252", "replace")
+    found = F.array_distinct(F.regexp_extract_all(byte_text, F.lit(r"[\x80-\x9F]"), 0))
+    return F.aggregate(
+        found, byte_text, lambda text, byte: F.replace(text, byte, F.translate(byte, *mapping))
     )
-    return F.when(byte_text.rlike(r"[\x80-\x9F]"), mapped).otherwise(byte_text)
 
 
 def _utf_16_units(byte_text: Column, encoding: str) -> Column:

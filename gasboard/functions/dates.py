@@ -13,17 +13,17 @@ US_DATE = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def period_no(moment: Column | str, seconds: int) -> Column:
+def _period_no(moment: Column | str, seconds: int) -> Column:
     """Number the periods of the given length since the epoch."""
     return F.floor(F.unix_seconds(moment) / seconds)
 
 
 def utc_date(moment: Column | str) -> Column:
-    return F.date_from_unix_date(period_no(moment, SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_period_no(moment, SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(moment: Column | str) -> Column:
-    return F.timestamp_seconds(period_no(moment, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+    return F.timestamp_seconds(_period_no(moment, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
 def us_date_text(day: Column | str) -> Column:

@@ -11,7 +11,7 @@ import heapq
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -159,15 +159,18 @@ def _advance(edges: pa.Table) -> pa.Table:
     )
 
 
-def best_routes(edges: DataFrame, origin: str | int, share: int = EDGES_PER_SHARE) -> DataFrame:
+def best_routes(
+    edges: DataFrame, origin: str | int, near: Sequence[str] = (), share: int = EDGES_PER_SHARE
+) -> DataFrame:
     """Follow directed edges ``(node, target, capacity)`` from the node ``origin``.
 
     Returns ``(node, width, hops)`` for each node reached: the greatest capacity of any
-    route, which is that of its smallest edge, and the fewest edges of any route. Only
-    shares in which a route has just improved are searched again.
+    route, which is that of its smallest edge, and the fewest edges of any route. Edges
+    that are close in the columns ``near`` go into one share. Only shares in which a route
+    has just improved are searched again.
     """
     edges = materialize(edges)
-    edges = sliced(edges, ["node", "target"], max(1, math.ceil(edges.count() / share)))
+    edges = sliced(edges, [*near, "node", "target"], max(1, math.ceil(edges.count() / share)))
     known = edges.sparkSession.range(1, numPartitions=1).select(
         F.lit(origin).cast(edges.schema["node"].dataType).alias("node"),
         F.lit(np.iinfo(np.int64).max).alias("width"),

@@ -102,8 +102,8 @@ def read_outcomes(
     """Return one row per request: its ``REQUEST_DETAILS`` and what became of it.
 
     A success has ``col_names``, ``col_positions`` and ``data_rows`` with missing values as
-    nulls, and the counts ``n_rows`` and ``n_values``. A failure has the ``error_code`` and
-    ``failed_step`` of the first problem met, and never affects another request.
+    nulls, the counts ``n_rows`` and ``n_values``, and its download's ``fetched_at``. A failure
+    has the ``error_code`` and ``failed_step`` of the first problem met.
 
     Replies are told apart by their endpoint alone, so that a body crosses the network
     once, in the aggregate that picks the last attempt. Only that attempt is parsed.
@@ -122,6 +122,7 @@ def read_outcomes(
     requests = _after_download(requests, replies, protocols)
     return clean_reports(requests, F.col("drops_unnamed")).select(
         *REQUEST_DETAILS,
+        "fetched_at",
         "failure.*",
         count_rows("report.data_rows").alias("n_rows"),
         count_rows(F.array_compact(F.flatten("data_rows"))).alias("n_values"),

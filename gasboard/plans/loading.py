@@ -156,7 +156,7 @@ def stored_cells(store: Store) -> DataFrame:
 
 
 def stored_manifest(store: Store) -> DataFrame:
-    return store.read("manifest").drop("site_id", "started_at", "load_no")
+    return store.read("manifest").drop("site_id", "started_at", "fetched_at", "load_no")
 
 
 def stored_runs(store: Store) -> DataFrame:

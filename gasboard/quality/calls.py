@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasboard.functions.binding import expand, let
-from gasboard.functions.dates import MICROS_PER_SECOND, period_no, utc_date
+from gasboard.functions.dates import utc_date
 from gasboard.functions.replies import ATTEMPT_ORDER, is_usable
 from gasboard.operators.ordering import with_earlier_sum
 from gasboard.operators.replies import reply_text
 from gasboard.sources.tables import read_table
 
-_LOAD_SECONDS = 60
+_LOAD_PERIOD = timedelta(seconds=60)
 _ZIP_SIGNATURE = b"PK\x03\x04"
 
 
@@ -49,53 +51,38 @@ def outage_spells(spark: SparkSession, data_dir: str, min_failures: int = 2) ->
     )
 
 
-def _with_load(moments: DataFrame) -> DataFrame:
-    """Add ``load``: the host's ``n_calls`` in the 60 seconds up to and including each moment.
+def host_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per host and day how many calls were made, were throttled, and fell in one minute.
 
-    Calls add to the load at their own moment, and again at the start of the next minute,
-    where they drop out 60 seconds after they were made. Every clock minute is thus a
-    running sum of its own, and a busy host is spread over all of them.
+    A call raises its host's load when it is made and lowers it 60 seconds later, so the
+    load is a running sum and calls are never joined to their neighbours.
     """
-    made_at, minute = F.unix_micros("fetched_at"), period_no("fetched_at", _LOAD_SECONDS)
-    expires_at = made_at + _LOAD_SECONDS * MICROS_PER_SECOND
-    changes = F.stack(
-        F.lit(3),
-        *(minute, made_at, F.col("n_calls"), F.lit(True)),
-        *(minute + 1, made_at, F.col("n_calls"), F.lit(False)),
-        *(minute + 1, expires_at, -F.col("n_calls"), F.lit(False)),
-    )
-    so_far = Window.partitionBy("host", "minute").orderBy("at")
-    return (
-        moments.select("*", changes.alias("minute", "at", "change", "is_call"))
-        .withColumn("load", F.sum("change").over(so_far))
-        .where("is_call")
-        .select(*moments.columns, "load")
-    )
-
-
-def host_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per host and day how many calls were made, were throttled, and fell in one minute."""
     totals = [F.sum(name).alias(name) for name in ("n_calls", "n_throttled", "n_bytes")]
-    calls = read_table(spark, data_dir, "replies").select(
-        "endpoint_id",
-        *ATTEMPT_ORDER,
-        F.lit(1).alias("n_calls"),
-        F.col("status").eqNullSafe(429).cast("int").alias("n_throttled"),
-        F.coalesce(F.length("body"), F.lit(0)).alias("n_bytes"),
+    made_at = F.col("fetched_at")
+    throttled = F.col("status").eqNullSafe(429).cast("int")
+    events = F.stack(
+        F.lit(2),
+        *(made_at, F.lit(1), F.lit(1), throttled, F.zeroifnull("size")),
+        *(made_at + _LOAD_PERIOD, F.lit(-1), F.lit(0), F.lit(0), F.lit(0)),
     )
     moments = (
-        calls.distinct()
+        read_table(spark, data_dir, "replies")
+        .select("endpoint_id", *ATTEMPT_ORDER, "status", F.length("body").alias("size"))
+        .distinct()
         .join(read_table(spark, data_dir, "endpoints"), "endpoint_id")
-        .groupBy("host", "fetched_at")
-        .agg(*totals)
+        .select("host", events.alias("at", "change", "n_calls", "n_throttled", "n_bytes"))
+        .groupBy("host", "at")
+        .agg(F.sum("change").alias("change"), *totals)
     )
+    load = F.col("load_before") + F.col("change")
     return (
-        _with_load(moments)
-        .groupBy("host", utc_date("fetched_at").alias("call_date"))
+        with_earlier_sum(moments, ["host"], ["at"], "load_before", F.col("change"))
+        .where("n_calls > 0")
+        .groupBy("host", utc_date("at").alias("call_date"))
         .agg(
             *totals,
-            F.max("load").alias("peak_calls"),
-            F.min_by("fetched_at", F.struct(-F.col("load"), "fetched_at")).alias("peak_at"),
+            F.max(load).alias("peak_calls"),
+            F.min_by("at", F.struct(-load, "at")).alias("peak_at"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasboard.operators.grouping import join_summary
 from gasboard.operators.ordering import with_previous
 from gasboard.operators.replies import split_failures
 from gasboard.operators.saved_files import SAVE_ORDER, SITE_DAY, parse_saved_files, row_digests
@@ -12,6 +13,8 @@ from gasboard.operators.similarity import similar_sets
 from gasboard.sources.tables import read_table
 from gasboard.workspace import materialize
 
+_FILES_PER_BLOCK = 100
+
 
 def _digested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_saved_files(read_table(spark, data_dir, "saved_files"))
@@ -45,6 +48,30 @@ def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _named_pairs(matches: DataFrame, names: DataFrame) -> DataFrame:
+    """Turn matches between contents into the pairs of file names that the result consists of.
+
+    The files of one content are dealt to blocks, so that many tasks share a large group.
+    """
+    counts = names.groupBy("set_id").agg(F.ceil(F.count("*") / _FILES_PER_BLOCK).alias("n_blocks"))
+    others = join_summary(names, counts, ["set_id"]).select(
+        "set_id", "file_name", F.pmod(F.xxhash64("file_name"), "n_blocks") + 1
+    )
+    return (
+        matches.join(counts.withColumnRenamed("set_id", "set_b"), "set_b")
+        .withColumn("block", F.explode(F.sequence(F.lit(1), "n_blocks")))
+        .repartition(names.sparkSession.sparkContext.defaultParallelism, "set_b", "block")
+        .join(names.toDF("set_a", "one"), "set_a")
+        .join(others.toDF("set_b", "other", "block"), ["set_b", "block"])
+        .where("set_a != set_b OR one < other")
+        .select(
+            F.least("one", "other").alias("file_a"),
+            F.greatest("one", "other").alias("file_b"),
+            "similarity",
+        )
+    )
+
+
 def near_duplicate_files(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Find all pairs of files, of any site and day, that share ``threshold`` of their rows.
 
@@ -57,16 +84,5 @@ def near_duplicate_files(spark: SparkSession, data_dir: str, threshold: float =
     ).where(F.size("items") > 0)
     sets = files.drop("file_name").dropDuplicates(["set_id"])
     equal = files.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity").distinct()
-    names = files.select("set_id", "file_name")
-    return (
-        similar_sets(sets, threshold)
-        .unionByName(equal)
-        .join(names.toDF("set_a", "one"), "set_a")
-        .join(names.toDF("set_b", "other"), "set_b")
-        .where("set_a != set_b OR one < other")
-        .select(
-            F.least("one", "other").alias("file_a"),
-            F.greatest("one", "other").alias("file_b"),
-            "similarity",
-        )
-    )
+    matches = similar_sets(sets, threshold).unionByName(equal)
+    return _named_pairs(matches, files.select("set_id", "file_name"))

@@ -12,9 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Documents compress well and are costly to parse, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Output becomes visible through a commit record, so tasks may move their own files.
-    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
-    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Recording the call site of every Column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

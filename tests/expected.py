@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from tests import plain
 from tests.plain import Failure, Page, outcomes, pick, text_of, usable_replies
 
+REQUEST = "run_id endpoint_id"
 PROTOCOLS = ("tsv_form", "csv_session", "csv_index", "xlsx_postback")
 QUANTITIES = ("design_cap", "operating_cap", "scheduled_qty", "available_cap")
 
@@ -103,7 +104,7 @@ def postback_forms(data_dir):
         }
         for name, value in form.items():
             if value is not None:
-                yield *pick(request, "run_id endpoint_id"), name, value
+                yield *pick(request, REQUEST), name, value
 
 
 def first_posting(data_dir):
@@ -115,7 +116,7 @@ def first_posting(data_dir):
 def match_postings(data_dir):
     for request in _valid(data_dir, "csv_index"):
         for anchor_pos, href, text in request["matches"] or ():
-            yield *pick(request, "run_id endpoint_id"), anchor_pos, plain.first_digits(href), text
+            yield *pick(request, REQUEST), anchor_pos, plain.first_digits(href), text
 
 
 def posting_catalog(data_dir):
@@ -163,7 +164,7 @@ def _session(request):
 
 def fetch_sessions(data_dir):
     for request in _valid(data_dir):
-        yield from ((*pick(request, "run_id endpoint_id"), *call) for call in _session(request))
+        yield from ((*pick(request, REQUEST), *call) for call in _session(request))
 
 
 def _cells(requests, names):
@@ -241,25 +242,45 @@ def _quantity(text):
     return None
 
 
-def refresh_capacity_table(data_dir):
+def _typed_rows(data_dir):
     aliases = dict(tuple(alias.values()) for alias in plain.table(data_dir, "label_aliases"))
-    newest = {}
     for request in _oldest_first(outcomes(data_dir)):
-        for _, cells in itertools.groupby(request["cells"], lambda cell: cell[0]):
-            row = {}
+        for row_idx, cells in itertools.groupby(request["cells"], lambda cell: cell[0]):
+            row = defaultdict(lambda: None)
             for _, _, label, cell in cells:
                 field = aliases.get(label.strip(" ").lower())
                 row.setdefault(field, (cell or "").strip(" ") or None)
             texts = [row.get(field) for field in QUANTITIES]
             has_key = row.get("loc") and row.get("flow_ind")
             if has_key and all(_quantity(text) is not None for text in texts if text):
-                point = request["endpoint_id"], row["loc"], row["flow_ind"].upper()
-                figures = [text and _quantity(text) for text in texts]
-                key = *point, request["post_date"], request["cycle_no"] or 0
-                newest[key] = *key, request["run_id"], row.get("loc_name"), *figures
+                row |= {field: row[field] and _quantity(row[field]) for field in QUANTITIES}
+                yield request, row | {"flow_ind": row["flow_ind"].upper(), "row_idx": row_idx}
+
+
+def refresh_capacity_table(data_dir):
+    newest = {}
+    for request, row in _typed_rows(data_dir):
+        point = request["endpoint_id"], *pick(row, "loc flow_ind")
+        key = *point, request["post_date"], request["cycle_no"] or 0
+        newest[key] = *key, request["run_id"], row["loc_name"], *map(row.get, QUANTITIES)
     return newest.values()
 
 
+def archive_readings(data_dir):
+    first_ids, next_id = {}, 1
+    for *request, n_rows in sorted(pick(it, f"{REQUEST} n_rows") for it in outcomes(data_dir)):
+        first_ids[*request], next_id = next_id, next_id + n_rows
+    for request, row in _typed_rows(data_dir):
+        yield (
+            first_ids[pick(request, REQUEST)] + row["row_idx"],
+            *pick(request, "endpoint_id post_date cycle_no"),
+            *pick(row, "loc loc_name loc_zone flow_ind hub_code"),
+            *map(row.get, QUANTITIES),
+            row["qty_reason"],
+            request["fetched_at"],
+        )
+
+
 def compact_saved_files(data_dir):
     seen = set()
     for file in plain.saved_files(data_dir):

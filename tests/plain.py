@@ -245,6 +245,7 @@ def _obtain(request):
         reply = last_reply(request, step, url)
         if error := call_error(reply):
             raise Failure(error)
+        request["fetched_at"] = reply["fetched_at"]
         return reply
 
     text = text_of(good_reply(0))

@@ -18,7 +18,9 @@ from gasboard.operators.ordering import (
     with_preceding,
 )
 from gasboard.operators.similarity import similar_sets
-from tests.builders import assert_same_rows
+from gasboard.quality.reruns import near_duplicate_files
+from tests import expected
+from tests.builders import DAY, assert_same_rows, write_tables
 
 
 @pytest.fixture
@@ -123,3 +125,13 @@ def test_similar_sets_finds_every_pair(spark, threshold):
     pairs = itertools.combinations(enumerate(sets), 2)
     scored = ((one, other, len(a & b) / len(a | b)) for (one, a), (other, b) in pairs)
     assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
+
+
+def test_pairs_of_files_are_whole_when_many_are_equal(spark, tmp_path):
+    texts = ["A\n1\n2\n3\n4"] * 250 + ["A\n1\n2\n3\n4\n5"] * 120
+    files = [
+        {"file_name": f"a_data_{DAY}_{number}.csv", "csv_text": text}
+        for number, text in enumerate(texts)
+    ]
+    data_dir = write_tables(tmp_path, saved_files=files)
+    assert_same_rows(near_duplicate_files(spark, data_dir), expected.near_duplicate_files(data_dir))

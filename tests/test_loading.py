@@ -10,6 +10,7 @@ from gasboard.functions.cells import report
 from gasboard.operators.outcomes import read_outcomes
 from gasboard.operators.planning import plan_requests
 from gasboard.plans.backfill import backfill, backfill_dates, queue_retries
+from gasboard.plans.history_feed import feed_history
 from gasboard.plans.loading import load_runs, stage_runs, stored_cells, stored_runs
 from gasboard.sinks.store import Store
 from gasboard.sources.protocols import CUSTOM, Protocol, Protocols, Step, body_text
@@ -79,6 +80,20 @@ def test_a_restart_loads_only_what_was_not_committed(spark, runs, catalog, repli
     )
 
 
+def test_each_report_feeds_the_history_once_under_new_ids(spark, runs, catalog, store):
+    bodies = ({"run_id": number, "body": b"Loc,Flow\n001,R\n002,\n003,d"} for number in (1, 2))
+    replies = frame(spark, "replies", *bodies)
+    fields = [("loc", "loc"), ("flow", "flow_ind")]
+    aliases = spark.createDataFrame(fields, ["label_key", "field_name"])
+    for loaded in ("run_id = 2", "run_id <= 2", "run_id <= 2"):
+        load_runs(runs.where(loaded), catalog, replies, store, protocols=TEXT_ONLY)
+        feed_history(store, aliases)
+    readings = store.read("capacity_history").select("reading_id", "loc")
+    assert_same_rows(readings, [(1, "001"), (3, "003"), (4, "001"), (6, "003")])
+    refused = store.read("history_quarantine").select("run_id", "problem")
+    assert_same_rows(refused, [(1, "no_key"), (2, "no_key")])
+
+
 def test_inputs_that_do_not_fit_their_schema_are_named(runs, catalog, replies, store):
     misfit = replies.drop("status").withColumn("body", F.lit("text"))
     message = "replies: status should be int but is missing; body should be binary but is string"

@@ -18,6 +18,7 @@ from gasboard.plans import (
     backfill,
     capacity_tables,
     file_loads,
+    history_feed,
     loading,
     reply_archive,
     typed_tables,
@@ -90,6 +91,7 @@ STATED_IN_PYTHON = [
     backfill.backfill_reports,
     backfill.retry_queue,
     capacity_tables.refresh_capacity_table,
+    history_feed.archive_readings,
     file_loads.compact_saved_files,
     calls.unexpected_bodies,
     reruns.rerun_differences,
