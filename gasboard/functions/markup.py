@@ -1,6 +1,6 @@
 """Find links and form inputs in HTML pages, which need not be well-formed.
 
-Pages are scanned in the JVM, in one pass without backtracking. Only the strings that
+Pages are scanned in the JVM, in time linear in their length. Only the strings that
 were found go to Python, whose standard library has the table of HTML entities.
 """
 
@@ -75,14 +75,17 @@ def _resolve_entities(elements: Column, *fields: str) -> Column:
 def links(page: Column) -> Column:
     """Return a page's ``<a>`` elements in order, as ``array<struct<href, text>>``.
 
-    ``text`` joins all nested text. A link that is never closed ends where the next begins.
+    ``text`` joins all nested text. A link that is never closed ends with its table cell, or
+    where the next link begins.
     """
 
     def describe(element: Column) -> Column:
         text = F.regexp_replace(element, f"(?is)(?=<)(?:{_MARKUP})", "")
         return F.struct(_attribute(element, "href").alias("href"), text.alias("text"))
 
-    found = _elements(page, "a", content=_up_to(f"</?a{_NAME_END}"))
+    closed = _up_to(f"</?a{_NAME_END}") + "(?=</)"
+    unclosed = _up_to(f"</?(?:a|t[dhr]|table){_NAME_END}")
+    found = _elements(page, "a", content=f"(?:{closed}|{unclosed})")
     return _resolve_entities(F.transform(found, describe), "href", "text")
 
 

@@ -53,14 +53,17 @@ def _number_text(stored: str) -> str:
     return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f")
 
 
-def _date_text(serial: float, from_1904: bool) -> str:
+def _date_text(serial: float, from_1904: bool) -> str | None:
     if from_1904:
         epoch = datetime(1904, 1, 1)
     else:
         # The 1900 calendar counts a 29 February 1900 that never was.
         epoch = datetime(1899, 12, 31 if 1 <= serial < 60 else 30)
-    moment = epoch + timedelta(days=serial, milliseconds=500)
-    return moment.isoformat(" ", "seconds")
+    try:
+        return (epoch + timedelta(days=serial, milliseconds=500)).isoformat(" ", "seconds")
+    except OverflowError:
+        # A spreadsheet shows a date beyond the calendar as an error in that one cell.
+        return None
 
 
 def _column_no(address: str) -> int:

@@ -171,12 +171,13 @@ def best_routes(
     """
     edges = materialize(edges)
     edges = sliced(edges, [*near, "node", "target"], max(1, math.ceil(edges.count() / share)))
-    known = edges.sparkSession.range(1, numPartitions=1).select(
+    start = edges.sparkSession.range(1, numPartitions=1).select(
         F.lit(origin).cast(edges.schema["node"].dataType).alias("node"),
         F.lit(np.iinfo(np.int64).max).alias("width"),
         F.lit(0).alias("hops"),
         F.lit(True).alias("improved"),
     )
+    known = materialize(start)
     route_schema = known.drop("improved").schema.toNullable()
     while not (frontier := known.where("improved").drop("improved")).isEmpty():
         active = edges.join(frontier, "node", "semi").select(SLICE).distinct()

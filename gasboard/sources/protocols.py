@@ -120,19 +120,18 @@ def _query_headers() -> Fields:
 
 
 def _postback_form() -> Fields:
+    day = fill("date_state", date=F.date_format("post_date", "yyyy-M-dd"))
+    cycle = fill("cycle_state", cycle="cycle_code")
     # The fields of the postback, named after the page's controls as the sites spell them.
-    control = "ctl00$WebSplitter1$tmpl1$ContentPlaceHolder1$"
-    client = "WebSplitter1_tmpl1_ContentPlaceHolder1_"
-    day = F.date_format("post_date", "yyyy-M-dd")
     return {
         **{input_id: F.col("page_state")[input_id] for input_id in STATE_INPUTS},
         "__ASYNCPOST": "true",
-        f"{control}HeaderBTN1$DownloadDDL": "EXCEL",
-        f"{control}HeaderBTN1$btnDownload.x": "50",
-        f"{control}HeaderBTN1$btnDownload.y": "11",
-        f"{control}location": F.col("direction"),
-        f"{client}dtePickerBegin_clientState": fill("date_state", date=day),
-        f"{client}ddlCycleDD_clientState": fill("cycle_state", cycle="cycle_code"),
+        "ctl00$WebSplitter1$tmpl1$ContentPlaceHolder1$HeaderBTN1$DownloadDDL": "EXCEL",
+        "ctl00$WebSplitter1$tmpl1$ContentPlaceHolder1$HeaderBTN1$btnDownload.x": "50",
+        "ctl00$WebSplitter1$tmpl1$ContentPlaceHolder1$HeaderBTN1$btnDownload.y": "11",
+        "ctl00$WebSplitter1$tmpl1$ContentPlaceHolder1$location": F.col("direction"),
+        "WebSplitter1_tmpl1_ContentPlaceHolder1_dtePickerBegin_clientState": day,
+        "WebSplitter1_tmpl1_ContentPlaceHolder1_ddlCycleDD_clientState": cycle,
     }
 
 

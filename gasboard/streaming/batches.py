@@ -34,19 +34,18 @@ def start(
     restart is skipped. With an ``interval`` such as ``"1 minute"`` the query keeps running;
     without one it handles what has arrived and stops.
     """
-    root = Store(stream.sparkSession, destination).root
+    store = Store(stream.sparkSession, destination)
 
     @temporary_stages()
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, root)
         if store.batch_id is not None and batch_id < store.batch_id:
-            raise RuntimeError(f"the saved progress of {root} is behind its tables")
+            raise RuntimeError(f"the saved progress of {store.root} is behind its tables")
         if batch_id != store.batch_id:
             store.publish(job(batch, store), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{root}/_progress").start()
+    return writer.option("checkpointLocation", f"{store.root}/_progress").start()
 
 
 def touched_partitions(

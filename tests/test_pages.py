@@ -34,6 +34,7 @@ def test_links_survive_awkward_markup(spark):
         "<script>'<a href=1>'</script><STYLE><a></style><!-- <a> --><abbr>x</abbr>": [],
         '<img alt="<a href=1>"><p>don\'t <a href=2>x</a>': [("2", "x")],
         "<a href=1>x</a><!-- never closed <a href=2>": [("1", "x")],
+        "<td><a>x<td>y</td><a><table><td>1<td>2</table></a>": [(None, "x"), (None, "12")],
         "<a href=cut-off": [],
         "": [],
     }

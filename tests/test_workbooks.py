@@ -29,6 +29,7 @@ def test_each_kind_of_cell_becomes_text(spark):
         '<c t="e"><v>#DIV/0!</v></c>': None,
         '<c t="inlineStr"><is><t></t></is></c>': None,
         '<c s="1"/>': None,
+        '<c s="1"><v>9999999999</v></c>': None,
         "<c><v>402000.0</v></c>": "402000",
         "<c><v>-0.0</v></c>": "0",
         "<c><v>1.2E+7</v></c>": "12000000",
