@@ -142,7 +142,9 @@ def first_sheet(body: Column) -> Column:
     """
 
     def read(bodies: pa.Array) -> pa.Array:
-        grids = [_grid_or_none(body) for body in bodies.to_pylist()]
-        return pa.array(grids, pa.list_(pa.list_(pa.string())))
+        # Only one workbook at a time is held as Python objects.
+        grid_type = pa.list_(pa.list_(pa.string()))
+        grids = [pa.array([_grid_or_none(body.as_py())], grid_type) for body in bodies]
+        return pa.chunked_array(grids, grid_type).combine_chunks()
 
     return F.arrow_udf(read, "array<array<string>>")(body)

@@ -24,6 +24,7 @@ from gasboard.sources.transports import ReplayTransport, Transport
 from gasboard.workspace import materialize, temporary_stages
 
 CALLS = "calls"
+REQUESTS = "requests"
 
 
 def _updated_cookies(cookies: Column, set_cookies: Column) -> Column:
@@ -57,10 +58,11 @@ def _continued(
 def run_sessions(
     requests: DataFrame, transport: Transport, archive: Store, protocols: Protocols = ALL_PROTOCOLS
 ) -> DataFrame:
-    """Fetch valid requests, append every attempt to the archive, and return those attempts.
+    """Fetch valid requests, add them and every attempt to the archive, and return the attempts.
 
     A request stops at its first failed call or unusable page; the others go on.
     """
+    archive.commit(Append(REQUESTS, requests.select(*SCHEMAS["scrape_runs"], "endpoint_id")))
     sessions = requests.withColumn("cookies", F.create_map().cast("map<string, string>"))
     made = []
     for step in range(protocols.most_steps):
@@ -83,6 +85,11 @@ def as_replies(attempts: DataFrame) -> DataFrame:
     return attempts.where("reply_id IS NOT NULL").drop("cookies")
 
 
+def fetched_runs(archive: Store) -> tuple[DataFrame, DataFrame]:
+    """Return the runs and replies that an archive holds, for loading them again without calls."""
+    return archive.read(REQUESTS).distinct(), as_replies(archive.read(CALLS))
+
+
 def call_log(attempts: DataFrame) -> DataFrame:
     """Summarise archived attempts: what was sent along, and what came back."""
     cookies = F.transform(

@@ -10,8 +10,9 @@ from types import SimpleNamespace
 import requests
 from urllib3 import HTTPResponse
 
+from gasboard.operators.outcomes import read_outcomes
 from gasboard.operators.planning import daily_runs, valid_requests
-from gasboard.operators.sessions import CALLS, call_log, run_sessions
+from gasboard.operators.sessions import call_log, fetched_runs, run_sessions
 from gasboard.plans.loading import ARCHIVE_FOLDER, load_runs, stored_cells
 from gasboard.sinks.store import Store
 from gasboard.sources.protocols import CUSTOM, Protocols
@@ -61,7 +62,9 @@ def test_every_protocol_is_fetched_archived_and_loaded(spark, store, tmp_path):
 
     cells = stored_cells(store).where("col_name = 'Loc'").select("endpoint_id", "cell")
     assert_same_rows(cells, enumerate(["tsv", "csv", "csv", "xlsx"]))
-    assert Store(spark, f"{store.root}/{ARCHIVE_FOLDER}").read(CALLS).count() == 8
+    archived_runs, replies = fetched_runs(Store(spark, f"{store.root}/{ARCHIVE_FOLDER}"))
+    assert replies.count() == 8
+    assert_same_rows(read_outcomes(archived_runs, catalog, replies), store.read("reports"))
 
     made = [json.loads(file.read_text()) for file in log.iterdir()]
     calls = {(call["endpoint_id"], call["step"]): call for call in made}
