@@ -147,5 +147,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; ``arguments`` default to those of the process."""
     options = _parser().parse_args(arguments)
     options.run(SparkSession.getActiveSession() or cluster_session(), options)

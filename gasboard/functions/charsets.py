@@ -50,6 +50,7 @@ def _utf_16_units(byte_text: Column, encoding: str) -> Column:
     """Replace unpaired surrogates and a cut-off last unit, then decode."""
     unit = "{}." if encoding == "UTF-16BE" else ".{}"
     plain, high, low = map(unit.format, (r"[^\xD8-\xDF]", r"[\xD8-\xDB]", r"[\xDC-\xDF]"))
+    # Each match goes on from the last: a run of sound units, then one that is not.
     broken = rf"(?s)\G((?:{plain}|{high}{low})*+)(?:{high}.\z|..?)"
     mended = F.regexp_replace(
         byte_text, broken, "$1" + REPLACEMENT.encode(encoding).decode("latin-1")

@@ -19,10 +19,12 @@ def _period_no(moment: Column | str, seconds: int) -> Column:
 
 
 def utc_date(moment: Column | str) -> Column:
+    """Return the date of a moment in UTC."""
     return F.date_from_unix_date(_period_no(moment, SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(moment: Column | str) -> Column:
+    """Return the start of the UTC clock hour in which a moment lies."""
     return F.timestamp_seconds(_period_no(moment, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 

@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 from gasboard.functions.binding import let
 from gasboard.functions.cells import label_or_unnamed, report, unique_labels
 
-# In these patterns, <SEP> stands for the delimiter.
+# In these patterns, <SEP> stands for the delimiter. A "+" after a repeat makes it possessive.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+# A field is an optional quoted part, and then anything up to the next delimiter.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?>[^<SEP>]*)'
 _NONBLANK_LINE_START = r"(?<![^\r\n])(?! *+(?:[\r\n]|\z))"
+# A record runs to the end of its line. A quote at the start of a field suspends that rule
+# until it is closed or the text ends; any other quote is an ordinary character.
 _RECORD = rf'{_NONBLANK_LINE_START}(?:[^"\r\n]+|(?<![^<SEP>\r\n])"{_INSIDE_QUOTES}"?|")++'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}<SEP>)*+"{_INSIDE_QUOTES}\z'
+# Group 1 is the text in quotes, and group 2 whatever follows them.
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
+# Besides the usual characters: what a reader would take for a blank line or a byte-order mark.
 _NEEDS_QUOTES = r'[",\r\n]|\A(?:[ \t]*+\z|\x{FEFF})'
 
 
 def _unquote(field: Column) -> Column:
+    """Return a field's text. Most quoted fields have just two quotes and need no pattern."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     bare = F.replace(field, F.lit('"'))

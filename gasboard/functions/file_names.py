@@ -14,6 +14,7 @@ _ESCAPES = (("%", "%25"), ("/", "%2F"), (":", "%3A"), ("\0", "%00"))
 
 
 def file_name(site_name: Column | str, post_date: Column | str, saved_at: Column | str) -> Column:
+    """Name the file of a site's run for one gas day."""
     day = F.date_format(post_date, "yyyy-MM-dd")
     return F.concat(
         site_name, F.lit("_data_"), day, F.lit("_"), epoch_text(saved_at), F.lit(".csv")

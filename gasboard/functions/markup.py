@@ -15,15 +15,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NAME_END = r"(?=[\s/>])"
+# What follows a tag's name, up to the first ">" that is not inside a quoted value.
 _TAG_REST = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+(?:>|\z)"""
 _COMMENT = r"<!--.*?(?:-->|\z)"
+# Elements whose content is not markup.
 _RAW_TEXT = "|".join(
     rf"<{name}{_NAME_END}{_TAG_REST}.*?(?:</{name}{_NAME_END}{_TAG_REST}|\z)"
     for name in ("script", "style")
 )
+# Anything that starts with "<" and is not text.
 _MARKUP = rf"{_COMMENT}|{_RAW_TEXT}|</?[a-z]{_TAG_REST}|<[!?][^>]*+(?:>|\z)"
 _ASSIGNMENT = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 
+# Group 1 is the name of a named entity, with the ";" or "=" after it.
 _ENTITY = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]+[;=]?))", re.ASCII)
 
 
@@ -33,6 +37,7 @@ def _up_to(stop: str) -> str:
 
 
 def _elements(page: Column, tag: str, content: str = "") -> Column:
+    """Return the source of each element: its start tag, and what ``content`` matches after it."""
     start = f"<{tag}{_NAME_END}"
     pattern = rf"(?is)\G{_up_to(start)}({start}{_TAG_REST}(?<=>){content})"
     return F.regexp_extract_all(page, F.lit(pattern), 1)

@@ -36,6 +36,7 @@ def step_url(step: Column | int) -> Column:
 
 
 def download_url(seq_no: Column) -> Column:
+    """Return the address from which the request's site serves a posting."""
     return fill(step_url(1), seq=seq_no)
 
 

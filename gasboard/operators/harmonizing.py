@@ -75,10 +75,12 @@ def harmonize(reports: DataFrame, aliases: DataFrame, *columns: str) -> DataFram
 
 
 def accepted(harmonized: DataFrame) -> DataFrame:
+    """Keep the harmonized rows without a problem."""
     return harmonized.where("problem IS NULL").drop("problem", "col_names", "cells")
 
 
 def quarantined(harmonized: DataFrame) -> DataFrame:
+    """Keep the harmonized rows with a problem, and their original cells."""
     return harmonized.where("problem IS NOT NULL")
 
 

@@ -28,6 +28,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_cycle(rows: DataFrame) -> DataFrame:
+    """Replace a null cycle by ``NO_CYCLE``, so that it can be part of a key."""
     return rows.fillna({"cycle_no": NO_CYCLE})
 
 

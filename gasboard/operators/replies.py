@@ -19,6 +19,8 @@ CALL = ["run_id", "endpoint_id", "step", "url"]
 
 
 class Split(NamedTuple):
+    """The rows that passed a step, and those that failed it with an ``error_code``."""
+
     succeeded: DataFrame
     failed: DataFrame
 
@@ -42,6 +44,7 @@ def with_bodies(requests: DataFrame, replies: DataFrame, keys: list[str]) -> Dat
 
 @built_once
 def reply_text() -> Column:
+    """Decode the ``body`` of a reply by its ``content_type``."""
     return decode_body(F.col("body"), F.col("content_type"))
 
 

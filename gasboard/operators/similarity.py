@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasboard.operators.grouping import join_summary
+from gasboard.functions.binding import expand
 from gasboard.workspace import materialize
 
+# Bounds are loosened by this factor, so that floating-point error cannot cost a candidate.
+_SLACK = 1 - 1e-9
 
-def _rarest_items(sets: DataFrame, overlap: Fraction, side: str) -> DataFrame:
-    """List so many of each set's rarest items that a share ``overlap`` of it must include one."""
-    size = F.size("items").cast("long")
-    n_shared = F.ceil(size * overlap.numerator / overlap.denominator)
-    prefix = F.slice("items", 1, (size - n_shared + 1).cast("int"))
-    return sets.select(
-        F.col("set_id").alias(f"set_{side}"),
-        size.alias(f"size_{side}"),
-        F.explode(prefix).alias("item"),
-    )
 
+def _shared_items(sets: DataFrame) -> DataFrame:
+    """Return each set's ``size``, and its ``items`` that others hold: numbered, rarest first."""
+    members = sets.select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    repeated = members.groupBy("item").count().where("count > 1")
+    numbered = materialize(repeated.withColumn("item_no", F.monotonically_increasing_id()))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item_no")))["item_no"]
+    return members.join(numbered, "item").groupBy("set_id", "size").agg(rarest_first.alias("items"))
 
-def _jaccard(a: str, b: str) -> Column:
-    n_shared = F.size(F.array_intersect(a, b))
-    return n_shared / (F.size(a) + F.size(b) - n_shared)
+
+def _rarest_items(sets: DataFrame, overlap: float, side: str) -> DataFrame:
+    """List so many of each set's rarest items that a share ``overlap`` of it must include one."""
+    n_needed = F.ceil(F.col("size") * overlap * _SLACK).cast("int")
+    prefix = F.slice("items", 1, F.greatest(F.size("items") - n_needed + 1, F.lit(0)))
+    listed = sets.select("set_id", "size", F.explode(prefix))
+    return listed.toDF(f"set_{side}", f"size_{side}", "item")
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
@@ -37,26 +38,21 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    least = Fraction(int(threshold * 1000), 1000) or Fraction(1, 10**9)
-    members = sets.select("set_id", F.explode("items").alias("item"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    ordered = materialize(
-        join_summary(members, members.groupBy("item").count(), ["item"])
-        .groupBy("set_id")
-        .agg(rarest_first.alias("items"))
-    )
-    smaller = _rarest_items(ordered, 2 * least / (1 + least), "a")
-    larger = _rarest_items(ordered, least, "b")
+    shared = materialize(_shared_items(sets))
+    smaller = _rarest_items(shared, 2 * threshold / (1 + threshold), "a")
+    larger = _rarest_items(shared, threshold, "b")
     candidates = (
         smaller.join(larger, "item")
         .where(F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
-        .where(F.col("size_a") * least.denominator >= F.col("size_b") * least.numerator)
-        .select("set_a", "set_b")
+        .where(F.col("size_a") >= F.col("size_b") * threshold * _SLACK)
+        .drop("item")
         .distinct()
     )
+    items, n_common = shared.drop("size"), F.size(F.array_intersect("items_a", "items_b"))
     return (
-        candidates.join(ordered.toDF("set_a", "items_a"), "set_a")
-        .join(ordered.toDF("set_b", "items_b"), "set_b")
-        .select("set_a", "set_b", _jaccard("items_a", "items_b").alias("similarity"))
+        candidates.join(items.toDF("set_a", "items_a"), "set_a")
+        .join(items.toDF("set_b", "items_b"), "set_b")
+        .transform(expand, F.struct(n_common.alias("n_common")))
+        .selectExpr("set_a", "set_b", "n_common / (size_a + size_b - n_common) AS similarity")
         .where(F.col("similarity") >= threshold)
     )

@@ -156,6 +156,7 @@ def stored_cells(store: Store) -> DataFrame:
 
 
 def stored_manifest(store: Store) -> DataFrame:
+    """List every committed request with its outcome and counts."""
     return store.read("manifest").drop("site_id", "started_at", "fetched_at", "load_no")
 
 

@@ -65,6 +65,7 @@ def page_result(
 
 
 def body_text(body: Column) -> Column:
+    """Decode the body that a reader is given, by the ``content_type`` of its reply."""
     return decode_body(body, F.col("content_type"))
 
 

@@ -116,6 +116,7 @@ class SchemaError(ValueError):
 
 
 def ddl_of(table: str) -> str:
+    """Return a table's declared schema in the form that Spark's readers take."""
     return ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())
 
 

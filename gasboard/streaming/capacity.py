@@ -43,6 +43,7 @@ def track_latest(
 
 
 def latest_capacity(store: Store) -> DataFrame:
+    """Read the table that ``track_latest`` keeps."""
     columns = ["post_date", "cycle_no", "reading_id", "fetched_at", *FIGURES]
     return store.read("latest_capacity").select(*POINT, *columns)
 
@@ -113,5 +114,6 @@ def watch_capacity(
 
 
 def capacity_alerts(store: Store) -> DataFrame:
+    """Read the alerts that ``watch_capacity`` has raised and not withdrawn."""
     columns = ["post_date", "fetched_at", "available_cap", "alert"]
     return store.read("alerts").select("reading_id", *POINT, *columns)

@@ -66,6 +66,7 @@ def track_sessions(
 
 
 def session_outcomes(store: Store) -> DataFrame:
+    """Read the outcome of each request that ``track_sessions`` has seen."""
     columns = ["n_steps", "n_seen", "failed_step", "outcome", "last_fetched_at"]
     return store.read("sessions").select(*REQUEST, *columns)
 
