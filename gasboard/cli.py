@@ -11,16 +11,26 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasboard.functions.cells import count_rows
 from gasboard.operators.planning import BACKFILL_DAYS, daily_runs
 from gasboard.plans.backfill import backfill, queue_retries
+from gasboard.plans.file_loads import load_csv_folder, load_workbooks
 from gasboard.plans.loading import export_reports, load_runs, read_archive
 from gasboard.session import cluster_session
 from gasboard.sinks.store import Store
 from gasboard.sources.catalog import Catalog
+from gasboard.sources.tables import read_table
 from gasboard.sources.transports import HttpSender, LiveTransport
+from gasboard.streaming.batches import read_stream
+from gasboard.streaming.capacity import track_latest, watch_capacity
+from gasboard.streaming.ingest import ingest_reports
+from gasboard.streaming.monitors import track_hosts, track_sessions, watch_runs
 
 Options = argparse.Namespace
 
+FOLDER_JOBS = {"csv": load_csv_folder, "xlsx": load_workbooks}
+STREAM_JOBS = ("reports", "sessions", "unanswered", "hosts", "latest", "alerts")
+
 
 def _chosen_sites(catalog: Catalog, options: Options) -> Catalog:
     if not options.site:
@@ -86,6 +96,37 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     _show_outcomes(backfill(runs, catalog, source, store, options.day, options.days_back))
 
 
+def _folder(spark: SparkSession, options: Options) -> None:
+    """Load a folder of saved CSV files or of workbooks."""
+    store = Store(spark, options.destination)
+    FOLDER_JOBS[options.kind](options.folder, store)
+    _show_outcomes(store.read("reports").withColumn("n_rows", count_rows("data_rows")))
+
+
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Keep tables up to date while files arrive in the folders of the input tables."""
+
+    def follow(table: str) -> DataFrame:
+        return read_stream(spark, f"{options.data}/{table}.parquet", table)
+
+    target = options.destination, options.interval
+    match options.job:
+        case "reports":
+            query = ingest_reports(follow("replies"), *target)
+        case "sessions":
+            query = track_sessions(follow("replies"), Catalog.read(spark, options.data), *target)
+        case "unanswered":
+            query = watch_runs(follow("scrape_runs"), follow("replies"), *target)
+        case "hosts":
+            endpoints = read_table(spark, options.data, "endpoints")
+            query = track_hosts(follow("replies"), endpoints, *target)
+        case "latest":
+            query = track_latest(follow("capacity_history"), *target)
+        case "alerts":
+            query = watch_capacity(follow("capacity_history"), *target)
+    query.awaitTermination()
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a query on the tables of a data folder."""
     result = options.function(spark, options.data)
@@ -104,9 +145,11 @@ def _query_function(name: str) -> Callable:
 
 
 def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("data", help="folder of the input tables")
-    job.add_argument("destination", help="folder for the output tables")
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("data", help="folder of the input tables, or for live jobs a catalog")
+    folders.add_argument("destination", help="folder for the output tables")
+
+    job = argparse.ArgumentParser(add_help=False, parents=[folders])
     job.add_argument("--site", action="append", help="only this site_name; may be repeated")
 
     output = argparse.ArgumentParser(add_help=False)
@@ -139,6 +182,16 @@ def _parser() -> argparse.ArgumentParser:
     span = command("backfill", _backfill, job, day, live)
     span.add_argument("--days-back", type=int, default=BACKFILL_DAYS, help="days before --day")
     span.add_argument("--live", action="store_true", help="ask the sites and not the archive")
+
+    folder = command("folder", _folder)
+    folder.add_argument("kind", choices=FOLDER_JOBS)
+    folder.add_argument("folder", help="folder of the files, which are only read")
+    folder.add_argument("destination", help="folder for the output tables")
+
+    stream = command("stream", _stream, folders)
+    stream.add_argument("--job", choices=STREAM_JOBS, required=True)
+    stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
+
     query = command("query", _query)
     query.add_argument("function", type=_query_function, help="such as quality.calls.outage_spells")
     query.add_argument("data", help="folder of the input tables")

@@ -43,7 +43,8 @@ def _continued(
     """Keep the sessions whose step succeeded, with their new cookies and what their page said."""
     reply = ["status", "transport_error", "content_type", "body", "set_cookies"]
     unfinished = protocols.choose(lambda protocol: len(protocol.steps) > step + 1)
-    answered = latest(attempts, REQUEST, ATTEMPT_ORDER, reply).where(is_usable())
+    openings = attempts.where(F.col("body_kind").isin(protocols.opening_kinds()))
+    answered = latest(openings, REQUEST, ATTEMPT_ORDER, reply).where(is_usable())
     sessions = (
         sessions.where(unfinished)
         .join(answered, REQUEST)

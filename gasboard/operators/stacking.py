@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasboard.functions.binding import let
@@ -29,17 +29,13 @@ def stack_headers(reports: DataFrame, by: Sequence[str], order: Sequence[str]) -
     return _first_sightings(reports, by, order).groupBy(*by).agg(in_order.alias("header"))
 
 
-def align_reports(reports: DataFrame, headers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rearrange each report under its stack's header. Labels that it lacks get nulls."""
-    sources = F.transform("header", lambda label: position_of("col_names", label))
-    data_rows = let(
-        sources,
-        lambda places: F.transform(
-            "data_rows", lambda row: F.transform(places, lambda place: F.get(row, place))
-        ),
-    )
-    aligned = join_summary(reports, headers, by).withColumn("data_rows", data_rows)
-    return aligned.drop("col_names").withColumnRenamed("header", "col_names")
+def rows_under(header: Column) -> Column:
+    """Rearrange a report's ``data_rows`` under another header. Labels that it lacks get nulls."""
+
+    def rearrange(places: Column) -> Column:
+        return F.transform("data_rows", lambda row: F.transform(places, lambda at: F.get(row, at)))
+
+    return let(F.transform(header, lambda label: position_of("col_names", label)), rearrange)
 
 
 def stack_reports(reports: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,8 +46,11 @@ def stack_reports(reports: DataFrame, by: Sequence[str], order: Sequence[str]) -
     sizes = reports.select(*by, *order, count_rows("data_rows").alias("n_rows"))
     starts = with_earlier_sum(sizes, by, order, "first_line", F.col("n_rows")).drop("n_rows")
     headers = join_summary(starts, stack_headers(reports, by, order), by)
-    aligned = align_reports(reports, headers, [*by, *order])
-    return report_rows(aligned, *by, *order, "first_line", "col_names").select(
+    aligned = reports.join(headers, [*by, *order]).withColumn(
+        "data_rows", rows_under(F.col("header"))
+    )
+    rows = report_rows(aligned, *by, *order, "first_line", F.col("header").alias("col_names"))
+    return rows.select(
         *by, *order, (F.col("first_line") + F.col("row_idx")).alias("line_no"), "col_names", "cells"
     )
 

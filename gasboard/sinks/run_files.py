@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasboard.functions.delimited import csv_line
 from gasboard.functions.file_names import escape_name, file_name, name_in_path
-from gasboard.operators.stacking import align_reports, stack_headers
+from gasboard.operators.stacking import rows_under
 from gasboard.sinks.files import write_files
 
 
@@ -23,21 +23,20 @@ def write_run_files(reports: DataFrame, folder: str) -> DataFrame:
     """
     name = escape_name(file_name("site_name", "post_date", "started_at"))
     path = F.concat_ws("/", F.lit(uuid.uuid4().hex), "post_date", "run_id", name)
-    reports = reports.where("col_names IS NOT NULL").select(
-        path.alias("relative_path"), "endpoint_id", "col_names", "data_rows"
+    # A file is written by one task, so its header is found there too, on the same shuffle.
+    in_file = Window.partitionBy("relative_path").orderBy("endpoint_id")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    header = F.array_distinct(F.flatten(F.collect_list("col_names").over(whole_file)))
+    header_line = F.when(F.col("piece_no") == 1, csv_line(F.col("header")))
+    text = F.concat_ws("", header_line, F.transform(rows_under(F.col("header")), csv_line))
+    pieces = (
+        reports.where("col_names IS NOT NULL")
+        .withColumn("relative_path", path)
+        .withColumns({"header": header, "piece_no": F.row_number().over(in_file)})
+        .where(F.size("header") > 0)
+        .withColumn("content", text.cast("binary"))
     )
-    headers = stack_headers(reports, ["relative_path"], ["endpoint_id"])
-    lines = align_reports(reports, headers, ["relative_path"]).select(
-        "relative_path",
-        F.col("endpoint_id").alias("piece_no"),
-        F.array_join(F.transform("data_rows", csv_line), "").cast("binary").alias("content"),
-    )
-    # The header has no piece number, and null sorts first.
-    header_lines = headers.select(
-        "relative_path", csv_line(F.col("header")).cast("binary").alias("content")
-    )
-    written = write_files(lines.unionByName(header_lines, allowMissingColumns=True), folder)
-    return written.select(
+    return write_files(pieces, folder).select(
         F.split("relative_path", "/")[2].cast("long").alias("run_id"),
         name_in_path(F.col("relative_path")).alias("file_name"),
         "*",

@@ -196,6 +196,10 @@ class Protocols:
         }
         return sites.where(self._handled_by(*self._protocols)).withColumns(settings)
 
+    def opening_kinds(self) -> list[str]:
+        """Return the body kinds of the steps after which a request goes on."""
+        return [step.body_kind for it in self._protocols.values() for step in it.steps[:-1]]
+
     def choose(self, value_of: Callable[[Protocol], object]) -> Column:
         """Return, for each selected row, the literal or expression that its protocol gives."""
         choice = F.when(F.lit(False), None)

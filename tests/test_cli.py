@@ -7,7 +7,7 @@ import pytest
 from gasboard import cli
 from gasboard.sinks.store import Store
 from gasboard.sources.transports import Reply
-from tests.builders import DAY, write_tables
+from tests.builders import DAY, frame, write_tables
 
 
 @pytest.fixture
@@ -57,6 +57,39 @@ def test_the_example_catalog_file_reaches_every_protocol(spark, store):
     }
 
 
+def test_a_folder_load_shows_what_became_of_the_files(store, tmp_path, capsys):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "empty.xlsx").touch()
+    cli.main(["folder", "xlsx", str(tmp_path / "files"), store.root])
+    assert "bad_workbook" in capsys.readouterr().out
+
+
+@pytest.fixture(scope="module")
+def arriving_data(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("arriving")
+    for table in ("sites", "endpoints", "scrape_runs", "replies", "capacity_history"):
+        rows = frame(spark, table, {"status": 503, "available_cap": 0})
+        rows.write.parquet(str(folder / f"{table}.parquet"))
+    frame(spark, "cycle_codes").write.parquet(str(folder / "cycle_codes.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("reports", "errors"),
+        ("sessions", "sessions"),
+        ("unanswered", "unanswered_runs"),
+        ("hosts", "host_hours"),
+        ("latest", "latest_capacity"),
+        ("alerts", "alerts"),
+    ],
+)
+def test_each_stream_catches_up_and_stops(spark, arriving_data, store, job, table):
+    cli.main(["stream", arriving_data, store.root, "--job", job])
+    assert Store(spark, store.root).read(table).count() == 1
+
+
 def test_a_query_is_found_by_its_module_and_name(spark, data, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["query", "operators.planning.request_plan", data, "--output", output])
