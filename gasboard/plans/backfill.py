@@ -83,7 +83,11 @@ def backfill(
         .join(unfinished, _DAY, "semi")
         .select(*SCHEMAS["scrape_runs"], "endpoint_id")
     )
-    for days in itertools.batched(sorted(partitions_of(unfinished, "post_date")), days_per_commit):
+    open_days = sorted(partitions_of(unfinished, "post_date"))
+    if not open_days and not destination.has("days"):
+        # There are no endpoints, but readers still expect the tables.
+        open_days = [last_day]
+    for days in itertools.batched(open_days, days_per_commit):
         is_due = F.col("post_date").between(days[0], days[-1])
         due = candidates.where(is_due)
         outcomes = materialize(
