@@ -6,22 +6,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasboard.llm.corpus import in_fold, read_corpus, tokenizer_file
+from gasboard.llm.decontamination import find_benchmark_items
+from gasboard.llm.language_model import train_language_model
+from gasboard.llm.near_duplicates import near_duplicate_groups
 from gasboard.llm.quality import train_quality_model
+from gasboard.llm.segmentation import sample_segmentations
 from gasboard.llm.stages import stage
 from gasboard.llm.token_counts import count_tokens
 from gasboard.llm.token_shards import write_token_store
+from gasboard.llm.toxicity import train_toxicity_model
+from gasboard.llm.urls import Rule, labelled_by_rules, train_url_model
 from gasboard.llm.vector_search import approximate, top_k
 from gasboard.workspace import new_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 CONTEXT_TOKENS = 1024
+SEGMENTATIONS_PER_DOCUMENT = 2
 
-# The scores from which a document counts as good.
+# The scores from which a document counts as good, and as toxic.
 GOOD_FROM = 0.5
+TOXIC_FROM = 0.3
 
 # The documents that a model never learns from, as a number of folds and one of them.
 QUALITY_HOLDOUT = 3, 1
+TOXICITY_HOLDOUT = 4, 2
+LANGUAGE_MODEL_HOLDOUT = 5, 1
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> DataFrame:
@@ -40,12 +59,51 @@ def quality_score(spark: SparkSession, data_dir: str) -> Column:
     return train_quality_model(read_corpus(spark, data_dir, "documents"), labels).score()
 
 
+def toxicity_score(spark: SparkSession, data_dir: str) -> Column:
+    """Train on a folder's ``toxic`` labels, and return the score of the column ``text``."""
+    labels = _training_labels(spark, data_dir, "toxic", in_fold(*TOXICITY_HOLDOUT))
+    return train_toxicity_model(read_corpus(spark, data_dir, "documents"), labels).score()
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it contains benchmark items, which, and how literally."""
+    docs = read_corpus(spark, data_dir, "documents")
+    found = (
+        find_benchmark_items(docs, read_corpus(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("item_id").alias("item_ids"), F.max("similarity").alias("similarity"))
+    )
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        F.col("similarity").isNotNull().alias("contaminated"),
+        F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A third of them is ``held_out`` of training."""
     docs = read_corpus(spark, data_dir, "documents")
     return _predictions(docs, quality_score(spark, data_dir), in_fold(*QUALITY_HOLDOUT), GOOD_FROM)
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir, "documents")).drop("text_hash")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by ``URL_RULES``, or else by trees that learn from their verdicts."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return train_url_model(labelled_by_rules(pages, URL_RULES)).judge(pages, URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a quarter are ``held_out`` of training."""
+    docs, score = read_corpus(spark, data_dir, "documents"), toxicity_score(spark, data_dir)
+    return _predictions(docs, score, in_fold(*TOXICITY_HOLDOUT), TOXIC_FROM)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, find the five others with the highest inner product.
 
@@ -62,6 +120,30 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(stage(approximate(vectors)), vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a language model. A fifth is ``held_out`` of training."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_HOLDOUT)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document in two different ways, and check that each decodes to its text."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model_path = tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir)
+    return sample_segmentations(docs, model_path, SEGMENTATIONS_PER_DOCUMENT)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
