@@ -14,11 +14,14 @@ from pathlib import Path
 
 
 def _expanded(path: Path) -> str:
-    def include(found: re.Match) -> str:
-        (included,) = Path(__file__).parent.glob(f"*/sql/{found[1]}.sql")
-        return f"(\n{_expanded(included)})"
+    statement = path.read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{named_sql(found[1])})", statement)
 
-    return re.sub(r"\{\{(\w+)\}\}", include, path.read_text(encoding="utf-8"))
+
+def named_sql(name: str) -> str:
+    """Return the complete statement of this name, from whichever package has it."""
+    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    return _expanded(path)
 
 
 def check_sql(query: Callable) -> str:

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 import duckdb
@@ -115,8 +116,8 @@ def assert_same_rows(actual, expected):
 
 def sql_result(statement, data_dir):
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(statement).to_arrow_table()
 
 
