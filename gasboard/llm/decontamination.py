@@ -107,7 +107,7 @@ class _ItemBlock:
         sizes = np.array([len(item.shingles) for item in items])
         words = (np.array(item.words) for item in items)
         prints = [fingerprints(hashes, np.array([0]), np.array([len(hashes)])) for hashes in words]
-        self._index = HammingIndex(np.concatenate(prints), sizes, matching.radius, matching.n_blocks)
+        self._index = HammingIndex(np.hstack(prints), sizes, matching.radius, matching.n_blocks)
         self._sizes = np.unique(sizes)
         # No shingle outweighs a foreign one, so a window needs so many that some item has.
         self._needed = np.ceil(self._sizes * matching.min_similarity - 1e-9)
@@ -149,7 +149,10 @@ class _ItemBlock:
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_words: int = 1 << 19
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_words: int = 1 << 19,
 ) -> DataFrame:
     """Return ``doc_id``, ``item_id``, ``first_word`` and ``similarity`` of each item in each row.
 

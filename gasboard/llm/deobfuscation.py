@@ -8,7 +8,6 @@ character language model of the corpus.
 from __future__ import annotations
 
 import math
-from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -118,6 +117,7 @@ class Deobfuscator:
             probabilities = (seen + variety * shorter) / (seen.sum(axis=1, keepdims=True) + variety)
         self._log_probs = np.log(probabilities).astype(np.float32).ravel()
         self._traits = _character_traits()
+        self._decoded: dict[tuple[str, bytes], str] = {}
 
     def advance(self, context: int, reading: str) -> tuple[int, float]:
         """Return the context after one more character, and that character's log-probability."""
@@ -145,10 +145,6 @@ class Deobfuscator:
             chosen.append(reading)
         return "".join(reversed(chosen))
 
-    @cached_property
-    def _remembered_path(self):
-        return lru_cache(_REMEMBERED_SPANS)(self.best_path)
-
     def restore(self, texts: pa.Array) -> pa.Array:
         """Return the likeliest plain form of each text, in lower case.
 
@@ -163,9 +159,11 @@ class Deobfuscator:
         for _ in range(CONTEXT):
             near_doubt |= np.roll(near_doubt, 1) | np.roll(near_doubt, -1)
         bounds = np.flatnonzero(near_doubt != np.roll(near_doubt, 1)).tolist()
-        spans = map(slice, bounds[::2], bounds[1::2])
-        paths = (self._remembered_path(joined[span], marks[span]) for span in spans)
-        codes[near_doubt] = _codes("".join(paths))
+        spans = [(joined[at], marks[at]) for at in map(slice, bounds[::2], bounds[1::2])]
+        if len(self._decoded) > _REMEMBERED_SPANS:
+            self._decoded.clear()
+        self._decoded |= {it: self.best_path(*it) for it in set(spans) if it not in self._decoded}
+        codes[near_doubt] = _codes("".join(map(self._decoded.get, spans)))
 
         restored = codes.tobytes().decode("utf-32-le")
         offsets = offsets_of(pc.utf8_length(texts).to_numpy() + len(_GAP)).tolist()

@@ -121,8 +121,8 @@ class LanguageModel:
                     }
                 )
 
-        sums = "n_tokens long, n_known long, base_score double, score double"
-        partial = id_and_text(docs).mapInArrow(score_frequent, f"doc_id long, {sums}, {RARE_COLUMN}")
+        sums = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        partial = id_and_text(docs).mapInArrow(score_frequent, f"{sums}, {RARE_COLUMN}")
         log_count = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
         known = F.col("n").isNotNull().cast("long")
         return add_rare_terms(
@@ -158,4 +158,5 @@ def train_language_model(
     shared = share(symbols)
     untrained = MaxEnt.untrained(masses, settings)
     maxent = train_maxent(untrained, texts, lambda batch: shared.value.of_texts(batch))
-    return LanguageModel(counts, int(n_tokens.sum()), int(n_distinct.sum()), symbols, masses, maxent)
+    totals = int(n_tokens.sum()), int(n_distinct.sum())
+    return LanguageModel(counts, *totals, symbols, masses, maxent)

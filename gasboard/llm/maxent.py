@@ -66,7 +66,7 @@ class MaxEnt:
         return cls(settings, priors, weights, np.zeros(len(weights), np.float32))
 
     def _batches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Yield positions from all over the texts, and the prior, answer and rows of each choice."""
+        """Yield positions from all over the texts, and each choice's prior, answer and rows."""
         sizes, width = np.diff(offsets), self.settings.width
         depths = ranges(np.zeros_like(sizes), sizes)
         features = np.zeros((len(self.settings.contexts), len(symbols)), np.int64)

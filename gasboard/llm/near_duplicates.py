@@ -177,11 +177,14 @@ def near_duplicate_groups(
     circles = _circles(nodes, scheme)
     sets = stage(_full_sets(nodes.join(circles, "node", "left_semi"), texts, scheme))
 
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, scheme.radius, min_percent)
+
     def merge(groups: DataFrame, tiles: DataFrame) -> DataFrame:
         links = stage(
             tiles.join(sets, "node")
             .groupBy("leader", "first_block", "second_block")
-            .applyInArrow(lambda tile: _link_tile(tile, scheme.radius, min_percent), "a long, b long")
+            .applyInArrow(link, "a long, b long")
         )
         merged = groups.join(components(links).toDF("group", "merged"), "group", "left")
         return stage(merged.withColumn("group", F.coalesce("merged", "group")).drop("merged"))

@@ -93,7 +93,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by ``URL_RULES``, or else by trees that learn from their verdicts."""
+    """Allow or block every page: by ``URL_RULES``, or else by trees that learn from them."""
     pages = read_corpus(spark, data_dir, "pages")
     return train_url_model(labelled_by_rules(pages, URL_RULES)).judge(pages, URL_RULES)
 

@@ -21,7 +21,7 @@ from gasboard.llm.stages import share, stage
 from gasboard.llm.texts import LETTERS_AND_DIGITS, map_texts, ngrams, split_words, text_slices
 
 # A word is known by itself and by its stems of so many bytes, which covers its inflections.
-STEM_BYTES = 5, 7
+STEM_BYTES = 6, 8
 
 # Beliefs before any label is seen: the odds that a term is abusive, how many times likelier
 # toxic documents are to use such a term, and the log-odds that a text without one is toxic.
@@ -29,8 +29,9 @@ ABUSIVE_ODDS = 0.002
 ABUSIVE_LIFT = 20
 BASE_LOG_ODDS = -3.0
 
-# Each distinct word of a document casts one vote, and in documents longer than this a part of one.
-FULL_VOTE_WORDS = 400
+# A longer text is measured, and votes for its words, as if it were shrunk to this many. Otherwise
+# chance hits would add up in long texts, and a few of them would decide the lexicon.
+PAGE_WORDS = 400
 
 _N_SIGNALS = 4
 
@@ -48,7 +49,7 @@ class _Uses:
         stems = [once.hashes(n_bytes).view(np.int64) + n_bytes for n_bytes in STEM_BYTES]
         self.terms, self.text_nos = np.array([hashes[chosen], *stems]), text_nos[chosen]
         self.frequencies, self.n_words = np.bincount(numbers), np.diff(words.offsets)
-        self.votes = np.minimum(1, FULL_VOTE_WORDS / self.n_words[self.text_nos])
+        self.votes = np.minimum(1, PAGE_WORDS / self.n_words[self.text_nos])
 
     def votes_by_label(self, labels: np.ndarray) -> np.ndarray:
         """Return the votes for "toxic" in one row, and those for "clean" in another."""
@@ -97,8 +98,9 @@ class Lexicon:
             weights[found] = np.maximum(weights[found], abusive * votes[0] / votes.sum(axis=0))
         variety = np.bincount(uses.text_nos, weights, len(restored))
         amount = np.bincount(uses.text_nos, weights * uses.frequencies, len(restored))
-        percent = 100 * amount / (uses.n_words + 20)
-        return np.column_stack([np.ones(len(restored)), *np.log1p([amount, variety, percent])])
+        pages = np.maximum(1, uses.n_words / PAGE_WORDS)
+        measures = [amount / pages, variety / pages, 100 * amount / (uses.n_words + 20)]
+        return np.column_stack([np.ones(len(restored)), *np.log1p(measures)])
 
 
 @dataclass(frozen=True)
