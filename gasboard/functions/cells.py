@@ -68,6 +68,28 @@ def unique_labels(labels: Column) -> Column:
     return let(labels, rename)
 
 
+def header_labels(header: Column) -> Column:
+    """Name the columns of delimited text, so that ``A,A,A.1`` becomes ``A,A.2,A.1``.
+
+    A repeat gets the first suffix that makes a name no column has. A label that was written out
+    keeps its name against the ``Unnamed`` of an empty one, wherever that stands.
+    """
+
+    def rename(labels: Column) -> Column:
+        def name(label: Column, position: Column) -> Column:
+            n_before = F.when(F.get(header, position) == "", F.size(header)).otherwise(position)
+            n_repeats = n_before - F.size(F.array_remove(F.slice(header, 1, n_before), label))
+            numbers = F.sequence(F.lit(1), F.size(labels))
+            suffixed = F.transform(numbers, lambda number: F.concat(label, F.lit("."), number))
+            free = F.get(F.array_except(suffixed, labels), n_repeats - 1)
+            return F.when(n_repeats == 0, label).otherwise(free)
+
+        has_repeats = F.size(F.array_distinct(labels)) < F.size(labels)
+        return F.when(has_repeats, F.transform(labels, name)).otherwise(labels)
+
+    return let(F.transform(header, label_or_unnamed), rename)
+
+
 def report(col_names: Column, data_rows: Column, error_code: Column) -> Column:
     """Build the struct that every document reader returns. An error leaves no labels or rows."""
     nothing = F.lit(None)

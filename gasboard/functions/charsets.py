@@ -7,6 +7,8 @@ string functions can repair.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,15 +23,18 @@ _WINDOWS_1252 = ("windows1252", "cp1252")
 _ASCII = ("usascii", "ascii")
 _UTF_16 = ("utf16", "utf16le", "utf16be")
 
+_PARAMETER = r"(?i)(?:\A|;)\s*charset\s*=([^;]*)"
+_PUNCTUATION = "[^A-Za-z0-9]"
+_TEXT_TYPE = r"(?i)\A\s*text/"
+
 # The only bytes on which windows-1252 differs from ISO-8859-1.
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
 
 def _charset_name(content_type: Column) -> Column:
-    parameter = r"(?i)(?:\A|;)\s*charset\s*=([^;]*)"
-    declared = F.regexp_replace(F.regexp_extract(content_type, parameter, 1), "[^A-Za-z0-9]", "")
-    return F.when(content_type.rlike(parameter), declared).when(
-        content_type.rlike(r"(?i)\A\s*text/"), _LATIN_1[0]
+    declared = F.regexp_replace(F.regexp_extract(content_type, _PARAMETER, 1), _PUNCTUATION, "")
+    return F.when(content_type.rlike(_PARAMETER), declared).when(
+        content_type.rlike(_TEXT_TYPE), _LATIN_1[0]
     )
 
 
@@ -95,3 +100,14 @@ def decode_body(body: Column, content_type: Column) -> Column:
         return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
     return let(let(_charset_name(content_type), decode), unmarked)
+
+
+def decode_page(body: bytes | None, content_type: str | None) -> str:
+    """Do for one reply within a task what ``decode_body`` does for a column."""
+    name = _LATIN_1[0] if re.search(_TEXT_TYPE, content_type or "") else ""
+    if declared := re.search(_PARAMETER, content_type or ""):
+        name = re.sub(_PUNCTUATION, "", declared[1]).lower()
+    utf_16 = name.replace("utf", "utf-")
+    codecs = {_LATIN_1: "latin-1", _WINDOWS_1252: "cp1252", _ASCII: "ascii", _UTF_16: utf_16}
+    codec = next((codec for names, codec in codecs.items() if name in names), "utf-8")
+    return (body or b"").decode(codec, "replace").removeprefix(BYTE_ORDER_MARK)

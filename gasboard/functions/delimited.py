@@ -11,13 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gasboard.functions.binding import let
-from gasboard.functions.cells import label_or_unnamed, report, unique_labels
+from gasboard.functions.cells import header_labels, report
 
 # In these patterns, <SEP> stands for the delimiter. A "+" after a repeat makes it possessive.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 # A field is an optional quoted part, and then anything up to the next delimiter.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?>[^<SEP>]*)'
-_NONBLANK_LINE_START = r"(?<![^\r\n])(?! *+(?:[\r\n]|\z))"
+# A blank line has nothing but spaces, and tabs unless they are the delimiter.
+_NONBLANK_LINE_START = r"(?<![^\r\n])(?![ [\t&&[^<SEP>]]]*+(?:[\r\n]|\z))"
 # A record runs to the end of its line. A quote at the start of a field suspends that rule
 # until it is closed or the text ends; any other quote is an ordinary character.
 _RECORD = rf'{_NONBLANK_LINE_START}(?:[^"\r\n]+|(?<![^<SEP>\r\n])"{_INSIDE_QUOTES}"?|")++'
@@ -64,7 +65,7 @@ def _under_header(lines: Column, open_quote: Column) -> Column:
         return (F.size(cells) > width) & (F.array_join(surplus, "") != "")
 
     return report(
-        unique_labels(F.transform(header, label_or_unnamed)),
+        header_labels(header),
         F.transform(F.slice(lines, 2, F.size(lines)), lambda cells: F.slice(cells, 1, width)),
         F.when(header.isNull(), "empty_body").when(
             open_quote | F.exists(lines, overlong), "bad_row"

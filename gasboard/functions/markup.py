@@ -29,6 +29,8 @@ _ASSIGNMENT = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 
 # Group 1 is the name of a named entity, with the ";" or "=" after it.
 _ENTITY = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]+[;=]?))", re.ASCII)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+
 
 
 def _up_to(stop: str) -> str:
@@ -52,10 +54,15 @@ def _attribute(element: Column, name: str) -> Column:
     return F.when(element.rlike(found), F.regexp_extract(element, found + value, 1))
 
 
-def _unescape_attribute(value: str) -> str:
+def unescape_text(text: str) -> str:
+    """Resolve entities. Python refuses very long numbers, but eight digits are past Unicode too."""
+    return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
+def unescape_attribute(value: str) -> str:
     """Resolve entities, but leave a query such as ``?a=1&region=2`` alone, as browsers do."""
     return _ENTITY.sub(
-        lambda found: html.unescape(found[0]) if not found[1] or found[1] in html5 else found[0],
+        lambda found: unescape_text(found[0]) if not found[1] or found[1] in html5 else found[0],
         value,
     )
 
@@ -64,7 +71,7 @@ def _resolve_entities(elements: Column, *fields: str) -> Column:
     """Resolve entities in an array of structs. All fields but ``text`` are attributes."""
 
     def resolve_field(strings: pa.Array, field: str) -> pa.Array:
-        unescape = html.unescape if field == "text" else _unescape_attribute
+        unescape = unescape_text if field == "text" else unescape_attribute
         coded = strings.dictionary_encode()
         resolved = [unescape(string) for string in coded.dictionary.to_pylist()]
         return pa.array(resolved, strings.type).take(coded.indices)

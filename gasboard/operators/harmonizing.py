@@ -6,33 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasboard.functions.binding import expand
-from gasboard.functions.cells import blank_to_null, folded, parse_quantity, position_of, value_of
-from gasboard.operators.grouping import join_summary
+from gasboard.functions.cells import blank_to_null, folded, parse_quantity, positions, value_of
 from gasboard.operators.reports import report_rows
+from gasboard.workspace import materialize
 
 QUANTITIES = ["design_cap", "operating_cap", "scheduled_qty", "available_cap"]
 FIELDS = ["loc", "flow_ind", "loc_name", "loc_zone", "hub_code", *QUANTITIES, "qty_reason"]
 
-MAX_INLINE_ALIASES = 500
 
-
-def with_field_names(
-    reports: DataFrame, aliases: DataFrame, max_inline: int = MAX_INLINE_ALIASES
-) -> DataFrame:
+def with_field_names(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``field_names``: for each label the common field that it feeds, or null.
 
-    Up to ``max_inline`` aliases become a constant in the plan, so no report moves. A
-    longer list is joined to the distinct layouts, and those to the reports.
+    The aliases are joined to the distinct layouts, and those to the reports. The layouts are
+    written down first, so that Spark knows their size before it decides to move any report.
     """
-    pairs = aliases.select("label_key", "field_name").take(max_inline + 1)
-    if len(pairs) <= max_inline:
-        entries = (F.lit(text) for pair in pairs for text in pair)
-        lookup = F.create_map(*entries).cast("map<string, string>")
-        fields = F.transform("col_names", lambda label: F.try_element_at(lookup, folded(label)))
-        return reports.withColumn("field_names", fields)
-
     in_order = F.sort_array(F.collect_list(F.struct("col_pos", "field_name")))["field_name"]
-    layouts = (
+    layouts = materialize(
         reports.select("col_names")
         .distinct()
         .select("col_names", F.posexplode("col_names").alias("col_pos", "col_name"))
@@ -40,23 +29,35 @@ def with_field_names(
         .groupBy("col_names")
         .agg(in_order.alias("field_names"))
     )
-    return join_summary(reports, layouts, ["col_names"], "left")
+    named = reports.join(layouts, "col_names", "left")
+    return named.withColumn("field_names", F.coalesce("field_names", F.array()))
 
 
-def harmonize(reports: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
+def harmonize(
+    reports: DataFrame, aliases: DataFrame, *columns: str, stacked: bool = False
+) -> DataFrame:
     """Return each report row with ``columns``, ``row_idx``, the ``FIELDS`` and a ``problem``.
 
-    Of several labels for one field the leftmost counts. The problem is ``no_key`` without
+    Of several labels for one field the leftmost counts. If reports are ``stacked`` from several
+    layouts, it is the leftmost that has a value in the row. The problem is ``no_key`` without
     a meter or direction, and ``bad_number`` if a quantity is no whole number. Only rows
     with a problem keep their original ``col_names`` and ``cells``, for the quarantine.
     """
-    places = F.struct(*(position_of("field_names", field).alias(field) for field in FIELDS))
-    rows = report_rows(
-        with_field_names(reports, aliases), *columns, "col_names", places.alias("places")
-    )
+
+    def places_of(field: str) -> Column:
+        names = F.col("field_names")
+        found = F.filter(positions(names), lambda place: F.get(names, place) == field)
+        return (found if stacked else F.get(found, 0)).alias(field)
+
+    places = F.struct(*map(places_of, FIELDS)).alias("places")
+    rows = report_rows(with_field_names(reports, aliases), *columns, "col_names", places)
+
+    def cleaned(place: Column) -> Column:
+        return blank_to_null(F.trim(value_of(F.get("cells", place))))
 
     def text(field: str) -> Column:
-        return blank_to_null(F.trim(value_of(F.get("cells", F.col("places")[field]))))
+        own = F.col("places")[field]
+        return F.get(F.array_compact(F.transform(own, cleaned)), 0) if stacked else cleaned(own)
 
     rows = expand(rows, F.struct(*(text(field).alias(f"{field}_text") for field in FIELDS)))
     typed = {field: F.col(f"{field}_text") for field in FIELDS}

@@ -1,16 +1,21 @@
-"""Turn requests and an archive of replies into one report, or one error, per request."""
+"""Turn requests and an archive of replies into one report, or one error, per request.
+
+A body crosses the network once, in the aggregate that picks the last attempt at its call. That
+needs nothing from the catalog. The requests, which are narrow, then move to the bodies.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasboard.functions.binding import expand
 from gasboard.functions.cells import count_rows
-from gasboard.functions.replies import ATTEMPT_ORDER, is_usable, reply_error
-from gasboard.operators.grouping import latest
+from gasboard.functions.replies import ATTEMPT_ORDER, reply_error
 from gasboard.operators.planning import REQUEST, plan_requests
-from gasboard.operators.replies import with_bodies
+from gasboard.operators.replies import CALL, LAST_REPLY, with_last_reply
 from gasboard.operators.reports import clean_reports
 from gasboard.sources.catalog import Catalog
 from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols, page_result
@@ -26,6 +31,8 @@ REQUEST_DETAILS = [
     "cycle_no",
     "started_at",
 ]
+DOWNLOAD_DETAILS = ["reply_id", "fetched_at", "archived_at"]
+REPORT_CONTENT = ["col_names", "col_positions", "data_rows"]
 
 
 def _failure(step: Column | int | None, error: Column) -> Column:
@@ -34,99 +41,73 @@ def _failure(step: Column | int | None, error: Column) -> Column:
     return F.when(error.isNotNull(), F.struct(error.alias("error_code"), failed_step))
 
 
-def _after_opening_steps(
-    requests: DataFrame, replies: DataFrame, protocols: Protocols
-) -> DataFrame:
-    """Add what the opening page says, and the first ``failure`` before the last step."""
-    failures = [_failure(None, F.col("error_code"))]
-    steps = range(protocols.most_steps - 1)
-    if not steps:
-        return expand(requests, page_result()).withColumn("failure", failures[0])
-
-    def last_attempt(step: int) -> Column:
-        page = F.when(F.col("has_page") & F.lit(step == 0), F.col("body")).alias("body")
-        attempt = F.struct(*ATTEMPT_ORDER, "call_error", "content_type", page)
-        return F.max(F.when(F.col("step") == step, attempt))
+def _to_last_step(opened: DataFrame, replies: DataFrame, protocols: Protocols) -> DataFrame:
+    """Exchange the first reply of requests with several steps for that of their last step.
 
-    decided = (
-        replies.where((F.col("step") < len(steps)) & (F.col("step") < F.col("last_step")))
-        .groupBy(*REQUEST)
-        .agg(*(last_attempt(step).alias(f"reply_{step}") for step in steps))
+    This reads the opening page, and notes the first ``failure`` on the way. Where the last step
+    follows a link, only a reply from that address counts.
+    """
+    steps = range(1, protocols.most_steps)
+    later = replies.where(F.col("step").between(steps[0], steps[-1]))
+    attempt = F.struct(*ATTEMPT_ORDER, reply_error().alias("call_error"), "url")
+    summaries = later.groupBy(*REQUEST).agg(
+        F.array([F.max(F.when(F.col("step") == step, attempt)) for step in steps]).alias("decided")
     )
-    for step in steps:
-        reply = F.col(f"reply_{step}")
+    failures = [F.col("failure"), _failure(0, F.coalesce("call_error", "page_error"))]
+    for step in steps[:-1]:
+        reply = F.get("decided", step - 1)
         error = F.when(reply.isNull(), "no_response").otherwise(reply["call_error"])
-        if step == 0:
-            error = F.coalesce(error, "page_error")
         failures.append(F.when(F.col("last_step") > step, _failure(step, error)))
-    pages = with_bodies(requests, decided, REQUEST).select(
-        "*", "reply_0.content_type", "reply_0.body"
-    )
-    return (
-        expand(pages, protocols.read_page())
-        .withColumn("failure", F.coalesce(*failures))
-        .drop("content_type", "body")
-    )
-
+    last_url = F.get("decided", F.col("last_step") - 1)["url"]
+    last_call = {
+        "failure": F.coalesce(*failures),
+        "step": F.col("last_step"),
+        "url": F.when(F.col("follows_link"), F.col("page_link")).otherwise(last_url),
+    }
+    read = expand(opened, protocols.read_page()).drop("body")
+    asking = read.join(summaries, REQUEST, "left").withColumns(last_call).drop(*LAST_REPLY)
+    return with_last_reply(asking, later, CALL).drop("decided", "step", "url")
 
-def _after_download(requests: DataFrame, replies: DataFrame, protocols: Protocols) -> DataFrame:
-    """Add the ``report`` of the last step, or its failure. Only the link followed counts."""
 
-    def link(url: str) -> Column:
-        return F.when(F.col("follows_link"), F.col(url)).otherwise("")
+def read_outcomes(
+    runs: DataFrame, catalog: Catalog, replies: DataFrame, protocols: Protocols = ALL_PROTOCOLS
+) -> DataFrame:
+    """Return one row per request: its ``REQUEST_DETAILS`` and what became of it.
 
-    downloads = latest(
-        replies.where("step = last_step").withColumn("link", link("url")),
-        [*REQUEST, "link"],
-        ATTEMPT_ORDER,
-        ["call_error", "content_type", "body"],
-    )
-    paired = with_bodies(
-        requests.withColumn("link", link("page_link")), downloads, [*REQUEST, "link"]
+    A success has the ``REPORT_CONTENT`` with missing values as nulls, the counts ``n_rows`` and
+    ``n_values``, and the ``DOWNLOAD_DETAILS`` of the reply that it was read from. A failure has
+    the ``error_code`` and ``failed_step`` of the first problem met.
+    """
+    replies = checked(replies, "replies")
+    requests = plan_requests(runs, catalog, protocols).withColumns(
+        {
+            "last_step": protocols.choose(lambda protocol: len(protocol.steps) - 1),
+            "follows_link": protocols.choose(lambda protocol: protocol.steps[-1].follows_link),
+            "drops_unnamed": protocols.choose(lambda protocol: protocol.drops_unnamed),
+            "failure": _failure(None, F.col("error_code")),
+        }
     )
-    error = F.when(F.col("reply_id").isNull(), "no_response").otherwise(F.col("call_error"))
-    report = F.when(F.col("failure").isNull() & error.isNull(), protocols.read_report())
-    failure = _failure(F.col("last_step"), F.coalesce(error, "report.error_code"))
-    return expand(paired, F.struct(report.alias("report"))).withColumns(
+    opened, parts = with_last_reply(requests, replies.where("step = 0"), REQUEST), []
+    if protocols.fewest_steps == 1:
+        parts.append(expand(opened.where("last_step = 0"), page_result()))
+    if protocols.most_steps > 1:
+        parts.append(_to_last_step(opened.where("last_step > 0"), replies, protocols))
+
+    readable = F.col("failure").isNull() & F.col("call_error").isNull()
+    report = F.when(readable, protocols.read_report()).alias("report")
+    failure = _failure(F.col("last_step"), F.coalesce("call_error", "report.error_code"))
+    reports = expand(reduce(DataFrame.unionByName, parts), F.struct(report)).withColumns(
         {
             "failure": F.coalesce("failure", failure),
             "col_names": F.col("report.col_names"),
             "data_rows": F.col("report.data_rows"),
         }
     )
-
-
-def read_outcomes(
-    runs: DataFrame, catalog: Catalog, replies: DataFrame, protocols: Protocols = ALL_PROTOCOLS
-) -> DataFrame:
-    """Return one row per request: its ``REQUEST_DETAILS`` and what became of it.
-
-    A success has ``col_names``, ``col_positions`` and ``data_rows`` with missing values as
-    nulls, the counts ``n_rows`` and ``n_values``, and its download's ``fetched_at``. A failure
-    has the ``error_code`` and ``failed_step`` of the first problem met.
-
-    Replies are told apart by their endpoint alone, so that a body crosses the network
-    once, in the aggregate that picks the last attempt. Only that attempt is parsed.
-    """
-    traits = {
-        "last_step": protocols.choose(lambda protocol: len(protocol.steps) - 1),
-        "has_page": protocols.choose(lambda protocol: protocol.read_page is not None),
-        "follows_link": protocols.choose(lambda protocol: protocol.steps[-1].follows_link),
-        "drops_unnamed": protocols.choose(lambda protocol: protocol.drops_unnamed),
-    }
-    replies = protocols.select(catalog.with_site(checked(replies, "replies"))).withColumns(
-        {**traits, "call_error": reply_error(), "body": F.when(is_usable(), F.col("body"))}
-    )
-    requests = plan_requests(runs, catalog, protocols).withColumns(traits)
-    requests = _after_opening_steps(requests, replies, protocols)
-    requests = _after_download(requests, replies, protocols)
-    return clean_reports(requests, F.col("drops_unnamed")).select(
+    return clean_reports(reports, F.col("drops_unnamed")).select(
         *REQUEST_DETAILS,
-        "fetched_at",
+        *DOWNLOAD_DETAILS,
         "failure.*",
         count_rows("report.data_rows").alias("n_rows"),
         count_rows(F.array_compact(F.flatten("data_rows"))).alias("n_values"),
-        "col_names",
-        "col_positions",
-        "data_rows",
+        *REPORT_CONTENT,
     )

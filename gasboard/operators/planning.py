@@ -115,8 +115,7 @@ def read_requests(
 
 def planned_calls(requests: DataFrame, protocols: Protocols = ALL_PROTOCOLS) -> DataFrame:
     """Return the calls of requests as far as they are known before any page is read."""
-    calls = F.array(*(protocols.call(step) for step in range(protocols.most_steps)))
-    return expand(requests, page_result()).select(*REQUEST, F.inline(F.array_compact(calls)))
+    return expand(requests, page_result()).select(*REQUEST, F.inline(protocols.calls()))
 
 
 def endpoint_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from gasboard.operators.grouping import latest
 from gasboard.sources.tables import read_table
 
 CALL = ["run_id", "endpoint_id", "step", "url"]
+LAST_REPLY = [*ATTEMPT_ORDER, "archived_at", "call_error", "content_type", "body"]
 
 
 class Split(NamedTuple):
@@ -34,12 +35,20 @@ def split_failures(rows: DataFrame) -> Split:
 def usable_bodies(replies: DataFrame, wanted: Column, *columns: str) -> DataFrame:
     """Return each successful reply once, with its body and the further ``columns``."""
     kept = replies.where(wanted & is_usable())
-    return kept.select("reply_id", "content_type", "body", *columns).distinct()
+    return kept.select("reply_id", "content_type", "body", *columns).dropDuplicates(["reply_id"])
 
 
-def with_bodies(requests: DataFrame, replies: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each request's one reply, if it has any. The requests move to the bodies."""
-    return requests.join(replies.hint("merge"), keys, "left")
+def with_last_reply(requests: DataFrame, replies: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the ``LAST_REPLY`` with each request's ``keys``. The requests move to the bodies.
+
+    A reply that failed has no body, and a missing one has the ``call_error`` ``no_response``.
+    """
+    judged = replies.withColumns(
+        {"call_error": reply_error(), "body": F.when(is_usable(), F.col("body"))}
+    )
+    last = latest(judged, keys, ATTEMPT_ORDER, LAST_REPLY[len(ATTEMPT_ORDER) :])
+    error = F.when(F.col("reply_id").isNull(), "no_response").otherwise(F.col("call_error"))
+    return requests.join(last.hint("merge"), keys, "left").withColumn("call_error", error)
 
 
 @built_once
@@ -70,8 +79,7 @@ def separate_calls(replies: DataFrame) -> Split:
 
 def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every call in the archive with its deciding reply. No body is read."""
-    succeeded, failed = separate_calls(read_table(spark, data_dir, "replies"))
-    return succeeded.unionByName(failed, allowMissingColumns=True)
+    return decide_calls(read_table(spark, data_dir, "replies"))
 
 
 def decode_replies(spark: SparkSession, data_dir: str) -> DataFrame:

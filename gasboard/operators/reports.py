@@ -60,17 +60,21 @@ def column_values(reports: DataFrame, *columns: str) -> DataFrame:
 
 
 def clean_reports(reports: DataFrame, drop_unnamed: Column | bool = False) -> DataFrame:
-    """Pad short rows and turn missing-value tokens into nulls.
+    """Turn missing-value tokens into nulls.
 
     Where ``drop_unnamed`` holds, columns whose label starts with ``Unnamed`` go, even if
     they hold data. ``col_positions`` tells where the remaining columns stood.
+
+    Short rows stay short, and the cells that they lack count as null. Padding them here would
+    let one stray cell in the far corner of a sheet fill the memory.
     """
 
     def is_kept(position: Column) -> Column:
         return ~(F.lit(drop_unnamed) & F.get("col_names", position).startswith(UNNAMED))
 
     def kept_values(row: Column) -> Column:
-        return F.transform("col_positions", lambda position: value_of(F.get(row, position)))
+        cells = F.filter(row, lambda _, at: (at < F.size("col_names")) & is_kept(at))
+        return F.transform(cells, value_of)
 
     kept = reports.withColumn("col_positions", F.filter(positions(F.col("col_names")), is_kept))
     return kept.withColumns(
@@ -81,13 +85,29 @@ def clean_reports(reports: DataFrame, drop_unnamed: Column | bool = False) -> Da
     )
 
 
+def filled_columns(reports: DataFrame, *columns: Column | str) -> DataFrame:
+    """Return ``columns`` with ``col_pos``, ``col_name`` and ``filled``, to be summed by label.
+
+    Every label has a row with 0, and one with 1 for each of its values.
+    """
+
+    def filled_positions(row: Column) -> Column:
+        return F.array_compact(F.transform(row, lambda cell, at: F.when(is_value(cell), at)))
+
+    filled = F.flatten(F.transform("data_rows", filled_positions))
+    entries = F.posexplode(F.concat(positions(F.col("col_names")), filled))
+    return reports.select("*", entries.alias("entry_no", "col_pos")).select(
+        *columns,
+        "col_pos",
+        F.get("col_names", F.col("col_pos")).alias("col_name"),
+        (F.col("entry_no") >= F.size("col_names")).cast("int").alias("filled"),
+    )
+
+
 def count_filled(reports: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count the values under each label, beside the rows of all reports with equal ``by``."""
-    filled = (
-        column_values(reports, *by)
-        .groupBy(*by, "col_name")
-        .agg(F.sum(F.size("values")).alias("non_null"))
-    )
+    labels = filled_columns(reports, *by).groupBy(*by, "col_name")
+    filled = labels.agg(F.sum("filled").alias("non_null"))
     totals = reports.groupBy(*by).agg(F.sum(count_rows("data_rows")).alias("n_rows"))
     return join_summary(filled, totals, by).select(*by, "col_name", "n_rows", "non_null")
 

@@ -1,61 +1,53 @@
-"""Make each request's calls in order, within its own cookie session.
+"""Make each request's calls back to back in one task, within its own cookie session.
 
-All requests take their first step together, then those that succeeded take the second,
-and so on. A session's cookies travel in a column, so any executor can continue it. Each
-step's replies are committed to the archive before they are read: a parsing fault or a
-lost executor never repeats a finished step, and reading the result calls nobody.
+Spark plans the calls, and the transport deals the sessions to tasks. All replies are committed to
+the archive before any report is parsed, so reading the result calls nobody.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gasboard.functions.binding import expand
-from gasboard.functions.replies import ATTEMPT_ORDER, is_usable, reply_error
-from gasboard.operators.grouping import latest
+from gasboard.functions.charsets import decode_page
+from gasboard.functions.pages import step_url
+from gasboard.functions.replies import reply_error
 from gasboard.operators.planning import REQUEST, read_requests
 from gasboard.sinks.store import Append, Store
-from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols
-from gasboard.sources.tables import SCHEMAS, read_table
-from gasboard.sources.transports import ReplayTransport, Transport
-from gasboard.workspace import materialize, temporary_stages
+from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols, page_result
+from gasboard.sources.tables import SCHEMAS, ddl_of, read_table
+from gasboard.sources.transports import Caller, ReplayTransport, Transport, succeeded
 
 CALLS = "calls"
 REQUESTS = "requests"
 
+_BYTES_PER_BATCH = 16 << 20
 
-def _updated_cookies(cookies: Column, set_cookies: Column) -> Column:
-    def put(jar: Column, cookie: Column) -> Column:
-        name, value = cookie["cookie_name"], cookie["cookie_value"]
-        others = F.map_filter(jar, lambda other, _: other != name)
-        with_cookie = F.map_concat(others, F.create_map(name, value))
-        return F.when(name.isNotNull() & value.isNotNull(), with_cookie).otherwise(jar)
 
-    return F.coalesce(F.aggregate(set_cookies, cookies, put), cookies)
+def _session_attempts(session: dict, caller: Caller, completers: Mapping) -> Iterator[dict]:
+    cookies, opening = {}, None
+    for call in session.pop("calls"):
+        if complete := completers.get((session["protocol"], call["step"])):
+            call = complete(call, decode_page(opening["body"], opening["content_type"]))
+            if call is None:
+                return
+        call = session | call | {"cookies": dict(cookies)}
+        attempts = caller(call)
+        yield from (call | attempt | {"archived_at": datetime.now(UTC)} for attempt in attempts)
+        if not succeeded(attempts[-1]):
+            return
+        opening = opening or attempts[-1]
+        offered = (tuple(cookie.values()) for cookie in attempts[-1]["set_cookies"] or () if cookie)
+        cookies.update(pair for pair in offered if None not in pair)
 
 
-def _continued(
-    sessions: DataFrame, attempts: DataFrame, step: int, protocols: Protocols
-) -> DataFrame:
-    """Keep the sessions whose step succeeded, with their new cookies and what their page said."""
-    reply = ["status", "transport_error", "content_type", "body", "set_cookies"]
-    unfinished = protocols.choose(lambda protocol: len(protocol.steps) > step + 1)
-    openings = attempts.where(F.col("body_kind").isin(protocols.opening_kinds()))
-    answered = latest(openings, REQUEST, ATTEMPT_ORDER, reply).where(is_usable())
-    sessions = (
-        sessions.where(unfinished)
-        .join(answered, REQUEST)
-        .withColumn("cookies", _updated_cookies(F.col("cookies"), F.col("set_cookies")))
-    )
-    if step == 0:
-        sessions = expand(sessions, protocols.read_page()).where("page_error IS NULL")
-    return materialize(sessions.drop(*ATTEMPT_ORDER, *reply))
-
-
-@temporary_stages()
 def run_sessions(
     requests: DataFrame, transport: Transport, archive: Store, protocols: Protocols = ALL_PROTOCOLS
 ) -> DataFrame:
@@ -63,22 +55,33 @@ def run_sessions(
 
     A request stops at its first failed call or unusable page; the others go on.
     """
-    archive.commit(Append(REQUESTS, requests.select(*SCHEMAS["scrape_runs"], "endpoint_id")))
-    sessions = requests.withColumn("cookies", F.create_map().cast("map<string, string>"))
-    made = []
-    for step in range(protocols.most_steps):
-        if made:
-            sessions = _continued(sessions, made[-1], step - 1, protocols)
-        calls = (
-            sessions.select(*REQUEST, "host", "cookies", protocols.call(step).alias("call"))
-            .where("call IS NOT NULL")
-            .select(*REQUEST, "host", "call.*", "cookies")
-            .withColumn("step", F.lit(step))
-        )
-        attempts = transport(calls).withColumn("archived_at", F.current_timestamp())
-        archive.commit(Append(CALLS, attempts.select(*SCHEMAS["replies"], "cookies")))
-        made.append(archive.read_added(CALLS))
-    return reduce(DataFrame.unionByName, made)
+    schema = StructType.fromDDL(f"{ddl_of('replies')}, cookies map<string, string>")
+    arrow_schema, caller = to_arrow_schema(schema), transport.caller()
+    completers = protocols.completers()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done, n_bytes = [], 0
+            for row in batch.to_struct_array():
+                session = row.as_py(maps_as_pydicts="strict")
+                for attempt in _session_attempts(session, caller, completers):
+                    done.append(attempt)
+                    n_bytes += len(attempt.get("body") or b"")
+                if n_bytes >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(done, arrow_schema)
+                    done, n_bytes = [], 0
+            yield pa.RecordBatch.from_pylist(done, arrow_schema)
+
+    link_template = protocols.choose(lambda protocol: step_url(len(protocol.steps) - 1))
+    sessions = expand(requests, page_result(link=link_template)).select(
+        *REQUEST, "host", "protocol", protocols.calls().alias("calls")
+    )
+    attempts = transport.deal(sessions).mapInArrow(run, schema)
+    archive.commit(
+        Append(REQUESTS, requests.select(*SCHEMAS["scrape_runs"], "endpoint_id")),
+        Append(CALLS, attempts),
+    )
+    return archive.read_added(CALLS)
 
 
 def as_replies(attempts: DataFrame) -> DataFrame:

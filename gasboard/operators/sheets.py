@@ -9,6 +9,7 @@ from gasboard.functions.grids import USUAL_LAYOUT, SheetLayout, flat_cells, flat
 from gasboard.operators.replies import Split
 from gasboard.operators.reports import row_cells
 from gasboard.sources.tables import read_table
+from gasboard.workspace import many_tasks
 
 _ROWS_PER_BLOCK = 10_000
 
@@ -47,7 +48,7 @@ def _numbered_details(outlines: DataFrame) -> DataFrame:
     last = F.col("n_details") - 1
     blocks = outlines.withColumn(
         "block", F.explode(F.sequence(F.lit(0), last, F.lit(_ROWS_PER_BLOCK)))
-    ).repartition(outlines.sparkSession.sparkContext.defaultParallelism, "sheet_id", "block")
+    ).repartition(many_tasks(outlines.sparkSession), "sheet_id", "block")
     in_block = F.sequence("block", F.least(last, F.col("block") + _ROWS_PER_BLOCK - 1))
     return blocks.withColumn("row_idx", F.explode(in_block))
 

@@ -46,12 +46,13 @@ def stack_reports(reports: DataFrame, by: Sequence[str], order: Sequence[str]) -
     sizes = reports.select(*by, *order, count_rows("data_rows").alias("n_rows"))
     starts = with_earlier_sum(sizes, by, order, "first_line", F.col("n_rows")).drop("n_rows")
     headers = join_summary(starts, stack_headers(reports, by, order), by)
-    aligned = reports.join(headers, [*by, *order]).withColumn(
-        "data_rows", rows_under(F.col("header"))
-    )
-    rows = report_rows(aligned, *by, *order, "first_line", F.col("header").alias("col_names"))
-    return rows.select(
-        *by, *order, (F.col("first_line") + F.col("row_idx")).alias("line_no"), "col_names", "cells"
+    places = F.transform("header", lambda label: position_of("col_names", label)).alias("places")
+    stack = [*by, *order]
+    return report_rows(reports.join(headers, stack), *stack, "first_line", "header", places).select(
+        *stack,
+        (F.col("first_line") + F.col("row_idx")).alias("line_no"),
+        F.col("header").alias("col_names"),
+        F.transform("places", lambda place: F.get("cells", place)).alias("cells"),
     )
 
 
@@ -61,7 +62,7 @@ def distinct_labels(
     """Return all labels in first-seen order, refusing more than a wide table should have."""
     found = _first_sightings(reports, [], order).orderBy("seen").take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"more than {limit} labels: name those wanted, or use stack_reports")
+        raise ValueError(f"more than {limit} labels: name those wanted, or allow more")
     return [row.col_name for row in found]
 
 
@@ -80,13 +81,14 @@ def wide_table(
     keys: Sequence[str],
     labels: Sequence[str] | None = None,
     types: Mapping[str, str] | None = None,
+    max_labels: int = MAX_WIDE_COLUMNS,
 ) -> DataFrame:
     """Stack reports as a table with ``keys``, ``row_idx`` and one column per label.
 
-    Without ``labels``, a job first finds them all, in the order of ``keys``. Columns are
-    text unless ``types`` gives their label another type.
+    Without ``labels``, a job first finds them all, in the order of ``keys``, and raises if there
+    are more than ``max_labels``. Columns are text unless ``types`` names another type.
     """
-    labels = distinct_labels(reports, keys) if labels is None else list(labels)
+    labels = distinct_labels(reports, keys, max_labels) if labels is None else list(labels)
     wanted = F.lit(labels).cast("array<string>")
     places = F.transform(wanted, lambda label: position_of("col_names", label)).alias("places")
     names = column_names(labels, [*keys, "row_idx"])

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasboard.functions.cells import count_rows
 from gasboard.operators.grouping import latest
 from gasboard.operators.outcomes import read_outcomes
 from gasboard.operators.planning import (
@@ -22,8 +22,10 @@ from gasboard.operators.planning import (
     plan_requests,
 )
 from gasboard.operators.readings import read_history
+from gasboard.operators.reports import filled_columns
 from gasboard.plans.loading import narrowed, obtain_outcomes, read_archive
-from gasboard.sinks.store import Append, Replace, Store, partitions_of
+from gasboard.sinks import loaded_tables
+from gasboard.sinks.store import Replace, Store, partitions_of
 from gasboard.sources.catalog import Catalog
 from gasboard.sources.protocols import ALL_PROTOCOLS, Protocols
 from gasboard.sources.tables import SCHEMAS, checked, read_table
@@ -31,6 +33,7 @@ from gasboard.sources.transports import Transport
 from gasboard.workspace import materialize, temporary_stages
 
 _DAY = ["endpoint_id", "post_date"]
+_SITE = ["site_id", "site_name", "web_url"]
 
 
 def _is_default_cycle() -> Column:
@@ -39,16 +42,13 @@ def _is_default_cycle() -> Column:
 
 def _day_outcomes(outcomes: DataFrame, wanted: DataFrame) -> DataFrame:
     """Choose for each wanted endpoint and day the newest success, or else the newest failure."""
-    chosen = latest(
-        outcomes.withColumn("succeeded", F.col("error_code").isNull()),
-        _DAY,
-        ["succeeded", "started_at", "run_id"],
-        ["error_code", "n_rows"],
-    )
-    error = F.when(F.col("run_id").isNull(), "no_response").otherwise(F.col("error_code"))
-    return wanted.join(chosen, _DAY, "left").select(
-        *_DAY, "run_id", error.alias("error_code"), F.zeroifnull("n_rows").alias("n_rows")
+    judged = outcomes.withColumn("succeeded", F.col("error_code").isNull())
+    chosen = materialize(latest(judged, _DAY, ["succeeded", "started_at", "run_id"]))
+    nothing = F.lit(0).cast("long")
+    never_asked = wanted.join(chosen, _DAY, "anti").withColumns(
+        {"error_code": F.lit("no_response"), "n_rows": nothing, "n_values": nothing}
     )
+    return outcomes.join(chosen, REQUEST, "semi").unionByName(never_asked, allowMissingColumns=True)
 
 
 @temporary_stages()
@@ -62,20 +62,28 @@ def backfill(
     *,
     days_per_commit: int = 31,
     protocols: Protocols = ALL_PROTOCOLS,
+    save_files: bool = False,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Store one default-cycle report per endpoint for ``last_day`` and the days before it.
 
-    ``runs`` are the candidates: those of the archive, or ``daily_runs`` for a transport.
-    The destination gets ``reports`` by gas day and site, ``errors`` for the days
-    without a report and ``days`` with every outcome, which is also returned. Days are
-    committed oldest first in groups, and a restart goes on with the unfinished ones.
+    ``runs`` are the candidates: those of the archive, or ``daily_runs`` for a transport. The
+    destination gets the tables of a load, with one request per endpoint and day, and with
+    ``save_files`` one CSV file per site and day. Each day's outcome is returned.
+
+    Days are committed oldest first in groups, and a restart goes on with the unfinished ones.
+    With ``retry_failed``, days that ended in an error count as unfinished too.
     """
     span = day_span(last_day, days_back)
+    group = F.floor((F.datediff("post_date", F.lit(last_day)) + days_back) / days_per_commit)
     unfinished = protocols.select(catalog.site_endpoints()).select(
-        "endpoint_id", F.explode(span).alias("post_date")
+        *_SITE, "endpoint_id", F.explode(span).alias("post_date")
     )
-    if destination.has("days"):
-        unfinished = unfinished.join(destination.read("days"), _DAY, "anti")
+    if destination.has("manifest"):
+        finished = destination.read("manifest")
+        if retry_failed:
+            finished = finished.where("error_code IS NULL")
+        unfinished = unfinished.join(finished, _DAY, "anti")
     unfinished = materialize(unfinished)
     candidates = materialize(
         plan_requests(runs, catalog, protocols)
@@ -83,25 +91,29 @@ def backfill(
         .join(unfinished, _DAY, "semi")
         .select(*SCHEMAS["scrape_runs"], "endpoint_id")
     )
-    open_days = sorted(partitions_of(unfinished, "post_date"))
-    if not open_days and not destination.has("days"):
+    open_groups = sorted(partitions_of(unfinished.withColumn("group", group), "group"))
+    if not open_groups and not destination.has("manifest"):
         # There are no endpoints, but readers still expect the tables.
-        open_days = [last_day]
-    for days in itertools.batched(open_days, days_per_commit):
-        is_due = F.col("post_date").between(days[0], days[-1])
-        due = candidates.where(is_due)
-        outcomes = materialize(
-            obtain_outcomes(due, catalog, narrowed(source, due), destination, protocols)
-        )
-        decided = _day_outcomes(outcomes, unfinished.where(is_due))
-        chosen = outcomes.where("error_code IS NULL").join(decided, REQUEST, "semi")
-        destination.commit(
-            Append("reports", chosen, "post_date", ["site_name", "endpoint_id"]),
-            Append("errors", decided.where("error_code IS NOT NULL").drop("n_rows")),
-            Append("days", decided),
-            concurrently=True,
-        )
-    return destination.read("days").where(F.array_contains(span, F.col("post_date")))
+        open_groups = [0]
+
+    # An archive is read once for all groups, while sites are asked a group at a time.
+    archived = None
+    if open_groups and isinstance(source, DataFrame):
+        archived = read_outcomes(candidates, catalog, narrowed(source, candidates), protocols)
+        archived = materialize(archived.withColumn("group", group), partition_by="group")
+    for number in open_groups:
+        if archived is None:
+            due = candidates.where(group == number)
+            outcomes = materialize(obtain_outcomes(due, catalog, source, destination, protocols))
+        else:
+            outcomes = archived.where(F.col("group") == number).drop("group")
+        decided = _day_outcomes(outcomes, unfinished.where(group == number))
+        per = loaded_tables.PER_SITE_DAY
+        destination.publish(loaded_tables.stage_outcomes(decided, destination, per, retry_failed))
+    if save_files:
+        loaded_tables.save_new_files(destination)
+    days = destination.read("manifest").where(F.array_contains(span, F.col("post_date")))
+    return days.select(*_DAY, "run_id", "error_code", "n_rows")
 
 
 def backfill_reports(
@@ -115,6 +127,24 @@ def backfill_reports(
     return backfill(*read_archive(spark, data_dir), Store(spark, destination), last_day, days_back)
 
 
+def backfill_files(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    last_day: date = BACKFILL_END,
+    days_back: int = BACKFILL_DAYS,
+) -> DataFrame:
+    """Save a backfill as one CSV file per site and gas day, and count what each column holds."""
+    store = Store(spark, destination)
+    backfill(*read_archive(spark, data_dir), store, last_day, days_back, save_files=True)
+    per, n_rows = loaded_tables.PER_SITE_DAY, count_rows("data_rows").alias("n_rows")
+    return (
+        filled_columns(loaded_tables.read_saved_files(store), *per, "file_name", n_rows)
+        .groupBy(*per, "col_pos", "file_name", "col_name", "n_rows")
+        .agg(F.sum("filled").alias("non_null"))
+    )
+
+
 def backfill_dates(
     spark: SparkSession,
     data_dir: str,

@@ -23,7 +23,8 @@ from gasboard.operators.readings import (
     read_history,
     with_cycle,
 )
-from gasboard.plans.loading import read_archive, stored_errors
+from gasboard.plans.loading import read_archive
+from gasboard.sinks.loaded_tables import stored_errors
 from gasboard.sinks.store import Append, Replace, Store, partitions_of
 from gasboard.sources.catalog import Catalog
 from gasboard.sources.tables import checked, read_table
@@ -34,9 +35,10 @@ _REPORT_DETAILS = ["report_id", *SLOT, "fetched_at"]
 _MERGED = ["fetched_at", *FIGURES]
 
 
+@temporary_stages()
 def publish_harmonized(reports: DataFrame, aliases: DataFrame, destination: Store) -> None:
     """Write parsed reports as ``typed_rows``, with a ``quarantine`` and ``unknown_labels``."""
-    rows = harmonize(reports, aliases, *_REPORT_DETAILS)
+    rows = materialize(harmonize(reports, aliases, *_REPORT_DETAILS))
     unknown = label_usage(reports, aliases).where("field_name IS NULL").drop("field_name")
     destination.commit(
         Replace("typed_rows", accepted(rows)),
@@ -145,7 +147,8 @@ def rebuild_capacity(
     the old tables until all three new ones are complete.
     """
     outcomes = materialize(read_outcomes(runs, catalog, replies))
-    rows = harmonize(outcomes, aliases, "run_id", *SLOT, "started_at")
+    reports = outcomes.where("error_code IS NULL")
+    rows = materialize(harmonize(reports, aliases, "run_id", *SLOT, "started_at"))
     figures = ["loc_name", *QUANTITIES]
     newest = latest(
         with_cycle(accepted(rows)), POINT_SLOT, ["started_at", "run_id", "row_idx"], figures

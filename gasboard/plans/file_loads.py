@@ -26,6 +26,7 @@ def _store_with_quarantine(parsed: DataFrame, destination: Store) -> None:
     destination.publish(draft.stage(Replace("quarantine", quarantine)))
 
 
+@temporary_stages()
 def load_csv_folder(folder: str, destination: Store) -> None:
     """Read a folder of saved files into ``reports``, each file under its own header.
 
@@ -87,6 +88,7 @@ def compact_saved_files(
     )
 
 
+@temporary_stages()
 def load_workbooks(folder: str, destination: Store, layout: SheetLayout = USUAL_LAYOUT) -> None:
     """Flatten a folder of workbooks into ``reports``.
 
@@ -94,10 +96,6 @@ def load_workbooks(folder: str, destination: Store, layout: SheetLayout = USUAL_
     """
     files = read_files(destination.spark, folder)
     parsed = expand(files, read_workbook(F.col("content"), layout)).withColumns(
-        {
-            "n_bytes": F.length("content").cast("long"),
-            "n_rows": count_rows("data_rows"),
-            "n_values": count_values("data_rows"),
-        }
+        {"n_rows": count_rows("data_rows"), "n_values": count_values("data_rows")}
     )
     _store_with_quarantine(parsed.drop("content"), destination)

@@ -11,7 +11,7 @@ from gasboard.operators.planning import REQUEST
 from gasboard.plans.loading import load_runs, read_archive
 from gasboard.sinks.store import Append, Store
 from gasboard.sources.tables import checked, read_table
-from gasboard.workspace import temporary_stages
+from gasboard.workspace import materialize, temporary_stages
 
 HISTORY = "capacity_history"
 _FED = "fed_reports"
@@ -39,13 +39,14 @@ def feed_history(store: Store, aliases: DataFrame) -> None:
     draft = store.stage(Append(_FED, _reserve_ids(store)))
     reports = store.read("reports").join(draft.read_added(_FED), REQUEST)
     details = [*REQUEST, "post_date", "cycle_no", "fetched_at", "first_id"]
-    rows = harmonize(reports, aliases, *details).withColumns(
+    rows = materialize(harmonize(reports, aliases, *details)).withColumns(
         {"reading_id": F.col("first_id") + F.col("row_idx"), "loaded_at": F.current_timestamp()}
     )
     store.publish(
         draft.stage(
             Append(HISTORY, checked(accepted(rows), HISTORY), "post_date"),
             Append("history_quarantine", quarantined(rows).drop("first_id")),
+            concurrently=True,
         )
     )
 
@@ -53,7 +54,10 @@ def feed_history(store: Store, aliases: DataFrame) -> None:
 def archive_readings(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
-    """Load the archive, feed its reports into a history of readings, and return that."""
+    """Load the archive, feed its reports into a history of readings, and return that.
+
+    The result is what the analytics, checks and models take as ``history``.
+    """
     store = Store(spark, destination)
     load_runs(*read_archive(spark, data_dir), store)
     feed_history(store, read_table(spark, data_dir, "label_aliases"))

@@ -1,13 +1,6 @@
 """The main job: collect runs from an archive or from the sites, and store what they yield.
 
-A load adds to these tables of its destination, all in one commit:
-
-- ``reports``: the labels and rows of each report, with its run, endpoint, gas day and cycle.
-  A failed request has none.
-- ``errors``: each failed request with its error code and step.
-- ``manifest``: every request with its outcome and counts, and the ``load_no`` it came in.
-- ``column_counts`` and ``files``, if files are saved: the filled cells in each column of
-  each run, and the path of each run's CSV file.
+``sinks.loaded_tables`` describes the tables and files of the destination.
 """
 
 from __future__ import annotations
@@ -17,20 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasboard.functions.binding import expand
 from gasboard.functions.cells import count_rows
-from gasboard.functions.charsets import decode_utf8
-from gasboard.functions.delimited import read_delimited
-from gasboard.operators.outcomes import REQUEST_DETAILS, read_outcomes
+from gasboard.operators.outcomes import DOWNLOAD_DETAILS, read_outcomes
 from gasboard.operators.planning import REQUEST, valid_requests
-from gasboard.operators.replies import split_failures
-from gasboard.operators.reports import count_filled, report_rows, row_cells
+from gasboard.operators.reports import report_rows, row_cells
 from gasboard.operators.sessions import as_replies, run_sessions
+from gasboard.sinks.loaded_tables import PER_RUN, read_saved_files, save_new_files, stage_outcomes
 from gasboard.sinks.named_tables import append_reports
-from gasboard.sinks.run_files import write_run_files
-from gasboard.sinks.store import Append, Store
+from gasboard.sinks.store import Store
 from gasboard.sources.catalog import CATALOG_TABLES, Catalog
-from gasboard.sources.folders import with_content
 from gasboard.sources.protocols import (
     ALL_PROTOCOLS,
     CSV_INDEX,
@@ -45,7 +33,6 @@ from gasboard.sources.tables import checked, read_checked
 from gasboard.sources.transports import Transport
 from gasboard.workspace import materialize, side_by_side, temporary_stages
 
-CSV_FOLDER = "csv"
 ARCHIVE_FOLDER = "archive"
 
 
@@ -71,11 +58,6 @@ def narrowed(source: DataFrame | Transport, runs: DataFrame) -> DataFrame | Tran
     return source
 
 
-def stored_errors(outcomes: DataFrame) -> DataFrame:
-    """Return the rows of the ``errors`` table."""
-    return split_failures(outcomes).failed.select(*REQUEST_DETAILS, "error_code", "failed_step")
-
-
 @temporary_stages()
 def stage_runs(
     runs: DataFrame,
@@ -84,9 +66,8 @@ def stage_runs(
     destination: Store,
     *,
     protocols: Protocols = ALL_PROTOCOLS,
-    save_files: bool = False,
 ) -> Store:
-    """Do all the work of ``load_runs``, and return it as a draft that readers do not see yet."""
+    """Write the tables of ``load_runs``, and return them as a draft that readers do not see yet."""
     checked(runs, "scrape_runs")
     if destination.has("manifest"):
         runs = materialize(runs.join(destination.read("manifest"), "run_id", "anti"))
@@ -95,19 +76,7 @@ def stage_runs(
         source = narrowed(source, runs)
 
     outcomes = obtain_outcomes(runs, catalog, source, destination, protocols)
-    draft = destination.stage(Append("reports", outcomes))
-    outcomes = draft.read_added("reports")
-    manifest = outcomes.drop("col_names", "col_positions", "data_rows")
-    changes = [
-        Append("errors", stored_errors(outcomes)),
-        Append("manifest", manifest.withColumn("load_no", F.lit(destination.version + 1))),
-    ]
-    if save_files:
-        changes += [
-            Append("column_counts", count_filled(outcomes, ["run_id"])),
-            Append("files", write_run_files(outcomes, f"{destination.root}/{CSV_FOLDER}")),
-        ]
-    return draft.stage(*changes, concurrently=True)
+    return stage_outcomes(materialize(outcomes), destination, PER_RUN)
 
 
 def load_runs(
@@ -124,19 +93,20 @@ def load_runs(
     ``source`` is a table of archived replies, or a transport that fetches them. Only
     sites of the given ``protocols`` are collected. Runs that the manifest already lists
     are neither fetched nor parsed again, so a job that stopped is simply started anew.
+    With ``save_files``, every committed run that lacks its CSV file then gets it.
     """
-    destination.publish(
-        stage_runs(runs, catalog, source, destination, protocols=protocols, save_files=save_files)
-    )
+    destination.publish(stage_runs(runs, catalog, source, destination, protocols=protocols))
+    if save_files:
+        save_new_files(destination)
 
 
 def export_reports(store: Store, table: str) -> None:
-    """Append to a named table the report rows of the committed runs that it lacks."""
+    """Append to a named table the report rows of the committed requests that it lacks."""
     columns = [*REQUEST, "site_name", "post_date", "cycle_no", "col_names", "data_rows"]
     reports = store.read("reports").select(*columns)
     if store.spark.catalog.tableExists(table):
-        exported = store.spark.table(table).select("run_id").distinct()
-        reports = reports.join(exported, "run_id", "anti")
+        exported = store.spark.table(table).select(*REQUEST).distinct()
+        reports = reports.join(exported, REQUEST, "anti")
     append_reports(reports, table)
 
 
@@ -155,9 +125,16 @@ def stored_cells(store: Store) -> DataFrame:
     return cells.select(*report, "row_idx", col_pos, "col_name", "cell")
 
 
+def stored_reports(store: Store) -> DataFrame:
+    """Return a destination's reports in the schema of ``parsed_reports``, for checking."""
+    ids = {"report_id": F.xxhash64(*REQUEST), "batch_id": F.col("run_id")}
+    return checked(store.read("reports").withColumns(ids), "parsed_reports")
+
+
 def stored_manifest(store: Store) -> DataFrame:
     """List every committed request with its outcome and counts."""
-    return store.read("manifest").drop("site_id", "started_at", "fetched_at", "load_no")
+    details = ["site_id", "started_at", *DOWNLOAD_DETAILS, "load_no", "first_error"]
+    return store.read("manifest").drop(*details)
 
 
 def stored_runs(store: Store) -> DataFrame:
@@ -166,7 +143,7 @@ def stored_runs(store: Store) -> DataFrame:
     failed = store.read("errors").groupBy("run_id").agg(F.count("*").alias("n_failed"))
     n_rows = F.sum(count_rows("data_rows")).alias("n_rows")
     stored = store.read("reports").groupBy("run_id").agg(n_rows)
-    return runs.join(failed, "run_id", "left").join(stored, "run_id").fillna(0)
+    return runs.join(failed, "run_id", "left").join(stored, "run_id", "left").fillna(0)
 
 
 def _collect(
@@ -225,8 +202,7 @@ def save_run_files(spark: SparkSession, data_dir: str, destination: str | None =
     """Save every run as one CSV file, and list the filled fields that read back from the files."""
     store = Store(spark, destination)
     load_runs(*read_archive(spark, data_dir), store, save_files=True)
-    files = with_content(store.read("files"), f"{store.root}/{CSV_FOLDER}")
-    parsed = expand(files, read_delimited(decode_utf8(F.col("content")), F.lit(",")))
+    parsed = read_saved_files(store)
     cells = row_cells(report_rows(parsed, "run_id", "file_name", "col_names")).where("cell != ''")
     line_no = F.col("row_idx").cast("long").alias("line_no")
     return cells.select("run_id", "file_name", line_no, "col_pos", "col_name", "cell")

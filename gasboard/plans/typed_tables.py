@@ -29,16 +29,26 @@ def publish_typed(reports: DataFrame, destination: Store) -> None:
     )
 
 
-def endpoint_table(store: Store, endpoint_id: int) -> DataFrame:
-    """Return one endpoint's published rows as a wide table with one typed column per label."""
+def endpoint_table(
+    store: Store,
+    endpoint_id: int,
+    labels: list[str] | None = None,
+    max_labels: int = MAX_WIDE_COLUMNS,
+) -> DataFrame:
+    """Return one endpoint's published rows as a wide table with one typed column per label.
+
+    Without ``labels`` it has them all, and raises if there are more than ``max_labels``.
+    """
     own = F.col("endpoint_id") == endpoint_id
     schema = store.read("schemas").where(own).orderBy("col_pos", "col_name")
-    fields = schema.take(MAX_WIDE_COLUMNS + 1)
-    if len(fields) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} labels: use typed_cells")
+    if labels is not None:
+        schema, max_labels = schema.where(F.col("col_name").isin(labels)), len(labels)
+    fields = schema.take(max_labels + 1)
+    if len(fields) > max_labels:
+        raise ValueError(f"more than {max_labels} labels: name those wanted, or allow more")
     keys = ["report_id", "post_date", "cycle_no"]
     types = {field.col_name: field.data_type for field in fields}
-    return wide_table(store.read("reports").where(own), keys, list(types), types)
+    return wide_table(store.read("reports").where(own), keys, labels or list(types), types)
 
 
 def typed_cells(store: Store) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,13 +17,16 @@ _RECEIPT = pa.schema({"relative_path": pa.string(), "path": pa.string(), "n_byte
 _RECEIPTS_PER_BATCH = 10_000
 
 
-def write_files(pieces: DataFrame, folder: str) -> DataFrame:
+def write_files(
+    pieces: DataFrame, folder: str, file_key: Sequence[str] = ("relative_path",)
+) -> DataFrame:
     """Write ``(relative_path, piece_no, content)`` as files below ``folder``.
 
     A file is its pieces in order, streamed and never held whole. The files are written
     when the returned ``(relative_path, path, n_bytes)`` is computed, so write that down.
     Each file is drafted beside the folder and moved in complete: a lost task leaves no
-    partial file, and its retry writes the same bytes again.
+    partial file, and its retry writes the same bytes again. Pieces that are partitioned by
+    other columns that identify their file can name those as ``file_key`` to save a shuffle.
     """
     target_folder = Folder(pieces.sparkSession, folder)
     target_folder.create()
@@ -49,8 +52,8 @@ def write_files(pieces: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(receipts), _RECEIPT)
 
     return (
-        pieces.select("relative_path", "piece_no", "content")
-        .repartition("relative_path")
+        pieces.repartition(*file_key)
         .sortWithinPartitions("relative_path", "piece_no")
+        .select("relative_path", "content")
         .mapInArrow(write_in_batches, "relative_path string, path string, n_bytes bigint")
     )

@@ -17,7 +17,8 @@ def append_reports(reports: DataFrame, table: str, path: str | None = None) -> N
     """
     columns = [name for name in reports.columns if name != "data_rows"]
     rows = report_rows(clean_reports(reports), *columns)
-    labelled = rows.withColumn("cells", F.map_from_arrays("col_names", "cells")).drop("col_names")
+    labels = F.slice("col_names", 1, F.size("cells"))
+    labelled = rows.withColumn("cells", F.map_from_arrays(labels, "cells")).drop("col_names")
     location = {"path": path} if path else {}
     labelled.write.saveAsTable(table, format="parquet", mode="append", **location)
 

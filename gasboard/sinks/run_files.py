@@ -1,43 +1,48 @@
-"""One CSV file per run, for people and tools that expect files."""
+"""CSV files of stacked reports, for people and tools that expect files."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasboard.functions.delimited import csv_line
-from gasboard.functions.file_names import escape_name, file_name, name_in_path
+from gasboard.functions.file_names import escape_name, file_name
 from gasboard.operators.stacking import rows_under
 from gasboard.sinks.files import write_files
 
+# Rows are padded to the file's width in pieces of about so many cells.
+_CELLS_PER_PIECE = 100_000
 
-def write_run_files(reports: DataFrame, folder: str) -> DataFrame:
-    """Stack each run's reports by label into ``<gas day>/<run_id>/<file name>``.
 
-    Each call writes below a new subfolder of ``folder``, so earlier files stay. Files are
-    UTF-8, with a header and the rows in endpoint order; a run without columns gets none.
-    They are written when the returned ``(run_id, file_name, relative_path, path, n_bytes)``
-    is computed.
+def file_path(owner_id: Column | str, started_at: Column | str) -> Column:
+    """Return ``<gas day>/<owner_id>/<file name>`` for a ``site_name`` and ``post_date``."""
+    name = escape_name(file_name("site_name", "post_date", started_at))
+    return F.concat_ws("/", "post_date", owner_id, name)
+
+
+def write_report_files(reports: DataFrame, per: Sequence[str], folder: str) -> DataFrame:
+    """Stack the reports that are equal in ``per`` by label, into the file at ``relative_path``.
+
+    Files are UTF-8, with a header and the rows in endpoint order; a stack without columns gets
+    none. They are written when the returned ``(relative_path, path, n_bytes)`` is computed.
     """
-    name = escape_name(file_name("site_name", "post_date", "started_at"))
-    path = F.concat_ws("/", F.lit(uuid.uuid4().hex), "post_date", "run_id", name)
     # A file is written by one task, so its header is found there too, on the same shuffle.
-    in_file = Window.partitionBy("relative_path").orderBy("endpoint_id")
+    in_file = Window.partitionBy(*per).orderBy("endpoint_id")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     header = F.array_distinct(F.flatten(F.collect_list("col_names").over(whole_file)))
-    header_line = F.when(F.col("piece_no") == 1, csv_line(F.col("header")))
-    text = F.concat_ws("", header_line, F.transform(rows_under(F.col("header")), csv_line))
+    n_rows = F.ceil(_CELLS_PER_PIECE / F.size("header")).cast("int")
+    first_rows = F.sequence(F.lit(1), F.greatest(F.size("data_rows"), F.lit(1)), n_rows)
+    opens_file = (F.col("report_no") == 1) & (F.col("first_row") == 1)
+    lines = F.transform(rows_under(F.col("header")), csv_line)
+    text = F.concat_ws("", F.when(opens_file, csv_line(F.col("header"))), lines)
     pieces = (
-        reports.where("col_names IS NOT NULL")
-        .withColumn("relative_path", path)
-        .withColumns({"header": header, "piece_no": F.row_number().over(in_file)})
+        reports.withColumns({"header": header, "report_no": F.row_number().over(in_file)})
         .where(F.size("header") > 0)
+        .withColumn("first_row", F.explode_outer(first_rows))
+        .withColumn("data_rows", F.slice("data_rows", F.col("first_row"), n_rows))
+        .withColumn("piece_no", F.struct("report_no", "first_row"))
         .withColumn("content", text.cast("binary"))
     )
-    return write_files(pieces, folder).select(
-        F.split("relative_path", "/")[2].cast("long").alias("run_id"),
-        name_in_path(F.col("relative_path")).alias("file_name"),
-        "*",
-    )
+    return write_files(pieces, folder, per)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,9 @@ from gasboard.workspace import Folder, new_folder, side_by_side
 _COMMITS = "_commits"
 _WRITE_ID = "write_id"
 
+# Compaction merges so many writes into one, then so many of those, and so on.
+WRITES_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Append:
@@ -51,6 +54,21 @@ class Replace(Append):
         return not _holds_any(folder, self.partitions)
 
 
+@dataclass(frozen=True)
+class _Rewrite(Append):
+    """Replace some folders of a table with rows that say the same."""
+
+    folders: Collection[str] = ()
+
+    def keeps(self, folder: str) -> bool:
+        return folder not in self.folders
+
+
+def _written_in(folder: str) -> int:
+    """Return the version that a folder was written for, which follows the dash in its name."""
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -89,6 +107,10 @@ class Store:
     def has(self, table: str) -> bool:
         return table in self._record["tables"]
 
+    def changed_in(self, table: str) -> int:
+        """Return the version that last changed a table, or 0 if there is no such table."""
+        return self._record["tables"].get(table, {}).get("changed_in", 0)
+
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """Read a committed table, or only some of its partitions."""
         folders = self._entry(table)["folders"]
@@ -138,6 +160,22 @@ class Store:
         draft._record = self._record | {"tables": self._record["tables"] | written}
         return draft
 
+    def compacted(self, reducers: Mapping[str, Callable[[DataFrame], DataFrame]]) -> Store:
+        """Return this draft with its recent writes merged, if its version is due for that.
+
+        Called before every commit, this keeps a table at a logarithmic number of writes, and
+        rewrites a row a logarithmic number of times. A table's reducer may drop outdated rows.
+        """
+        version, span, changes = self.version + 1, 1, []
+        while version % (span * WRITES_PER_MERGE) == 0:
+            span *= WRITES_PER_MERGE
+        for table, entry in self._record["tables"].items():
+            recent = [name for name in entry["folders"] if _written_in(name) > version - span]
+            if len(set(map(_written_in, recent))) > 1:
+                rows = reducers.get(table, lambda same: same)(self._scan(table, recent))
+                changes.append(_Rewrite(table, rows, *entry["layout"], set(recent)))
+        return self.stage(*changes, concurrently=True)
+
     def publish(self, draft: Store, batch_id: int | None = None) -> None:
         """Show a draft to readers. Fails if another commit was made since it was begun."""
         record = draft._record | {"version": draft.version + 1}
@@ -168,7 +206,7 @@ class Store:
         if kept and _types(StructType.fromJson(stored["schema"])) != _types(schema):
             raise ValueError(f"{schema.simpleString()} does not fit table {change.table!r}")
 
-        folder = f"{_WRITE_ID}=w{uuid.uuid4().hex}"
+        folder = f"{_WRITE_ID}=w{uuid.uuid4().hex}-{self.version + 1}"
         path = f"{change.table}/{folder}"
         rows, by = change.rows, [change.partition_by] if change.partition_by else []
         if by:
@@ -181,7 +219,13 @@ class Store:
         added = [folder]
         if by:
             added = [f"{folder}/{name}" for name in self._folder.names(path) if "=" in name]
-        return {"schema": schema.jsonValue(), "folders": kept + added, "added": added}
+        return {
+            "schema": schema.jsonValue(),
+            "layout": [change.partition_by, change.sort_by],
+            "folders": kept + added,
+            "added": added,
+            "changed_in": self.version + 1,
+        }
 
 
 def _types(schema: StructType) -> dict[str, str]:

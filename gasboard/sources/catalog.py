@@ -10,6 +10,15 @@ from gasboard.sources.tables import checked, ddl_of, read_table
 CATALOG_TABLES = ("sites", "endpoints", "cycle_codes")
 
 
+def read_settings(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a table from a data folder, or from a JSON file that has a list under its name."""
+    if not str(path).endswith(".json"):
+        return read_table(spark, path, table)
+    schema = f"{table} array<struct<{ddl_of(table)}>>"
+    lists = spark.read.json(str(path), schema, multiLine=True, mode="FAILFAST")
+    return lists.select(F.inline(table))
+
+
 class Catalog:
     """The ``sites``, ``endpoints`` and ``cycle_codes`` tables, with their schemas checked."""
 
@@ -21,11 +30,7 @@ class Catalog:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Catalog:
         """Read the tables from a data folder, or from a JSON file with a list for each."""
-        if not str(path).endswith(".json"):
-            return cls(*(read_table(spark, path, table) for table in CATALOG_TABLES))
-        schema = ", ".join(f"{table} array<struct<{ddl_of(table)}>>" for table in CATALOG_TABLES)
-        lists = spark.read.json(str(path), schema, multiLine=True, mode="FAILFAST")
-        return cls(*(lists.select(F.inline(table)) for table in CATALOG_TABLES))
+        return cls(*(read_settings(spark, path, table) for table in CATALOG_TABLES))
 
     def site_endpoints(self) -> DataFrame:
         """Return each endpoint of a known site, with the columns of that site."""

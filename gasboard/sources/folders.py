@@ -7,6 +7,9 @@ subfolders and read the files themselves, through Arrow's file systems.
 
 from __future__ import annotations
 
+import itertools
+import math
+import os
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -17,11 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from gasboard.functions.file_names import name_in_path
-from gasboard.workspace import Folder
+from gasboard.workspace import Folder, many_tasks, materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-_ENTRIES = "relative_path string, is_file boolean"
+# A task reads about so many bytes, and opening a file counts as so many of them.
+BYTES_PER_TASK = 64 << 20
+_BYTES_PER_OPEN = 64 << 10
+
+# A folder is listed with a null size.
+_ENTRIES = "relative_path string, n_bytes bigint"
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
 
 
@@ -33,40 +42,57 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
 
 
-def _spread(entries: DataFrame) -> DataFrame:
-    """Deal paths to all cores. They are few bytes, which Spark would put into one task."""
-    n_tasks = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartition(n_tasks, "relative_path")
+def _sizes(system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
+    """Yield the name and size of what a folder holds. A mounted one is read entry by entry."""
+    if isinstance(system, fs.LocalFileSystem):
+        for entry in os.scandir(path):
+            if entry.is_file() or entry.is_dir():
+                yield entry.name, entry.stat().st_size if entry.is_file() else None
+    else:
+        for entry in system.get_file_info(fs.FileSelector(path)):
+            yield entry.base_name, entry.size if entry.is_file else None
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``(relative_path, file_name)`` for every file below ``folder``."""
+    """Return ``(relative_path, file_name, n_bytes)`` for every file below ``folder``.
+
+    The tree is walked a level at a time, with the folders of each level spread over tasks.
+    """
     uri = Folder(spark, folder).uri
 
-    def listings(subfolders: Iterable[str], recursive: bool) -> Batches:
+    def listings(prefixes: Iterable[str]) -> Batches:
         system, root = open_folder(uri)
-        for subfolder in subfolders:
-            found = system.get_file_info(fs.FileSelector(root + subfolder, recursive=recursive))
-            paths = pa.array([entry.path.removeprefix(f"{root}/") for entry in found], pa.string())
-            is_file = pa.array([entry.is_file for entry in found], pa.bool_())
-            yield pa.record_batch({"relative_path": paths, "is_file": is_file})
-
-    def with_all_below(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch
-            below = (f"/{it['relative_path']}" for it in batch.to_pylist() if not it["is_file"])
-            yield from listings(below, recursive=True)
-
-    top = spark.range(1, numPartitions=1).mapInArrow(
-        lambda seeds: listings(("" for _ in seeds), recursive=False), _ENTRIES
-    )
-    files = _spread(top).mapInArrow(with_all_below, _ENTRIES).where("is_file")
-    return files.select("relative_path", name_in_path(F.col("relative_path")).alias("file_name"))
-
-
-def with_content(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of the file at each ``relative_path`` below ``folder``."""
-    uri = Folder(files.sparkSession, folder).uri
+        entries = (
+            (prefix + name, size)
+            for prefix in prefixes
+            for name, size in _sizes(system, f"{root}/{prefix}")
+        )
+        for batch in itertools.batched(entries, _ENTRIES_PER_BATCH):
+            paths, sizes = zip(*batch)
+            yield pa.record_batch({"relative_path": paths, "n_bytes": pa.array(sizes, pa.int64())})
+
+    def list_subfolders(batches: Batches) -> Batches:
+        return listings(f"{path}/" for it in batches for path in it["relative_path"].to_pylist())
+
+    seed = spark.range(1, numPartitions=1)
+    entries = level = materialize(seed.mapInArrow(lambda one: listings("" for _ in one), _ENTRIES))
+    while n_folders := (subfolders := level.where("n_bytes IS NULL")).count():
+        spread = subfolders.repartition(min(n_folders, many_tasks(spark)))
+        level = materialize(spread.mapInArrow(list_subfolders, _ENTRIES))
+        entries = entries.union(level)
+    name = name_in_path(F.col("relative_path")).alias("file_name")
+    return entries.where("n_bytes IS NOT NULL").select("relative_path", name, "n_bytes")
+
+
+def with_content(files: DataFrame, folder: str, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Add the ``content`` of the file at each ``relative_path`` below ``folder``.
+
+    The number of tasks follows from the files' ``n_bytes``, and leaves no core idle.
+    """
+    spark = files.sparkSession
+    uri = Folder(spark, folder).uri
+    effort = files.agg(F.sum(F.col("n_bytes") + _BYTES_PER_OPEN)).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(effort / bytes_per_task))
 
     def read(batches: Batches) -> Batches:
         system, root = open_folder(uri)
@@ -82,9 +108,9 @@ def with_content(files: DataFrame, folder: str) -> DataFrame:
                     contents, n_bytes = [], 0
 
     schema = StructType([*files.schema, StructField("content", BinaryType())])
-    return _spread(files).mapInArrow(read, schema)
+    return files.repartition(n_tasks, "relative_path").mapInArrow(read, schema)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``(relative_path, file_name, content)`` for every file below ``folder``."""
+    """Return ``(relative_path, file_name, n_bytes, content)`` for every file below ``folder``."""
     return with_content(list_files(spark, folder), folder)

@@ -20,20 +20,30 @@ from gasboard.functions.dates import us_date_text
 from gasboard.functions.delimited import read_delimited, skip_lines
 from gasboard.functions.grids import read_workbook
 from gasboard.functions.pages import STATE_INPUTS, fill, find_posting, read_form_state, step_url
+from gasboard.sources.opening_pages import echo_form_state, follow_posting
 
 Fields = Mapping[str, Column | str]
 BodyReader = Callable[[Column], Column]
+Completer = Callable[[dict, str], dict | None]
 
 
 @dataclass(frozen=True)
 class Step:
-    """One call. Its address is the site's template, or with ``follows_link`` the page's link."""
+    """One call. Its address is the site's template, or with ``follows_link`` the page's link.
+
+    A call that depends on the opening page has ``complete``. During a session, this function gets
+    the planned call with its ``hints`` and the page's text, and returns the call to make, or None
+    to stop. A ``shared`` call has the same answer for every request, so a job may make it once.
+    """
 
     method: str
     body_kind: str
     headers: Callable[[], Fields] = dict
     form: Callable[[], Fields] = dict
     follows_link: bool = False
+    complete: Completer | None = None
+    hints: Callable[[], Fields] = dict
+    shared: bool = False
 
 
 @dataclass(frozen=True)
@@ -120,6 +130,14 @@ def _query_headers() -> Fields:
     return {**_session_headers(), "Origin": F.concat(F.lit("https://"), "host")}
 
 
+def _posting_hints() -> Fields:
+    return {"day": us_date_text("post_date"), "cycle": F.col("cycle_label")}
+
+
+def _postback_headers() -> Fields:
+    return {"Referer": step_url(1)}
+
+
 def _postback_form() -> Fields:
     day = fill("date_state", date=F.date_format("post_date", "yyyy-M-dd"))
     cycle = fill("cycle_state", cycle="cycle_code")
@@ -154,7 +172,10 @@ CSV_SESSION = Protocol(
 )
 CSV_INDEX = Protocol(
     "csv_index",
-    (Step("GET", "index"), Step("GET", "csv", follows_link=True)),
+    (
+        Step("GET", "index", shared=True),
+        Step("GET", "csv", follows_link=True, complete=follow_posting, hints=_posting_hints),
+    ),
     read_text,
     _read_index,
     delimiter=",",
@@ -162,7 +183,10 @@ CSV_INDEX = Protocol(
 )
 XLSX_POSTBACK = Protocol(
     "xlsx_postback",
-    (Step("GET", "form"), Step("POST", "xlsx", lambda: {"Referer": step_url(1)}, _postback_form)),
+    (
+        Step("GET", "form"),
+        Step("POST", "xlsx", _postback_headers, _postback_form, complete=echo_form_state),
+    ),
     read_workbook,
     _read_form,
 )
@@ -185,6 +209,7 @@ class Protocols:
 
     def __init__(self, *protocols: Protocol):
         self._protocols = {protocol.name: protocol for protocol in protocols}
+        self.fewest_steps = min(len(protocol.steps) for protocol in protocols)
         self.most_steps = max(len(protocol.steps) for protocol in protocols)
 
     def select(self, sites: DataFrame) -> DataFrame:
@@ -196,9 +221,13 @@ class Protocols:
         }
         return sites.where(self._handled_by(*self._protocols)).withColumns(settings)
 
-    def opening_kinds(self) -> list[str]:
-        """Return the body kinds of the steps after which a request goes on."""
-        return [step.body_kind for it in self._protocols.values() for step in it.steps[:-1]]
+    def completers(self) -> dict[tuple[str, int], Completer | None]:
+        """Return each step's ``complete``, by the name of its protocol and its number."""
+        return {
+            (name, step_no): step.complete
+            for name, protocol in self._protocols.items()
+            for step_no, step in enumerate(protocol.steps)
+        }
 
     def choose(self, value_of: Callable[[Protocol], object]) -> Column:
         """Return, for each selected row, the literal or expression that its protocol gives."""
@@ -210,7 +239,7 @@ class Protocols:
 
     @built_once
     def call(self, step_no: int) -> Column:
-        """Return ``struct<step, body_kind, http_method, url, headers, form>``, or null."""
+        """Return ``struct<step, body_kind, http_method, url, headers, form, ...>``, or null."""
 
         def describe(protocol: Protocol) -> Column | None:
             if step_no >= len(protocol.steps):
@@ -224,11 +253,17 @@ class Protocols:
                 url.alias("url"),
                 _as_map(step.headers()).alias("headers"),
                 _as_map(step.form()).alias("form"),
+                _as_map(step.hints()).alias("hints"),
+                F.lit(step.shared).alias("shared"),
             )
             return F.when(url.isNotNull(), call) if step.follows_link else call
 
         return self.choose(describe)
 
+    def calls(self) -> Column:
+        """Return all of a request's calls as an array."""
+        return F.array_compact(F.array(*map(self.call, range(self.most_steps))))
+
     @built_once
     def read_page(self) -> Column:
         """Read the column ``body`` as an opening page."""

@@ -1,46 +1,72 @@
-"""Transports answer a table of calls with a table of attempts.
+"""Transports bring sessions to tasks, and answer their calls there.
 
 A call has ``run_id, endpoint_id, step, body_kind, host, http_method, url`` and the maps
-``headers, form, cookies``. A transport returns one row per attempt, with the call's
-columns and those of ``ANSWER``. A call that nobody answered has a null ``reply_id``.
+``headers, form, cookies``. Its answer is one or more attempts, each a dict with columns of the
+``replies`` table. The last attempt counts, and an empty one means that nobody answered.
 """
 
 from __future__ import annotations
 
+import secrets
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from gasboard.functions.replies import ATTEMPT_ORDER
 from gasboard.operators.grouping import latest
-from gasboard.sources.tables import checked, ddl_of
+from gasboard.sources.tables import checked
+from gasboard.workspace import many_tasks
 
-Transport = Callable[[DataFrame], DataFrame]
+Caller = Callable[[Mapping], list[dict]]
 
-_CALL = ["run_id", "endpoint_id", "step", "url"]
+_REQUEST = ["run_id", "endpoint_id"]
 _CONTENT = ["status", "content_type", "body", "set_cookies", "transport_error", "elapsed_ms"]
-ANSWER = [*ATTEMPT_ORDER, *_CONTENT]
 
 _TOO_MANY_REQUESTS = 429
-_BYTES_PER_BATCH = 16 << 20
 
 
-class ReplayTransport:
+def succeeded(attempt: Mapping) -> bool:
+    """Tell whether an attempt got an answer, with a status outside 400 to 599."""
+    status = attempt.get("status")
+    return attempt.get("transport_error") is None and status is not None and not 400 <= status < 600
+
+
+class Transport(ABC):
+    """Where the answers to calls come from."""
+
+    @abstractmethod
+    def deal(self, sessions: DataFrame) -> DataFrame:
+        """Spread sessions over tasks. Columns that this adds become part of each of their calls."""
+
+    @abstractmethod
+    def caller(self) -> Caller:
+        """Return the function that answers calls. Every task gets a copy of its own."""
+
+
+class ReplayTransport(Transport):
     """Answer each call with the last archived reply to the same call. No network is used."""
 
     def __init__(self, replies: DataFrame):
-        self._answers = latest(checked(replies, "replies"), _CALL, ATTEMPT_ORDER, _CONTENT)
+        call = ["step", "url"]
+        last = latest(checked(replies, "replies"), [*_REQUEST, *call], ATTEMPT_ORDER, _CONTENT)
+        answers = F.collect_list(F.struct(*call, *ATTEMPT_ORDER, *_CONTENT))
+        self._answers = last.groupBy(*_REQUEST).agg(answers.alias("answers"))
+
+    def deal(self, sessions: DataFrame) -> DataFrame:
+        return sessions.join(self._answers.hint("merge"), _REQUEST, "left")
+
+    def caller(self) -> Caller:
+        def replay(call: Mapping) -> list[dict]:
+            answers = {(answer["step"], answer["url"]): answer for answer in call["answers"] or ()}
+            return [answers.get((call["step"], call["url"]), {})]
 
-    def __call__(self, calls: DataFrame) -> DataFrame:
-        return calls.join(self._answers, _CALL, "left")
+        return replay
 
 
 @dataclass(frozen=True)
@@ -86,13 +112,17 @@ class HttpSender:
 
 
 @dataclass(frozen=True)
-class LiveTransport:
+class LiveTransport(Transport):
     """Call the sites from the executors, within limits per host.
 
-    A host's calls are dealt to at most ``connections_per_host`` tasks. Each of them waits
+    A host's sessions are dealt to at most ``connections_per_host`` tasks. Each of them waits
     ``pause_seconds`` between two calls to that host, and twice as long after each failure.
-    An ``OSError`` from ``send``, a 429 or a server error is tried up to ``attempts`` times.
-    A task that is lost makes its calls again, which is safe because they only read.
+    Whatever ``send`` raises fails only that call. A network fault, a 429 or a server error is
+    tried up to ``attempts`` times. A task that is lost makes its calls again, which is safe
+    because they only read.
+
+    Requests that open with the same shared page, such as an index, go to one task. That fetches
+    the page once, and gives the later ones its text without its cookies.
     """
 
     send: Callable[[Mapping], Reply] = field(default_factory=HttpSender)
@@ -100,58 +130,54 @@ class LiveTransport:
     pause_seconds: float = 1.0
     attempts: int = 3
 
-    def __call__(self, calls: DataFrame) -> DataFrame:
-        reply = StructType.fromDDL(ddl_of("replies"))
-        answer = [reply[name] for name in ["fetched_at", *_CONTENT]]
-        schema = StructType([*calls.schema.toNullable(), *answer])
-        arrow_schema = to_arrow_schema(schema)
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            free_at: dict[str, float] = {}
-            for batch in batches:
-                done, n_bytes = [], 0
-                for call in batch.to_pylist(maps_as_pydicts="strict"):
-                    for attempt in self._attempts(call, free_at):
-                        done.append(call | attempt)
-                        n_bytes += len(attempt.get("body") or b"")
-                    if n_bytes >= _BYTES_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(done, arrow_schema)
-                        done, n_bytes = [], 0
-                yield pa.RecordBatch.from_pylist(done, arrow_schema)
-
-        mixed = F.xxhash64("run_id", "endpoint_id")
-        n_tasks = calls.sparkSession.sparkContext.defaultParallelism
-        return (
-            calls.repartition(n_tasks, "host", F.pmod(mixed, self.connections_per_host))
-            # Mixing the hosts of a task lets it call one while it waits for another.
-            .sortWithinPartitions(mixed)
-            .mapInArrow(fetch, schema)
-            .withColumn("reply_id", F.shiftrightunsigned(F.xxhash64(*_CALL, "fetched_at"), 1))
-        )
+    def deal(self, sessions: DataFrame) -> DataFrame:
+        first = F.get("calls", 0)
+        turn = F.when(first["shared"], F.xxhash64(first["url"])).otherwise(F.xxhash64(*_REQUEST))
+        lane = F.pmod(turn, self.connections_per_host)
+        dealt = sessions.repartition(many_tasks(sessions.sparkSession), "host", lane)
+        # Mixing the hosts of a task lets it call one while it waits for another.
+        return dealt.sortWithinPartitions(turn)
+
+    def caller(self) -> Caller:
+        free_at: dict[str, float] = {}
+        pages: dict[str, dict] = {}
+
+        def make(call: Mapping) -> list[dict]:
+            if call["shared"] and call["url"] in pages:
+                attempts = [pages[call["url"]] | {"set_cookies": [], "elapsed_ms": None}]
+            else:
+                attempts = list(self._attempts(call, free_at))
+                if call["shared"] and succeeded(attempts[-1]):
+                    # The sessions of one page follow each other, so earlier pages are done with.
+                    pages.clear()
+                    pages[call["url"]] = attempts[-1]
+            return [attempt | {"reply_id": secrets.randbits(63)} for attempt in attempts]
+
+        return make
 
     def _attempts(self, call: Mapping, free_at: dict[str, float]) -> Iterator[dict]:
         for attempt_no in range(1, self.attempts + 1):
             time.sleep(max(0.0, free_at.get(call["host"], 0.0) - time.monotonic()))
-            attempt = self._attempt(call)
-            status = attempt.get("status")
-            may_pass = status is None or status == _TOO_MANY_REQUESTS or 500 <= status <= 599
-            pause = self.pause_seconds * (2**attempt_no if may_pass else 1)
-            free_at[call["host"]] = time.monotonic() + pause
-            yield attempt
+            started, fetched_at = time.monotonic(), datetime.now(UTC)
+            attempt, may_pass = self._attempt(call)
+            ended = time.monotonic()
+            free_at[call["host"]] = ended + self.pause_seconds * (2**attempt_no if may_pass else 1)
+            yield attempt | {"fetched_at": fetched_at, "elapsed_ms": int((ended - started) * 1000)}
             if not may_pass:
                 return
 
-    def _attempt(self, call: Mapping) -> dict:
-        started, attempt = time.monotonic(), {"fetched_at": datetime.now(UTC)}
+    def _attempt(self, call: Mapping) -> tuple[dict, bool]:
+        """Return what one attempt gave, and whether that is a fault that may pass."""
         try:
             reply = self.send(call)
-        except OSError as error:
-            attempt["transport_error"] = f"{type(error).__name__}: {error}"
-        else:
-            attempt |= {
-                "status": reply.status,
-                "content_type": reply.content_type,
-                "body": reply.body,
-                "set_cookies": list(reply.cookies),
-            }
-        return attempt | {"elapsed_ms": int((time.monotonic() - started) * 1000)}
+        except Exception as error:
+            # An address that cannot be right is reported as both kinds of error.
+            may_pass = isinstance(error, OSError) and not isinstance(error, ValueError)
+            return {"transport_error": f"{type(error).__name__}: {error}"}, may_pass
+        attempt = {
+            "status": reply.status,
+            "content_type": reply.content_type,
+            "body": reply.body,
+            "set_cookies": [{"cookie_name": it[0], "cookie_value": it[1]} for it in reply.cookies],
+        }
+        return attempt, reply.status == _TOO_MANY_REQUESTS or 500 <= reply.status <= 599

@@ -106,18 +106,28 @@ def temporary_stages() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the written table.
 
     Unlike a cache, the table survives lost executors. Unlike an RDD checkpoint, later
     steps can prune its columns and choose a join strategy by its real size.
     """
     stage = _Stage(rows.sparkSession)
-    rows.write.parquet(stage.uri)
+    rows.write.parquet(stage.uri, partitionBy=partition_by)
     stage.remove_when_done()
     return rows.sparkSession.read.schema(rows.schema).parquet(stage.uri)
 
 
+def many_tasks(spark: SparkSession) -> int:
+    """Return a number of tasks for rows that are few bytes but much work.
+
+    The cores that a job has so far can be very few under dynamic allocation, so the number of
+    shuffle partitions counts too.
+    """
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, n_partitions)
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """Run an action for each of a few items as concurrent Spark jobs, and return the results.
 
