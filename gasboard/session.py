@@ -19,7 +19,10 @@ SETTINGS = {
 
 def cluster_session(app_name: str = "gasboard") -> SparkSession:
     """Return a session whose master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+    # The state of a stream grows with its keys, so it is kept on disk.
+    state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    settings = SETTINGS | {"spark.sql.streaming.stateStore.providerClass": state_store}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSession:

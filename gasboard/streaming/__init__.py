@@ -1,6 +1,6 @@
 """Jobs that keep tables up to date while replies, runs and readings arrive.
 
-Rows can arrive days late and must still count, so no watermark could ever release state.
-The jobs therefore keep what they know in partitioned tables and not in executor memory.
-Each micro-batch reads and rewrites only the partitions that it touches.
+Rows can arrive days late and must still count, so there are no watermarks. What a job knows per
+key lies in Spark's state store or in tables. A micro-batch writes only the keys that it changes,
+and the small writes are merged from time to time.
 """

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gasboard.functions.dates import utc_date
-from gasboard.sinks.store import Store, partitions_of
+from gasboard.operators.grouping import latest
+from gasboard.sinks.store import Append, Store, partitions_of
 from gasboard.sources.tables import ddl_of
 from gasboard.workspace import temporary_stages
 
@@ -17,6 +20,31 @@ BatchJob = Callable[[DataFrame, Store], Store]
 FETCH_DATE = "fetch_date"
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that is upserted by appending the changed rows, so a write costs what it changes.
+
+    Of a key's rows the last written counts, unless the columns ``preferred`` rank another higher.
+    """
+
+    name: str
+    keys: list[str]
+    preferred: Sequence[str] = ()
+    partition_by: str | None = None
+
+    def upsert(self, rows: DataFrame, store: Store) -> Append:
+        stamped = rows.withColumn("changed_in", F.lit(store.version + 1))
+        return Append(self.name, stamped, self.partition_by, self.keys)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        order = [*self.preferred, "changed_in"]
+        values = rows.drop(*self.keys, *order).columns
+        return latest(rows, self.keys, order, values).select(*rows.columns)
+
+    def read(self, store: Store, partitions: Collection | None = None) -> DataFrame:
+        return self.current(store.read(self.name, partitions))
+
+
 def read_stream(
     spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 << 30
 ) -> DataFrame:
@@ -26,40 +54,46 @@ def read_stream(
 
 
 def start(
-    stream: DataFrame, destination: str, job: BatchJob, interval: str | None = None
+    stream: DataFrame,
+    destination: str,
+    job: BatchJob,
+    interval: str | None = None,
+    keyed: Sequence[KeyedTable] = (),
 ) -> StreamingQuery:
     """Publish the draft that ``job`` stages from each batch and the destination's tables.
 
     The batch's id is part of the commit, so a batch that Spark delivers again after a
     restart is skipped. With an ``interval`` such as ``"1 minute"`` the query keeps running;
-    without one it handles what has arrived and stops.
+    without one it handles what has arrived and stops. When writes are merged, the ``keyed``
+    tables lose their outdated rows.
     """
     store = Store(stream.sparkSession, destination)
+    reducers = {table.name: table.current for table in keyed}
 
     @temporary_stages()
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.batch_id is not None and batch_id < store.batch_id:
             raise RuntimeError(f"the saved progress of {store.root} is behind its tables")
-        if batch_id != store.batch_id:
-            store.publish(job(batch, store), batch_id)
+        if batch_id == store.batch_id:
+            # Spark saves a batch's state only if its rows are computed.
+            batch.write.save(format="noop", mode="append")
+        else:
+            store.publish(job(batch, store).compacted(reducers), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     return writer.option("checkpointLocation", f"{store.root}/_progress").start()
 
 
-def touched_partitions(
-    batch: DataFrame, store: Store, table: str, keys: list[str], partition_by: str
-) -> list:
-    """Return the partitions that an upsert changes: the batch's own, and those with its keys.
+def start_upserts(
+    aggregate: DataFrame, destination: str, table: KeyedTable, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by writing the groups that a batch touches."""
 
-    Finding them reads only the key columns of the table.
-    """
-    touched = batch.select(partition_by)
-    if store.has(table):
-        matched = store.read(table).join(batch.select(*keys).distinct(), keys, "semi")
-        touched = touched.unionByName(matched.select(partition_by))
-    return partitions_of(touched, partition_by)
+    def upsert(changed: DataFrame, store: Store) -> Store:
+        return store.stage(table.upsert(changed, store))
+
+    return start(aggregate, destination, upsert, interval, [table])
 
 
 def unseen_replies(batch: DataFrame, store: Store, ledger: str) -> DataFrame:

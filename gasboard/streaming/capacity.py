@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,93 +10,80 @@ from gasboard.functions.dates import utc_date
 from gasboard.operators.grouping import latest
 from gasboard.operators.ordering import with_earlier_max
 from gasboard.operators.readings import FETCH_ORDER, FIGURES, POINT, point_readings
-from gasboard.sinks.store import Replace, Store, partitions_of
-from gasboard.streaming.batches import start
+from gasboard.sinks.store import Store
+from gasboard.streaming.batches import KeyedTable, start, start_upserts
+from gasboard.workspace import materialize
 
 # A point's most recent reading is its greatest in this order.
 _RECENCY = ["post_date", "cycle_no", *FETCH_ORDER]
 _READING = [*_RECENCY, "available_cap"]
 _WEEK = "fetch_week"
-_BUCKET = "bucket"
 
+LATEST_CAPACITY = KeyedTable("latest_capacity", POINT)
 
-def _upsert_latest(batch: DataFrame, store: Store) -> Store:
-    buckets = partitions_of(batch, _BUCKET)
-    rows = store.with_stored(batch, "latest_capacity", buckets)
-    newest = latest(rows, [*POINT, _BUCKET], _RECENCY, FIGURES)
-    return store.stage(Replace("latest_capacity", newest, _BUCKET, partitions=buckets))
+# The readings that count, each with the one before it, and each point's last such reading.
+_TIMELINE = KeyedTable("timeline", [*POINT, "reading_id"], partition_by=_WEEK)
+_NEWEST = KeyedTable("newest_readings", POINT)
+# An alert that was withdrawn stays as a row whose ``alert`` is null.
+ALERTS = KeyedTable("alerts", [*POINT, "reading_id"], partition_by=_WEEK)
 
 
 def track_latest(
-    readings: DataFrame, destination: str, interval: str | None = None, n_buckets: int = 16
+    readings: DataFrame, destination: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``latest_capacity``: each point's figures for its newest day and cycle.
-
-    Endpoints are dealt to ``n_buckets`` partitions, and a batch rewrites only those of its
-    own endpoints. The number cannot change once the table exists.
-    """
-    bucket = F.pmod(F.xxhash64("endpoint_id"), n_buckets).alias(_BUCKET)
-    points = point_readings(readings).select(*POINT, *_RECENCY, *FIGURES, bucket)
-    return start(points, destination, _upsert_latest, interval)
+    """Keep the table ``latest_capacity``: each point's figures for its newest day and cycle."""
+    newest = latest(point_readings(readings), POINT, _RECENCY, FIGURES)
+    return start_upserts(newest, destination, LATEST_CAPACITY, interval)
 
 
 def latest_capacity(store: Store) -> DataFrame:
     """Read the table that ``track_latest`` keeps."""
     columns = ["post_date", "cycle_no", "reading_id", "fetched_at", *FIGURES]
-    return store.read("latest_capacity").select(*POINT, *columns)
+    return LATEST_CAPACITY.read(store).select(*POINT, *columns)
 
 
 def _week(fetched_at: str) -> Column:
     return F.trunc(utc_date(fetched_at), "week")
 
 
-def _to_replay(batch: DataFrame, store: Store, weeks: list[date]) -> DataFrame:
-    """Return the batch, the timeline of ``weeks``, and each point's last reading before them.
+def _update_alerts(batch: DataFrame, store: Store) -> Store:
+    """Replay each of the batch's points ``since`` its earliest reading in the batch.
 
-    That reading is the predecessor of the point's first one in those weeks, or else the
-    newest that the point has. So the older part of the timeline is never read.
+    The reading before that moment is the predecessor of the first stored one after it, or else
+    the newest that the point has. So the weeks before the batch's own are never read.
     """
-    if not store.has("timeline"):
-        return batch.distinct()
-    timeline = store.read("timeline", weeks)
-    earlier = timeline.select(*POINT, "previous.*").unionByName(store.read("newest_readings"))
-    return (
-        earlier.where(_week("fetched_at") < min(weeks))
-        .unionByName(timeline.select(*batch.columns))
-        .unionByName(batch)
-        .distinct()
-    )
-
-
-def _update_alerts(batch: DataFrame, store: Store) -> Store:
-    weeks = partitions_of(batch.withColumn(_WEEK, _week("fetched_at")), _WEEK)
-    if store.has("timeline"):
-        if not weeks:
+    points = materialize(batch.groupBy(*POINT).agg(F.min(F.struct(*FETCH_ORDER)).alias("since")))
+    reading, is_replayed = F.struct(*_READING), F.struct(*FETCH_ORDER) >= F.col("since")
+    readings = store.with_stored(batch, _NEWEST.name).join(points, POINT)
+    weeks = []
+    if store.has(_TIMELINE.name):
+        (first_week,) = points.agg(F.min(_week("since.fetched_at"))).first()
+        if first_week is None:
             return store
-        stored = map(date.fromisoformat, store.partitions("timeline"))
-        weeks = sorted({*weeks, *(week for week in stored if week > min(weeks))})
+        weeks = [week for week in store.partitions(_TIMELINE.name) if week >= str(first_week)]
+        stored = store.read(_TIMELINE.name, weeks).join(points, POINT).where(is_replayed)
+        with_predecessors = F.inline(F.array_compact(F.array(reading, "previous")))
+        readings = readings.unionByName(stored.select(*POINT, "since", with_predecessors))
 
-    reading = F.struct(*_READING)
     timeline = (
-        with_earlier_max(_to_replay(batch, store, weeks), POINT, FETCH_ORDER, "previous", reading)
+        with_earlier_max(readings.distinct(), POINT, FETCH_ORDER, "previous", reading)
         # A reading for an older day or cycle than one before it can never count again.
-        .where(F.col("previous").isNull() | (reading > F.col("previous")))
-        .withColumn(_WEEK, _week("fetched_at"))
-        .where(F.col(_WEEK).isin(weeks))
+        .where(is_replayed & (F.col("previous").isNull() | (reading > F.col("previous"))))
+        .select(*POINT, *_READING, "previous", _week("fetched_at").alias(_WEEK))
     )
-    draft = store.stage(Replace("timeline", timeline, _WEEK, partitions=weeks))
-    timeline = draft.read_added("timeline")
-    contenders = store.with_stored(timeline.select(*batch.columns), "newest_readings")
+    draft = store.stage(_TIMELINE.upsert(timeline, store))
+    timeline = draft.read_added(_TIMELINE.name)
     is_full = F.col("available_cap") <= 0
     was_full = F.coalesce(F.col("previous.available_cap") <= 0, F.lit(False))
-    alerts = timeline.where(is_full != was_full).withColumn(
-        "alert", F.when(is_full, "full").otherwise("reopened")
-    )
-    return draft.stage(
-        Replace("alerts", alerts.drop("previous"), _WEEK, partitions=weeks),
-        Replace("newest_readings", latest(contenders, POINT, _RECENCY, ["available_cap"])),
-        concurrently=True,
-    )
+    alert = F.when(is_full, "full").otherwise("reopened")
+    alerts = timeline.where(is_full != was_full).withColumn("alert", alert).drop("previous")
+    if weeks:
+        raised = ALERTS.read(store, weeks).where("alert IS NOT NULL").join(points, POINT)
+        withdrawn = raised.where(is_replayed).join(alerts, ALERTS.keys, "anti")
+        alerts = alerts.unionByName(withdrawn.drop("alert", "since"), allowMissingColumns=True)
+    newest = latest(timeline, POINT, _RECENCY, ["available_cap"])
+    changes = ALERTS.upsert(alerts, store), _NEWEST.upsert(newest, store)
+    return draft.stage(*changes, concurrently=True)
 
 
 def watch_capacity(
@@ -107,13 +92,13 @@ def watch_capacity(
     """Keep the table ``alerts``: the readings with which a point became full or reopened.
 
     Readings count in the order in which they were fetched. A late one takes its place in
-    that order: the weeks from its own onwards are replayed, and their alerts corrected.
+    that order: its own point is replayed from there, and that point's alerts are corrected.
     """
-    stated = point_readings(readings).where("available_cap IS NOT NULL")
-    return start(stated.select(*POINT, *_READING), destination, _update_alerts, interval)
+    stated = point_readings(readings).where("available_cap IS NOT NULL").select(*POINT, *_READING)
+    return start(stated, destination, _update_alerts, interval, [_TIMELINE, _NEWEST, ALERTS])
 
 
 def capacity_alerts(store: Store) -> DataFrame:
     """Read the alerts that ``watch_capacity`` has raised and not withdrawn."""
     columns = ["post_date", "fetched_at", "available_cap", "alert"]
-    return store.read("alerts").select("reading_id", *POINT, *columns)
+    return ALERTS.read(store).where("alert IS NOT NULL").select("reading_id", *POINT, *columns)

@@ -14,38 +14,15 @@ from gasboard.operators.grouping import latest
 from gasboard.operators.planning import REQUEST
 from gasboard.sinks.store import Append, Replace, Store, partitions_of
 from gasboard.sources.catalog import Catalog
-from gasboard.streaming.batches import FETCH_DATE, start, touched_partitions, unseen_replies
+from gasboard.streaming.batches import FETCH_DATE, KeyedTable, start, start_upserts, unseen_replies
 from gasboard.workspace import materialize
 
 ANSWER_TIME = timedelta(minutes=10)
 
-_RUN = ["run_id", "site_id", "job_id", "started_at", "deadline"]
+SESSIONS = KeyedTable("sessions", REQUEST)
+WATCHED_RUNS = KeyedTable("watched_runs", ["run_id"], preferred=["answered"])
 
-
-def _update_sessions(batch: DataFrame, store: Store) -> Store:
-    dates = touched_partitions(batch, store, "sessions", REQUEST, FETCH_DATE)
-    attempts = batch.drop(FETCH_DATE)
-    if store.has("sessions"):
-        stored = store.read("sessions", dates).select(*REQUEST, "n_steps", F.inline("steps"))
-        attempts = attempts.unionByName(stored)
-    outcome = (
-        F.when(F.col("failed_step").isNotNull(), "failed")
-        .when(F.col("n_seen") == F.col("n_steps"), "complete")
-        .otherwise("open")
-    )
-    sessions = (
-        latest(attempts, [*REQUEST, "step"], ATTEMPT_ORDER, ["n_steps", "usable"])
-        .groupBy(*REQUEST)
-        .agg(
-            F.collect_list(F.struct("step", *ATTEMPT_ORDER, "usable")).alias("steps"),
-            F.max("n_steps").alias("n_steps"),
-            F.count("*").cast("int").alias("n_seen"),
-            F.min(F.when(~F.col("usable"), F.col("step"))).alias("failed_step"),
-            F.max("fetched_at").alias("last_fetched_at"),
-        )
-        .withColumns({"outcome": outcome, FETCH_DATE: utc_date("last_fetched_at")})
-    )
-    return store.stage(Replace("sessions", sessions, FETCH_DATE, partitions=dates))
+_RUN_DETAILS = ["site_id", "job_id", "started_at", "deadline"]
 
 
 def track_sessions(
@@ -54,40 +31,37 @@ def track_sessions(
     """Keep the table ``sessions``: whether each request is complete, failed or still open.
 
     The last attempt at each step decides, so a late retry may change an outcome either way.
+    The saved state has room for the most steps that any site had when the stream first started.
     """
-    attempts = (
+    (most_steps,) = catalog.sites.agg(F.max(F.size("url_templates"))).first()
+    attempt = F.struct(*ATTEMPT_ORDER, "step", is_usable().alias("usable"))
+    by_step = [F.max(F.when(F.col("step") == no, attempt)) for no in range(most_steps or 1)]
+    progress = {
+        "n_seen": F.size("steps"),
+        "failed_step": F.array_min(F.filter("steps", lambda step: ~step["usable"])["step"]),
+        "last_fetched_at": F.array_max("steps.fetched_at"),
+    }
+    outcome = (
+        F.when(F.col("failed_step").isNotNull(), "failed")
+        .when(F.col("n_seen") == F.col("n_steps"), "complete")
+        .otherwise("open")
+    )
+    sessions = (
         catalog.with_site(replies)
-        .withColumns({"usable": is_usable(), "n_steps": F.size("url_templates")})
-        .select(*REQUEST, "step", *ATTEMPT_ORDER, "usable", "n_steps")
+        .withColumn("n_steps", F.size("url_templates"))
         .where("step >= 0 AND step < n_steps")
-        .withColumn(FETCH_DATE, utc_date("fetched_at"))
+        .groupBy(*REQUEST)
+        .agg(F.max("n_steps").alias("n_steps"), F.array_compact(F.array(by_step)).alias("steps"))
+        .withColumns(progress)
+        .withColumn("outcome", outcome)
     )
-    return start(attempts, destination, _update_sessions, interval)
+    return start_upserts(sessions.drop("steps"), destination, SESSIONS, interval)
 
 
 def session_outcomes(store: Store) -> DataFrame:
     """Read the outcome of each request that ``track_sessions`` has seen."""
     columns = ["n_steps", "n_seen", "failed_step", "outcome", "last_fetched_at"]
-    return store.read("sessions").select(*REQUEST, *columns)
-
-
-def _update_unanswered(batch: DataFrame, store: Store) -> Store:
-    new_runs = batch.where("started_at IS NOT NULL").select(*_RUN).distinct()
-    if store.has("known_runs"):
-        new_runs = new_runs.join(store.read("known_runs"), "run_id", "anti")
-    known = store.with_stored(new_runs.select("run_id"), "known_runs")
-    waiting = store.with_stored(new_runs, "unanswered_runs")
-    answers = batch.where("fetched_at IS NOT NULL").select("run_id", "fetched_at").distinct()
-    answers = store.with_stored(answers, "early_replies")
-
-    in_time = F.col("fetched_at").between(F.col("started_at"), F.col("deadline"))
-    answered = answers.join(waiting, "run_id").where(in_time).select("run_id").distinct()
-    return store.stage(
-        Append("known_runs", new_runs.select("run_id")),
-        Replace("unanswered_runs", waiting.join(answered, "run_id", "anti")),
-        Replace("early_replies", answers.join(known, "run_id", "anti")),
-        concurrently=True,
-    )
+    return SESSIONS.read(store).select(*REQUEST, *columns)
 
 
 def watch_runs(
@@ -97,15 +71,38 @@ def watch_runs(
     interval: str | None = None,
     answer_time: timedelta = ANSWER_TIME,
 ) -> StreamingQuery:
-    """Keep the table ``unanswered_runs``: runs without a good reply within ``answer_time``.
+    """Keep the table ``watched_runs``: whether each got a good reply within ``answer_time``.
 
-    A reply that was fetched in time withdraws the alert however late it arrives. One that
-    arrives before its run waits for it in ``early_replies``.
+    A reply that was fetched in time counts however late it arrives, even before its run. Time is
+    cut into periods of ``answer_time``, so a run's wait is the end of one period and the start of
+    the next. The first and the last reply of each period are therefore all the state it takes.
     """
-    started = runs.withColumn("deadline", F.col("started_at") + answer_time).select(*_RUN)
-    answers = replies.where(is_usable()).select("run_id", "fetched_at")
-    events = started.unionByName(answers, allowMissingColumns=True)
-    return start(events, destination, _update_unanswered, interval)
+
+    def period(moment: str) -> Column:
+        length = F.lit(answer_time // timedelta(microseconds=1))
+        return F.unix_micros(moment) - F.pmod(F.unix_micros(moment), length)
+
+    waits = runs.withColumn("deadline", F.col("started_at") + answer_time).select(
+        "run_id",
+        F.struct(*_RUN_DETAILS).alias("run"),
+        F.explode(F.array(period("started_at"), period("deadline"))).alias("period"),
+    )
+    answers = replies.where(is_usable()).select(
+        "run_id", "fetched_at", period("fetched_at").alias("period")
+    )
+    in_time = F.exists("moments", lambda at: at.between(F.col("started_at"), F.col("deadline")))
+    watched = (
+        waits.unionByName(answers, allowMissingColumns=True)
+        .groupBy("run_id", "period")
+        .agg(
+            F.max("run").alias("run"),
+            F.array(F.min("fetched_at"), F.max("fetched_at")).alias("moments"),
+        )
+        .where("run IS NOT NULL")
+        .select("run_id", "run.*", "moments")
+        .withColumn("answered", F.coalesce(in_time, F.lit(False)))
+    )
+    return start_upserts(watched.drop("moments"), destination, WATCHED_RUNS, interval)
 
 
 def run_alerts(store: Store, now: datetime | None = None) -> DataFrame:
@@ -113,7 +110,7 @@ def run_alerts(store: Store, now: datetime | None = None) -> DataFrame:
 
     The clock is applied on reading, so that alerts also fire when both streams fall silent.
     """
-    unanswered = store.read("unanswered_runs")
+    unanswered = WATCHED_RUNS.read(store).where("NOT answered").select("run_id", *_RUN_DETAILS)
     return unanswered if now is None else unanswered.where(F.col("deadline") < now)
 
 
