@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from gasboard.operators.readings import POINT, daily_readings, point_days, read_history
 
 
-def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_days(history: DataFrame) -> DataFrame:
     """Give every point its available capacity on each day from its first reading to its last.
 
     Days without a figure repeat the last known one, whose age is ``age_days``.
     """
     days = point_days()
     stated_on = F.when(F.col("available_cap").isNotNull(), F.col("post_date"))
-    carried = daily_readings(read_history(spark, data_dir), "available_cap").select(
+    carried = daily_readings(history, "available_cap").select(
         *POINT,
         F.col("post_date").alias("first_day"),
         F.coalesce(F.date_sub(F.lead("post_date").over(days), 1), "post_date").alias("last_day"),
@@ -31,11 +31,16 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the gap-free daily series of the stored history."""
+    return fill_days(read_history(spark, data_dir))
+
+
+def find_full_spells(history: DataFrame) -> DataFrame:
     """Find the stretches of consecutive gas days on which a point had no capacity left."""
     days = point_days()
     return (
-        daily_readings(read_history(spark, data_dir), "available_cap", "operating_cap")
+        daily_readings(history, "available_cap", "operating_cap")
         .withColumn("is_newest", F.lead("post_date").over(days).isNull())
         .where("available_cap <= 0")
         # Consecutive days keep the same distance to their row number.
@@ -52,13 +57,23 @@ def full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def capacity_cuts(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
+def full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spells without capacity in the stored history."""
+    return find_full_spells(read_history(spark, data_dir))
+
+
+def find_cuts(history: DataFrame, lookback_days: int = 30) -> DataFrame:
     """List the days on which operating capacity was below its recent high, with the reason."""
     recent = point_days().rangeBetween(-lookback_days, -1)
     return (
-        daily_readings(read_history(spark, data_dir), "operating_cap", "qty_reason")
+        daily_readings(history, "operating_cap", "qty_reason")
         .withColumn("normal_cap", F.max("operating_cap").over(recent))
         .where("operating_cap < normal_cap")
         .withColumn("lost_cap", F.col("normal_cap") - F.col("operating_cap"))
         .select(*POINT, "post_date", "operating_cap", "normal_cap", "lost_cap", "qty_reason")
     )
+
+
+def capacity_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cuts in the stored history, against the 30 days before each."""
+    return find_cuts(read_history(spark, data_dir))

@@ -16,21 +16,21 @@ from gasboard.operators.readings import (
 from gasboard.sources.tables import read_table
 
 
-def _one_way_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_history(spark, data_dir).where(F.col("flow_ind").isin("R", "D"))
+def _one_way(history: DataFrame) -> DataFrame:
+    return history.where(F.col("flow_ind").isin("R", "D"))
 
 
 def _scheduled(direction: str) -> Column:
     return F.sum(F.when(F.col("flow_ind") == direction, F.col("scheduled_qty")))
 
 
-def receipt_delivery_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_lines(history: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Balance each line's scheduled receipts against its deliveries, daily and cumulatively."""
-    lines = endpoint_lines(read_table(spark, data_dir, "endpoints"))
+    lines = endpoint_lines(endpoints)
     line_days = Window.partitionBy("line_id").orderBy("post_date")
     measures = ["receipts", "deliveries", "n_unknown"]
     return (
-        daily_readings(_one_way_history(spark, data_dir), "scheduled_qty")
+        daily_readings(_one_way(history), "scheduled_qty")
         .groupBy("endpoint_id", "post_date")
         .agg(
             _scheduled("R").alias("receipts"),
@@ -45,7 +45,12 @@ def receipt_delivery_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def interconnect_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_delivery_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance every line over the stored history."""
+    return balance_lines(read_history(spark, data_dir), read_table(spark, data_dir, "endpoints"))
+
+
+def compare_interconnects(history: DataFrame) -> DataFrame:
     """Compare what carriers schedule into and out of each interconnect, per gas day and cycle.
 
     Sites without cycles count in the default cycle. More than 1% apart is a mismatch.
@@ -54,7 +59,7 @@ def interconnect_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     difference = F.abs(F.col("difference").cast("decimal(20,0)"))
     larger = F.greatest(F.abs("delivered"), F.abs("received"))
     return (
-        current_readings(_one_way_history(spark, data_dir), "hub_code", "scheduled_qty")
+        current_readings(_one_way(history), "hub_code", "scheduled_qty")
         .where("hub_code IS NOT NULL AND scheduled_qty IS NOT NULL")
         .replace(NO_CYCLE, DEFAULT_CYCLE, ["cycle_no"])
         .groupBy(*hub_slot)
@@ -67,3 +72,8 @@ def interconnect_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("difference", F.col("delivered") - F.col("received"))
         .withColumn("mismatch", difference * 100 > larger)
     )
+
+
+def interconnect_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-check the carriers at every interconnect in the stored history."""
+    return compare_interconnects(read_history(spark, data_dir))

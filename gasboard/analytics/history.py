@@ -27,14 +27,19 @@ from gasboard.sources.tables import read_table
 CYCLE_NAMES = {1: "timely", 2: "evening", 3: "intraday_1", 4: "intraday_2", 5: "intraday_3"}
 
 
-def current_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_figures(history: DataFrame) -> DataFrame:
     """Reduce the history to the newest figures of each point, gas day and cycle."""
-    readings = point_readings(read_history(spark, data_dir))
-    versions = readings.select(*POINT_SLOT, *FETCH_ORDER, *FIGURES).distinct()
-    newest = latest(versions, POINT_SLOT, FETCH_ORDER, FIGURES, n_versions=F.count("*"))
+    readings = point_readings(history)
+    n_versions = F.size(F.collect_set("reading_id")).cast("long")
+    newest = latest(readings, POINT_SLOT, FETCH_ORDER, FIGURES, n_versions=n_versions)
     return newest.select(*POINT_SLOT, "reading_id", "fetched_at", *FIGURES, "n_versions")
 
 
+def current_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the stored history says now."""
+    return newest_figures(read_history(spark, data_dir))
+
+
 def attribute_versions(history: DataFrame) -> DataFrame:
     """Return the periods in which a point's name, zone and design capacity stayed the same.
 
@@ -66,9 +71,9 @@ def point_versions(spark: SparkSession, data_dir: str, destination: str | None =
     return store.read("point_versions")
 
 
-def capacity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def revised_figures(history: DataFrame) -> DataFrame:
     """List the figures that changed from one fetch of a report to the next."""
-    readings = point_readings(read_history(spark, data_dir))
+    readings = point_readings(history)
     # Most slots are fetched once; leaving them out early spares their readings a shuffle.
     refetched = (
         readings.groupBy(*SLOT)
@@ -95,6 +100,11 @@ def capacity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def capacity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what refetches changed in the stored history."""
+    return revised_figures(read_history(spark, data_dir))
+
+
 def newest_known(history: DataFrame, probes: DataFrame) -> DataFrame:
     """Tell each ``(run_id, endpoint_id, as_of)`` which report was the newest loaded by then.
 
@@ -131,19 +141,25 @@ def newest_known(history: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def capacity_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_at_runs(history: DataFrame, runs: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Show the newest report that the history held for each endpoint when a run started."""
     probes = (
-        read_table(spark, data_dir, "scrape_runs")
-        .join(read_table(spark, data_dir, "endpoints"), "site_id")
+        runs.join(endpoints, "site_id")
         .select("run_id", "endpoint_id", F.col("started_at").alias("as_of"))
     )
-    return newest_known(read_history(spark, data_dir), probes)
+    return newest_known(history, probes)
 
 
-def cycle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what was known at the start of each stored run."""
+    runs = read_table(spark, data_dir, "scrape_runs")
+    endpoints = read_table(spark, data_dir, "endpoints")
+    return known_at_runs(read_history(spark, data_dir), runs, endpoints)
+
+
+def quantities_by_cycle(history: DataFrame) -> DataFrame:
     """Show side by side how each point's scheduled quantity moved through a gas day's cycles."""
-    history = read_history(spark, data_dir).where(F.col("cycle_no").isin(*CYCLE_NAMES))
+    history = history.where(F.col("cycle_no").isin(*CYCLE_NAMES))
     by_cycle = (
         F.max(F.when(F.col("cycle_no") == cycle_no, F.col("scheduled_qty"))).alias(name)
         for cycle_no, name in CYCLE_NAMES.items()
@@ -158,3 +174,8 @@ def cycle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumns(
         {"net_change": F.coalesce(*reversed(names)) - F.coalesce(*names), "n_changes": sum(changes)}
     )
+
+
+def cycle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the stored quantities through the nomination cycles."""
+    return quantities_by_cycle(read_history(spark, data_dir))

@@ -12,12 +12,11 @@ from gasboard.operators.readings import read_history
 from gasboard.workspace import materialize
 
 
-def point_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def identify_meters(history: DataFrame) -> DataFrame:
     """Give the codes of an endpoint that any chain of shared names links one ``meter_loc``."""
     lifetime = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
     namings = materialize(
-        read_history(spark, data_dir)
-        .where("loc IS NOT NULL")
+        history.where("loc IS NOT NULL")
         .groupBy("endpoint_id", "loc", "loc_name")
         .agg(F.min("post_date").alias("first_day"), F.max("post_date").alias("last_day"))
         .withColumns({"code": F.concat_ws("/", "endpoint_id", "loc"), "name": folded("loc_name")})
@@ -32,3 +31,8 @@ def point_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     members = codes.select("component", "endpoint_id", "loc")
     return join_summary(members, meters, ["component"]).drop("component")
+
+
+def point_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every meter in the stored history its lasting identity."""
+    return identify_meters(read_history(spark, data_dir))

@@ -33,7 +33,8 @@ def _reached_at_large_hubs(lines: DataFrame) -> DataFrame:
     visits = lines.select("*", F.posexplode("large_hubs").alias("place", "hub_code")).select(
         "line_id", "hub_code", F.slice("large_hubs", 1, F.col("place")).alias("larger")
     )
-    classes = visits.groupBy("hub_code", "larger").count()
+    # Written down, both sides of the join come from a plain shuffle, where a hot hub is split.
+    classes = materialize(visits.groupBy("hub_code", "larger").count())
     gains = (
         classes.drop("count")
         .join(classes.withColumnRenamed("larger", "their_larger"), "hub_code")
@@ -74,10 +75,10 @@ def count_neighbours(memberships: DataFrame, small_hub: int = SMALL_HUB) -> Data
     )
 
 
-def interconnect_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_networks(history: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Group lines into the networks that chains of shared hubs connect."""
-    lines = endpoint_lines(read_table(spark, data_dir, "endpoints"))
-    hubs = read_history(spark, data_dir).select("endpoint_id", "hub_code").dropna().distinct()
+    lines = endpoint_lines(endpoints)
+    hubs = history.select("endpoint_id", "hub_code").dropna().distinct()
     memberships = materialize(hubs.join(lines, "endpoint_id").drop("endpoint_id").distinct())
     grouped = with_component(lines.select("line_id").distinct(), "line_id", memberships)
     networks = grouped.groupBy("component").agg(
@@ -91,6 +92,11 @@ def interconnect_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def interconnect_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the networks that the stored history shows."""
+    return find_networks(read_history(spark, data_dir), read_table(spark, data_dir, "endpoints"))
+
+
 def _spare_edges(history: DataFrame, lines: DataFrame, n_days: int) -> DataFrame:
     """Return edges from lines into hubs and from hubs into lines, with their spare capacity.
 
@@ -108,7 +114,6 @@ def _spare_edges(history: DataFrame, lines: DataFrame, n_days: int) -> DataFrame
         .where("available_cap > 0 AND hub_code IS NOT NULL")
         .join(lines, "endpoint_id")
         .groupBy(
-            "hub_code",
             F.when(delivers, line).otherwise(hub).alias("node"),
             F.when(delivers, hub).otherwise(line).alias("target"),
         )
@@ -116,14 +121,13 @@ def _spare_edges(history: DataFrame, lines: DataFrame, n_days: int) -> DataFrame
     )
 
 
-def spare_capacity_routes(spark: SparkSession, data_dir: str, n_days: int = 7) -> DataFrame:
+def find_spare_routes(history: DataFrame, endpoints: DataFrame, n_days: int = 7) -> DataFrame:
     """Find how much more gas the best single route could move from the largest line to each other.
 
     Each point counts with its last available capacity of the last ``n_days``. A route
     carries what its tightest hop does; ``min_hops`` is that of the shortest route.
     """
-    history = read_history(spark, data_dir)
-    lines = endpoint_lines(read_table(spark, data_dir, "endpoints"))
+    lines = endpoint_lines(endpoints)
     largest = (
         history.groupBy("endpoint_id")
         .agg(F.count_distinct("reading_id").alias("n_readings"))
@@ -135,10 +139,16 @@ def spare_capacity_routes(spark: SparkSession, data_dir: str, n_days: int = 7) -
     )
     origin_id = largest.line_id if largest else None
     edges = _spare_edges(history, lines, n_days)
-    routes = best_routes(edges, f"{_LINE_NODE}{origin_id}", near=["hub_code"])
+    routes = best_routes(edges, f"{_LINE_NODE}{origin_id}")
     return routes.where(F.col("node").startswith(_LINE_NODE) & (F.col("hops") > 0)).select(
         F.replace("node", F.lit(_LINE_NODE)).try_cast("long").alias("line_id"),
         F.lit(origin_id).cast("long").alias("origin_id"),
         F.col("width").alias("spare_cap"),
         (F.col("hops") / 2).cast("int").alias("min_hops"),
     )
+
+
+def spare_capacity_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the best routes in the last seven days of the stored history."""
+    endpoints = read_table(spark, data_dir, "endpoints")
+    return find_spare_routes(read_history(spark, data_dir), endpoints)

@@ -24,7 +24,7 @@ def _utilization() -> Column:
     return F.try_divide("scheduled_total", "operating_total")
 
 
-def utilization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_up_utilization(history: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Report monthly use of capacity by flow direction: per endpoint, per site and overall."""
     month = ["month_start", "flow_ind"]
     measures = ["n_readings", "scheduled_total", "operating_total"]
@@ -32,11 +32,11 @@ def utilization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("endpoint"), "endpoint_id", F.lit("site"), "site_id", F.lit("all"), F.lit(0)
     )
     return (
-        rated_readings(read_history(spark, data_dir))
+        rated_readings(history)
         .withColumn("month_start", F.trunc("post_date", "month"))
         .groupBy("endpoint_id", *month)
         .agg(*_totals())
-        .join(read_table(spark, data_dir, "endpoints"), "endpoint_id")
+        .join(endpoints, "endpoint_id")
         .select(F.explode(grains).alias("grain", "grain_id"), *month, *measures)
         .groupBy("grain", "grain_id", *month)
         .agg(*(F.sum(measure).alias(measure) for measure in measures))
@@ -44,11 +44,16 @@ def utilization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tightest_points(
-    spark: SparkSession, data_dir: str, top: int = 10, n_days: int = 30
+def utilization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the monthly utilization of the stored history."""
+    endpoints = read_table(spark, data_dir, "endpoints")
+    return roll_up_utilization(read_history(spark, data_dir), endpoints)
+
+
+def rank_points(
+    history: DataFrame, endpoints: DataFrame, top: int = 10, n_days: int = 30
 ) -> DataFrame:
     """Rank each site's ``top`` most heavily used points over the last ``n_days`` gas days."""
-    history = read_history(spark, data_dir)
     recent = history.where(F.col("post_date") >= first_of_last_days(history, n_days))
     # Spark keeps each task's own top points before it shuffles a ranking that is cut like this.
     by_use = Window.partitionBy("site_id").orderBy(F.desc("utilization"), *POINT)
@@ -57,19 +62,29 @@ def tightest_points(
         .groupBy(*POINT)
         .agg(*_totals())
         .withColumn("utilization", _utilization())
-        .join(read_table(spark, data_dir, "endpoints"), "endpoint_id")
+        .join(endpoints, "endpoint_id")
         .withColumn("rank_no", F.row_number().over(by_use))
         .where(F.col("rank_no") <= top)
         .select("site_id", "rank_no", *POINT, F.col("n_readings").alias("n_days"), "utilization")
     )
 
 
-def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def tightest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each site's ten tightest points in the last 30 days of the stored history."""
+    return rank_points(read_history(spark, data_dir), read_table(spark, data_dir, "endpoints"))
+
+
+def estimate_quantiles(history: DataFrame) -> DataFrame:
     """Estimate the median and upper percentiles of daily point utilization per endpoint."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(
         "utilization", [percent / 100 for percent in percents], _QUANTILE_ACCURACY
     )
     named = (quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents))
-    readings = rated_readings(read_history(spark, data_dir))
+    readings = rated_readings(history)
     return readings.groupBy("endpoint_id").agg(F.count("*").alias("n_readings"), *named)
+
+
+def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the utilization quantiles of the stored history."""
+    return estimate_quantiles(read_history(spark, data_dir))

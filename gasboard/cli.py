@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import pkgutil
 import uuid
 from collections.abc import Callable, Sequence
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from gasboard.functions.cells import count_rows
 from gasboard.operators.planning import BACKFILL_DAYS, daily_runs
-from gasboard.plans.backfill import backfill, queue_retries
+from gasboard.plans.backfill import backfill
 from gasboard.plans.file_loads import load_csv_folder, load_workbooks
-from gasboard.plans.loading import export_reports, load_runs, read_archive
+from gasboard.plans.history_feed import HISTORY, feed_history
+from gasboard.plans.loading import export_reports, load_runs, read_archive, stored_reports
+from gasboard.plans.recovery import recover_failed
+from gasboard.quality.sites import catalog_check
 from gasboard.session import cluster_session
 from gasboard.sinks.store import Store
-from gasboard.sources.catalog import Catalog
+from gasboard.sources.catalog import Catalog, read_settings
 from gasboard.sources.tables import read_table
 from gasboard.sources.transports import HttpSender, LiveTransport
 from gasboard.streaming.batches import read_stream
@@ -58,12 +62,19 @@ def _show_outcomes(outcomes: DataFrame) -> None:
     outcomes.groupBy(outcome).agg(*totals).orderBy("outcome").show(truncate=False)
 
 
+def _pass_on(store: Store, options: Options) -> None:
+    if options.table:
+        export_reports(store, options.table)
+    if options.feed_history:
+        feed_history(store, read_settings(store.spark, options.data, "label_aliases"))
+
+
 def _load_and_show(spark: SparkSession, options: Options, runs, catalog, source) -> None:
     store = Store(spark, options.destination)
+    is_new = F.col("load_no") > store.version
     load_runs(runs, _chosen_sites(catalog, options), source, store, save_files=options.save_files)
-    if options.table:
-        export_reports(store, options.table)
-    _show_outcomes(store.read("manifest").where(F.col("load_no") == store.version))
+    _pass_on(store, options)
+    _show_outcomes(store.read("manifest").where(is_new))
 
 
 def _load(spark: SparkSession, options: Options) -> None:
@@ -79,10 +90,13 @@ def _collect(spark: SparkSession, options: Options) -> None:
 
 
 def _retry(spark: SparkSession, options: Options) -> None:
-    """Ask the sites again for the reports that the destination never obtained."""
+    """Ask the sites again for the failed requests of a load or a backfill."""
     store = Store(spark, options.destination)
-    runs = queue_retries(store.read("manifest"), store)
-    _load_and_show(spark, options, runs, Catalog.read(spark, options.data), _transport(options))
+    is_new = F.col("load_no") > store.version
+    catalog = _chosen_sites(Catalog.read(spark, options.data), options)
+    recover_failed(store, catalog, _transport(options), save_files=options.save_files)
+    _pass_on(store, options)
+    _show_outcomes(store.read("manifest").where(is_new))
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -93,7 +107,18 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     else:
         runs, catalog, source = read_archive(spark, options.data)
     catalog, store = _chosen_sites(catalog, options), Store(spark, options.destination)
-    _show_outcomes(backfill(runs, catalog, source, store, options.day, options.days_back))
+    choices = {"save_files": options.save_files, "retry_failed": options.retry_failed}
+    days = backfill(runs, catalog, source, store, options.day, options.days_back, **choices)
+    _pass_on(store, options)
+    _show_outcomes(days)
+
+
+def _check(spark: SparkSession, options: Options) -> None:
+    """List the endpoints of a catalog that could not be asked, and fail if there are any."""
+    faulty = catalog_check(spark, options.data).where("problem IS NOT NULL")
+    if n_faulty := faulty.count():
+        faulty.orderBy("endpoint_id").show(truncate=False)
+        raise SystemExit(f"endpoints with a problem: {n_faulty}")
 
 
 def _folder(spark: SparkSession, options: Options) -> None:
@@ -127,15 +152,35 @@ def _stream(spark: SparkSession, options: Options) -> None:
     query.awaitTermination()
 
 
-def _query(spark: SparkSession, options: Options) -> None:
-    """Run a query on the tables of a data folder."""
-    result = options.function(spark, options.data)
+def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a query on the tables of a data folder."""
+    _deliver(options.function(spark, options.data), options)
+
+
+def _analyze(spark: SparkSession, options: Options) -> None:
+    """Run an analysis or a check on what a destination has collected."""
+    store = Store(spark, options.destination)
+    inputs = {
+        "history": lambda: store.read(HISTORY),
+        "reports": lambda: stored_reports(store),
+        "manifest": lambda: store.read("manifest"),
+        "endpoints": lambda: read_settings(spark, options.data, "endpoints"),
+        "aliases": lambda: read_settings(spark, options.data, "label_aliases"),
+    }
+    parameters = inspect.signature(options.function).parameters.values()
+    needed = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    if missing := [name for name in needed if name not in inputs]:
+        raise SystemExit(f"a destination does not offer: {', '.join(missing)}")
+    _deliver(options.function(*(inputs[name]() for name in needed)), options)
+
+
 def _query_function(name: str) -> Callable:
     module, _, function = name.rpartition(".")
     try:
@@ -153,8 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--site", action="append", help="only this site_name; may be repeated")
 
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--save-files", action="store_true", help="write one CSV file per run")
+    output.add_argument("--save-files", action="store_true", help="also save the reports as CSV")
     output.add_argument("--table", help="also append the report rows to this named table")
+    output.add_argument("--feed-history", action="store_true", help="also add typed readings")
 
     day = argparse.ArgumentParser(add_help=False)
     today = datetime.now(UTC).date()
@@ -179,9 +225,11 @@ def _parser() -> argparse.ArgumentParser:
     command("retry", _retry, job, output, live)
     collect = command("collect", _collect, job, output, day, live)
     collect.add_argument("--cycle", type=int, help="nomination cycle from 1 to 5; default: 1")
-    span = command("backfill", _backfill, job, day, live)
+    span = command("backfill", _backfill, job, output, day, live)
     span.add_argument("--days-back", type=int, default=BACKFILL_DAYS, help="days before --day")
     span.add_argument("--live", action="store_true", help="ask the sites and not the archive")
+    span.add_argument("--retry-failed", action="store_true", help="take up the failed days again")
+    command("check", _check).add_argument("data", help="a catalog, as a JSON file or a folder")
 
     folder = command("folder", _folder)
     folder.add_argument("kind", choices=FOLDER_JOBS)
@@ -192,10 +240,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
 
-    query = command("query", _query)
-    query.add_argument("function", type=_query_function, help="such as quality.calls.outage_spells")
-    query.add_argument("data", help="folder of the input tables")
-    query.add_argument("--output", help="new folder for the result; default: show its first rows")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("function", type=_query_function, help="as in quality.calls.outage_spells")
+    result.add_argument("--output", help="new folder for the result; default: show its first rows")
+    command("query", _query, result).add_argument("data", help="folder of the input tables")
+    command("analyze", _analyze, result, folders)
     return parser
 
 

@@ -2,6 +2,10 @@
 
 Normal is the median of the point's daily figures, apart for working days and weekends.
 Spread is their median absolute deviation. Neither moves when a few figures are wrong.
+
+A norm's ``basis`` says how much history it rests on. It is ``day_type`` with enough days of that
+type, and ``point`` with enough days of any type. A younger point is ``pooled``: it has the median
+of its few days, and the relative spread that is typical of the established points.
 """
 
 from __future__ import annotations
@@ -9,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasboard.functions.binding import expand, let
+from gasboard.functions.binding import let
 from gasboard.functions.dates import is_weekend
 from gasboard.functions.statistics import array_median
-from gasboard.operators.grouping import join_summary
-from gasboard.operators.readings import POINT, daily_readings, point_readings, read_history
+from gasboard.operators.readings import POINT, daily_readings, read_history
+from gasboard.workspace import materialize
 
 MEASURES = ["scheduled_qty", "operating_cap"]
-MIN_DAYS = 5
+
+# The daily figures that it takes to tell a spread.
+SPREAD_DAYS = 5
 
 _DAY_TYPE = [*POINT, "weekend"]
 # For normally distributed figures, the standard deviation per median absolute deviation.
@@ -27,27 +33,58 @@ _LEAST_SPREAD = 0.05
 _EXPLAINED = 3.0
 
 
-def _norm(values: Column) -> Column:
+def _norm(values: Column, basis: Column) -> Column:
     def describe(median: Column) -> Column:
         deviation = array_median(F.transform(values, lambda value: F.abs(value - median)))
-        return F.struct(median.alias("usual"), (deviation * _SIGMAS_PER_MAD).alias("spread"))
+        spread = deviation * _SIGMAS_PER_MAD
+        return F.struct(median.alias("usual"), spread.alias("spread"), basis.alias("basis"))
 
-    return F.when(F.size(values) >= MIN_DAYS, let(array_median(values), describe))
+    return F.when(F.size(values) > 0, let(array_median(values), describe))
 
 
 def learn_norms(history: DataFrame) -> DataFrame:
-    """Return per point and ``weekend`` a ``struct<usual, spread>`` named ``<measure>_norm``."""
-    days = daily_readings(history, *MEASURES).withColumn("weekend", is_weekend("post_date"))
-    series = days.groupBy(*_DAY_TYPE).agg(*(F.collect_list(name).alias(name) for name in MEASURES))
-    norms = F.struct(*(_norm(F.col(name)).alias(f"{name}_norm") for name in MEASURES))
-    return expand(series, norms).drop(*MEASURES)
+    """Return per point and ``weekend`` a ``struct<usual, spread, basis>`` as ``<measure>_norm``."""
+
+    def own_norm(measure: str) -> Column:
+        days = F.col(measure)
+        alike = F.filter(days, lambda day: day["weekend"] == F.col("weekend"))
+        basis = (
+            F.when(F.size(alike) >= SPREAD_DAYS, "day_type")
+            .when(F.size(days) >= SPREAD_DAYS, "point")
+            .otherwise("pooled")
+        )
+        chosen = F.when(basis == "day_type", alike).otherwise(days)[measure]
+        return let(chosen, lambda values: _norm(values, basis)).alias(f"{measure}_norm")
+
+    def stated_days(measure: str) -> Column:
+        day = F.struct(is_weekend("post_date").alias("weekend"), measure)
+        return F.collect_list(F.when(F.col(measure).isNotNull(), day)).alias(measure)
+
+    norms = materialize(
+        daily_readings(history, *MEASURES)
+        .groupBy(*POINT)
+        .agg(*map(stated_days, MEASURES))
+        .withColumn("weekend", F.explode(F.lit([False, True])))
+        .select(*_DAY_TYPE, *map(own_norm, MEASURES))
+    )
+
+    def with_pooled_spread(norm: Column) -> Column:
+        is_pooled, size = norm["basis"] == "pooled", F.abs(norm["usual"])
+        relative = F.round(F.least(F.try_divide(norm["spread"], size), F.lit(1.0)), 2)
+        typical = norms.where(~is_pooled & (size > 0)).select(F.median(relative)).scalar()
+        pooled = norm.withField("spread", F.greatest(norm["spread"], typical * size))
+        return F.when(is_pooled, pooled).otherwise(norm)
+
+    names = [f"{measure}_norm" for measure in MEASURES]
+    return norms.withColumns({name: with_pooled_spread(F.col(name)) for name in names})
 
 
 def score_readings(readings: DataFrame, norms: DataFrame, min_score: float = 6.0) -> DataFrame:
     """List the figures that lie ``min_score`` spreads or more from their point's usual one.
 
     ``kind`` is ``sign_error`` or ``unit_error`` if the other sign or a power of ten would
-    make the figure normal. Otherwise it looks like a real ``upset``.
+    make the figure normal. Otherwise it looks like a real ``upset``. A figure without any norm,
+    such as one of a reading that names no point, is always listed, as ``unscored``.
     """
     floor = F.greatest(F.abs("operating_cap_norm.usual") * _LEAST_SPREAD, F.lit(1.0))
     figures = (
@@ -56,6 +93,7 @@ def score_readings(readings: DataFrame, norms: DataFrame, min_score: float = 6.0
             F.col(name).alias("value"),
             F.col(f"{name}_norm.usual").alias("usual"),
             F.greatest(f"{name}_norm.spread", floor).alias("spread"),
+            F.col(f"{name}_norm.basis").alias("basis"),
         )
         for name in MEASURES
     )
@@ -66,15 +104,16 @@ def score_readings(readings: DataFrame, norms: DataFrame, min_score: float = 6.0
     value = F.col("value").cast("double")
     power = F.round(F.log10(F.try_divide(value, "usual")))
     kind = (
-        F.when(score(-value) <= _EXPLAINED, "sign_error")
+        F.when(F.col("usual").isNull(), "unscored")
+        .when(score(-value) <= _EXPLAINED, "sign_error")
         .when(score(value / F.pow(10.0, power)) <= _EXPLAINED, "unit_error")
         .otherwise("upset")
     )
-    typed = point_readings(readings).withColumn("weekend", is_weekend("post_date"))
+    typed = readings.withColumn("weekend", is_weekend("post_date"))
     return (
-        join_summary(typed, norms, _DAY_TYPE)
+        typed.join(norms, _DAY_TYPE, "left")
         .select("reading_id", *POINT, "post_date", F.inline(F.array(*figures)))
-        .where(score(value) >= min_score)
+        .where(value.isNotNull() & (F.col("usual").isNull() | (score(value) >= min_score)))
         .withColumns({"score": F.round(score(value), 3), "kind": kind})
         .drop("spread")
         .distinct()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +14,6 @@ from gasboard.workspace import materialize, side_by_side
 
 _WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 _SEEDS = (1, 2, 3)
-_PROFILES_PER_TASK = 200_000
 
 
 def weekly_profiles(history: DataFrame) -> DataFrame:
@@ -31,12 +28,11 @@ def weekly_profiles(history: DataFrame) -> DataFrame:
     return days.groupBy(*POINT).agg(*means).dropna(subset=_WEEKDAYS)
 
 
-def _learn_centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
+def _learn_centres(profiles: DataFrame, n_clusters: int, n_tasks: int) -> list[list[float]]:
     """Run k-means from a few seeds, and return the best centres."""
-    few = profiles.select(*_WEEKDAYS).distinct().take(n_clusters + 1)
-    if len(few) <= n_clusters:
-        return [list(profile) for profile in few] or [[0.0] * len(_WEEKDAYS)]
-    n_tasks = math.ceil(profiles.count() / _PROFILES_PER_TASK)
+    if len(profiles.select(*_WEEKDAYS).distinct().take(2)) < 2:
+        # K-means cannot be fitted, and any one centre gathers all points.
+        return [[0.0] * len(_WEEKDAYS)]
     # Seeding draws by position, so the layout must follow from the data alone.
     vectors = (
         profiles.repartition(n_tasks, *POINT)
@@ -61,10 +57,16 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(F.array(*options))["cluster_no"]
 
 
-def cluster_points(history: DataFrame, destination: Store, n_clusters: int = 6) -> DataFrame:
-    """Cluster the points that have a profile; write the centres and sizes as ``clusters``."""
+def cluster_points(
+    history: DataFrame, destination: Store, n_clusters: int = 6, n_tasks: int = 16
+) -> DataFrame:
+    """Cluster the points that have a profile; write the centres and sizes as ``clusters``.
+
+    The fit runs in ``n_tasks`` partitions. The same data and number give the same clusters.
+    """
     profiles = materialize(weekly_profiles(history))
-    assigned = profiles.withColumn("cluster_no", _nearest(_learn_centres(profiles, n_clusters)))
+    centres = _learn_centres(profiles, n_clusters, n_tasks)
+    assigned = profiles.withColumn("cluster_no", _nearest(centres))
     clusters = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("n_points"), *(F.avg(day).alias(day) for day in _WEEKDAYS)
     )

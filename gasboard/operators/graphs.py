@@ -1,17 +1,13 @@
 """Connected groups and best routes in graphs that are given as tables.
 
-Each pass lets every task settle its own share of the edges in memory before the shares
-are reconciled through a shuffle. That takes far fewer passes than moving one edge at a
-time. Every pass is written to the shared folder, so lineage never grows.
+Both work in passes, and every pass is written to the shared folder, so lineage never grows.
 """
 
 from __future__ import annotations
 
-import heapq
 import itertools
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasboard.operators.grouping import join_summary
-from gasboard.operators.ordering import SLICE, sliced
 from gasboard.workspace import materialize
 
-# How many edges a task settles in memory at once.
+# A task contracts so many of its edges at a time before they are shuffled.
 EDGES_PER_SHARE = 500_000
 
+# The route search merges its tables of improvements when there are so many.
+_IMPROVEMENTS_PER_MERGE = 8
+
 
 def _shares(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Regroup a task's batches into tables of ``size`` rows."""
@@ -128,71 +126,45 @@ def with_component(
     )
 
 
-def _least_costs(start: dict, arcs: dict, extend: Callable[[int, int], int]) -> dict:
-    """Dijkstra's search from several nodes; ``extend`` gives the cost after one more arc."""
-    queue = sorted((cost, node) for node, cost in start.items())
-    settled = {}
-    while queue:
-        cost, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = cost
-            for target, capacity in arcs.get(node, ()):
-                heapq.heappush(queue, (extend(cost, capacity), target))
-    return settled
-
-
-def _advance(edges: pa.Table) -> pa.Table:
-    """Extend the known routes as far as one share of the edges allows."""
-    arcs, widths, hops = defaultdict(list), {}, {}
-    for edge in edges.to_pylist():
-        arcs[edge["node"]].append((edge["target"], edge["capacity"]))
-        if edge["hops"] is not None:
-            widths[edge["node"]], hops[edge["node"]] = -edge["width"], edge["hops"]
-    widths = _least_costs(widths, arcs, lambda cost, capacity: max(cost, -capacity))
-    hops = _least_costs(hops, arcs, lambda cost, _: cost + 1)
-    return pa.table(
-        {
-            "node": pa.array(list(hops), edges["node"].type),
-            "width": pa.array([-widths[node] for node in hops], pa.int64()),
-            "hops": pa.array(list(hops.values()), pa.int32()),
-        }
-    )
+def _best_of(routes: list[DataFrame]) -> DataFrame:
+    best = F.max("width").alias("width"), F.min("hops").alias("hops")
+    return reduce(DataFrame.union, routes).groupBy("node").agg(*best)
 
 
-def best_routes(
-    edges: DataFrame, origin: str | int, near: Sequence[str] = (), share: int = EDGES_PER_SHARE
-) -> DataFrame:
+def best_routes(edges: DataFrame, origin: str | int, edges_per_pass: int = 4) -> DataFrame:
     """Follow directed edges ``(node, target, capacity)`` from the node ``origin``.
 
     Returns ``(node, width, hops)`` for each node reached: the greatest capacity of any
-    route, which is that of its smallest edge, and the fewest edges of any route. Edges
-    that are close in the columns ``near`` go into one share. Only shares in which a route
-    has just improved are searched again.
+    route, which is that of its smallest edge, and the fewest edges of any route.
+
+    Each pass extends the routes that the last one improved by up to ``edges_per_pass`` joins,
+    and writes only the nodes that this improves in turn.
     """
-    edges = materialize(edges)
-    edges = sliced(edges, [*near, "node", "target"], max(1, math.ceil(edges.count() / share)))
-    start = edges.sparkSession.range(1, numPartitions=1).select(
+    edges = materialize(edges.select("node", "target", "capacity"))
+    frontier = edges.sparkSession.range(1, numPartitions=1).select(
         F.lit(origin).cast(edges.schema["node"].dataType).alias("node"),
         F.lit(np.iinfo(np.int64).max).alias("width"),
         F.lit(0).alias("hops"),
-        F.lit(True).alias("improved"),
     )
-    known = materialize(start)
-    route_schema = known.drop("improved").schema.toNullable()
-    while not (frontier := known.where("improved").drop("improved")).isEmpty():
-        active = edges.join(frontier, "node", "semi").select(SLICE).distinct()
-        found = (
-            edges.join(active, SLICE, "semi")
-            .join(frontier, "node", "left")
-            .groupBy(SLICE)
-            .applyInArrow(_advance, route_schema)
-        )
-        before = known.select("node", "width", "hops", F.struct("width", "hops").alias("before"))
-        best = found.unionByName(before, allowMissingColumns=True).groupBy("node").agg(
-            F.max("width").alias("width"),
-            F.min("hops").alias("hops"),
-            F.max("before").alias("before"),
+    extended = [
+        F.col("target").alias("node"),
+        F.least("width", "capacity").alias("width"),
+        (F.col("hops") + 1).alias("hops"),
+    ]
+    improvements = []
+    while not frontier.isEmpty():
+        improvements.append(frontier)
+        if len(improvements) > _IMPROVEMENTS_PER_MERGE:
+            improvements = [materialize(_best_of(improvements))]
+        reached = [frontier]
+        for _ in range(edges_per_pass):
+            reached.append(_best_of([reached[-1].join(edges, "node").select(*extended)]))
+        known = _best_of(improvements).toDF("node", "known_width", "known_hops")
+        frontier = materialize(
+            _best_of(reached[1:])
+            .join(known, "node", "left")
+            .where("known_hops IS NULL OR width > known_width OR hops < known_hops")
+            .select("node", F.greatest("width", "known_width"), F.least("hops", "known_hops"))
+            .toDF("node", "width", "hops")
         )
-        improved = ~F.struct("width", "hops").eqNullSafe(F.col("before"))
-        known = materialize(best.withColumn("improved", improved).drop("before"))
-    return known.drop("improved")
+    return _best_of(improvements)

@@ -18,11 +18,10 @@ _LOAD_PERIOD = timedelta(seconds=60)
 _ZIP_SIGNATURE = b"PK\x03\x04"
 
 
-def outage_spells(spark: SparkSession, data_dir: str, min_failures: int = 2) -> DataFrame:
+def find_outages(replies: DataFrame, min_failures: int = 2) -> DataFrame:
     """Find the periods in which an endpoint failed call after call, and when it recovered."""
     calls = (
-        read_table(spark, data_dir, "replies")
-        .select("endpoint_id", *ATTEMPT_ORDER, "run_id", is_usable().cast("int").alias("ok"))
+        replies.select("endpoint_id", *ATTEMPT_ORDER, "run_id", is_usable().cast("int").alias("ok"))
         .distinct()
     )
     failed = F.col("ok") == 0
@@ -51,7 +50,12 @@ def outage_spells(spark: SparkSession, data_dir: str, min_failures: int = 2) ->
     )
 
 
-def host_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the outages in the archive of replies."""
+    return find_outages(read_table(spark, data_dir, "replies"))
+
+
+def measure_host_load(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Measure per host and day how many calls were made, were throttled, and fell in one minute.
 
     A call raises its host's load when it is made and lowers it 60 seconds later, so the
@@ -66,10 +70,9 @@ def host_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
         *(made_at + _LOAD_PERIOD, F.lit(-1), F.lit(0), F.lit(0), F.lit(0)),
     )
     moments = (
-        read_table(spark, data_dir, "replies")
-        .select("endpoint_id", *ATTEMPT_ORDER, "status", F.length("body").alias("size"))
+        replies.select("endpoint_id", *ATTEMPT_ORDER, "status", F.length("body").alias("size"))
         .distinct()
-        .join(read_table(spark, data_dir, "endpoints"), "endpoint_id")
+        .join(endpoints, "endpoint_id")
         .select("host", events.alias("at", "change", "n_calls", "n_throttled", "n_bytes"))
         .groupBy("host", "at")
         .agg(F.sum("change").alias("change"), *totals)
@@ -87,9 +90,15 @@ def host_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unexpected_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the load that the archived calls put on each host."""
+    endpoints = read_table(spark, data_dir, "endpoints")
+    return measure_host_load(read_table(spark, data_dir, "replies"), endpoints)
+
+
+def find_unexpected_bodies(replies: DataFrame) -> DataFrame:
     """Find successful downloads that are no report, such as error pages under status 200."""
-    downloads = read_table(spark, data_dir, "replies").where(
+    downloads = replies.where(
         F.col("body_kind").isin("csv", "tsv", "custom", "xlsx") & is_usable()
     )
     text_kind = let(
@@ -106,3 +115,8 @@ def unexpected_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("reply_id", "run_id", "endpoint_id", "body_kind", "found_kind")
         .distinct()
     )
+
+
+def unexpected_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archived downloads that only pose as reports."""
+    return find_unexpected_bodies(read_table(spark, data_dir, "replies"))

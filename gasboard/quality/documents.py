@@ -13,12 +13,10 @@ from gasboard.operators.sheets import row_width, sheet_height
 from gasboard.sources.tables import read_table
 
 
-def wrong_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_gas_days(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Check that the dates in each report's gas-day column are the day that was asked for."""
     report = ["report_id", "endpoint_id", "post_date"]
-    reports = with_field_names(
-        read_table(spark, data_dir, "parsed_reports"), read_table(spark, data_dir, "label_aliases")
-    )
+    reports = with_field_names(reports, aliases)
     days = (
         reports.withColumn("day_pos", position_of("field_names", "gas_day"))
         .select(*report, "day_pos", F.explode_outer("data_rows").alias("cells"))
@@ -39,7 +37,13 @@ def wrong_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sheet_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def wrong_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the gas day of every parsed report."""
+    aliases = read_table(spark, data_dir, "label_aliases")
+    return check_gas_days(read_table(spark, data_dir, "parsed_reports"), aliases)
+
+
+def check_footers(sheet_rows: DataFrame) -> DataFrame:
     """Compare the details that flattening keeps with the ``Row count`` in each sheet's footer.
 
     Flattening always drops four footer rows, so a footer of another length costs details
@@ -47,7 +51,7 @@ def sheet_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     is_count_row = F.get("cells", 0).rlike(r"(?i)\A *row count *\z")
     stated = F.regexp_extract(F.get("cells", 1), r"\A *([0-9]{1,9}) *\z", 1)
-    rows = read_table(spark, data_dir, "sheet_rows").select(
+    rows = sheet_rows.select(
         "sheet_id",
         "row_idx",
         row_width().alias("width"),
@@ -64,3 +68,8 @@ def sheet_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("kept_rows") > F.col("stated_rows"), "extra_rows")
     )
     return sheets.withColumn("verdict", verdict.otherwise("ok"))
+
+
+def sheet_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the footer of every stored sheet."""
+    return check_footers(read_table(spark, data_dir, "sheet_rows"))

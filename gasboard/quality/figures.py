@@ -44,9 +44,8 @@ def _listed_twice(history: DataFrame) -> DataFrame:
     return join_summary(readings, repeated, listing, "semi")
 
 
-def capacity_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_rules(history: DataFrame) -> DataFrame:
     """List every reading with each rule that it breaks, by a missing or contradictory figure."""
-    history = read_history(spark, data_dir)
     alone = history.withColumn("rule_name", F.explode(_broken_rules()))
     twice = _listed_twice(history).withColumn("rule_name", F.lit("listed_twice"))
     return (
@@ -57,13 +56,18 @@ def capacity_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def short_reports(spark: SparkSession, data_dir: str, lookback: int = 7) -> DataFrame:
+def capacity_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every reading of the stored history."""
+    return check_rules(read_history(spark, data_dir))
+
+
+def find_short_reports(history: DataFrame, lookback: int = 7) -> DataFrame:
     """Flag reports with under half the median rows of their endpoint's last ``lookback``.
 
     That is the sign of a download that was cut off. It takes three earlier reports to tell.
     """
     reports = (
-        with_cycle(read_history(spark, data_dir))
+        with_cycle(history)
         .groupBy(*SLOT, "fetched_at")
         .agg(F.count_distinct("reading_id").alias("n_rows"))
     )
@@ -77,14 +81,19 @@ def short_reports(spark: SparkSession, data_dir: str, lookback: int = 7) -> Data
     )
 
 
-def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
+def short_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the stored reports that are much shorter than the seven before."""
+    return find_short_reports(read_history(spark, data_dir))
+
+
+def draw_sample(history: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw ``size`` readings of each endpoint at random, for checking against the site by hand.
 
     The draw goes by a hash of the reading's id, so it is repeatable. ``weight`` is the
     number of readings that a drawn one stands for.
     """
     columns = ["reading_id", "endpoint_id", "post_date", "loc", "available_cap"]
-    readings = read_history(spark, data_dir).select(*columns).distinct()
+    readings = history.select(*columns).distinct()
     # Spark keeps each task's own first rows before it shuffles a ranking that is cut like this.
     shuffled = Window.partitionBy("endpoint_id").orderBy("lot", "reading_id")
     drawn = (
@@ -95,3 +104,8 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int =
     weight = F.greatest(F.count("*") / size, F.lit(1.0))
     weights = readings.groupBy("endpoint_id").agg(weight.alias("weight"))
     return drawn.join(weights, "endpoint_id").select(*columns, "weight")
+
+
+def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw 20 of each endpoint's stored readings."""
+    return draw_sample(read_history(spark, data_dir))

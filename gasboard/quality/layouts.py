@@ -29,12 +29,12 @@ def _label_change(label: Column) -> Column:
     )
 
 
-def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_drift(reports: DataFrame) -> DataFrame:
     """List the labels that a report adds, removes or moves, against its endpoint's last one.
 
     A label has moved if its rank among the labels of both reports differs.
     """
-    layouts = read_table(spark, data_dir, "parsed_reports").select(
+    layouts = reports.select(
         "endpoint_id", "fetched_at", "report_id", "col_names"
     )
     before = F.struct(
@@ -65,7 +65,12 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layout_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes of layout among the parsed reports."""
+    return find_drift(read_table(spark, data_dir, "parsed_reports"))
+
+
+def group_layouts(reports: DataFrame) -> DataFrame:
     """Group layouts into families of near variants, which one label mapping can serve.
 
     A layout is the set of a report's named labels, ignoring case and outer spaces. Two are
@@ -75,7 +80,7 @@ def layout_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     named = F.filter("col_names", lambda label: ~label.startswith(UNNAMED))
     labels = F.sort_array(F.array_distinct(F.transform(named, lambda label: folded(label))))
-    reports = read_table(spark, data_dir, "parsed_reports").select(
+    reports = reports.select(
         "report_id", labels.alias("labels")
     )
     layouts = materialize(reports.groupBy("labels").agg(F.min("report_id").alias("layout_id")))
@@ -93,3 +98,8 @@ def layout_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.join(join_summary(grouped, families, ["component"]), "labels").select(
         "report_id", "layout_id", "family_id", "n_layouts"
     )
+
+
+def layout_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the layout and family of every parsed report."""
+    return group_layouts(read_table(spark, data_dir, "parsed_reports"))

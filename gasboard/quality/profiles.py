@@ -22,22 +22,22 @@ _TRACKED_VALUES = 2000
 _FREQUENT_SHARE = 0.045
 
 
-def _labelled_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_values(reports: DataFrame) -> DataFrame:
     """Return one row per value, and one with a null ``cell`` for a column that has none."""
-    columns = column_values(read_table(spark, data_dir, "parsed_reports"), "endpoint_id")
+    columns = column_values(reports, "endpoint_id")
     return columns.withColumn("label_key", folded("col_name")).select(
         "label_key", "endpoint_id", F.explode_outer("values").alias("cell")
     )
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(reports: DataFrame) -> DataFrame:
     """Count each label's values, and estimate its distinct values and endpoints."""
 
     def distinct(column: str):
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, _REGISTER_BITS))
 
     return (
-        _labelled_values(spark, data_dir)
+        _labelled_values(reports)
         .groupBy("label_key")
         .agg(
             F.count("cell").alias("n_values"),
@@ -48,13 +48,18 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every label of the parsed reports."""
+    return profile_columns(read_table(spark, data_dir, "parsed_reports"))
+
+
+def find_frequent_values(reports: DataFrame) -> DataFrame:
     """Find the values that make up about 5% or more of a label: code lists and placeholders."""
     most = F.call_function(
         "approx_top_k", F.col("cell"), F.lit(int(1 / _FREQUENT_SHARE) + 1), F.lit(_TRACKED_VALUES)
     )
     return (
-        _labelled_values(spark, data_dir)
+        _labelled_values(reports)
         .where("cell IS NOT NULL")
         .groupBy("label_key")
         .agg(F.count("*").alias("n_values"), most.alias("most"))
@@ -62,3 +67,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("approx_count") >= F.col("n_values") * _FREQUENT_SHARE)
         .select("label_key", "cell", "n_values", "approx_count")
     )
+
+
+def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dominant values under every label of the parsed reports."""
+    return find_frequent_values(read_table(spark, data_dir, "parsed_reports"))

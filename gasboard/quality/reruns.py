@@ -11,20 +11,19 @@ from gasboard.operators.replies import split_failures
 from gasboard.operators.saved_files import SAVE_ORDER, SITE_DAY, parse_saved_files, row_digests
 from gasboard.operators.similarity import similar_sets
 from gasboard.sources.tables import read_table
-from gasboard.workspace import materialize
+from gasboard.workspace import many_tasks, materialize
 
 _FILES_PER_BLOCK = 100
 
 
-def _digested_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parse_saved_files(read_table(spark, data_dir, "saved_files"))
-    readable = split_failures(parsed).succeeded
+def _digested(saved_files: DataFrame) -> DataFrame:
+    readable = split_failures(parse_saved_files(saved_files)).succeeded
     return readable.select(*SITE_DAY, *SAVE_ORDER, row_digests().alias("digests"))
 
 
-def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_reruns(saved_files: DataFrame) -> DataFrame:
     """Count the rows that a file keeps, adds and removes against the last of its site and day."""
-    files = materialize(_digested_files(spark, data_dir))
+    files = materialize(_digested(saved_files))
     pair = ["file_name", "previous_file"]
     pairs = with_previous(
         files.drop("digests"), SITE_DAY, SAVE_ORDER, "previous_file", F.col("file_name")
@@ -48,6 +47,11 @@ def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each rerun among the saved files changed."""
+    return compare_reruns(read_table(spark, data_dir, "saved_files"))
+
+
 def _named_pairs(matches: DataFrame, names: DataFrame) -> DataFrame:
     """Turn matches between contents into the pairs of file names that the result consists of.
 
@@ -60,7 +64,7 @@ def _named_pairs(matches: DataFrame, names: DataFrame) -> DataFrame:
     return (
         matches.join(counts.withColumnRenamed("set_id", "set_b"), "set_b")
         .withColumn("block", F.explode(F.sequence(F.lit(1), "n_blocks")))
-        .repartition(names.sparkSession.sparkContext.defaultParallelism, "set_b", "block")
+        .repartition(many_tasks(names.sparkSession), "set_b", "block")
         .join(names.toDF("set_a", "one"), "set_a")
         .join(others.toDF("set_b", "other", "block"), ["set_b", "block"])
         .where("set_a != set_b OR one < other")
@@ -72,13 +76,13 @@ def _named_pairs(matches: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_files(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def find_similar_files(saved_files: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Find all pairs of files, of any site and day, that share ``threshold`` of their rows.
 
     Files with the same rows are searched as one, and only named one by one in the result.
     """
     files = materialize(
-        _digested_files(spark, data_dir)
+        _digested(saved_files)
         .select("file_name", F.sort_array(F.array_distinct("digests")).alias("items"))
         .withColumn("set_id", F.sha2(F.array_join("items", ""), 256))
     ).where(F.size("items") > 0)
@@ -86,3 +90,8 @@ def near_duplicate_files(spark: SparkSession, data_dir: str, threshold: float =
     equal = files.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity").distinct()
     matches = similar_sets(sets, threshold).unionByName(equal)
     return _named_pairs(matches, files.select("set_id", "file_name"))
+
+
+def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the saved files that share four fifths of their rows."""
+    return find_similar_files(read_table(spark, data_dir, "saved_files"))
