@@ -193,3 +193,11 @@ def sheet(*details, labels=("Loc", "OAC")):
     """Return the rows of a sheet in the usual layout."""
     footer = [[], ["Row count", str(len(details))], ["Note"], ["End"]]
     return [["TSP"], ["007"], [], list(labels), *details, *footer]
+
+
+# A small workbook, the same with one more cell far away, and the rows and values of each.
+GOOD_AND_STRAY_WORKBOOKS = [
+    workbook(sheet_xml(sheet(["1", "2"])) + more)
+    for more in ("", '<row r="65536"><c r="XFD65536"><v>9</v></c></row>')
+]
+GOOD_AND_STRAY_COUNTS = [(1, 3), (65_528, 65_528 + 6)]

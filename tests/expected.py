@@ -213,17 +213,49 @@ def save_run_files(data_dir):
             first_line += request["n_rows"]
 
 
-def backfill_reports(data_dir):
+def _backfilled_days(data_dir):
     chosen = {}
     for request in sorted(_oldest_first(outcomes(data_dir)), key=lambda it: not it["error_code"]):
         if request["cycle_no"] in (1, None):
-            day = pick(request, "endpoint_id post_date")
-            chosen[day] = pick(request, "run_id error_code n_rows")
+            chosen[pick(request, "endpoint_id post_date")] = request
     sites = {site["site_id"] for site in plain.table(data_dir, "sites")}
-    for endpoint in plain.table(data_dir, "endpoints"):
+    for endpoint in sorted(plain.table(data_dir, "endpoints"), key=lambda it: it["endpoint_id"]):
         for back in range(91) if endpoint["site_id"] in sites else ():
             day = endpoint["endpoint_id"], date(2022, 8, 26) - timedelta(back)
-            yield *day, *chosen.get(day, (None, "no_response", 0))
+            yield day, chosen.get(day, {"run_id": None, "error_code": "no_response", "n_rows": 0})
+
+
+def backfill_reports(data_dir):
+    return [(*day, *pick(it, "run_id error_code n_rows")) for day, it in _backfilled_days(data_dir)]
+
+
+def backfill_files(data_dir):
+    files = defaultdict(list)
+    for _, request in _backfilled_days(data_dir):
+        if not request["error_code"]:
+            files[pick(request, "site_id post_date site_name")].append(request)
+    for (site_id, day, site_name), requests in files.items():
+        name = f"{site_name}_data_{day}_{max(it['started_at'] for it in requests).timestamp()}.csv"
+        header = dict.fromkeys(label for it in requests for label in it["labels"])
+        filled = Counter(label for it in requests for _, _, label, cell in it["cells"] if cell)
+        n_rows = sum(request["n_rows"] for request in requests)
+        for col_pos, label in enumerate(header):
+            yield site_id, day, col_pos, name, label, n_rows, filled[label]
+
+
+def site_scorecard(data_dir):
+    days = defaultdict(list)
+    for request in outcomes(data_dir):
+        days[pick(request, "site_id post_date site_name")].append(request)
+    for day, requests in days.items():
+        good = [request for request in requests if not request["error_code"]]
+        arrival = None, None, None
+        if good:
+            last = max(good, key=lambda request: pick(request, "archived_at reply_id"))
+            delay = last["archived_at"] - last["started_at"]
+            arrival = *pick(last, "run_id archived_at"), delay.total_seconds()
+        n_runs = len({request["run_id"] for request in requests})
+        yield *day, n_runs, len(requests), len(good), len(good) / len(requests), *arrival
 
 
 def retry_queue(data_dir):
@@ -281,6 +313,37 @@ def archive_readings(data_dir):
         )
 
 
+def migrate_saved_files(data_dir):
+    def bare(code):
+        return code.removesuffix(".0").lstrip("0")
+
+    aliases = dict(tuple(alias.values()) for alias in plain.table(data_dir, "label_aliases"))
+    names = dict(pick(site, "site_id site_name") for site in plain.table(data_dir, "sites"))
+    sites = dict(pick(it, "endpoint_id site_id") for it in plain.table(data_dir, "endpoints"))
+    points = defaultdict(set)
+    for reading in plain.daily_readings(data_dir):
+        endpoint_id, loc, flow_ind = pick(reading, "endpoint_id loc flow_ind")
+        points[names.get(sites.get(endpoint_id)), bare(loc), flow_ind].add((endpoint_id, loc))
+    for file in plain.saved_files(data_dir):
+        for row_idx, cells in enumerate(file["rows"] or ()):
+            row = defaultdict(lambda: None)
+            for label, cell in zip(file["labels"], cells, strict=True):
+                field = aliases.get(label.strip(" ").lower())
+                row[field] = row[field] or (plain.value(cell) or "").strip(" ") or None
+            loc, flow_ind = row["loc"], row["flow_ind"] and row["flow_ind"].upper()
+            matches = points[file["site_name"], loc and bare(loc), flow_ind]
+            problem = ("unknown_point", None, "ambiguous")[min(len(matches), 2)]
+            if any(row[field] and _quantity(row[field]) is None for field in QUANTITIES):
+                problem = "bad_number"
+            yield (
+                *(file["file_name"], row_idx, file["post_date"]),
+                *(min(matches) if len(matches) == 1 else (None, loc)),
+                *(flow_ind, *pick(row, "loc_name loc_zone hub_code")),
+                *(row[field] and _quantity(row[field]) for field in QUANTITIES),
+                *(row["qty_reason"], len(matches), problem if loc and flow_ind else "no_key"),
+            )
+
+
 def compact_saved_files(data_dir):
     seen = set()
     for file in plain.saved_files(data_dir):

@@ -3,6 +3,7 @@
 import codecs
 import csv
 import io
+import itertools
 import re
 import zipfile
 from collections import defaultdict
@@ -88,6 +89,17 @@ def unique(labels):
     return given
 
 
+def header_labels(header):
+    labels = [label or f"Unnamed: {place}" for place, label in enumerate(header)]
+    seen = set()
+    for place in sorted(range(len(header)), key=lambda place: not header[place]):
+        if labels[place] in seen:
+            names = (f"{labels[place]}.{suffix}" for suffix in itertools.count(1))
+            labels[place] = next(name for name in names if name not in labels)
+        seen.add(labels[place])
+    return labels
+
+
 def parse(text, delimiter=","):
     """Return the labels and the padded rows of a delimited text."""
     lines = [*io.StringIO(text, newline=""), "\n"]
@@ -95,7 +107,7 @@ def parse(text, delimiter=","):
     records, start = [], 0
     for record in reader:
         source, start = "".join(lines[start : reader.line_num]), reader.line_num
-        if source.strip("\r\n").strip(" "):
+        if source.strip("\r\n").strip(" " if delimiter == "\t" else " \t"):
             # Only a quote that is never closed can swallow the line added at the end.
             if start == len(lines):
                 raise Failure("bad_row")
@@ -105,7 +117,7 @@ def parse(text, delimiter=","):
     header, *rows = records
     if any(any(row[len(header) :]) for row in rows):
         raise Failure("bad_row")
-    labels = unique(label or f"Unnamed: {place}" for place, label in enumerate(header))
+    labels = header_labels(header)
     return labels, [[cell_at(row, place) for place in range(len(labels))] for row in rows]
 
 
@@ -245,7 +257,7 @@ def _obtain(request):
         reply = last_reply(request, step, url)
         if error := call_error(reply):
             raise Failure(error)
-        request["fetched_at"] = reply["fetched_at"]
+        request.update({name: reply[name] for name in ("reply_id", "fetched_at", "archived_at")})
         return reply
 
     text = text_of(good_reply(0))
@@ -273,11 +285,15 @@ def _obtain(request):
 
 
 @cache
-def outcomes(data_dir):
-    """Return every request as a dict, with its error or its ``labels`` and ``cells``."""
+def outcomes(data_dir, wait=timedelta.max):
+    """Return every request as a dict, with its error or its ``labels`` and ``cells``.
+
+    Only replies count that were archived within ``wait`` of their run's start.
+    """
     requests = list(_requests(data_dir))
     for request in requests:
-        labels, rows = [], []
+        labels, rows, start = [], [], request["started_at"]
+        request["replies"] = [it for it in request["replies"] if it["archived_at"] - start <= wait]
         try:
             if not request["error_code"]:
                 labels, rows = _obtain(request)

@@ -1,5 +1,6 @@
 """The command line. Where it would call sites, a made-up one answers without a network."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from gasboard import cli
 from gasboard.sinks.store import Store
 from gasboard.sources.transports import Reply
-from tests.builders import DAY, frame, write_tables
+from tests.builders import CYCLE_CODES, DAY, frame, later, write_tables
 
 
 @pytest.fixture
@@ -33,7 +34,66 @@ def test_load_then_retry_fills_the_gap_and_the_named_table(spark, data, store, t
     cli.main(["retry", data, store.root, *output])
     rows = spark.sql("SELECT endpoint_id, cells['Loc'] FROM cli_reports ORDER BY 1")
     assert rows.collect() == [(1, "007"), (2, "008")]
-    assert len(list(tmp_path.rglob("north_data_2022-08-05_*.csv"))) == 2
+    (file,) = tmp_path.rglob("north_data_2022-08-05_*.csv")
+    assert file.read_text() == "Loc\n007\n008\n"
+
+
+def test_what_was_loaded_reaches_the_analytics_and_the_checks(spark, store, tmp_path):
+    aliases = {"loc": "loc", "flow": "flow_ind", "oac": "available_cap"}
+    data = write_tables(
+        tmp_path,
+        sites=[{}],
+        endpoints=[{}],
+        label_aliases=[{"label_key": key, "field_name": name} for key, name in aliases.items()],
+        scrape_runs=[{}, {"run_id": 2}],
+        replies=[
+            {"body": b"Loc,Flow,OAC\n007,R,5"},
+            {"run_id": 2, "fetched_at": later(hours=1), "body": b"Loc,Flow,OAC,Note\n007,R,6,x"},
+        ],
+    )
+    cli.main(["load", data, store.root, "--feed-history"])
+
+    def analyze(function, *columns):
+        cli.main(["analyze", function, data, store.root, "--output", str(tmp_path / function)])
+        return spark.read.parquet(str(tmp_path / function)).select(*columns).collect()
+
+    assert analyze("analytics.history.newest_figures", "available_cap", "n_versions") == [(6, 2)]
+    assert analyze("quality.layouts.find_drift", "col_name", "change_kind") == [("Note", "added")]
+
+
+def test_the_failed_days_of_a_backfill_can_be_asked_for_again(spark, data, store):
+    cli.main(["backfill", data, store.root, "--day", str(DAY), "--days-back", "0"])
+    cli.main(["retry", data, store.root, "--pause", "0"])
+    repaired = Store(spark, store.root)
+    reports = repaired.read("reports").select("endpoint_id", "data_rows")
+    assert sorted(reports.collect()) == [(1, [["007"]]), (2, [["008"]]), (3, [["008"]])]
+    assert repaired.read("errors").isEmpty() and repaired.read("manifest").count() == 3
+
+
+def test_each_problem_of_a_catalog_is_named(spark, tmp_path, capsys):
+    postback = {"protocol": "xlsx_postback", "date_state": "{date}", "cycle_state": "{cycle}"}
+    cases = {
+        "unknown_site": ({"site_id": 99}, {}),
+        "no_address": ({}, {"host": " "}),
+        "no_url": ({"protocol": "csv_index", "url_templates": ["page"]}, {}),
+        "no_cycles": ({"protocol": "csv_session"}, {}),
+        "no_seq_slot": ({"protocol": "csv_index", "url_templates": ["page", "file"]}, {}),
+        "no_date_state": (postback | {"date_state": None}, {}),
+        "no_cycle_state": (postback | {"cycle_state": "1"}, {}),
+        "bad_direction": (postback, {}),
+        None: (postback, {"direction": "rbReceipt"}),
+    }
+    numbered = list(enumerate(cases.values()))
+    data = write_tables(
+        tmp_path,
+        sites=[{"site_id": no} | site for no, (site, _) in numbered],
+        endpoints=[{"site_id": no, "endpoint_id": no} | endpoint for no, (_, endpoint) in numbered],
+        cycle_codes=[code for code in CYCLE_CODES if code["protocol"] != "csv_session"],
+    )
+    with pytest.raises(SystemExit, match="problem: 8"):
+        cli.main(["check", data])
+    shown = re.findall(r"^\|\d.*\|(\w+) *\|$", capsys.readouterr().out, re.MULTILINE)
+    assert shown == list(cases)[:-1]
 
 
 def test_a_live_backfill_asks_the_chosen_site_for_the_chosen_day(spark, data, store):
@@ -79,7 +139,7 @@ def arriving_data(spark, tmp_path_factory):
     [
         ("reports", "errors"),
         ("sessions", "sessions"),
-        ("unanswered", "unanswered_runs"),
+        ("unanswered", "watched_runs"),
         ("hosts", "host_hours"),
         ("latest", "latest_capacity"),
         ("alerts", "alerts"),

@@ -2,11 +2,21 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gasboard.plans.file_loads import compact_files, load_csv_folder, load_workbooks, saved_values
 from gasboard.sinks.files import write_files
-from gasboard.sources.folders import read_files
-from tests.builders import DAY, assert_same_rows, frame, sheet, sheet_xml, workbook
+from gasboard.sources.folders import list_files, read_files, with_content
+from tests.builders import (
+    DAY,
+    GOOD_AND_STRAY_COUNTS,
+    GOOD_AND_STRAY_WORKBOOKS,
+    assert_same_rows,
+    frame,
+    sheet,
+    sheet_xml,
+    workbook,
+)
 
 PIECES = "relative_path string, piece_no int, content binary"
 
@@ -77,3 +87,16 @@ def test_every_workbook_file_is_accounted_for(store, tmp_path):
     ]
     reasons = zip(list(files)[1:], ["short_sheet", "bad_workbook", "bad_workbook"], strict=True)
     assert_same_rows(store.read("quarantine").select("relative_path", "error_code"), reasons)
+
+
+def test_a_stray_cell_in_the_far_corner_of_a_sheet_stops_no_load(store, tmp_path):
+    files = {f"{number}.xlsx": book for number, book in enumerate(GOOD_AND_STRAY_WORKBOOKS)}
+    load_workbooks(lay_out(tmp_path / "downloads", files), store)
+    assert_same_rows(store.read("reports").select("n_rows", "n_values"), GOOD_AND_STRAY_COUNTS)
+
+
+def test_a_flat_folder_is_read_by_as_many_tasks_as_its_size_needs(spark, tmp_path):
+    folder = lay_out(tmp_path / "flat", {str(number): bytes(100_000) for number in range(60)})
+    files = with_content(list_files(spark, folder), folder, bytes_per_task=1 << 20)
+    tasks = files.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content"))).collect()
+    assert len(tasks) == 10 and sum(n_bytes for _, n_bytes in tasks) == 6_000_000

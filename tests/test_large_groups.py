@@ -96,7 +96,7 @@ def test_best_routes_agree_with_repeated_relaxation(spark):
             hops[target] = min(hops.get(target, 99), hops[node] + 1)
     table = spark.createDataFrame(edges, "node long, target long, capacity long")
     assert len(hops) > 15
-    assert_same_rows(best_routes(table, 0, share=25), [(it, widths[it], hops[it]) for it in hops])
+    assert_same_rows(best_routes(table, 0, 1), [(it, widths[it], hops[it]) for it in hops])
 
 
 def test_neighbours_are_exact_through_large_and_small_hubs(spark):

@@ -179,3 +179,18 @@ def test_planted_errors_are_told_apart_and_weekends_are_normal(spark, tmp_path):
             (7, "operating_cap", "upset"),
         ],
     )
+
+
+def test_a_young_meter_is_scored_and_what_has_no_norm_is_listed(spark, tmp_path):
+    def reading(loc, day_no, scheduled_qty):
+        figures = {"operating_cap": 1000, "scheduled_qty": scheduled_qty}
+        return {"loc": loc, "post_date": DAY + timedelta(day_no), **figures}
+
+    old = [reading("old", number, 400 + 40 * (number % 5)) for number in range(30)]
+    young = [reading("young", number, it) for number, it in enumerate([500, 5200, 540])]
+    readings = [*old, *young, {"loc": None, "scheduled_qty": 7}]
+    found = unusual_readings(spark, write_tables(tmp_path, capacity_history=readings))
+    assert_same_rows(
+        found.select("loc", "value", "basis", "kind"),
+        [("young", 5200, "pooled", "unit_error"), (None, 7, None, "unscored")],
+    )

@@ -4,9 +4,11 @@ import io
 import itertools
 import json
 import uuid
+from datetime import timedelta
 from http.client import HTTPMessage
 from types import SimpleNamespace
 
+import pytest
 import requests
 from urllib3 import HTTPResponse
 
@@ -15,7 +17,7 @@ from gasboard.operators.planning import daily_runs, valid_requests
 from gasboard.operators.sessions import call_log, fetched_runs, run_sessions
 from gasboard.plans.loading import ARCHIVE_FOLDER, load_runs, stored_cells
 from gasboard.sinks.store import Store
-from gasboard.sources.protocols import CUSTOM, Protocols
+from gasboard.sources.protocols import CSV_INDEX, CSV_SESSION, CUSTOM, XLSX_POSTBACK, Protocols
 from gasboard.sources.transports import HttpSender, LiveTransport, Reply
 from tests.builders import (
     DAY,
@@ -29,9 +31,9 @@ from tests.builders import (
 )
 
 
-def fetch_text(catalog, transport, archive, days_back=0):
+def fetch_text(catalog, transport, archive, days_back=0, protocol=CUSTOM):
     runs = daily_runs(catalog.sites, DAY, days_back, job_id="job", started_at=NOON)
-    return run_sessions(valid_requests(runs, catalog), transport, archive, Protocols(CUSTOM))
+    return run_sessions(valid_requests(runs, catalog), transport, archive, Protocols(protocol))
 
 
 def test_every_protocol_is_fetched_archived_and_loaded(spark, store, tmp_path):
@@ -95,6 +97,43 @@ def test_only_passing_faults_are_retried_and_every_attempt_is_archived(spark, st
     assert attempts.select("reply_id").distinct().count() == 7
 
 
+def test_any_error_of_the_sender_fails_only_its_own_call_and_is_not_retried(spark, store):
+    def site(call):
+        if call["endpoint_id"] == 1:
+            raise ValueError("no such host")
+        return Reply(200)
+
+    catalog = catalog_of(spark, [{}], [{}, {"endpoint_id": 2}])
+    log = call_log(fetch_text(catalog, LiveTransport(site, pause_seconds=0), store))
+    assert_same_rows(log.select("endpoint_id", "error_code"), [(1, "transport"), (2, None)])
+
+
+@pytest.mark.parametrize("protocol", [CSV_SESSION, XLSX_POSTBACK], ids=lambda it: it.name)
+def test_no_other_call_comes_between_the_steps_of_a_request(spark, store, protocol):
+    page = form_page().encode()
+    transport = LiveTransport(lambda call: Reply(200, None, page), 1, pause_seconds=0)
+    catalog = catalog_of(spark, [{"protocol": protocol.name}])
+    attempts = fetch_text(catalog, transport, store, 90, protocol).orderBy("fetched_at").collect()
+    assert [attempt.step for attempt in attempts] == [*range(len(protocol.steps))] * 91
+
+
+def test_a_job_of_91_days_fetches_each_index_page_once(spark, store, tmp_path):
+    days = (DAY - timedelta(back) for back in range(91))
+    index = "".join(f"<td><a href='{day:%j}'>{day:%m/%d/%Y} Timely</td>" for day in days).encode()
+
+    def site(call):
+        (tmp_path / f"{call['body_kind']}-{uuid.uuid4().hex}").touch()
+        return Reply(200, None, index, [("visit", str(call["run_id"]))])
+
+    endpoints = [{}, {"endpoint_id": 2, "endpoint_code": "spur"}]
+    catalog = catalog_of(spark, [{"protocol": "csv_index"}], endpoints)
+    attempts = fetch_text(catalog, LiveTransport(site, pause_seconds=0), store, 90, CSV_INDEX)
+    assert [len(list(tmp_path.glob(f"{kind}-*"))) for kind in ("index", "csv")] == [2, 182]
+    downloads = attempts.where("step = 1").collect()
+    assert len({download.url for download in downloads}) == 91
+    assert all(it.cookies in ({}, {"visit": str(it.run_id)}) for it in downloads)
+
+
 def test_calls_to_one_host_keep_their_distance(spark, store):
     transport = LiveTransport(lambda call: Reply(200), connections_per_host=1, pause_seconds=0.05)
     attempts = fetch_text(catalog_of(spark, [{}]), transport, store, days_back=9)

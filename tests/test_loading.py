@@ -1,5 +1,6 @@
 """What the load and backfill jobs write, and how they restart."""
 
+import contextlib
 from datetime import timedelta
 
 import pytest
@@ -12,10 +13,20 @@ from gasboard.operators.planning import plan_requests
 from gasboard.plans.backfill import backfill, backfill_dates, queue_retries
 from gasboard.plans.history_feed import feed_history
 from gasboard.plans.loading import load_runs, stage_runs, stored_cells, stored_runs
+from gasboard.plans.recovery import recover_failed, recovery_log
 from gasboard.sinks.store import Store
 from gasboard.sources.protocols import CUSTOM, Protocol, Protocols, Step, body_text
 from gasboard.sources.tables import SchemaError, read_table
-from tests.builders import DAY, assert_same_rows, catalog_of, frame, later
+from tests.builders import (
+    DAY,
+    GOOD_AND_STRAY_COUNTS,
+    GOOD_AND_STRAY_WORKBOOKS,
+    assert_same_rows,
+    catalog_of,
+    form_page,
+    frame,
+    later,
+)
 
 TEXT_ONLY = Protocols(CUSTOM)
 
@@ -80,6 +91,53 @@ def test_a_restart_loads_only_what_was_not_committed(spark, runs, catalog, repli
     )
 
 
+def test_files_appear_only_for_committed_runs_and_only_once(
+    spark, runs, catalog, replies, store, tmp_path
+):
+    def load(n_commits):
+        class StoppingStore(Store):
+            def publish(self, draft, batch_id=None):
+                if self.version == n_commits:
+                    raise InterruptedError
+                super().publish(draft, batch_id)
+
+        with contextlib.suppress(InterruptedError):
+            stopping = StoppingStore(spark, store.root)
+            load_runs(runs, catalog, replies, stopping, protocols=TEXT_ONLY, save_files=True)
+        return len(list(tmp_path.rglob("*.csv")))
+
+    assert [load(n_commits) for n_commits in (0, 1, 9)] == [0, 2, 2]
+    assert Store(spark, store.root).read("files").count() == 2
+
+
+def test_recovery_decides_only_the_failed_requests_again(spark, runs, catalog, replies, store):
+    load_runs(runs, catalog, replies.where("endpoint_id = 1"), store, protocols=TEXT_ONLY)
+    for _ in range(2):
+        recover_failed(store, catalog, replies.where("endpoint_id = 2"), protocols=TEXT_ONLY)
+    assert_same_rows(
+        recovery_log(store).where("run_id < 3").drop("post_date", "cycle_no"),
+        [
+            (1, 1, None, None, 1, 1),
+            (1, 2, "no_response", None, 2, 2),
+            (2, 1, None, None, 1, 2),
+            (2, 2, "no_response", "bad_row", None, 0),
+        ],
+    )
+    assert_same_rows(store.read("errors").select("run_id", "endpoint_id"), [(2, 2), (3, 1), (3, 2)])
+
+
+def test_a_stray_cell_in_the_far_corner_of_a_sheet_stops_no_load(spark, store):
+    replies = [
+        reply | {"endpoint_id": endpoint_id}
+        for endpoint_id, book in enumerate(GOOD_AND_STRAY_WORKBOOKS, start=1)
+        for reply in ({"body": form_page().encode()}, {"step": 1, "body": book})
+    ]
+    catalog = catalog_of(spark, [{"protocol": "xlsx_postback"}], [{}, {"endpoint_id": 2}])
+    load_runs(frame(spark, "scrape_runs", {}), catalog, frame(spark, "replies", *replies), store)
+    assert_same_rows(store.read("manifest").select("n_rows", "n_values"), GOOD_AND_STRAY_COUNTS)
+    assert store.read("column_counts").count() == 16_385
+
+
 def test_each_report_feeds_the_history_once_under_new_ids(spark, runs, catalog, store):
     bodies = ({"run_id": number, "body": b"Loc,Flow\n001,R\n002,\n003,d"} for number in (1, 2))
     replies = frame(spark, "replies", *bodies)
@@ -165,7 +223,24 @@ def test_a_stopped_backfill_goes_on_with_the_unfinished_days(spark, runs, catalo
     )
     stored = restarted.read("reports").select("endpoint_id", "post_date", F.size("data_rows"))
     assert_same_rows(stored, [(1, day_before, 1), (2, day_before, 2), (1, DAY, 2)])
-    assert restarted.read("errors").collect() == [(2, DAY, 3, "no_response")]
+    errors = restarted.read("errors").select("endpoint_id", "post_date", "run_id", "error_code")
+    assert errors.collect() == [(2, DAY, 3, "no_response")]
+
+
+def test_a_backfill_takes_up_its_failed_days_and_keeps_one_file_each(
+    spark, runs, catalog, replies, store, tmp_path
+):
+    options = {"days_back": 0, "protocols": TEXT_ONLY, "save_files": True}
+    backfill(runs, catalog, replies.where("endpoint_id = 2"), store, DAY, **options)
+    days = backfill(runs, catalog, replies, store, DAY, retry_failed=True, **options)
+
+    assert_same_rows(days, [(1, DAY, 2, None, 2), (2, DAY, 1, None, 2)])
+    (file,) = tmp_path.rglob("*.csv")
+    assert file.read_text() == 'Loc,OAC,Zone\n,,\n001,,\n003,30," x ""y"", z"\n004,,\n'
+    assert store.read("files").select("n_bytes").collect() == [(file.stat().st_size,)]
+    assert store.read("errors").isEmpty()
+    counts = store.read("column_counts").groupBy("site_id", "col_name").sum("non_null")
+    assert_same_rows(counts, [(1, "Loc", 3), (1, "OAC", 1), (1, "Zone", 1)])
 
 
 def test_a_backfill_orders_91_days_of_every_site(spark, small_dir):

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from gasboard.functions.markup import links
 from gasboard.functions.pages import find_posting, read_form_state
+from gasboard.sources.opening_pages import OpeningPage
 from tests.builders import CYCLE_LABELS, DAY, evaluate, form_page
 
 INDEX = """
@@ -35,10 +36,12 @@ def test_links_survive_awkward_markup(spark):
         '<img alt="<a href=1>"><p>don\'t <a href=2>x</a>': [("2", "x")],
         "<a href=1>x</a><!-- never closed <a href=2>": [("1", "x")],
         "<td><a>x<td>y</td><a><table><td>1<td>2</table></a>": [(None, "x"), (None, "12")],
+        f"<a href='&#{'0' * 5000}65'>&#{'7' * 5000};</a>": [("A", "\N{REPLACEMENT CHARACTER}")],
         "<a href=cut-off": [],
         "": [],
     }
     assert links_of(spark, cases) == list(cases.values())
+    assert [OpeningPage(page).links for page in cases] == list(cases.values())
 
 
 def test_long_pages_are_read_whole(spark):

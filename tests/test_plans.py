@@ -2,10 +2,14 @@
 
 import re
 
+import pytest
+
 from gasboard.analytics.availability import daily_series
+from gasboard.analytics.history import current_capacity
 from gasboard.analytics.utilization import tightest_points
 from gasboard.operators.column_types import infer_column_types
 from gasboard.operators.outcomes import read_outcomes
+from gasboard.operators.postings import first_posting
 from gasboard.operators.replies import call_outcomes, parse_delimited
 from gasboard.plans.loading import read_archive
 from gasboard.quality.figures import audit_sample
@@ -20,9 +24,30 @@ def nodes(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
 
-def test_deciding_calls_reads_no_bodies(spark, small_dir, capsys):
-    scans = nodes(plan_of(call_outcomes(spark, small_dir), capsys), "Scan parquet")
-    assert scans and not any("body" in scan for scan in scans)
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session that plans as for large tables, and shows which exchanges it reuses."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_deciding_calls_takes_one_scan_and_reads_no_bodies(spark, small_dir, capsys):
+    (scan,) = nodes(plan_of(call_outcomes(spark, small_dir), capsys), "Scan parquet")
+    assert "body" not in scan
+
+
+def test_each_body_is_shuffled_once_and_by_its_run(no_broadcasts, small_dir, capsys):
+    outcomes = read_outcomes(*read_archive(no_broadcasts, small_dir))
+    for rows, n_kinds_of_step in ((outcomes, 2), (first_posting(no_broadcasts, small_dir), 1)):
+        plan = plan_of(rows, capsys)
+        scans = [scan for scan in nodes(plan, "Scan parquet") if "body#" in scan]
+        assert ["EqualTo(step,0)" in scan for scan in scans] == [True, False][:n_kinds_of_step]
+        packing = [it for it in nodes(plan, "SortAggregate") if re.search("partial_max.*body#", it)]
+        assert len(packing) == n_kinds_of_step
+        assert all(re.search(r"Keys \[\d\]: \[run_id#", aggregate) for aggregate in packing)
+        assert not any("body#" in exchange for exchange in nodes(plan, "Exchange"))
 
 
 def test_text_is_filtered_at_the_scan_and_parsed_without_python(spark, small_dir, capsys):
@@ -40,6 +65,7 @@ def test_filtering_outcomes_parses_no_document_twice(spark, small_dir, capsys):
 
 def test_shuffles_are_not_repeated(spark, small_dir, capsys):
     assert len(nodes(plan_of(infer_column_types(spark, small_dir), capsys), "Exchange")) == 0
+    assert len(nodes(plan_of(current_capacity(spark, small_dir), capsys), "Exchange")) == 1
     assert len(nodes(plan_of(daily_series(spark, small_dir), capsys), "Exchange")) == 2
 
 

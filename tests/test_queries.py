@@ -20,10 +20,11 @@ from gasboard.plans import (
     file_loads,
     history_feed,
     loading,
+    migration,
     reply_archive,
     typed_tables,
 )
-from gasboard.quality import calls, documents, figures, layouts, reruns
+from gasboard.quality import calls, documents, figures, layouts, reruns, sites
 from tests import expected
 from tests.builders import assert_matches_sql, assert_same_rows
 
@@ -68,6 +69,7 @@ STATED_IN_SQL = [
     documents.sheet_footer_check,
     figures.capacity_rule_check,
     figures.short_reports,
+    sites.catalog_check,
 ]
 STATED_IN_PYTHON = [
     replies.decode_replies,
@@ -89,7 +91,10 @@ STATED_IN_PYTHON = [
     loading.load_all_sources,
     loading.save_run_files,
     backfill.backfill_reports,
+    backfill.backfill_files,
     backfill.retry_queue,
+    migration.migrate_saved_files,
+    sites.site_scorecard,
     capacity_tables.refresh_capacity_table,
     history_feed.archive_readings,
     file_loads.compact_saved_files,

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gasboard.sinks.store import Append, Replace, Store
+from gasboard.streaming.batches import KeyedTable
 from gasboard.workspace import materialize, shared_root, temporary_stages
 from tests.builders import assert_same_rows
 
@@ -77,6 +78,18 @@ def test_replaced_and_abandoned_writes_are_listed_as_unused(spark, store):
     assert_same_rows(unused, [(1, "replaced"), (1, "abandoned")])
 
 
+def test_compaction_keeps_the_commit_record_short_and_loses_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr("gasboard.sinks.store.WRITES_PER_MERGE", 2)
+    keyed = KeyedTable("keyed", ["part"])
+    for number in range(9):
+        row = spark.sql(f"SELECT {number % 2} AS part, '{number}' AS text")
+        draft = store.stage(Append("all", row, "part"), keyed.upsert(row, store))
+        store.publish(draft.compacted({keyed.name: keyed.current}))
+    assert_same_rows(store.read("all"), [(number % 2, str(number)) for number in range(9)])
+    assert len(store.read("all").inputFiles()) == store.read("keyed").count() == 3
+    assert_same_rows(keyed.read(store).drop("changed_in"), [(0, "8"), (1, "7")])
+
+
 def test_stages_lie_in_the_shared_folder_and_a_job_removes_only_its_own(spark):
     def new_stage():
         (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()

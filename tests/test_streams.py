@@ -8,7 +8,16 @@ from pyspark.errors import StreamingQueryException
 from gasboard.sinks.store import Store
 from gasboard.streaming import capacity, ingest, monitors
 from gasboard.streaming.batches import read_stream
-from tests.builders import DAY, NOON, assert_same_rows, catalog_of, frame, later
+from tests.builders import (
+    DAY,
+    GOOD_AND_STRAY_COUNTS,
+    GOOD_AND_STRAY_WORKBOOKS,
+    NOON,
+    assert_same_rows,
+    catalog_of,
+    frame,
+    later,
+)
 
 
 @pytest.fixture
@@ -25,17 +34,25 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_each_download_is_ingested_once_despite_copies_and_a_crash(deliver, monkeypatch):
-    good, bad = {"reply_id": 1, "body": b"A,B\n1,NA\n2,3"}, {"reply_id": 2, "status": 500}
+@pytest.fixture
+def deliver_and_crash(deliver, monkeypatch):
     publish = Store.publish
 
     def publish_then_crash(*arguments):
         publish(*arguments)
         raise InterruptedError("stopped before the progress was saved")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Store, "publish", publish_then_crash)
-        deliver(ingest.ingest_reports, replies=[good, good, bad])
+    def run(job, **tables):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Store, "publish", publish_then_crash)
+            deliver(job, **tables)
+
+    return run
+
+
+def test_each_download_is_ingested_once_despite_copies_and_a_crash(deliver, deliver_and_crash):
+    good, bad = {"reply_id": 1, "body": b"A,B\n1,NA\n2,3"}, {"reply_id": 2, "status": 500}
+    deliver_and_crash(ingest.ingest_reports, replies=[good, good, bad])
     late = {"reply_id": 3, "body_kind": "xlsx", "fetched_at": later(days=-400)}
     store = deliver(ingest.ingest_reports, replies=[good, bad, late, {"body_kind": "ack"}])
 
@@ -88,8 +105,9 @@ def test_a_late_reply_counts_once_in_its_own_hour(spark, deliver):
     )
 
 
-def test_a_refetch_of_an_older_day_never_replaces_the_latest_figures(deliver):
-    deliver(capacity.track_latest, capacity_history=[{"available_cap": 5}, {"loc": "002"}])
+def test_a_refetch_of_an_older_day_never_replaces_the_latest_figures(deliver, deliver_and_crash):
+    first = [{"available_cap": 5}, {"loc": "002"}]
+    deliver_and_crash(capacity.track_latest, capacity_history=first)
     older = {"post_date": DAY - timedelta(1), "fetched_at": later(days=1), "available_cap": 6}
     newer = {"loc": "002", "cycle_no": 2, "available_cap": 7}
     store = deliver(capacity.track_latest, capacity_history=[older, newer, {"loc": None}])
@@ -116,3 +134,41 @@ def test_late_readings_take_their_place_and_correct_the_alerts(deliver):
         store = deliver(capacity.watch_capacity, capacity_history=readings)
         raised = capacity.capacity_alerts(store).select("reading_id", "alert")
         assert_same_rows(raised, alerts.items())
+
+
+def test_a_stray_cell_in_the_far_corner_of_a_sheet_stops_no_batch(deliver):
+    replies = [{"body_kind": "xlsx", "body": book} for book in GOOD_AND_STRAY_WORKBOOKS]
+    ingested = ingest.ingested_reports(deliver(ingest.ingest_reports, replies=replies))
+    assert_same_rows(ingested.select("n_rows", "n_values"), GOOD_AND_STRAY_COUNTS)
+
+
+def keys_written(store, key, *tables):
+    return [row[key] for table in tables for row in store.read_added(table).collect()]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "n_rows"),
+    [
+        (capacity.track_latest, ["latest_capacity"], 1),
+        (capacity.watch_capacity, ["timeline", "alerts", "newest_readings"], 5),
+    ],
+    ids=["latest", "alerts"],
+)
+def test_one_late_reading_writes_only_rows_of_its_own_point(deliver, job, tables, n_rows):
+    deliver(job, capacity_history=[{"loc": str(no), "available_cap": 0} for no in range(500)])
+    late = {"loc": "7", "reading_id": 0, "fetched_at": later(days=-30), "available_cap": 0}
+    assert keys_written(deliver(job, capacity_history=[late]), "loc", *tables) == ["7"] * n_rows
+
+
+def test_one_reply_writes_only_its_own_session(spark, deliver):
+    catalog = catalog_of(spark, [{}])
+    deliver(monitors.track_sessions, catalog, replies=[{"run_id": no} for no in range(500)])
+    store = deliver(monitors.track_sessions, catalog, replies=[{"run_id": 7, "step": 1}])
+    assert keys_written(store, "run_id", "sessions") == [7]
+
+
+def test_one_reply_writes_only_its_own_run(deliver):
+    deliver(monitors.watch_runs, scrape_runs=[{"run_id": no} for no in range(500)], replies=[])
+    store = deliver(monitors.watch_runs, scrape_runs=[], replies=[{"run_id": 7}])
+    assert keys_written(store, "run_id", "watched_runs") == [7]
+    assert monitors.run_alerts(store).count() == 499

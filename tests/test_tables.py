@@ -4,7 +4,6 @@ from datetime import timedelta
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from gasboard.operators.harmonizing import with_field_names
 from gasboard.operators.stacking import distinct_labels, wide_table
@@ -66,6 +65,9 @@ def test_an_endpoints_table_has_the_types_that_fit_all_its_reports(spark, store)
     table = endpoint_table(store, 1).select(*labels)
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "boolean", "string"]
     assert_same_rows(table, [(7, 1.0, True, "12"), (8, 2.5, None, "12F")])
+    with pytest.raises(ValueError, match="more than 3 labels"):
+        endpoint_table(store, 1, max_labels=3)
+    assert endpoint_table(store, 1, labels[1:2], max_labels=3).dtypes[-1] == (labels[1], "double")
 
 
 def test_a_named_table_accepts_labels_it_has_not_seen(spark):
@@ -87,11 +89,11 @@ def test_misfits_are_quarantined_with_their_cells_and_unknown_labels_listed(spar
     assert store.read("unknown_labels").collect() == [("mystery", 1)]
 
 
-def test_a_long_alias_list_is_joined_with_the_same_result(spark, odd_dir):
-    reports = read_table(spark, odd_dir, "parsed_reports").where(F.size("col_names") > 0)
-    aliases = read_table(spark, odd_dir, "label_aliases")
-    inlined, joined = with_field_names(reports, aliases), with_field_names(reports, aliases, 2)
-    assert_same_rows(joined.select(*inlined.columns), inlined)
+def test_every_report_gets_one_field_name_per_label(spark, aliases):
+    layouts = {(): [], (" LOC ", "Mystery", "oac"): ["loc", None, "available_cap"]}
+    reports = frame(spark, "parsed_reports", *(report(list(labels)) for labels in layouts))
+    named = with_field_names(reports, aliases).select("col_names", "field_names")
+    assert_same_rows(named, layouts.items())
 
 
 def test_a_merge_can_be_repeated_and_leaves_other_days_alone(spark, aliases, store):

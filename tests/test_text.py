@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gasboard.functions.cells import MISSING_TOKENS, parse_quantity
-from gasboard.functions.charsets import decode_body
+from gasboard.functions.charsets import decode_body, decode_page
 from gasboard.functions.delimited import csv_line, read_delimited, skip_lines
 from gasboard.functions.file_names import file_name, parse_file_name
 from tests import plain
@@ -67,13 +67,17 @@ def test_any_bytes_decode_as_in_python(spark):
         for mark in marks.get(name, [b""])
         for _ in range(400)
     ]
-    assert decoded(spark, replies) == [plain.decode(*reply) for reply in replies]
+    expected = [plain.decode(*reply) for reply in replies]
+    assert decoded(spark, replies) == expected == [decode_page(*reply) for reply in replies]
 
 
 def test_each_rule_of_delimited_text(spark):
     cases = {
         "Loc,,Loc,\n1,x,2,": (["Loc", "Unnamed: 1", "Loc.1", "Unnamed: 3"], [["1", "x", "2", ""]]),
         "A,A.1,A,A.1": (["A", "A.1", "A.2", "A.1.1"], []),
+        "A,A,A.1": (["A", "A.2", "A.1"], []),
+        ",Unnamed: 0": (["Unnamed: 0.1", "Unnamed: 0"], []),
+        "\t\nA\n \t \n1": (["A"], [["1"]]),
         'A,B\n"x ""y"", z","1\n2"': (["A", "B"], [['x "y", z', "1\n2"]]),
         'A,B\r12" line, "x"\r\n': (["A", "B"], [['12" line', ' "x"']]),
         'A,B,C\nN/A,007,"1,200"': (["A", "B", "C"], [["N/A", "007", "1,200"]]),
