@@ -32,7 +32,6 @@ _ENTITY = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]+[;=]?))", re.ASCII)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
-
 def _up_to(stop: str) -> str:
     """Return a pattern for all text and markup before the next real tag that matches ``stop``."""
     return rf"(?:[^<]+|(?!{stop})(?:{_MARKUP}|<))*+"

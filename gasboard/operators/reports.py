@@ -76,12 +76,10 @@ def clean_reports(reports: DataFrame, drop_unnamed: Column | bool = False) -> Da
         cells = F.filter(row, lambda _, at: (at < F.size("col_names")) & is_kept(at))
         return F.transform(cells, value_of)
 
-    kept = reports.withColumn("col_positions", F.filter(positions(F.col("col_names")), is_kept))
-    return kept.withColumns(
-        {
-            "col_names": F.transform("col_positions", lambda place: F.get("col_names", place)),
-            "data_rows": F.transform("data_rows", kept_values),
-        }
+    return (
+        reports.withColumn("col_positions", F.filter(positions(F.col("col_names")), is_kept))
+        .withColumn("data_rows", F.transform("data_rows", kept_values))
+        .withColumn("col_names", F.transform("col_positions", lambda at: F.get("col_names", at)))
     )
 
 
