@@ -31,7 +31,8 @@ def track_sessions(
     """Keep the table ``sessions``: whether each request is complete, failed or still open.
 
     The last attempt at each step decides, so a late retry may change an outcome either way.
-    The saved state has room for the most steps that any site had when the stream first started.
+    The saved state has room for the most steps of any site. If that number changes, the stream
+    needs a new destination.
     """
     (most_steps,) = catalog.sites.agg(F.max(F.size("url_templates"))).first()
     attempt = F.struct(*ATTEMPT_ORDER, "step", is_usable().alias("usable"))
