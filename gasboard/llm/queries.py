@@ -66,14 +66,18 @@ def toxicity_score(spark: SparkSession, data_dir: str) -> Column:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it contains benchmark items, which, and how literally."""
+    """Tell for every document whether it contains benchmark items, which, and how literally.
+
+    Rows with the same id, or with none, share their findings.
+    """
     docs = read_corpus(spark, data_dir, "documents")
     found = (
         find_benchmark_items(docs, read_corpus(spark, data_dir, "benchmark"))
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("found_in"))
         .agg(F.collect_set("item_id").alias("item_ids"), F.max("similarity").alias("similarity"))
     )
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    same_id = F.col("doc_id").eqNullSafe(F.col("found_in"))
+    return docs.select("doc_id").join(found, same_id, "left").select(
         "doc_id",
         F.col("similarity").isNotNull().alias("contaminated"),
         F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
