@@ -172,10 +172,17 @@ def train_toxicity_model(
     abusive. The lexicon has at most ``max_terms``. Without examples, every text scores 0.05.
     """
     deobfuscator = train_deobfuscator(docs)
+    shared = share(deobfuscator)
+
+    def restore(batches):
+        for batch in text_slices(batches):
+            restored = shared.value.restore(batch["text"])
+            columns = [batch["draw"], batch["label"], restored, _family(restored)]
+            yield pa.record_batch(columns, ["draw", "label", "text", "family"])
+
     examples = stage(
         labelled_sample(docs, labels, max_examples)
-        .withColumn("text", deobfuscator.restored())
-        .withColumn("family", map_texts(_family, "text", "long"))
+        .mapInArrow(restore, "draw long, label int, text string, family long")
         .groupBy("family", "label")
         .agg(F.min("draw").alias("draw"), F.min_by("text", "draw").alias("text"))
     )

@@ -118,8 +118,9 @@ def test_disguised_insults_score_like_plain_ones(spark, toxicity_model):
 
 
 def test_the_character_model_accepts_awkward_rows(spark):
-    restored = train_deobfuscator(documents(spark, awkward_rows())).restore(strings("3nd"))
-    assert restored.to_pylist() == ["end"]
+    restored = train_deobfuscator(documents(spark, awkward_rows())).restored()
+    found = documents(spark, [(1, "3nd"), (2, None)]).select("doc_id", restored)
+    assert dict(found.collect()) == {1: "end", 2: ""}
 
 
 def test_models_without_examples_reject_nothing(spark):
