@@ -18,14 +18,13 @@ from gasboard.workspace import materialize
 SLICE = "_slice"
 
 
-def sliced(rows: DataFrame, order: Sequence[str], n_slices: int | None = None) -> DataFrame:
+def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a slice number that never decreases along ``order``.
 
     The cuts come from a sample, so the result is written down: all later steps, and any
     retried task, must see the same cuts.
     """
-    ranges = rows.repartitionByRange(*([n_slices] if n_slices else []), *order)
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def _with_earlier(

@@ -10,6 +10,7 @@ from gasboard.functions.binding import let
 from gasboard.functions.cells import report
 from gasboard.operators.outcomes import read_outcomes
 from gasboard.operators.planning import plan_requests
+from gasboard.operators.replies import separate_calls
 from gasboard.plans.backfill import backfill, backfill_dates, queue_retries
 from gasboard.plans.history_feed import feed_history
 from gasboard.plans.loading import load_runs, stage_runs, stored_cells, stored_runs
@@ -77,6 +78,12 @@ def test_a_load_writes_files_errors_and_counts(runs, catalog, replies, store, tm
     )
 
 
+def test_successful_and_failed_calls_are_delivered_apart(replies):
+    succeeded, failed = separate_calls(replies)
+    assert succeeded.count() == 4
+    assert failed.select("run_id", "error_code").collect() == [(3, "http_status")]
+
+
 def test_a_restart_loads_only_what_was_not_committed(spark, runs, catalog, replies, store):
     load_runs(runs.where("run_id != 2"), catalog, replies, store, protocols=TEXT_ONLY)
     stage_runs(runs, catalog, replies, store, protocols=TEXT_ONLY)
