@@ -25,6 +25,7 @@ class KeyedTable:
     """A table that is upserted by appending the changed rows, so a write costs what it changes.
 
     Of a key's rows the last written counts, unless the columns ``preferred`` rank another higher.
+    Only then may one upsert bring several rows for a key.
     """
 
     name: str
@@ -34,6 +35,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, store: Store) -> Append:
         stamped = rows.withColumn("changed_in", F.lit(store.version + 1))
+        if self.preferred:
+            stamped = self.current(stamped)
         return Append(self.name, stamped, self.partition_by, self.keys)
 
     def current(self, rows: DataFrame) -> DataFrame:
