@@ -96,6 +96,15 @@ class PieceModel:
         marked = map(self._library.normalize, texts)
         return pa.array([text.replace(SPACE_MARK, " ") for text in marked], pa.large_string())
 
+    def merge_unknown(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give each run of characters without a piece one unknown id, as SentencePiece does."""
+        if len(self._byte_ids):
+            return ids, offsets
+        kept, known = np.ones(len(ids) + 1, bool), ids != self._unknown_id
+        kept[1:-1] = known[1:] | known[:-1]
+        kept[offsets] = True
+        return ids[kept[:-1]], offsets_of(kept)[offsets]
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """Spell out lists of ids. An id that the model lacks counts as its unknown piece."""
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)

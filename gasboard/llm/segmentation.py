@@ -170,6 +170,7 @@ def sample_batch(
     thresholds = np.full(len(texts), -np.inf)
     np.maximum.at(thresholds, search.agenda["text"], search.agenda["key"])
     for sample_no, (rows, ids, offsets, log_probs) in enumerate(samples):
+        ids, offsets = model.merge_unknown(ids, offsets)
         margins = log_probs - thresholds[rows]
         chances = -np.expm1(-np.exp(np.clip(margins, -40, 40)))
         decoded = zip(rows.tolist(), model.decode(ids, offsets))

@@ -1,6 +1,7 @@
 """Sampled segmentations, against listing all of them and against the sentencepiece library."""
 
 import math
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -33,6 +34,26 @@ def model(path):
     return PieceModel(path, sharpness=0.2)
 
 
+@pytest.fixture(scope="module")
+def unigram_path(tmp_path_factory):
+    """Write a unigram model without byte fallback. Its pieces and scores are made up."""
+    normal, unknown = 1, 2
+    ordinary = "▁ a b ab ▁a ba ▁ab é aba ▁b bé".split()
+    scored = [(piece, -1.5 - math.sqrt(no), normal) for no, piece in enumerate(ordinary)]
+
+    def first_field(content):
+        return bytes([0x0A, len(content)]) + content
+
+    # A model is a protocol buffer that lists pieces, each with a text, a score and a kind.
+    definition = b"".join(
+        first_field(first_field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in [("<unk>", 0, unknown), *scored]
+    )
+    file = tmp_path_factory.mktemp("pieces") / "unigram.model"
+    file.write_bytes(definition)
+    return str(file)
+
+
 def all_segmentations(library, model, text):
     def spellings(rest):
         if not rest:
@@ -93,6 +114,26 @@ def test_every_sample_decodes_to_what_the_librarys_own_encoding_does(library, mo
             assert decoded == library.decode(list(ids)) == library.decode(library.encode(text))
 
 
+def test_a_unigram_model_gives_the_librarys_segmentations_with_its_own_scores(unigram_path):
+    library, texts = SentencePieceProcessor(model_file=unigram_path), ["abab", " aba  bé ", "b"]
+    for text, samples in zip(texts, drawn(PieceModel(unigram_path), texts, 100)):
+        listed = library.nbest_encode_as_ids(text, 100)
+        weights = np.exp([sum(library.get_score(ids)) for ids in listed])
+        expected = dict(zip(map(tuple, listed), weights / weights.sum()))
+        assert {ids: p for ids, p, _ in samples} == pytest.approx(expected)
+
+
+@settings(deadline=None)
+@given(texts=st.lists(st.text("abé x日🙂", max_size=12), min_size=1, max_size=4))
+def test_characters_without_a_piece_are_lost_as_in_the_library(unigram_path, texts):
+    library, model = SentencePieceProcessor(model_file=unigram_path), PieceModel(unigram_path)
+    for text, samples in zip(texts, drawn(model, texts, 3)):
+        assert len({ids for ids, _, _ in samples}) == len(samples) > 0
+        for ids, _, _ in samples:
+            (decoded,) = model.decode(np.array(ids, np.int32), np.array([0, len(ids)]))
+            assert decoded == library.decode(list(ids)) == library.decode(library.encode(text))
+
+
 def test_awkward_rows_round_trip_and_do_not_depend_on_partitioning(spark, path):
     rows = awkward_rows()
     one, other = (sample_segmentations(documents(spark, rows, n), path, 2) for n in (1, 4))
