@@ -9,11 +9,12 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gasboard.sources.folders import open_folder
 from gasboard.workspace import Folder
 
-_RECEIPT = pa.schema({"relative_path": pa.string(), "path": pa.string(), "n_bytes": pa.int64()})
 _RECEIPTS_PER_BATCH = 10_000
 
 
@@ -27,17 +28,23 @@ def write_files(
     Each file is drafted beside the folder and moved in complete: a lost task leaves no
     partial file, and its retry writes the same bytes again. Pieces that are partitioned by
     other columns that identify their file can name those as ``file_key`` to save a shuffle.
+    Those columns are returned too.
     """
     target_folder = Folder(pieces.sparkSession, folder)
     target_folder.create()
     uri = target_folder.uri
+    identity = list(dict.fromkeys([*file_key, "relative_path"]))
+    in_order = pieces.repartition(*file_key).sortWithinPartitions("relative_path", "piece_no")
+    contents = in_order.select(*identity, "content")
+    receipt = StructType(contents.schema.fields[:-1]).add("path", "string").add("n_bytes", "long")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         system, root = open_folder(uri)
         drafts = f"{root}.drafts"
         system.create_dir(drafts)
         rows = (row for batch in batches for row in batch.to_pylist())
-        for name, group in itertools.groupby(rows, lambda row: row["relative_path"]):
+        for key, group in itertools.groupby(rows, lambda row: {it: row[it] for it in identity}):
+            name = key["relative_path"]
             if ".." in name.split("/"):
                 raise ValueError(f"{name!r} leaves the folder")
             draft, target = f"{drafts}/{uuid.uuid4().hex}", f"{root}/{name}"
@@ -45,15 +52,10 @@ def write_files(
                 n_bytes = sum(file.write(row["content"] or b"") for row in group)
             system.create_dir(posixpath.dirname(target))
             system.move(draft, target)
-            yield {"relative_path": name, "path": f"{uri}/{name}", "n_bytes": n_bytes}
+            yield key | {"path": f"{uri}/{name}", "n_bytes": n_bytes}
 
     def write_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for receipts in itertools.batched(write(batches), _RECEIPTS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(receipts), _RECEIPT)
-
-    return (
-        pieces.repartition(*file_key)
-        .sortWithinPartitions("relative_path", "piece_no")
-        .select("relative_path", "content")
-        .mapInArrow(write_in_batches, "relative_path string, path string, n_bytes bigint")
-    )
+            yield pa.RecordBatch.from_pylist(list(receipts), to_arrow_schema(receipt))
+
+    return contents.mapInArrow(write_in_batches, receipt)

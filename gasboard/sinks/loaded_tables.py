@@ -83,24 +83,21 @@ def save_new_files(destination: Store) -> None:
     saved_in, per = destination.changed_in("files"), saved_per(destination)
     if saved_in > destination.changed_in("reports"):
         return
-    due = (
-        destination.read("manifest")
-        .where("error_code IS NULL")
-        .groupBy(*dict.fromkeys([*per, "site_name", "post_date"]))
-        .agg(F.max("started_at").alias("started_at"), F.max("load_no").alias("load_no"))
-        .where(F.col("load_no") > saved_in)
-    )
-    path, days = file_path(per[0], "started_at"), None
+    path = file_path(per)
     if saved_in:
-        path, days = F.coalesce("relative_path", path), partitions_of(due, "post_date")
-        due = due.join(destination.read("files"), per, "left")
-    paths = due.select(*per, path.alias("relative_path"))
-    reports = destination.read("reports", days).join(paths, per)
-    written = write_report_files(reports, per, f"{destination.root}/{CSV_FOLDER}")
+        is_new = F.col("error_code").isNull() & (F.col("load_no") > saved_in)
+        added, saved = destination.read("manifest").where(is_new), destination.read("files")
+        due = added.select(*per).distinct().join(saved.select(*per, "relative_path"), per, "left")
+        reports = destination.read("reports", partitions_of(added, "post_date")).join(due, per)
+        path = F.coalesce("relative_path", path)
+    else:
+        reports = destination.read("reports")
+    folder = f"{destination.root}/{CSV_FOLDER}"
+    written = write_report_files(reports.withColumn("relative_path", path), per, folder)
     name = name_in_path(F.col("relative_path")).alias("file_name")
-    files = written.join(paths, "relative_path", "left").select(*per, name, *written.columns)
+    files = written.select(*per, name, "relative_path", "path", "n_bytes")
     if saved_in:
-        files = files.unionByName(destination.read("files").join(paths, per, "anti"))
+        files = files.unionByName(saved.join(added, per, "anti"))
     destination.commit(Replace("files", files))
 
 

@@ -13,6 +13,9 @@ from gasboard.operators.postings import first_posting
 from gasboard.operators.replies import call_outcomes, parse_delimited
 from gasboard.plans.loading import read_archive
 from gasboard.quality.figures import audit_sample
+from gasboard.sinks.loaded_tables import PER_RUN, PER_SITE_DAY
+from gasboard.sinks.run_files import file_path, write_report_files
+from gasboard.sources.tables import read_table
 
 
 def plan_of(rows, capsys):
@@ -69,6 +72,15 @@ def test_shuffles_are_not_repeated(spark, small_dir, capsys):
     assert len(nodes(plan_of(daily_series(spark, small_dir), capsys), "Exchange")) == 2
 
 
+@pytest.mark.parametrize("per", [PER_RUN, PER_SITE_DAY])
+def test_files_get_their_names_and_headers_on_one_shuffle(spark, small_dir, tmp_path, capsys, per):
+    details = "batch_id run_id", "endpoint_id site_id", "'a' site_name", "fetched_at started_at"
+    reports = read_table(spark, small_dir, "parsed_reports").selectExpr("*", *details)
+    named = reports.withColumn("relative_path", file_path(per))
+    plan = plan_of(write_report_files(named, per, str(tmp_path)).select(*per, "n_bytes"), capsys)
+    assert len(nodes(plan, "Exchange")) == 1 and "Join" not in plan
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir, capsys):
     for query in (tightest_points, audit_sample):
         limits = nodes(plan_of(query(spark, small_dir), capsys), "WindowGroupLimit")
