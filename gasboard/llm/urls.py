@@ -46,15 +46,23 @@ def with_host_and_path(urls: DataFrame) -> DataFrame:
 def fitting_rule(rules: Sequence[Rule]) -> Column:
     """Return ``name`` and ``verdict`` of the longest rule that fits ``host`` and ``path``.
 
-    Of equally long rules the one with the longer host wins, and then the one that blocks.
+    Of equally long rules the one with the longer host wins, and then the one that blocks. A
+    rule's host may be in any case. A verdict other than ``allow`` or ``block`` is refused.
     """
-    found = F.lit(None).cast("struct<name: string, verdict: string>")
-    for rule in sorted(rules, key=lambda it: (len(it.host + it.path), len(it.host), it.verdict)):
-        on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
-        outcome = F.struct(name.alias("name"), verdict.alias("verdict"))
-        found = F.when(on_host & F.col("path").startswith(rule.path), outcome).otherwise(found)
-    return found
+
+    def precedence(rule: Rule) -> tuple:
+        return len(rule.host + rule.path), len(rule.host), rule.verdict
+
+    def outcome(rule: Rule) -> Column:
+        if rule.verdict not in ("allow", "block"):
+            raise ValueError(f"{rule} must allow or block")
+        host = rule.host.encode().lower().decode()
+        on_host = (F.col("host") == host) | F.col("host").endswith(f".{host}")
+        name, verdict = F.lit(host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+        return F.when(on_host & F.col("path").startswith(rule.path), F.struct(name, verdict))
+
+    no_rule = F.lit(None).cast("struct<name: string, verdict: string>")
+    return F.coalesce(*map(outcome, sorted(rules, key=precedence, reverse=True)), no_rule)
 
 
 def _n_of(text: Column | str, characters: str) -> Column:

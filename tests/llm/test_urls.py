@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gasboard.llm import queries
 from gasboard.llm.boosting import Boosting, fit_boosted_trees
-from gasboard.llm.urls import Rule, entropy, train_url_model
+from gasboard.llm.urls import Rule, entropy, fitting_rule, labelled_by_rules, train_url_model
 from gasboard.sql_checks import named_sql
 from tests.builders import assert_same_rows, evaluate, sql_result
 from tests.llm.samples import prose, table
@@ -75,6 +75,21 @@ def test_the_longest_rule_decides_and_awkward_urls_get_a_verdict(spark):
     assert model.judge(pages.limit(0), rules).collect() == []
 
 
+def test_a_long_list_of_rules_applies(spark):
+    rules = [Rule("block" if no % 2 else "allow", f"site{no}.test", "/") for no in range(600)]
+    cases = [(f"http://www.site{no}.test/a", no % 2) for no in (0, 1, 300, 599)]
+    pages = table(spark, LABELLED, [*cases, ("http://site600.test/", None)])
+    assert_same_rows(labelled_by_rules(pages, rules), pages.select("url", "label"))
+
+
+def test_a_rule_may_spell_its_host_in_any_case_but_needs_a_known_verdict(spark):
+    pages = table(spark, LABELLED, [("http://spam.test/A", 1), ("http://spam.test/a", None)])
+    labelled = labelled_by_rules(pages, [Rule("block", "Spam.TEST", "/A")])
+    assert_same_rows(labelled, pages.select("url", "label"))
+    with pytest.raises(ValueError, match="must allow or block"):
+        fitting_rule([Rule("deny", "spam.test", "/")])
+
+
 def test_the_sample_pages_follow_the_rules_as_their_sql_does(spark, sample_dir):
     judged = queries.url_verdicts(spark, sample_dir)
     ruled = F.when(F.col("rule").isNotNull(), F.col("verdict"))
