@@ -106,12 +106,14 @@ def write_token_store(
     ``end_id`` follows each document, so a null or empty text is that one token. A shard is closed
     once it has ``shard_tokens``, and never within a document. Null ids come first, and rows
     with the same id are all stored, in the order of their texts' hashes. An empty table gives a
-    store without shards. ``folder`` must not hold a store yet.
+    store without shards. A ``folder`` that holds a store is refused before any text is encoded.
 
     Every task attempt writes under names of its own, and only the attempts that Spark commits
     reach the manifest. A lost executor can therefore leave a stray file but no wrong data.
     """
     spark = docs.sparkSession
+    if Folder(spark, folder).names("manifest"):
+        raise FileExistsError(f"{folder} already holds a token store")
     shards = Folder(spark, f"{folder}/shards")
     shards.create()
     shards_uri, tokenizer = shards.uri, share(ByteBpe(tokenizer_path))

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from gasboard.llm import byte_bpe, queries
@@ -119,5 +118,6 @@ def test_an_empty_table_has_no_tokens_and_a_store_is_not_overwritten(spark, path
     nothing, folder = documents(spark, []), str(tmp_path / "tokens")
     assert count_tokens(nothing, path).collect() == []
     assert write_token_store(nothing, folder, path, end_id=2).documents().collect() == []
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_token_store(nothing, folder, path, end_id=2)
+    with pytest.raises(FileExistsError, match="already holds a token store"):
+        write_token_store(documents(spark, [(1, text(1))]), folder, path, end_id=2)
+    assert list((tmp_path / "tokens" / "shards").iterdir()) == []
