@@ -77,7 +77,8 @@ class _Symbols:
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokens, offsets = _tokens(texts)
-        return self.of_tokens(tokens, look_up(tokens, self.frequent["term"])), offsets
+        ranks = look_up(tokens, self.frequent["term"][: self.n_own])
+        return self.of_tokens(tokens, ranks), offsets
 
 
 @dataclass(frozen=True)

@@ -46,6 +46,12 @@ class MaxEntSettings:
     max_step: float = 4
     max_learners: int = 2048
 
+    def __post_init__(self):
+        if self.width < 2 or self.width % 2:
+            raise ValueError("width must be a positive even number")
+        if 1 << self.row_bits < _UPDATE_BLOCKS:
+            raise ValueError(f"the weight table needs at least {_UPDATE_BLOCKS} rows")
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -106,7 +112,8 @@ class MaxEnt:
         """Take one gradient step for each batch of the symbols."""
         settings = self.settings
         # Numpy scatters one number at a time, so pairs of weights go as complex numbers.
-        pairs, columns = self.weights.view(np.complex64), np.arange(settings.width // 2)
+        pairs, n_pairs = self.weights.view(np.complex64).ravel(), settings.width // 2
+        columns = np.tile(np.arange(n_pairs), 2 * _BATCH_SYMBOLS)
         for _, priors, answers, rows in self._batches(symbols, offsets):
             gradient = self._softmax(priors, rows)
             gradient[answers] -= 1
@@ -115,10 +122,11 @@ class MaxEnt:
             self.n_updates[rows] = before + in_batch
             steps = settings.rate / np.sqrt(1 + before / settings.patience)
             steps = np.minimum(steps, settings.max_step / in_batch)
-            for feature_rows, feature_steps in zip(rows, steps):
-                cells = feature_rows[:, None] * len(columns) + columns
-                moves = gradient * -feature_steps[:, None]
-                np.add.at(pairs.ravel(), cells.ravel(), moves.view(np.complex64).ravel())
+            for feature_rows, feature_steps in zip(rows, -steps):
+                cells = np.repeat(feature_rows * n_pairs, n_pairs)
+                cells += columns[: len(cells)]
+                moves = gradient * feature_steps[:, None]
+                np.add.at(pairs, cells, moves.view(np.complex64).ravel())
 
 
 def _mean_move(block: pa.Table) -> pa.Table:

@@ -37,6 +37,12 @@ def test_a_trained_model_is_a_distribution_and_uses_its_skip_features():
     assert chances.sum() == pytest.approx(1, abs=1e-5) and chances[6] > 0.5
 
 
+@pytest.mark.parametrize("shape", [{"width": 7}, {"width": 0}, {"row_bits": 5}])
+def test_shapes_that_cannot_be_trained_are_refused_before_any_job(shape):
+    with pytest.raises(ValueError):
+        MaxEntSettings(**shape)
+
+
 def test_counts_are_exact_for_awkward_rows_and_word_order_is_learned(spark):
     chance, phrases = random.Random(0), [prose(no, 4) for no in range(8)]
 
