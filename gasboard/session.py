@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Documents compress well and are costly to parse, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A load generates more classes than the default cache holds, and every batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan to its listeners after every stage, and the readers' plans are long.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the call site of every Column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +34,8 @@ def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSessi
     local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        # One session needs no class loader of its own, which slows down compiling generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.ui.showConsoleProgress": "false",
