@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gasboard.functions.dates import utc_date
 from gasboard.operators.grouping import latest
-from gasboard.operators.ordering import with_earlier_max
 from gasboard.operators.readings import FETCH_ORDER, FIGURES, POINT, point_readings
 from gasboard.sinks.store import Store
 from gasboard.streaming.batches import KeyedTable, start, start_upserts
@@ -18,6 +17,9 @@ from gasboard.workspace import materialize
 _RECENCY = ["post_date", "cycle_no", *FETCH_ORDER]
 _READING = [*_RECENCY, "available_cap"]
 _WEEK = "fetch_week"
+# Readings are ordered within one week of one point. A hash leads, because sorts go much faster
+# when the first column tells the groups apart.
+_POINT_WEEK = ["week_hash", *POINT, _WEEK]
 
 LATEST_CAPACITY = KeyedTable("latest_capacity", POINT)
 
@@ -46,31 +48,62 @@ def _week(fetched_at: str) -> Column:
     return F.trunc(utc_date(fetched_at), "week")
 
 
+def _in_weeks(readings: DataFrame) -> DataFrame:
+    dated = readings.withColumn(_WEEK, _week("fetched_at"))
+    return dated.withColumn("week_hash", F.xxhash64(*POINT, _WEEK))
+
+
+def _timeline(readings: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Keep the ``replayed`` readings that count, each with the ``previous`` one that does.
+
+    ``peaks`` holds at least the greatest reading of each week of a point. Every week is opened by
+    the greatest before it, so the weeks can be replayed side by side, in a single shuffle.
+    """
+    reading, earlier = F.struct(*_READING), (Window.unboundedPreceding, -1)
+    weeks_before = Window.partitionBy(*POINT).orderBy(_WEEK).rowsBetween(*earlier)
+    openers = (
+        peaks.groupBy(*_POINT_WEEK)
+        .agg(F.max(reading).alias("peak"))
+        .withColumn("opener", F.max("peak").over(weeks_before))
+        .where("opener IS NOT NULL")
+        .select(*_POINT_WEEK, "opener.*", F.lit(False).alias("replayed"))
+    )
+    rows_before = Window.partitionBy(*_POINT_WEEK).orderBy(*FETCH_ORDER).rowsBetween(*earlier)
+    return (
+        readings.unionByName(openers)
+        .withColumn("previous", F.max(reading).over(rows_before))
+        # A copy, or a reading for an older day or cycle than one before it, can never count again.
+        .where(F.col("replayed") & (F.col("previous").isNull() | (reading > F.col("previous"))))
+        .select(*POINT, *_READING, "previous", _WEEK)
+    )
+
+
 def _update_alerts(batch: DataFrame, store: Store) -> Store:
     """Replay each of the batch's points ``since`` its earliest reading in the batch.
 
     The reading before that moment is the predecessor of the first stored one after it, or else
     the newest that the point has. So the weeks before the batch's own are never read.
     """
-    points = materialize(batch.groupBy(*POINT).agg(F.min(F.struct(*FETCH_ORDER)).alias("since")))
-    reading, is_replayed = F.struct(*_READING), F.struct(*FETCH_ORDER) >= F.col("since")
-    readings = store.with_stored(batch, _NEWEST.name).join(points, POINT)
-    weeks = []
+    reading, fetch = F.struct(*_READING), F.struct(*FETCH_ORDER)
+    is_replayed = fetch >= F.col("since")
+    readings = _in_weeks(batch).withColumn("replayed", F.lit(True))
+    extremes = F.min(fetch).alias("since"), F.max(reading).alias("peak")
+    weekly = materialize(readings.groupBy(*_POINT_WEEK).agg(*extremes))
+    peaks, weeks = weekly.select(*_POINT_WEEK, "peak.*"), []
     if store.has(_TIMELINE.name):
+        points = materialize(weekly.groupBy(*POINT).agg(F.min("since").alias("since")))
         (first_week,) = points.agg(F.min(_week("since.fetched_at"))).first()
         if first_week is None:
             return store
         weeks = [week for week in store.partitions(_TIMELINE.name) if week >= str(first_week)]
         stored = store.read(_TIMELINE.name, weeks).join(points, POINT).where(is_replayed)
         with_predecessors = F.inline(F.array_compact(F.array(reading, "previous")))
-        readings = readings.unionByName(stored.select(*POINT, "since", with_predecessors))
+        known = store.read(_NEWEST.name).select(*POINT, *_READING).join(points, POINT)
+        known = known.unionByName(stored.select(*POINT, "since", with_predecessors))
+        known = materialize(_in_weeks(known).withColumn("replayed", is_replayed).drop("since"))
+        readings, peaks = readings.unionByName(known), peaks.unionByName(known.drop("replayed"))
 
-    timeline = (
-        with_earlier_max(readings.distinct(), POINT, FETCH_ORDER, "previous", reading)
-        # A reading for an older day or cycle than one before it can never count again.
-        .where(is_replayed & (F.col("previous").isNull() | (reading > F.col("previous"))))
-        .select(*POINT, *_READING, "previous", _week("fetched_at").alias(_WEEK))
-    )
+    timeline = _timeline(readings, peaks)
     draft = store.stage(_TIMELINE.upsert(timeline, store))
     timeline = draft.read_added(_TIMELINE.name)
     is_full = F.col("available_cap") <= 0
@@ -81,7 +114,7 @@ def _update_alerts(batch: DataFrame, store: Store) -> Store:
         raised = ALERTS.read(store, weeks).where("alert IS NOT NULL").join(points, POINT)
         withdrawn = raised.where(is_replayed).join(alerts, ALERTS.keys, "anti")
         alerts = alerts.unionByName(withdrawn.drop("alert", "since"), allowMissingColumns=True)
-    newest = latest(timeline, POINT, _RECENCY, ["available_cap"])
+    newest = latest(peaks, POINT, _RECENCY, ["available_cap"])
     changes = ALERTS.upsert(alerts, store), _NEWEST.upsert(newest, store)
     return draft.stage(*changes, concurrently=True)
 
@@ -94,7 +127,8 @@ def watch_capacity(
     Readings count in the order in which they were fetched. A late one takes its place in
     that order: its own point is replayed from there, and that point's alerts are corrected.
     """
-    stated = point_readings(readings).where("available_cap IS NOT NULL").select(*POINT, *_READING)
+    stated = point_readings(readings).dropna(subset=["endpoint_id", "available_cap"])
+    stated = stated.select(*POINT, *_READING)
     return start(stated, destination, _update_alerts, interval, [_TIMELINE, _NEWEST, ALERTS])
 
 

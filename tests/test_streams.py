@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gasboard import workspace
 from gasboard.sinks.store import Store
 from gasboard.streaming import capacity, ingest, monitors
 from gasboard.streaming.batches import read_stream
@@ -136,6 +137,31 @@ def test_late_readings_take_their_place_and_correct_the_alerts(deliver):
         assert_same_rows(raised, alerts.items())
 
 
+def test_weeks_of_readings_are_replayed_without_staging_the_batch(spark, deliver, monkeypatch):
+    staged, remove_when_done = [], workspace._Stage.remove_when_done
+
+    def count_rows(stage):
+        staged.append(spark.read.parquet(stage.uri).count())
+        remove_when_done(stage)
+
+    def reading(hour):
+        return {
+            "reading_id": hour,
+            "fetched_at": later(hours=hour),
+            "post_date": DAY + timedelta(0 if 250 <= hour < 650 else hour // 24),
+            "available_cap": hour // 100 % 2,
+        }
+
+    monkeypatch.setattr(workspace._Stage, "remove_when_done", count_rows)
+    readings = [reading(hour) for hour in range(900)]
+    store = deliver(capacity.watch_capacity, capacity_history=readings + readings[::50])
+    raised = capacity.capacity_alerts(store).select("reading_id", "alert")
+    alerts = {0: "full", 100: "reopened", 200: "full", 700: "reopened", 800: "full"}
+    assert_same_rows(raised, alerts.items())
+    assert store.read("timeline").count() == 500
+    assert sum(staged) < 20
+
+
 def test_a_stray_cell_in_the_far_corner_of_a_sheet_stops_no_batch(deliver):
     replies = [{"body_kind": "xlsx", "body": book} for book in GOOD_AND_STRAY_WORKBOOKS]
     ingested = ingest.ingested_reports(deliver(ingest.ingest_reports, replies=replies))
