@@ -6,16 +6,21 @@
 3. Circles are cut into blocks of bounded size. A task takes one or two blocks, a *tile*, finds
    the pairs within the radius, and confirms them on the full sets. It skips pairs that are
    connected already, so it emits fewer links than it has nodes. Pairs are never listed.
-4. The first pass takes each block together with the leader, which connects a flood of near
-   copies in linear time. The second pass takes what is left: in each circle of several blocks,
-   the nodes outside its largest group against all of its nodes.
+4. A near copy lies in many circles. In the first pass it goes to just one, that of the leader
+   with which it shares the most keys. Where large groups form, the nodes left outside them then
+   meet some of their members. That connects a flood of near copies in linear time.
+5. The last pass takes the circles that are neither one group by then nor were in one tile: the
+   nodes outside a circle's largest group against all of its nodes. It screens them by their
+   signatures, and fetches the full sets of only those that have a partner within the radius.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasboard.llm.arrays import from_lists, mix, offsets_of, ranges, reduce_rows, to_lists
@@ -28,25 +33,49 @@ from gasboard.operators.grouping import join_summary
 # A node takes the room of so many shingles in a block besides its own, which bounds their number.
 _NODE_OVERHEAD = 512
 
+# In the first pass, one in so many nodes of a block visits another block of its circle.
+_NODES_PER_VISITOR = 8
+
+# The open nodes of a circle meet as many members of its largest group as they are, and these.
+_EXTRA_ENVOYS = 32
+
 _DIGEST = ["digest_low", "digest_high"]
+_TILE = ["leader", "first_block", "second_block"]
 
 
-def _link_tile(tile: pa.Table, radius: int, min_percent: int) -> pa.Table:
-    """Return links between the groups of one tile that leave no near-duplicates apart."""
-    blocks, groups = tile["block"].to_numpy(), tile["group"].to_numpy().copy()
+def _candidates(tile: pa.Table, groups: np.ndarray, radius: int) -> Iterator[tuple]:
+    """Yield rows of a tile, each with its partners within ``radius`` that are in other groups.
+
+    The caller may merge ``groups`` in place as it goes.
+    """
+    blocks = tile["block"].to_numpy()
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), SYMBOL)
     signatures = signatures.reshape(len(tile), -1)
-    hashes, offsets = from_lists(tile["shingles"])
-    shingles, sizes = pa.array(hashes).dictionary_encode().indices.to_numpy(), np.diff(offsets)
-    last_holder = np.full(len(shingles), -1, np.int32)
-
-    links, partners = [], np.flatnonzero(blocks == tile["second_block"][0].as_py())
+    partners = np.flatnonzero(blocks == tile["second_block"][0].as_py())
     for row in np.flatnonzero(blocks == tile["first_block"][0].as_py()):
         partners = partners[partners != row]
         others = partners[groups[partners] != groups[row]]
         others = others[(signatures[others] != signatures[row]).sum(1, dtype=np.int16) <= radius]
-        if not len(others):
-            continue
+        if len(others):
+            yield row, others
+
+
+def _screen_tile(tile: pa.Table, radius: int) -> pa.Table:
+    """Keep the rows of one tile whose signatures leave a link to another group possible."""
+    needed = np.zeros(len(tile), bool)
+    for row, others in _candidates(tile, tile["group"].to_numpy(), radius):
+        needed[row] = needed[others] = True
+    return tile.drop_columns("signature").filter(needed)
+
+
+def _link_tile(tile: pa.Table, radius: int, min_percent: int) -> pa.Table:
+    """Return links between the groups of one tile that leave no near-duplicates apart."""
+    hashes, offsets = from_lists(tile["shingles"])
+    shingles, sizes = pa.array(hashes).dictionary_encode().indices.to_numpy(), np.diff(offsets)
+    last_holder = np.full(len(shingles), -1, np.int32)
+
+    links, groups = [], tile["group"].to_numpy().copy()
+    for row, others in _candidates(tile, groups, radius):
         last_holder[shingles[offsets[row] : offsets[row + 1]]] = row
         held = last_holder.take(shingles[ranges(offsets[others], sizes[others])]) == row
         common = np.add.reduceat(held, offsets_of(sizes[others])[:-1], dtype=np.int64)
@@ -90,11 +119,19 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 def _circles(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Return ``leader`` and ``node`` for the nodes that share an index key with another."""
+    """Return one row for each ``node`` that shares an index key with another.
+
+    ``leaders`` names all of its circles, at most one for each key. ``leader`` is the other node
+    that leads the most of its keys, or the node itself if it leads them all.
+    """
     keys = scheme.index_keys(nodes)
     buckets = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     leaders = stage(buckets.where("n > 1").drop("n"))
-    return stage(keys.join(leaders, "key").select("leader", "node").distinct())
+    shared = keys.join(leaders, "key").groupBy("node", "leader").count()
+    closeness = F.struct(F.col("leader") != F.col("node"), "count", -F.col("leader"))
+    return shared.groupBy("node").agg(
+        F.max_by("leader", closeness).alias("leader"), F.collect_list("leader").alias("leaders")
+    )
 
 
 def _full_sets(nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
@@ -123,25 +160,65 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     return join_summary(members, counts, ["leader"]).withColumn("block", block)
 
 
-def _blocks_with_leader(members: DataFrame) -> DataFrame:
-    every_block = F.sequence(F.lit(0), F.col("n_open") - 1)
-    blocks = F.when(F.col("node") == F.col("leader"), every_block).otherwise(F.array("block"))
-    dealt = members.select("leader", "node", F.explode(blocks).alias("block"))
-    block = F.col("block")
-    return dealt.withColumns({"group": F.col("node"), "first_block": block, "second_block": block})
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Make a tile of each block, with the circle's leader and visitors from two other blocks.
+
+    The visitors tie the blocks of a flood together even if its leader is no near copy of it.
+    """
+    node, block = F.col("node"), F.col("block")
+    visits = F.pmod(F.xxhash64("leader", "node"), F.lit(_NODES_PER_VISITOR)) == 0
+    seats = F.array(
+        F.struct(node, block),
+        F.struct(F.col("leader").alias("node"), block),
+        F.struct(node, F.when(visits, F.shiftright(block, 1)).otherwise(block).alias("block")),
+    )
+    dealt = members.select("leader", F.inline(seats)).distinct()
+    return dealt.withColumns({"group": node, "first_block": block, "second_block": block})
+
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """List the members of the circles that span several groups and several first tiles.
 
-def _remaining_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair each block of nodes outside a circle's largest group with every block of the circle."""
-    sizes = members.groupBy("leader", "group").count()
-    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "group")).alias("largest"))
-    marked = join_summary(members, largest, ["leader"]).select(
-        *members.columns, (F.col("group") != F.col("largest.group")).alias("open")
+    Those outside their circle's largest group, which has ``n_largest`` of them, are ``open``.
+    """
+    carried = ["node", "n_shingles", "signature", "group"]
+    seated = members.withColumn("tile", F.struct("leader", "block"))
+    circles = seated.select(F.explode("leaders").alias("leader"), "tile", *carried)
+    sizes = circles.groupBy("leader", "group").agg(
+        F.count("*").alias("n"), F.min("tile").alias("low"), F.max("tile").alias("high")
+    )
+    divided = (F.count("*") > 1) & (F.min("low") != F.max("high"))
+    largest = sizes.groupBy("leader").agg(
+        F.max(F.struct("n", "group")).alias("largest"),
+        F.sum("n").alias("n_nodes"),
+        divided.alias("divided"),
+    )
+    is_open = F.col("group") != F.col("largest.group")
+    return join_summary(circles, largest.where("divided"), ["leader"]).select(
+        "leader", *carried, "n_nodes", F.col("largest.n").alias("n_largest"), is_open.alias("open")
     )
+
+
+def _n_envoys() -> Column:
+    return F.col("n_nodes") - F.col("n_largest") + _EXTRA_ENVOYS
+
+
+def _straggler_tiles(undecided: DataFrame, block_shingles: int) -> DataFrame:
+    """Make single blocks of a circle's open nodes and envoys of its largest group.
+
+    Each node that is linked here spares the last pass a comparison with the whole circle.
+    """
+    is_envoy = F.pmod(F.xxhash64("leader", "node"), "n_largest") < _n_envoys()
+    meeting = undecided.where(F.col("open") | is_envoy).withColumn("open", F.lit(True))
+    dealt = _in_blocks(meeting, block_shingles).select("leader", "node", "group", "block")
+    return dealt.withColumns({"first_block": F.col("block"), "second_block": F.col("block")})
+
+
+def _remaining_tiles(undecided: DataFrame, block_shingles: int, radius: int) -> DataFrame:
+    """Pair each block of open nodes with every block of its circle, and screen these tiles."""
     n_partners = F.col("n_open") + F.when(F.col("open"), F.col("n_settled")).otherwise(0)
-    return (
-        _in_blocks(stage(marked), block_shingles)
-        .where("n_open > 0")
+    tiles = (
+        _in_blocks(undecided, block_shingles)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             "leader",
@@ -150,9 +227,15 @@ def _remaining_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
             "block",
             F.least("block", "partner").alias("first_block"),
             F.greatest("block", "partner").alias("second_block"),
+            "signature",
         )
     )
 
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, radius)
+
+    return tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("signature").schema)
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -174,29 +257,29 @@ def near_duplicate_groups(
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     signed = stage(_sign(texts, scheme))
     nodes = stage(_distinct_sets(signed))
-    circles = _circles(nodes, scheme)
-    sets = stage(_full_sets(nodes.join(circles, "node", "left_semi"), texts, scheme))
+    sharing = stage(_circles(nodes, scheme)).join(nodes.drop(*_DIGEST), "node")
+    members = stage(_in_blocks(sharing.withColumn("open", F.lit(True)), block_shingles))
+    sets = stage(_full_sets(members, texts, scheme))
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, scheme.radius, min_percent)
 
     def merge(groups: DataFrame, tiles: DataFrame) -> DataFrame:
-        links = stage(
-            tiles.join(sets, "node")
-            .groupBy("leader", "first_block", "second_block")
-            .applyInArrow(link, "a long, b long")
-        )
+        links = stage(tiles.join(sets, "node").groupBy(*_TILE).applyInArrow(link, "a long, b long"))
         merged = groups.join(components(links).toDF("group", "merged"), "group", "left")
         return stage(merged.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
 
-    sized = circles.join(nodes.select("node", "n_shingles"), "node")
-    members = stage(_in_blocks(sized.withColumn("open", F.lit(True)), block_shingles))
+    def left_open(groups: DataFrame) -> DataFrame:
+        return stage(_undecided(members.join(groups.select("node", "group"), "node")))
+
     alone = nodes.select("node", F.col("node").alias("group"), *_DIGEST, "first")
-    groups = merge(alone, _blocks_with_leader(members))
-    divided = members.where("n_open > 1").select("leader", "node", "n_shingles")
-    if not divided.isEmpty():
-        grouped = divided.join(groups.select("node", "group"), "node")
-        groups = merge(groups, _remaining_tiles(grouped, block_shingles))
+    groups = merge(alone, _first_tiles(members))
+    undecided = left_open(groups)
+    if not undecided.where(F.col("n_largest") > 2 * _n_envoys()).isEmpty():
+        groups = merge(groups, _straggler_tiles(undecided, block_shingles))
+        undecided = left_open(groups)
+    if not undecided.isEmpty():
+        groups = merge(groups, _remaining_tiles(undecided, block_shingles, scheme.radius))
 
     keepers = groups.groupBy("group").agg(F.min("first").alias("keeper"))
     decided = join_summary(groups, keepers, ["group"]).select(*_DIGEST, "keeper")

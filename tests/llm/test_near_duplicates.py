@@ -2,11 +2,12 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from gasboard.llm import queries
+from gasboard.llm import near_duplicates, queries
 from gasboard.llm.minhash import SYMBOL, MinHashScheme
 from gasboard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.builders import assert_matches_sql, assert_same_rows
@@ -71,6 +72,38 @@ def test_floods_chains_and_borderline_pairs_are_grouped_as_by_brute_force(spark)
     assert_same_rows(found.drop("text_hash"), brute_force(texts))
 
 
+@pytest.fixture
+def sets_sent(spark, monkeypatch):
+    """Count the full shingle sets that reach the tasks which confirm links."""
+    sent, link_tile = spark.sparkContext.accumulator(0), near_duplicates._link_tile
+
+    def counting(tile, *settings):
+        sent.add(len(tile))
+        return link_tile(tile, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_link_tile", counting)
+    return sent
+
+
+def test_near_copies_and_texts_with_a_common_passage_are_sent_about_once(spark, sets_sent):
+    chance = random.Random(0)
+    flood = [edited(prose(0, 150), 1, chance) for _ in range(300)]
+    same_passage = [prose(1, 40) + prose(10 + no, 40) for no in range(300)]
+    texts = [" ".join(words) for words in (*flood, *same_passage)]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_shingles=30_000)
+    assert_same_rows(found.drop("text_hash"), brute_force(texts))
+    assert len(flood) <= sets_sent.value < 1.5 * len(texts)
+
+
+def test_the_fringe_of_a_flood_is_grouped_as_by_brute_force(spark, monkeypatch):
+    straggler_tiles, chance = Mock(wraps=near_duplicates._straggler_tiles), random.Random(0)
+    monkeypatch.setattr(near_duplicates, "_straggler_tiles", straggler_tiles)
+    texts = [" ".join(edited(prose(0, 150), n, chance)) for n in [1] * 300 + [4, 5, 6] * 8]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_shingles=30_000)
+    assert_same_rows(found.drop("text_hash"), brute_force(texts))
+    straggler_tiles.assert_called_once()
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = awkward_rows()
     copies = [(None, text(3).upper()), (200, rows[6][1] + " more"), (300, text(4))]
