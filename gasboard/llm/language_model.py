@@ -9,7 +9,9 @@ exact counts, so the vocabulary has no limit.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasboard.llm.arrays import reduce_rows
+from gasboard.llm.arrays import offsets_of, reduce_rows
 from gasboard.llm.maxent import MaxEnt, MaxEntSettings, train_maxent
 from gasboard.llm.stages import share, stage
 from gasboard.llm.texts import (
@@ -45,6 +47,9 @@ SMOOTHING = 0.5
 
 _ENDING_BYTES = 2
 
+# A look-up first hashes all the known terms, so it serves several slices of texts.
+_SLICES_PER_LOOK_UP = 4
+
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lower = pc.ascii_lower(texts).cast(pa.binary())
@@ -52,6 +57,16 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.strings(), words.offsets
 
 
+def _ranked(batches: Iterable[pa.RecordBatch], known: pa.ChunkedArray) -> Iterator[tuple]:
+    """Yield for each slice of texts its ids, tokens, their offsets and their ranks in ``known``."""
+    tokenized = ((batch["doc_id"], *_tokens(batch["text"])) for batch in text_slices(batches))
+    for slices in batched(tokenized, _SLICES_PER_LOOK_UP):
+        doc_ids, tokens, offsets = zip(*slices)
+        cuts = offsets_of([len(part) for part in tokens])[1:-1]
+        ranks = np.split(look_up(pa.chunked_array(tokens), known), cuts)
+        yield from zip(doc_ids, tokens, offsets, ranks)
+
+
 @dataclass(frozen=True)
 class _Symbols:
     """The first ``n_own`` of the ``frequent`` tokens, followed by ``n_endings`` shared symbols."""
@@ -106,14 +121,12 @@ class LanguageModel:
         def score_frequent(batches):
             symbols, log_masses, maxent = shared.value
             log_counts = np.append(np.log10(symbols.frequent["n"].to_numpy() + SMOOTHING), 0)
-            for batch in text_slices(batches):
-                tokens, offsets = _tokens(batch["text"])
-                ranks = look_up(tokens, symbols.frequent["term"])
+            for doc_ids, tokens, offsets, ranks in _ranked(batches, symbols.frequent["term"]):
                 coded = symbols.of_tokens(tokens, ranks)
                 in_context = maxent.log10_probs(coded, offsets) - log_masses[coded]
                 yield pa.record_batch(
                     {
-                        "doc_id": batch["doc_id"],
+                        "doc_id": doc_ids,
                         "n_tokens": np.diff(offsets),
                         "n_known": reduce_rows(np.add, (ranks >= 0).astype(np.int64), offsets),
                         "base_score": reduce_rows(np.add, log_counts[ranks] - log_total, offsets),

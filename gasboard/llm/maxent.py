@@ -73,60 +73,113 @@ class MaxEnt:
 
     def _batches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Yield positions from all over the texts, and each choice's prior, answer and rows."""
-        sizes, width = np.diff(offsets), self.settings.width
-        depths = ranges(np.zeros_like(sizes), sizes)
-        features = np.zeros((len(self.settings.contexts), len(symbols)), np.int64)
-        for feature_no, distances in enumerate(self.settings.contexts):
-            for distance in distances:
-                earlier = (np.roll(symbols, distance) + 1) * (depths >= distance)
-                features[feature_no] = features[feature_no] * (width**2 + 1) + earlier
-            features[feature_no] = features[feature_no] * len(features) + feature_no
-        features = mix(features.view(np.uint64))
+        width, contexts = self.settings.width, self.settings.contexts
+        numbered = (symbols + 1).astype(np.min_scalar_type(width**2))
+        earlier = {gap: _shifted(numbered, offsets, gap) for gap in set().union(*contexts)}
+        feature_nos = np.arange(len(contexts), dtype=np.uint64)[:, None]
 
         n_batches = -(-len(symbols) // _BATCH_SYMBOLS)
         for batch_no in range(n_batches):
             positions = slice(batch_no, None, n_batches)
-            classes, members = np.divmod(symbols[positions], width)
-            priors = np.append(np.zeros_like(classes), classes + 1)
-            hashes = np.tile(features[:, positions], 2) + priors.view(np.uint64) * GOLDEN
-            rows = (hashes >> (64 - self.settings.row_bits)).view(np.int64)
-            yield positions, priors, (np.arange(len(priors)), np.append(classes, members)), rows
-
-    def _softmax(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            classes, members = np.divmod(numbered[positions] - 1, width)
+            # Features are hashed a batch at a time, so that they stay in the processor's cache.
+            features = np.zeros((len(contexts), len(classes)), np.uint64)
+            for feature, distances in zip(features, contexts):
+                for distance in distances:
+                    feature *= width**2 + 1
+                    feature += earlier[distance][positions]
+            priors = np.zeros((2, len(classes)), np.int64)
+            priors[1] = classes + 1
+            hashes = mix(features * len(contexts) + feature_nos)[:, None]
+            rows = hashes + priors.view(np.uint64) * GOLDEN
+            rows >>= 64 - self.settings.row_bits
+            answers = np.arange(0, priors.size * width, width) + np.concatenate([classes, members])
+            yield positions, priors.ravel(), answers, rows.view(np.int64).reshape(-1, priors.size)
+
+    def _odds(self, priors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the numerators of each choice's softmax, and their sums."""
         scores = self.priors.take(priors, axis=0)
         for feature_rows in rows:
             scores += self.weights.take(feature_rows, axis=0)
         np.exp(scores.clip(-40, 40, out=scores), out=scores)
-        scores /= np.einsum("ij->i", scores)[:, None]
-        return scores
+        return scores, np.einsum("ij->i", scores)
 
     def log10_probs(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return each symbol's log-probability, given the symbols before it in its text."""
         log_probs = np.empty(len(symbols))
         for positions, priors, answers, rows in self._batches(symbols, offsets):
-            chances = self._softmax(priors, rows)[answers]
+            odds, totals = self._odds(priors, rows)
+            chances = odds.take(answers) / totals
             log_probs[positions] = np.log10(chances, dtype=float).reshape(2, -1).sum(axis=0)
         return log_probs
 
     def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """Take one gradient step for each batch of the symbols."""
         settings = self.settings
-        # Numpy scatters one number at a time, so pairs of weights go as complex numbers.
-        pairs, n_pairs = self.weights.view(np.complex64).ravel(), settings.width // 2
-        columns = np.tile(np.arange(n_pairs), 2 * _BATCH_SYMBOLS)
+        # Numpy assigns a row much faster as one item than as a run of numbers.
+        whole_row = np.dtype((np.void, self.weights[0].nbytes))
         for _, priors, answers, rows in self._batches(symbols, offsets):
-            gradient = self._softmax(priors, rows)
-            gradient[answers] -= 1
-            before = self.n_updates[rows]
-            in_batch = np.bincount(rows.ravel())[rows].astype(np.float32)
-            self.n_updates[rows] = before + in_batch
+            gradient, totals = self._odds(priors, rows)
+            gradient /= totals[:, None]
+            gradient.ravel()[answers] -= 1
+
+            layers = _Layers.of(rows, len(self.weights))
+            touched, in_batch = layers.rows, layers.n_uses.astype(np.float32)
+            before = self.n_updates.take(touched)
+            self.n_updates[touched] = before + in_batch
             steps = settings.rate / np.sqrt(1 + before / settings.patience)
             steps = np.minimum(steps, settings.max_step / in_batch)
-            for feature_rows, feature_steps in zip(rows, -steps):
-                cells = np.repeat(feature_rows * n_pairs, n_pairs)
-                cells += columns[: len(cells)]
-                moves = gradient * feature_steps[:, None]
-                np.add.at(pairs, cells, moves.view(np.complex64).ravel())
+
+            weights, n_touched = self.weights.take(touched, axis=0), len(touched)
+            moves = gradient.take(layers.choices[:n_touched], axis=0)
+            moves *= steps[:, None]
+            weights -= moves
+            moves, start = gradient.take(layers.choices[n_touched:], axis=0), 0
+            moves *= steps.take(layers.places[n_touched:])[:, None]
+            for size in layers.sizes[1:]:
+                most_used = weights[:size]
+                most_used -= moves[start : start + size]
+                start += size
+            self.weights.view(whole_row).put(touched, weights.view(whole_row))
+
+
+def _shifted(values: np.ndarray, offsets: np.ndarray, distance: int) -> np.ndarray:
+    """Return the value that lies ``distance`` before each in its text, or zero."""
+    earlier = np.roll(values, distance)
+    earlier[ranges(offsets[:-1], np.minimum(np.diff(offsets), distance))] = 0
+    return earlier
+
+
+@dataclass(frozen=True)
+class _Layers:
+    """A batch's uses of weight rows, in layers that repeat no row and so are applied at once.
+
+    ``rows`` are distinct, the most used first. Layer ``k`` has use ``k`` of the first ``sizes[k]``
+    of them. For each use, ``places`` says which of the rows it is, and ``choices`` what it is for.
+    """
+
+    rows: np.ndarray
+    n_uses: np.ndarray
+    sizes: list[int]
+    places: np.ndarray
+    choices: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, n_rows: int) -> _Layers:
+        # The narrowest type gets Numpy's radix sort.
+        used = rows.ravel().astype(np.min_scalar_type(n_rows - 1))
+        by_row = used.argsort(kind="stable")
+        used, new = used.take(by_row), np.ones(len(used) + 1, bool)
+        new[1:-1] = used[1:] != used[:-1]
+        bounds = np.flatnonzero(new)
+        n_uses = np.diff(bounds)
+        by_uses = n_uses.astype(np.min_scalar_type(n_uses.max())).argsort(kind="stable")[::-1]
+        starts, sizes = bounds.take(by_uses), len(n_uses) - np.bincount(n_uses).cumsum()[:-1]
+        places = ranges(np.zeros_like(sizes), sizes)
+        uses = by_row.take(starts.take(places) + np.arange(len(sizes)).repeat(sizes))
+        choices = uses - uses // rows.shape[1] * rows.shape[1]
+        distinct = used.take(starts).astype(np.int64)
+        return cls(distinct, n_uses.take(by_uses), sizes.tolist(), places, choices)
 
 
 def _mean_move(block: pa.Table) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -37,6 +38,31 @@ def test_a_trained_model_is_a_distribution_and_uses_its_skip_features():
     assert chances.sum() == pytest.approx(1, abs=1e-5) and chances[6] > 0.5
 
 
+def test_a_step_moves_a_row_once_for_each_of_its_uses():
+    symbols, offsets = np.random.default_rng(0).zipf(1.5, 900) % 64, np.array([0, 1, 1, 500, 900])
+    model = MaxEnt.untrained(np.ones(64), SMALL)
+    ((_, _, _, rows),) = model._batches(symbols, offsets)
+    gradient = 1 / 8 - np.eye(8)[np.concatenate(np.divmod(symbols, 8))]
+    n_uses, expected = np.bincount(rows.ravel(), minlength=4096), np.zeros((4096, 8))
+    for (_, choice), row in np.ndenumerate(rows):
+        expected[row] -= gradient[choice] * min(SMALL.rate, SMALL.max_step / n_uses[row])
+    model.learn(symbols, offsets)
+    assert np.array_equal(model.n_updates, n_uses)
+    assert np.allclose(model.weights, expected, atol=1e-4)
+
+
+def test_the_features_of_a_long_text_are_never_all_held_at_once():
+    symbols = np.random.default_rng(0).integers(64, size=500_000)
+    model = MaxEnt.untrained(np.ones(64), SMALL)
+    tracemalloc.start()
+    try:
+        model.learn(symbols, np.array([0, len(symbols)]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * symbols.nbytes
+
+
 @pytest.mark.parametrize("shape", [{"width": 7}, {"width": 0}, {"row_bits": 5}])
 def test_shapes_that_cannot_be_trained_are_refused_before_any_job(shape):
     with pytest.raises(ValueError):
