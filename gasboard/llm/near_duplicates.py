@@ -7,10 +7,13 @@
    the pairs within the radius, and confirms them on the full sets. It skips pairs that are
    connected already, so it emits fewer links than it has nodes. Pairs are never listed.
 4. A near copy lies in many circles. In the first pass it goes to just one, that of the leader
-   with which it shares the most keys. Where large groups form, the nodes left outside them then
-   meet some of their members. That connects a flood of near copies in linear time.
-5. The last pass takes the circles that are neither one group by then nor were in one tile: the
-   nodes outside a circle's largest group against all of its nodes. It screens them by their
+   with which it shares the most keys.
+5. Circles that are neither one group by then nor were in one tile are narrowed: their nodes meet
+   only where the rarest shingle that they have in common leaves enough others for a link. That
+   loses no link, and parts the texts that only share a passage or stray too far from a flood.
+6. In large narrowed circles, the nodes outside the largest group meet some of its members. That
+   connects a flood of near copies in linear time.
+7. The last pass covers all pairs that could still join two groups. It screens them by their
    signatures, and fetches the full sets of only those that have a partner within the radius.
 """
 
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasboard.llm.arrays import from_lists, mix, offsets_of, ranges, reduce_rows, to_lists
@@ -39,6 +42,9 @@ _NODES_PER_VISITOR = 8
 # The open nodes of a circle meet as many members of its largest group as they are, and these.
 _EXTRA_ENVOYS = 32
 
+# The hosts of a narrowed circle differ in size by less than this factor.
+_SIZE_BAND = 1.02
+
 _DIGEST = ["digest_low", "digest_high"]
 _TILE = ["leader", "first_block", "second_block"]
 
@@ -176,26 +182,92 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"group": node, "first_block": block, "second_block": block})
 
 
-def _undecided(members: DataFrame) -> DataFrame:
-    """List the members of the circles that span several groups and several first tiles.
-
-    Those outside their circle's largest group, which has ``n_largest`` of them, are ``open``.
-    """
-    carried = ["node", "n_shingles", "signature", "group"]
-    seated = members.withColumn("tile", F.struct("leader", "block"))
-    circles = seated.select(F.explode("leaders").alias("leader"), "tile", *carried)
-    sizes = circles.groupBy("leader", "group").agg(
-        F.count("*").alias("n"), F.min("tile").alias("low"), F.max("tile").alias("high")
+def _divided(seats: DataFrame) -> DataFrame:
+    """Sum up the circles that span several groups and several first tiles."""
+    sizes = seats.groupBy("leader", "group").agg(
+        F.count("*").alias("n"),
+        F.count_if("host").alias("n_hosts"),
+        F.min("tile").alias("low"),
+        F.max("tile").alias("high"),
     )
     divided = (F.count("*") > 1) & (F.min("low") != F.max("high"))
-    largest = sizes.groupBy("leader").agg(
+    circles = sizes.groupBy("leader").agg(
         F.max(F.struct("n", "group")).alias("largest"),
         F.sum("n").alias("n_nodes"),
+        F.sum("n_hosts").alias("n_hosts"),
         divided.alias("divided"),
     )
+    return circles.where("divided")
+
+
+def _waiting(members: DataFrame) -> DataFrame:
+    """Return ``node`` and ``group`` of the members that lie in some divided circle."""
+    circles = members.select(F.explode("leaders").alias("leader"), "node", "group", "tile")
+    divided = _divided(circles.withColumn("host", F.lit(True))).select("leader")
+    return join_summary(circles, divided, ["leader"]).select("node", "group").distinct()
+
+
+def _rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """List the shingles that can be the rarest which a node shares with a partner.
+
+    The two have at most that shingle and the node's more frequent ones in common, and none that
+    only one group holds. So ``min_percent`` times the partner's size is within ``reach``. This is
+    the positional filter of Xiao et al., "Efficient similarity joins", WWW 2008.
+    """
+    size, shingle = F.size("shingles").cast("long"), F.explode("shingles")
+    held = sets.select("node", "group", size.alias("size"), shingle.alias("shingle"))
+    counts = held.groupBy("shingle").agg(
+        F.count("*").alias("n"), (F.min("group") != F.max("group")).alias("shared")
+    )
+    shared = join_summary(held, counts.where("shared").drop("shared"), ["shingle"])
+    most_common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
+    reach = (100 + min_percent) * F.col("common") - min_percent * F.col("size")
+    return (
+        shared.withColumn("common", most_common.cast("long"))
+        .where(100 * F.col("common") >= min_percent * F.col("size"))
+        .select("node", "size", "shingle", reach.alias("reach"))
+    )
+
+
+def _narrowed_circles(rare: DataFrame, min_percent: int) -> DataFrame:
+    """Return ``leader``, ``node`` and ``host`` for circles around rare shingles.
+
+    The hosts of a shingle can reach their own size, as the smaller node of every link does. Those
+    of about one size form a circle with the nodes that may be their larger partners.
+    """
+    size, reach = F.col("size"), F.col("reach")
+    is_host, band = reach >= min_percent * size, F.floor(F.log(_SIZE_BAND, size))
+    hosts = (
+        rare.where(is_host)
+        .groupBy("shingle", band.alias("band"))
+        .agg(
+            F.max(F.struct("reach", "node")).alias("widest"),
+            F.min("size").alias("smallest"),
+        )
+    )
+    fits = (
+        (size >= F.col("smallest"))
+        & (reach >= min_percent * F.col("smallest"))
+        & (F.col("widest.reach") >= min_percent * size)
+    )
+    return (
+        join_summary(rare, hosts, ["shingle"])
+        .where(fits)
+        .groupBy(F.col("widest.node").alias("leader"), "node")
+        .agg(F.bool_or(is_host & (band == F.col("band"))).alias("host"))
+    )
+
+
+def _undecided(seats: DataFrame) -> DataFrame:
+    """List the members of the narrowed circles that are divided.
+
+    Those outside their circle's largest group, which has ``n_largest`` of them, are ``open``.
+    """
+    carried = ["node", "n_shingles", "signature", "group", "host"]
+    counts = ["n_nodes", "n_hosts", F.col("largest.n").alias("n_largest")]
     is_open = F.col("group") != F.col("largest.group")
-    return join_summary(circles, largest.where("divided"), ["leader"]).select(
-        "leader", *carried, "n_nodes", F.col("largest.n").alias("n_largest"), is_open.alias("open")
+    return join_summary(seats, _divided(seats), ["leader"]).select(
+        "leader", *carried, *counts, is_open.alias("open")
     )
 
 
@@ -215,10 +287,15 @@ def _straggler_tiles(undecided: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _remaining_tiles(undecided: DataFrame, block_shingles: int, radius: int) -> DataFrame:
-    """Pair each block of open nodes with every block of its circle, and screen these tiles."""
+    """Pair each block of open nodes with every block of its circle, and screen these tiles.
+
+    Every missing link also has a host at one end, so the hosts are open instead if they are fewer.
+    """
+    few_hosts = F.col("n_hosts") < F.col("n_nodes") - F.col("n_largest")
+    is_open = F.when(few_hosts, F.col("host")).otherwise(F.col("open"))
     n_partners = F.col("n_open") + F.when(F.col("open"), F.col("n_settled")).otherwise(0)
     tiles = (
-        _in_blocks(undecided, block_shingles)
+        _in_blocks(undecided.withColumn("open", is_open), block_shingles)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             "leader",
@@ -234,7 +311,9 @@ def _remaining_tiles(undecided: DataFrame, block_shingles: int, radius: int) ->
     def screen(tile: pa.Table) -> pa.Table:
         return _screen_tile(tile, radius)
 
-    return tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("signature").schema)
+    # The grouping alone would reuse the join's partitions, which hold each circle in one piece.
+    spread = tiles.repartition(*_TILE)
+    return spread.groupBy(*_TILE).applyInArrow(screen, tiles.drop("signature").schema)
 
 
 def near_duplicate_groups(
@@ -269,17 +348,24 @@ def near_duplicate_groups(
         merged = groups.join(components(links).toDF("group", "merged"), "group", "left")
         return stage(merged.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
 
-    def left_open(groups: DataFrame) -> DataFrame:
-        return stage(_undecided(members.join(groups.select("node", "group"), "node")))
+    def grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return rows.join(groups.select("node", "group"), "node")
 
     alone = nodes.select("node", F.col("node").alias("group"), *_DIGEST, "first")
     groups = merge(alone, _first_tiles(members))
-    undecided = left_open(groups)
-    if not undecided.where(F.col("n_largest") > 2 * _n_envoys()).isEmpty():
-        groups = merge(groups, _straggler_tiles(undecided, block_shingles))
-        undecided = left_open(groups)
-    if not undecided.isEmpty():
-        groups = merge(groups, _remaining_tiles(undecided, block_shingles, scheme.radius))
+    seated = members.withColumn("tile", F.struct("leader", "block")).drop("leader")
+    waiting = stage(_waiting(grouped(seated, groups)))
+    if not waiting.isEmpty():
+        rare = stage(_rare_shingles(sets.join(waiting, "node"), min_percent))
+        details = seated.select("node", "n_shingles", "signature", "tile")
+        circles = stage(_narrowed_circles(rare, min_percent).join(details, "node"))
+        undecided = stage(_undecided(grouped(circles, groups)))
+        several_blocks = F.col("n_nodes") * (F.col("n_shingles") + _NODE_OVERHEAD) > block_shingles
+        if not undecided.where(several_blocks | (F.col("n_largest") > 2 * _n_envoys())).isEmpty():
+            groups = merge(groups, _straggler_tiles(undecided, block_shingles))
+            undecided = stage(_undecided(grouped(circles, groups)))
+        if not undecided.isEmpty():
+            groups = merge(groups, _remaining_tiles(undecided, block_shingles, scheme.radius))
 
     keepers = groups.groupBy("group").agg(F.min("first").alias("keeper"))
     decided = join_summary(groups, keepers, ["group"]).select(*_DIGEST, "keeper")

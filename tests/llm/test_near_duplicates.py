@@ -1,6 +1,7 @@
 """Near-duplicate groups, against comparing every pair."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 from unittest.mock import Mock
 
@@ -10,6 +11,7 @@ import pytest
 from gasboard.llm import near_duplicates, queries
 from gasboard.llm.minhash import SYMBOL, MinHashScheme
 from gasboard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from gasboard.operators.grouping import join_summary
 from tests.builders import assert_matches_sql, assert_same_rows
 from tests.llm.samples import awkward_rows, documents, prose, strings, text
 
@@ -104,6 +106,71 @@ def test_the_fringe_of_a_flood_is_grouped_as_by_brute_force(spark, monkeypatch):
     straggler_tiles.assert_called_once()
 
 
+@pytest.fixture
+def signatures_sent(spark, monkeypatch):
+    """Count the signatures that reach the tasks which screen the last tiles."""
+    sent, screen_tile = spark.sparkContext.accumulator(0), near_duplicates._screen_tile
+
+    def counting(tile, *settings):
+        sent.add(len(tile))
+        return screen_tile(tile, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_screen_tile", counting)
+    return sent
+
+
+def test_alike_texts_that_are_not_linked_cost_a_few_rows_each(spark, monkeypatch, signatures_sent):
+    joins, chance = Mock(wraps=join_summary), random.Random(0)
+    monkeypatch.setattr(near_duplicates, "join_summary", joins)
+    flood = [edited(prose(0, 150), n, chance) for n in [0] + [1, 6, 7] * 200]
+    texts = [" ".join(words) for words in (*flood, prose(0, 150)[:120])]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_shingles=30_000)
+    assert_same_rows(found.drop("text_hash"), brute_force(texts))
+    assert signatures_sent.value < 5 * len(texts)
+    by_circle = [call.args for call in joins.call_args_list if call.args[2] == ["leader"]]
+    assert sum(join_summary(*args).count() for args in by_circle) < 25 * len(texts)
+
+
+@pytest.mark.parametrize("min_percent", [50, 75, 90])
+def test_every_link_between_groups_has_a_host_in_a_narrowed_circle(spark, min_percent):
+    chance = random.Random(min_percent)
+    sets = [
+        {*chance.sample(range(n), chance.randint(n * 2 // 3, n)), chance.randrange(-30, 30)}
+        for n in [3, 12, 40, 200] * 60
+    ]
+    rows = [(node, node // 2, sorted(held)) for node, held in enumerate(sets)]
+    waiting = spark.createDataFrame(rows, "node long, group long, shingles array<long>")
+    rare = near_duplicates._rare_shingles(waiting, min_percent)
+    seats, hosted = defaultdict(set), defaultdict(set)
+    for leader, node, host in near_duplicates._narrowed_circles(rare, min_percent).collect():
+        seats[node].add(leader)
+        hosted[node].update([leader] * host)
+    links = [
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if one // 2 != other // 2 and 100 * len(a & b) >= min_percent * len(a | b)
+    ]
+    assert len(links) > 100
+    assert all(hosted[one] & seats[other] or hosted[other] & seats[one] for one, other in links)
+
+
+def test_the_last_tiles_of_one_circle_are_spread_over_tasks(spark):
+    undecided = spark.range(200).selectExpr(
+        "id DIV 200 AS leader",
+        "id AS node",
+        "id AS group",
+        "100L AS n_shingles",
+        "X'0000' AS signature",
+        "true AS host",
+        "200L AS n_nodes",
+        "200L AS n_hosts",
+        "1L AS n_largest",
+        "id > 0 AS open",
+    )
+    tiles = near_duplicates._remaining_tiles(undecided.hint("merge"), 12_000, radius=0)
+    assert len(set(tiles.selectExpr("spark_partition_id()").collect())) == 4
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = awkward_rows()
     copies = [(None, text(3).upper()), (200, rows[6][1] + " more"), (300, text(4))]
