replace_refetched_reports: shuffle the readings once instead of twice

Symptom: Loading 0.06 GB of history in three batches shuffled about ten times that much.
Evidence: Every batch moved its full rows twice, to join them with each slot's last fetch and again to lay them out by gas day (192 + 155 MB in the first batch).
Fix: One range shuffle by gas day and slot now picks the last fetch, drops copies and feeds the write. The largest slots, one per task at most, are decided beforehand so that they can still be split; only that list is broadcast.
Effect: at 1 GB of input CPU 1105 -> 1122 s, shuffle 7.22 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 3.25 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 673 -> 268 MB; at 6 GB of input CPU 5080 -> 5234 s, shuffle 52.54 -> 25.25 GB, spill 0.00 -> 0.00 GB, read 15.35 -> 23.16 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 673 -> 268 MB; with hot keys, at 1 GB of input CPU 1061 -> 1054 s, shuffle 6.48 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 3.06 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 606 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gasboard.operators.grouping import join_summary, latest
@@ -28,7 +28,7 @@ from gasboard.sinks.loaded_tables import stored_errors
 from gasboard.sinks.store import Append, Replace, Store, partitions_of
 from gasboard.sources.catalog import Catalog
 from gasboard.sources.tables import checked, read_table
-from gasboard.workspace import materialize, temporary_stages
+from gasboard.workspace import many_tasks, materialize, temporary_stages
 
 CAPACITY = "capacity"
 _REPORT_DETAILS = ["report_id", *SLOT, "fetched_at"]
@@ -123,6 +123,38 @@ def merge_capacity_history(
     return last_merge(store)
 
 
+def _newest_reports(rows: DataFrame) -> DataFrame:
+    """Keep one copy of each row of a slot's last fetch, arranged by gas day in a single shuffle.
+
+    A slot is decided within one task. The largest slots, as many as there are tasks, are decided
+    beforehand and may be split by reading. No other slot can hold more than a task's share.
+    """
+    report = [*SLOT, "fetched_at"]
+    details = rows.drop(*report).columns
+    rows = rows.dropna(subset=report)
+    largest = (
+        rows.groupBy(*SLOT)
+        .agg(F.max("fetched_at").alias("last_fetch"), F.count("*").alias("n_rows"))
+        .orderBy(F.desc("n_rows"), *SLOT)
+        .limit(many_tasks(rows.sparkSession))
+        .drop("n_rows")
+    )
+    group = ["post_date", "endpoint_id", "cycle_no", "piece"]
+    newest_first = Window.partitionBy(*group).orderBy(F.desc("fetched_at"), *details)
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_newest = F.col("fetched_at") == F.max("fetched_at").over(so_far)
+    is_first_copy = F.row_number().over(newest_first) == F.rank().over(newest_first)
+    return (
+        join_summary(rows, largest, SLOT, "left")
+        .where("last_fetch IS NULL OR fetched_at = last_fetch")
+        .withColumn("piece", F.when(F.col("last_fetch").isNotNull(), F.col("reading_id")))
+        .repartitionByRange(*group)
+        .withColumn("survives", is_newest & is_first_copy)
+        .where("survives")
+        .select(*report, *details)
+    )
+
+
 def replace_reports(batch: DataFrame, destination: Store) -> None:
     """Load readings into ``readings`` so that each slot holds only its newest report, whole.
 
@@ -130,11 +162,9 @@ def replace_reports(batch: DataFrame, destination: Store) -> None:
     is ignored. Only the batch's gas days are rewritten; repeating it changes nothing.
     """
     batch = with_cycle(checked(batch, "capacity_history"))
-    days = partitions_of(batch, "post_date")
-    rows = destination.with_stored(batch, "readings", days)
-    newest = rows.groupBy(*SLOT).agg(F.max("fetched_at").alias("fetched_at"))
-    surviving = join_summary(rows, newest, [*SLOT, "fetched_at"], "semi").distinct()
-    destination.commit(Replace("readings", surviving, "post_date", partitions=days))
+    days = partitions_of(batch, "post_date") if destination.has("readings") else []
+    surviving = _newest_reports(destination.with_stored(batch, "readings", days))
+    destination.commit(Replace("readings", surviving, "post_date", partitions=days, arranged=True))
 
 
 @temporary_stages()

@@ -12,7 +12,7 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,12 +32,14 @@ class Append:
 
     ``partition_by`` names a non-null date or integer column that gets one folder per
     value. ``sort_by`` orders each file, so that filters on it can skip row groups.
+    Rows that are already ``arranged`` in tasks and order are written as they come.
     """
 
     table: str
     rows: DataFrame
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    arranged: bool = field(default=False, kw_only=True)
 
     def keeps(self, folder: str) -> bool:
         """Tell whether a folder that the table already has remains part of it."""
@@ -209,10 +211,10 @@ class Store:
         folder = f"{_WRITE_ID}=w{uuid.uuid4().hex}-{self.version + 1}"
         path = f"{change.table}/{folder}"
         rows, by = change.rows, [change.partition_by] if change.partition_by else []
-        if by:
+        if by and not change.arranged:
             # Rebalancing gives small partitions one file each and splits large ones.
             rows = rows.hint("rebalance", *by)
-        if change.sort_by:
+        if change.sort_by and not change.arranged:
             rows = rows.sortWithinPartitions(*by, *change.sort_by)
         rows.write.parquet(f"{self.root}/{path}", partitionBy=by or None)
 

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gasboard.session import local_session
 from gasboard.sinks.store import Store
@@ -57,3 +58,16 @@ def data_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "destination"))
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The DataFrames that are written as Parquet during a test, by their path."""
+    written, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path, *arguments, **options):
+        written[path] = writer._df
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return written

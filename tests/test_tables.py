@@ -1,9 +1,11 @@
 """Jobs that keep typed, wide, named and compacted tables."""
 
+import re
 from datetime import timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gasboard.operators.harmonizing import with_field_names
 from gasboard.operators.stacking import distinct_labels, wide_table
@@ -133,6 +135,47 @@ def test_a_refetch_replaces_its_report_whole_in_any_order(spark, store):
     assert_same_rows(store.read("readings").select("reading_id"), [(2,), (3,), (4,)])
 
 
+def test_replacing_reports_shuffles_the_readings_once(spark, store, writes, capsys):
+    readings = [{"post_date": DAY + timedelta(no % 10), "endpoint_id": no} for no in range(200)]
+    for hours in (1, 2):
+        batch = [reading | {"fetched_at": later(hours=hours)} for reading in readings]
+        replace_reports(frame(spark, "capacity_history", *batch), store)
+    assert len(writes) == 2
+    for rows in writes.values():
+        rows.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        assert sum("loc_name" in columns for columns in shuffled) == 1
+    # Only a day at the border between two of the four tasks has a second file.
+    assert len(store.read("readings").inputFiles()) <= 10 + 3
+
+
+def test_a_large_report_is_replaced_by_several_tasks(spark, store, writes):
+    large = [{"fetched_at": later(hours=no % 2)} for no in range(2000)]
+    small = [{"endpoint_id": no} for no in range(2, 102)]
+    replace_reports(frame(spark, "capacity_history", *large, *small), store)
+    (rows,) = writes.values()
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 600
+    surviving = [*range(2, 2001, 2), *range(2001, 2101)]
+    assert_same_rows(store.read("readings").select("reading_id"), zip(surviving))
+
+
+def test_replacing_reports_takes_null_keys_repeated_ids_and_empty_batches(spark, store):
+    def report(no):
+        new = {"endpoint_id": no, "reading_id": 1, "fetched_at": later(hours=1)}
+        keyless = [new | {key: None} for key in ("endpoint_id", "post_date", "fetched_at")]
+        others = [{"cycle_no": 0}, {"loc": None}, {"loc": None}, {"reading_id": None}]
+        return [new, *keyless, *(new | other for other in others), {"endpoint_id": no, "loc": "x"}]
+
+    readings = [reading for no in range(10) for reading in report(no)]
+    for batch in ([], readings, [], readings[::2]):
+        replace_reports(frame(spark, "capacity_history", *batch), store)
+    assert_same_rows(
+        store.read("readings").select("endpoint_id", "cycle_no", "reading_id", "loc"),
+        [(no, 0, *row) for no in range(10) for row in [(1, "001"), (1, None), (None, "001")]],
+    )
+
+
 def test_rebuilding_replaces_the_table_its_errors_and_its_quarantine(spark, aliases, store):
     runs = frame(spark, "scrape_runs", {}, {"run_id": 2, "started_at": later(hours=1)})
     replies = frame(spark, "replies", {"body": b"Loc,Flow,OAC\n007,R,5\n007,R,oops"})
