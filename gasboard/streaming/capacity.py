@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,6 +80,18 @@ def _timeline(readings: DataFrame, peaks: DataFrame) -> DataFrame:
     )
 
 
+def _with_withdrawals(alerts: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Add a row without ``alert`` for each ``replayed`` alert that was not raised again."""
+    is_raised = F.col("alert").isNotNull()
+    times_raised = F.count(F.when(is_raised, F.col("reading_id")))
+    return (
+        alerts.unionByName(replayed.drop("alert"), allowMissingColumns=True)
+        .withColumn("times_raised", times_raised.over(Window.partitionBy(*ALERTS.keys)))
+        .where(is_raised | (F.col("times_raised") == 0))
+        .drop("times_raised")
+    )
+
+
 def _update_alerts(batch: DataFrame, store: Store) -> Store:
     """Replay each of the batch's points ``since`` its earliest reading in the batch.
 
@@ -96,24 +110,27 @@ def _update_alerts(batch: DataFrame, store: Store) -> Store:
         if first_week is None:
             return store
         weeks = [week for week in store.partitions(_TIMELINE.name) if week >= str(first_week)]
-        stored = store.read(_TIMELINE.name, weeks).join(points, POINT).where(is_replayed)
+        last = store.read(_NEWEST.name).withColumn("is_last", F.lit(True))
+        stored = store.read(_TIMELINE.name, weeks).unionByName(last, allowMissingColumns=True)
+        stored = stored.join(points, POINT).where(F.col("is_last") | is_replayed)
         with_predecessors = F.inline(F.array_compact(F.array(reading, "previous")))
-        known = store.read(_NEWEST.name).select(*POINT, *_READING).join(points, POINT)
-        known = known.unionByName(stored.select(*POINT, "since", with_predecessors))
+        known = stored.select(*POINT, "since", with_predecessors)
         known = materialize(_in_weeks(known).withColumn("replayed", is_replayed).drop("since"))
         readings, peaks = readings.unionByName(known), peaks.unionByName(known.drop("replayed"))
 
-    timeline = _timeline(readings, peaks)
-    draft = store.stage(_TIMELINE.upsert(timeline, store))
-    timeline = draft.read_added(_TIMELINE.name)
-    is_full = F.col("available_cap") <= 0
-    was_full = F.coalesce(F.col("previous.available_cap") <= 0, F.lit(False))
-    alert = F.when(is_full, "full").otherwise("reopened")
-    alerts = timeline.where(is_full != was_full).withColumn("alert", alert).drop("previous")
+    is_full, was_full = F.col("available_cap") <= 0, F.col("previous.available_cap") <= 0
+    # Only these readings can raise an alert. Each file keeps them together, so that Parquet's
+    # statistics let the scan below skip the pages of all others.
+    may_alert = is_full | was_full
+    timeline = _timeline(readings, peaks).hint("rebalance", _WEEK)
+    timeline = timeline.sortWithinPartitions(_WEEK, may_alert, *_TIMELINE.keys)
+    draft = store.stage(replace(_TIMELINE.upsert(timeline, store), arranged=True))
+    candidates = draft.read_added(_TIMELINE.name).where(may_alert)
+    changed = candidates.where(is_full != F.coalesce(was_full, F.lit(False))).drop("previous")
+    alerts = changed.withColumn("alert", F.when(is_full, "full").otherwise("reopened"))
     if weeks:
         raised = ALERTS.read(store, weeks).where("alert IS NOT NULL").join(points, POINT)
-        withdrawn = raised.where(is_replayed).join(alerts, ALERTS.keys, "anti")
-        alerts = alerts.unionByName(withdrawn.drop("alert", "since"), allowMissingColumns=True)
+        alerts = _with_withdrawals(alerts, raised.where(is_replayed).drop("since"))
     newest = latest(peaks, POINT, _RECENCY, ["available_cap"])
     changes = ALERTS.upsert(alerts, store), _NEWEST.upsert(newest, store)
     return draft.stage(*changes, concurrently=True)

@@ -1,7 +1,9 @@
 """Streams under late rows, copies in other batches, and restarts."""
 
+import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -162,6 +164,46 @@ def test_weeks_of_readings_are_replayed_without_staging_the_batch(spark, deliver
     assert sum(staged) < 20
 
 
+def test_alerts_take_one_scan_of_the_readings_that_are_or_were_full(deliver, writes, capsys):
+    def readings(hour):
+        return [
+            {
+                "loc": str(no),
+                "reading_id": 100 * hour + no,
+                "fetched_at": later(hours=hour),
+                "available_cap": (no + hour) % 5,
+            }
+            for no in range(20)
+        ]
+
+    deliver(capacity.watch_capacity, capacity_history=readings(0) + readings(2))
+    store = deliver(capacity.watch_capacity, capacity_history=readings(1))
+    [rows for path, rows in writes.items() if "/alerts/" in path][-1].explain("formatted")
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*previous", capsys.readouterr().out)
+    assert len(scans) == 1 and "LessThanOrEqual(previous.available_cap,0)" in scans[0]
+
+    (file,) = store.read_added("timeline").inputFiles()
+    stored = pq.read_table(file.removeprefix("file://")).to_pylist()
+    full = [min(row["available_cap"], row["previous"]["available_cap"]) <= 0 for row in stored]
+    assert full == [False] * 24 + [True] * 16
+
+
+def test_alerts_take_null_keys_repeated_ids_and_empty_batches(deliver):
+    def reading(loc, reading_id, hour, available_cap):
+        fetch = {"reading_id": reading_id, "fetched_at": later(hours=hour)}
+        return {"loc": loc, "available_cap": available_cap} | fetch
+
+    keyless = [reading("c", 9, 0, 0) | {key: None} for key in ("endpoint_id", "loc", "flow_ind")]
+    first = [reading("a", 1, 2, 0), reading("a", 1, 3, 5), reading("b", None, 2, 0), *keyless]
+    late = [reading("a", 2, 1, 0), reading("b", 3, 1, 5), reading("b", None, 2, 0)]
+    for readings in (first, [], late):
+        store = deliver(capacity.watch_capacity, capacity_history=readings)
+    assert_same_rows(
+        capacity.capacity_alerts(store).select("loc", "reading_id", "alert"),
+        [("a", 2, "full"), ("a", 1, "reopened"), ("b", None, "full")],
+    )
+
+
 def test_a_stray_cell_in_the_far_corner_of_a_sheet_stops_no_batch(deliver):
     replies = [{"body_kind": "xlsx", "body": book} for book in GOOD_AND_STRAY_WORKBOOKS]
     ingested = ingest.ingested_reports(deliver(ingest.ingest_reports, replies=replies))
