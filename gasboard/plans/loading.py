@@ -74,6 +74,10 @@ def stage_runs(
         if runs.isEmpty():
             return destination.stage()
         source = narrowed(source, runs)
+        if isinstance(source, DataFrame):
+            # Outcomes take up to three scans of their replies. The archive also holds those of
+            # every committed run, so it is searched only once.
+            source = materialize(checked(source, "replies"))
 
     outcomes = obtain_outcomes(runs, catalog, source, destination, protocols)
     return stage_outcomes(materialize(outcomes), destination, PER_RUN)

@@ -13,7 +13,7 @@ from gasboard.operators.planning import plan_requests
 from gasboard.operators.replies import separate_calls
 from gasboard.plans.backfill import backfill, backfill_dates, queue_retries
 from gasboard.plans.history_feed import feed_history
-from gasboard.plans.loading import load_runs, stage_runs, stored_cells, stored_runs
+from gasboard.plans.loading import load_runs, read_archive, stage_runs, stored_cells, stored_runs
 from gasboard.plans.recovery import recover_failed, recovery_log
 from gasboard.sinks.store import Store
 from gasboard.sources.protocols import CUSTOM, Protocol, Protocols, Step, body_text
@@ -98,6 +98,30 @@ def test_a_restart_loads_only_what_was_not_committed(spark, runs, catalog, repli
     )
 
 
+def test_a_restart_scans_the_archive_once(spark, small_dir, store, writes, capsys):
+    runs, catalog, replies = read_archive(spark, small_dir)
+    load_runs(runs.where("run_id % 2 = 0"), catalog, replies, store)
+    writes.clear()
+    load_runs(runs, catalog, replies, store)
+    for rows in writes.values():
+        rows.explain("formatted")
+    assert capsys.readouterr().out.count("/replies.parquet]") == 1
+
+
+def test_a_restart_takes_null_keys_copies_and_runs_without_replies(spark, runs, catalog, store):
+    good = {"reply_id": 1, "run_id": 2, "body": b"Loc\n001\n002"}
+    keyless = [
+        good | {"reply_id": 2, "body": b"Loc\n003", key: None}
+        for key in ("run_id", "endpoint_id", "step")
+    ]
+    unanswered = {"reply_id": 3, "run_id": 2, "endpoint_id": 2, "status": None}
+    replies = frame(spark, "replies", good, good, *keyless, unanswered)
+    for last_run in (1, 2, 3):
+        due = runs.where(F.col("run_id") <= last_run)
+        load_runs(due, catalog, replies, store, protocols=TEXT_ONLY)
+    assert_same_rows(stored_runs(store), [(1, 1, 2, 2, 0), (2, 2, 2, 1, 2), (3, 3, 2, 2, 0)])
+
+
 def test_files_appear_only_for_committed_runs_and_only_once(
     spark, runs, catalog, replies, store, tmp_path
 ):
